@@ -1 +1,4 @@
-"""Column expressions. They run inside the JVM and never move rows."""
+"""Column expressions. They run inside the JVM and never move rows.
+
+A column is immutable and belongs to no session, so those that never vary are built only once.
+"""

@@ -6,6 +6,8 @@ fallbacks. All functions read the parsed body from the variant column ``reply``.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ def string(path: str) -> Column:
     return js.string(REPLY, path)
 
 
+@cache
 def has_decision_object() -> Column:
     """Whether the decision is an object rather than a label."""
     return js.is_object(REPLY, "data.decision")
@@ -35,6 +38,7 @@ def _by_shape(nested: Column, flat: Column) -> Column:
     return F.when(has_decision_object(), nested).otherwise(flat)
 
 
+@cache
 def label() -> Column:
     """The decision in upper case. A decision object is never completed from outside it."""
     nested = text("data.decision.decision", "data.decision.overall_decision")
@@ -42,6 +46,7 @@ def label() -> Column:
     return F.upper(F.coalesce(_by_shape(nested, flat), F.lit(UNKNOWN)))
 
 
+@cache
 def raw_label() -> Column:
     """The decision as it was written, from wherever it is found first."""
     found = text(
@@ -53,39 +58,46 @@ def raw_label() -> Column:
     return F.coalesce(found, F.lit(UNKNOWN))
 
 
+@cache
 def reason_codes() -> Column:
     """The reason codes in order, joined by commas."""
     nested = js.strings(REPLY, "data.decision.reason_codes")
     return joined(_by_shape(nested, js.strings(REPLY, "data.reason_codes")))
 
 
+@cache
 def rationale() -> Column:
     """The rationale, else the summary, else empty text."""
     own = _by_shape(text("data.decision.rationale"), text("data.rationale"))
     return F.coalesce(own, text("data.summary"), F.lit(""))
 
 
+@cache
 def gate_evidence_id() -> Column:
     """The id that the release gate files: the validation's before the decision's."""
     return text("data.validation_id", "data.decision_id", "request_id")
 
 
+@cache
 def workflow_evidence_id() -> Column:
     """The id that the exception workflow files: the decision's before the validation's."""
     return text("data.decision_id", "data.validation_id", "request_id")
 
 
+@cache
 def validation_id() -> Column:
     """The id of a query check, which some replies keep inside the agent action."""
     return text("data.validation_id", "data.agent_action.validation_id")
 
 
+@cache
 def first_table() -> Column:
     """The first table that a statement reads, else the table that was asked for."""
     accessed = js.strings(REPLY, "data.tables_accessed")
     return F.coalesce(F.get(accessed, 0), string("data.table_name"))
 
 
+@cache
 def advice() -> Column:
     """What the service tells the agent to do next; empty text if nothing."""
     keys = ("message", "safe_next_step", "suggested_next_tool")
@@ -111,6 +123,7 @@ def control_list(*entries: Column | str) -> Column:
     return F.array_except(F.concat(*entries), F.array(F.lit(""), F.lit(None)))
 
 
+@cache
 def findings() -> Column:
     """The finding objects of a query check."""
     listed = or_no_entries(js.elements(REPLY, "data.sql_findings"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,56 +30,67 @@ MARKETING_USES = ("marketing", "advertising", "personalization")
 TRAINING_USES = ("ml_training", "training", "train")
 
 
+@cache
 def table() -> Column:
     """The table asked for."""
     return identifier("table_name")
 
 
+@cache
 def role() -> Column:
     """The role that asks."""
     return identifier("actor_role")
 
 
+@cache
 def columns() -> Column:
     """The columns asked for by name."""
     return F.transform("column_names", identifier)
 
 
+@cache
 def wants_all_columns() -> Column:
     """Whether the request names no columns and so asks for all of them."""
     return has_no_entries("column_names")
 
 
+@cache
 def operation() -> Column:
     """The operation as given, or ``read``."""
     return F.coalesce(non_empty("operation"), F.lit("read"))
 
 
+@cache
 def intended_use() -> Column:
     """The purpose as given, or ``analytics``."""
     return F.coalesce(non_empty("intended_use"), F.lit("analytics"))
 
 
+@cache
 def use() -> Column:
     """The purpose in lower case."""
     return F.lower(intended_use())
 
 
+@cache
 def operation_is(name: str) -> Column:
     """Whether the operation is ``name``, ignoring case. Never null."""
     return F.lower(operation()) == name
 
 
+@cache
 def is_training() -> Column:
     """Whether the data would train a model, going by operation or purpose. Never null."""
     return operation_is("train") | use().isin(*TRAINING_USES)
 
 
+@cache
 def is_marketing() -> Column:
     """Whether the purpose is of the marketing family. Never null."""
     return use().isin(*MARKETING_USES)
 
 
+@cache
 def is_query() -> Column:
     """Whether the request's ``kind`` says that it is judged by its SQL. Never null."""
     return F.equal_null("kind", F.lit(QUERY))
@@ -90,6 +103,7 @@ def route(system: ColumnOrName, jurisdiction: ColumnOrName, consumer: ColumnOrNa
     return F.when(complete, F.array(*map(F.lower, parts)))
 
 
+@cache
 def export_route() -> Column:
     """The route of an export; null for other operations and for incomplete context."""
     asked = route("destination.system", "destination.jurisdiction", "consumer_jurisdiction")

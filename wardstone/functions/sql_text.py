@@ -10,29 +10,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardstone.functions.text import ColumnOrName
+from wardstone.functions.text import ColumnOrName, as_column
 
-# An unclosed string or comment runs to the end of the statement.
-STRING = r"'[^']*+'?"
-COMMENT = r"--[^\n]*+|/\*(?s:.*?)(?:\*/|\z)"
+# A string, a line comment or a block comment; an unclosed one runs to the end of the statement.
+# Like ``keyword``, it leads with its first character, which lets the scan skip ahead quickly.
+STRING_OR_COMMENT = r"['/-](?:(?<=')[^']*'?|(?<=-)-[^\n]*|(?<=/)\*(?s:.*?)(?:\*/|\z))"
 
 
-def keyword(words: str) -> str:
-    """A pattern for any of the ``|``-separated words, standing as a token of its own."""
-    return rf"(?<![\w.])(?:{words})(?![\w.])"
+def keyword(word: str) -> str:
+    """A pattern for the word where it is a token of its own."""
+    return rf"{word}(?<![\w.]{word})(?![\w.])"
 
 
-_THREE_PART_NAME = r"(?<![\w.])\w*+\.\w*+\.[\w.]*+"
+_THREE_PART_NAME = r"(?<![\w.])\w*+\.\w*+\.[\w.]*"
 _LAST_PIECE_OF_TOKEN = r"(?<!\w)\w++(?!\.)"
-_SELECT_LIST = rf"(?s){keyword('SELECT')}(.*?(?:{keyword('FROM')}|\z))"
-_STAR = rf"(?:{keyword('SELECT|DISTINCT')}|[,.])\s*+\*"
+_SELECT_LIST = rf"(?s){keyword('SELECT')}(.*?{keyword('FROM')}|.*)"
+_STAR = rf"(?:{keyword('SELECT')}|{keyword('DISTINCT')}|[,.])\s*+\*"
 
 
 def cleaned(sql: ColumnOrName) -> Column:
     """The statement in upper case, without strings, comments and double quotes."""
-    code = F.replace(F.regexp_replace(sql, f"{STRING}|{COMMENT}", " "), F.lit('"'))
     # Some other letters turn into ASCII when upper-cased, which would glue tokens together.
-    return F.upper(F.regexp_replace(code, r"[^\x00-\x7F]", "?"))
+    is_ascii = F.length(sql) == F.octet_length(sql)
+    plain = F.when(is_ascii, as_column(sql)).otherwise(F.regexp_replace(sql, r"[^\x00-\x7F]", "?"))
+    return F.upper(F.replace(F.regexp_replace(plain, STRING_OR_COMMENT, " "), F.lit('"')))
 
 
 def table_mentions(code: ColumnOrName) -> Column:
@@ -52,4 +53,4 @@ def selected_names(code: ColumnOrName) -> Column:
 
 def has_star(code: ColumnOrName) -> Column:
     """Whether the statement selects ``*`` or ``alias.*``. ``count(*)`` and products don't count."""
-    return F.regexp_like(code, F.lit(_STAR))
+    return F.contains(code, F.lit("*")) & F.regexp_like(code, F.lit(_STAR))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -64,7 +65,9 @@ def joined(values: ColumnOrName) -> Column:
 
 def recode(value: ColumnOrName, mapping: Mapping[str, object], default: object = None) -> Column:
     """Look a value up in a fixed mapping. Unlisted values and null give ``default``."""
-    table = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))
+    # One JSON literal is far quicker to hand to the JVM than a literal per entry. Spark folds it.
+    value_type = {str: "string", bool: "boolean", int: "int"}[type(next(iter(mapping.values())))]
+    table = F.from_json(F.lit(json.dumps(mapping)), f"map<string, {value_type}>")
     found = F.try_element_at(table, value)
     return found if default is None else F.coalesce(found, F.lit(default))
 

@@ -5,6 +5,8 @@ Functions without arguments read the ``decision`` and ``reason_codes`` columns o
 
 from __future__ import annotations
 
+from functools import cache
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -114,6 +116,7 @@ VERDICTS = {
 }
 
 
+@cache
 def _by_reason(field: str) -> Column:
     return recode("reason_codes", {code: getattr(v, field) for code, v in VERDICTS.items()})
 
@@ -138,6 +141,7 @@ def obligations() -> Column:
     return _by_reason("obligations")
 
 
+@cache
 def transfer_conditions() -> Column:
     """What the matching transfer rules demand; empty text unless they decided the request."""
     demands = F.concat_ws(
@@ -148,6 +152,7 @@ def transfer_conditions() -> Column:
     return F.when(F.col("reason_codes") == TRANSFER_CONDITIONAL, demands).otherwise("")
 
 
+@cache
 def required_controls() -> Column:
     """What must be in place first. Non-empty exactly for conditional decisions."""
     return F.coalesce(non_empty(transfer_conditions()), _by_reason("controls"))
@@ -159,5 +164,10 @@ def evidence_id(*request_key: ColumnOrName) -> Column:
     It spells out the request's key, so it can't collide at any scale, and a checksum of the
     reason, so a rerun gives the same id unless the rules now answer differently.
     """
-    checksum = F.lpad(F.lower(F.hex(F.crc32("reason_codes"))), 8, "0")
-    return F.concat_ws("-", F.lit("ev"), checksum, *request_key)
+    return F.concat_ws("-", _evidence_prefix(), *request_key)
+
+
+@cache
+def _evidence_prefix() -> Column:
+    prefixes = {code: f"ev-{sha256(code.encode()).hexdigest()[:8]}" for code in VERDICTS}
+    return recode("reason_codes", prefixes)

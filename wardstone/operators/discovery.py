@@ -106,12 +106,12 @@ def search_totals(requests: DataFrame, tables: DataFrame) -> DataFrame:
     # A table that shares several tags with a search is counted under the smallest of them only.
     counted_once = "tag IS NULL OR tag = array_min(array_intersect(wanted_tags, tags))"
     totals = (
-        lookup(probes, _table_counts(tables), [*_EXACT_FILTERS, "tag"], "inner")
+        lookup(probes, _table_counts(tables), [*_EXACT_FILTERS, "tag"], "inner", nulls_match=True)
         .where(f"rank >= min_rank AND ({counted_once})")
         .groupBy(*signature)
         .agg(F.sum("tables").alias("total"))
     )
-    answered = lookup(asked.distinct(), totals, signature)
+    answered = lookup(asked.distinct(), totals, signature, nulls_match=True)
     return answered.select("request_id", or_zero("total").alias("total"))
 
 

@@ -64,7 +64,7 @@ def protect_identities(governed: DataFrame) -> DataFrame:
 def not_yet_sent(released: DataFrame, sent: DataFrame) -> DataFrame:
     """The released rows that haven't gone out before, even if they would now look different."""
     key = ["export_id", "export_batch_id", "customer_id", *ROUTE]
-    return lookup(released, sent.select(*key).distinct(), key, "left_anti")
+    return lookup(released, sent.select(*key).distinct(), key, "left_anti", nulls_match=True)
 
 
 def manifest(governed: DataFrame) -> DataFrame:

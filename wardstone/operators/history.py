@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstone.functions import request, verdicts
+from wardstone.functions.routing import drift
+from wardstone.operators import offline
 from wardstone.operators.as_of import in_force_at, with_valid_to
-from wardstone.operators.decide import authorize
+from wardstone.operators.decide import authorize, decide
 from wardstone.operators.joins import lookup, stack
 from wardstone.operators.rulebook import ENFORCED, TABLE, Rulebook, listed_uses
 from wardstone.sources.tables import literal_rows
@@ -56,6 +58,21 @@ def changed_decisions(
     )
 
 
+def offline_drift(requests: DataFrame, rulebook: Rulebook) -> DataFrame:
+    """Requests counted by what the rules decide and what offline mode would answer instead."""
+    answered = (
+        requests.withColumn("reason_codes", offline.reason(request.is_query()))
+        .withColumn("offline_decision", verdicts.decision())
+        .drop("reason_codes")
+    )
+    return (
+        decide(answered, rulebook, request.is_query(), ["request_id", "kind", "offline_decision"])
+        .withColumn("offline_is", drift("decision", "offline_decision"))
+        .groupBy("kind", "decision", "reason_codes", "offline_decision", "offline_is")
+        .agg(F.count("*").alias("requests"))
+    )
+
+
 def snapshots_in_force(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each request with the ``snapshot_id`` and ``as_of`` that held when it was made."""
     # A version without a snapshot covers the time before the first, so every request has a match.

@@ -8,36 +8,40 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstone.functions.text import ColumnOrName, as_column
-
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    on: Sequence[str] | Mapping[str, ColumnOrName],
+    on: Sequence[str] | Mapping[str, str],
     how: str = "left",
+    *,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` of any size.
 
-    ``on`` names the key columns of both sides, or maps each key column of ``table`` to an
-    expression over ``rows``. Null matches null, and the table's key columns are not returned.
+    ``on`` names the key columns of both sides, or maps each key column of ``table`` to a column
+    of ``rows``. The table's key columns are not returned.
 
     Catalogue and rules grow with the data, so no broadcast is forced: Spark broadcasts the table
     only while its size is under the session's threshold. Beyond that both sides are shuffled and
     a hot key is split over many tasks, by adaptive execution or, where that is off, by salting.
     """
-    keys = on if isinstance(on, Mapping) else {name: name for name in on}
-    wanted = {f"_wanted_{name}": as_column(value) for name, value in keys.items()}
+    keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+    if not rows.isStreaming and not _splits_skewed_joins(rows.sparkSession):
+        rows, table = _salt_hot_keys(rows, table, keys)
+        keys["_salt"] = "_salt"
     offered = {name: f"_offered_{name}" for name in keys}
     # Adaptive execution only splits a join that has a shuffle of its own right below each side.
     # The hash is a key that no earlier aggregation or later join shares, which guarantees that.
-    left = rows.withColumns(wanted).withColumn("_wanted", F.xxhash64(*wanted))
-    right = table.withColumn("_offered", F.xxhash64(*offered)).withColumnsRenamed(offered)
-    if not rows.isStreaming and not _splits_skewed_joins(rows.sparkSession):
-        left, right = _salt_hot_keys(left, right, row_id=rows.columns[0])
-    pairs = (f"_wanted_{name} <=> _offered_{name}" for name in keys)
-    matched = left.join(right, F.expr(" AND ".join(["_wanted = _offered", *pairs])), how)
-    return matched.drop("_wanted", "_offered", *wanted, *offered.values())
+    conditions = [f"{_hash(keys.values())} = {_hash(offered.values())}"]
+    equals = "<=>" if nulls_match else "="
+    conditions += [f"{keys[name]} {equals} {offered[name]}" for name in keys]
+    matched = rows.join(table.withColumnsRenamed(offered), F.expr(" AND ".join(conditions)), how)
+    return matched.drop("_salt", *offered.values())
+
+
+def _hash(columns: Iterable[str]) -> str:
+    return f"xxhash64({', '.join(columns)})"
 
 
 def _splits_skewed_joins(spark: SparkSession) -> bool:
@@ -45,21 +49,20 @@ def _splits_skewed_joins(spark: SparkSession) -> bool:
     return all(spark.conf.get(name).lower() == "true" for name in settings)
 
 
-def _salt_hot_keys(left: DataFrame, right: DataFrame, row_id: str) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of each hot key out over all tasks and give every task their partner.
+def _salt_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Mapping[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of each hot key out over all tasks and give every task their partners.
 
     A key is hot if it holds more than one task's share, so there are no more of them than tasks.
-    The salt comes from the row's id and is the same when a lost task is run again.
+    The salt comes from a row's first column, its id, and is the same when a lost task runs again.
     """
-    tasks = min(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), 10_000)
-    hot = left.stat.freqItems(["_wanted"], 1 / tasks).first()[0]
-    salt = F.when(F.col("_wanted").isin(hot), F.pmod(F.hash(row_id), F.lit(tasks))).otherwise(0)
-    last_salt = F.when(F.col("_offered").isin(hot), tasks - 1).otherwise(0)
-    copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return (
-        left.withColumn("_wanted", F.xxhash64("_wanted", salt)),
-        copies.withColumn("_offered", F.xxhash64("_offered", "_salt")).drop("_salt"),
-    )
+    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 10_000)
+    row_key, table_key = F.expr(_hash(keys.values())), F.expr(_hash(keys))
+    hot = rows.select(row_key.alias("key")).stat.freqItems(["key"], 1 / tasks).first()[0]
+    salt = F.when(row_key.isin(hot), F.pmod(F.hash(rows.columns[0]), F.lit(tasks))).otherwise(0)
+    salts = F.sequence(F.lit(0), F.when(table_key.isin(hot), tasks - 1).otherwise(0))
+    return rows.withColumn("_salt", salt), table.withColumn("_salt", F.explode(salts))
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -16,6 +16,9 @@ from wardstone.operators.joins import lookup
 from wardstone.operators.rulebook import TABLE
 from wardstone.sources.store import stage
 
+# Links that tags travel between two stagings: fewer cost more writes, more cost longer plans.
+HOPS_PER_STEP = 5
+
 
 def declared_links(tables: DataFrame) -> DataFrame:
     """One row per lineage entry: ``upstream``, ``downstream`` and the list that declares it.
@@ -90,26 +93,39 @@ def tag_gaps(tables: DataFrame) -> DataFrame:
     The tags themselves are carried down, breadth first. That keeps one row per name and tag,
     where the full closure could need one per pair of names.
     """
-    key = ["name", "control_tag"]
-    links = _proper_links(tables)
+    links = stage(_proper_links(tables))
     reached = frontier = tables.select(
-        F.col(TABLE).alias("name"),
+        TABLE,
         F.explode(sorted_set("compliance_frameworks")).alias("control_tag"),
-        F.col(TABLE).alias("origin_table"),
-        F.lit(0).alias("hops"),
+        F.expr("0 AS hops"),
+        F.expr(f"{TABLE} AS origin_table"),
     )
-    for hops in count(1):
-        arriving = (
-            lookup(frontier, links, {"upstream": "name"}, "inner")
-            .groupBy(F.col("downstream").alias("name"), "control_tag")
-            .agg(F.min("origin_table").alias("origin_table"), F.lit(hops).alias("hops"))
-        )
-        frontier = stage(arriving.join(reached, key, "left_anti"))
+    for depth in count(HOPS_PER_STEP, HOPS_PER_STEP):
+        for _ in range(HOPS_PER_STEP):
+            frontier = _one_hop_further(frontier, links)
+        newest = stage(frontier.join(reached, [TABLE, "control_tag"], "left_anti"))
+        reached = reached.unionByName(newest)
+        frontier = newest.where(f"hops = {depth}")
         if frontier.isEmpty():
             break
-        reached = reached.unionByName(frontier)
-    inherited = reached.where("hops > 0").withColumnRenamed("name", TABLE)
-    return lookup(inherited, tables.select(TABLE), [TABLE], "left_semi")
+    gaps = lookup(reached.where("hops > 0"), tables.select(TABLE), [TABLE], "left_semi")
+    return gaps.select(TABLE, "control_tag", "origin_table", "hops")
+
+
+def _one_hop_further(tagged: DataFrame, links: DataFrame) -> DataFrame:
+    """The tagged names and their dependents, each with the nearest origin of each tag."""
+    return (
+        lookup(tagged, links, {"upstream": TABLE})
+        .selectExpr(
+            "control_tag",
+            "origin_table",
+            f"inline(array(({TABLE}, hops), (downstream AS {TABLE}, hops + 1 AS hops)))",
+        )
+        .where(f"{TABLE} IS NOT NULL")
+        .groupBy(TABLE, "control_tag")
+        .agg(F.expr("min((hops, origin_table)) AS nearest"))
+        .selectExpr(TABLE, "control_tag", "nearest.*")
+    )
 
 
 def _proper_links(tables: DataFrame) -> DataFrame:

@@ -7,9 +7,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstone.functions.text import every_hit
+from wardstone.functions import json_values as js
+from wardstone.functions.text import every_hit, identifier
 from wardstone.operators.joins import lookup, stack
-from wardstone.operators.rulebook import DECIDING_RULES, TABLE, of_type
+from wardstone.operators.rulebook import (
+    DECIDING_RULES,
+    ENFORCED,
+    TABLE,
+    export_routes,
+    listed_uses,
+    of_type,
+    recased_set,
+    with_settings,
+)
 from wardstone.sources.tables import literal_rows
 
 # A deployment without a rule of each of these types can't be complete.
@@ -57,6 +67,48 @@ def rule_problems(rules: DataFrame, tables: DataFrame) -> DataFrame:
     )
 
 
+def conflicts(rules: DataFrame) -> DataFrame:
+    """The uses and export routes of a table that one rule grants and another forbids."""
+    common = (TABLE, "rule_id", f"{ENFORCED} AS enforced")
+    uses = listed_uses(rules).selectExpr(
+        *common,
+        "'use' AS subject_type",
+        "use_name AS subject",
+        "rule_type = 'prohibited_use' AS forbids",
+    )
+    routes = export_routes(rules).selectExpr(
+        *common, "'route'", "array_join(route, '|')", "effect = 'deny'"
+    )
+    sides = (
+        "count_if(NOT forbids) AS granting_rules",
+        "count_if(forbids) AS forbidding_rules",
+        "min(rule_id) FILTER (WHERE NOT forbids) AS first_granting_rule",
+        "min(rule_id) FILTER (WHERE forbids) AS first_forbidding_rule",
+        "any(forbids AND enforced) AS is_denied",
+    )
+    return (
+        uses.union(routes)
+        .groupBy(TABLE, "subject_type", "subject")
+        .agg(*map(F.expr, sides))
+        .where("granting_rules > 0 AND forbidding_rules > 0")
+    )
+
+
+def unapplied_masking(rules: DataFrame, columns: DataFrame) -> DataFrame:
+    """The columns that a masking rule names but that have no mask in the catalogue."""
+    names = recased_set(js.strings("settings", "columns"), identifier)
+    demanded = with_settings(of_type(rules, "column_masking")).select(
+        "rule_id", TABLE, F.explode(names).alias("column_name"), "enforcement_mode"
+    )
+    known = columns.selectExpr(TABLE, "column_name", "masking_type", "'not_masked' AS problem")
+    return (
+        lookup(demanded, known, [TABLE, "column_name"])
+        .where("column_name != '' AND masking_type IS NULL")
+        .drop("masking_type")
+        .fillna("not_catalogued", ["problem"])
+    )
+
+
 def missing_rule_types(rules: DataFrame) -> DataFrame:
     """The required rule types of which ``rules`` has none."""
     counts = rules.selectExpr(*(f"count_if(rule_type = '{t}') AS {t}" for t in REQUIRED_RULE_TYPES))

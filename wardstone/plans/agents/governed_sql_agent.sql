@@ -23,5 +23,11 @@ WITH drafts(draft_query, intended_use, selected) AS (
 )
 SELECT request_id, draft_query, intended_use, decision,
        CASE decision WHEN 'DENY' THEN 'block' WHEN 'ALLOW' THEN 'approve' ELSE 'revise' END AS route,
-       CASE route WHEN 'approve' THEN draft_query WHEN 'revise' THEN 'revenue_rollup' END AS final_query
+       CASE route WHEN 'approve' THEN draft_query WHEN 'revise' THEN 'revenue_rollup' END AS final_query,
+       CASE final_query
+           WHEN 'contact_list'
+               THEN 'SELECT customer_name, email FROM HUB.MAIN.CUSTOMERS WHERE account_status = ''active'''
+           WHEN 'customer_detail' THEN 'SELECT customer_id, email, arr FROM HUB.MAIN.CUSTOMERS WHERE region = ''EU'''
+           WHEN 'revenue_rollup' THEN 'SELECT region, account_status, SUM(arr) AS arr FROM HUB.MAIN.CUSTOMERS '
+               || 'WHERE account_status = ''active'' GROUP BY region, account_status' END AS final_sql
 FROM questions JOIN checked USING (draft_query)

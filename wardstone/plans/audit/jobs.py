@@ -9,9 +9,8 @@ from wardstone.functions.request import AUTHORIZATION
 from wardstone.functions.routing import drift
 from wardstone.operators import history, policies, replies, trace
 from wardstone.operators.decide import authorize
-from wardstone.operators.joins import latest, lookup
 from wardstone.operators.rulebook import Rulebook
-from wardstone.plans.inputs import parsed_policies, policies_now
+from wardstone.plans.inputs import decidable_requests, parsed_policies, policies_now
 from wardstone.sources.policy_documents import VALID
 from wardstone.sources.tables import read_requests, read_table
 
@@ -42,19 +41,8 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each question about an evidence id with the last reply that was logged under it."""
-    asked = read_requests(spark, data_dir, "explain").select("request_id", "evidence_id").distinct()
     logged = replies.readable_replies(read_table(spark, data_dir, "recorded_responses"))
-    last = latest(replies.evidence(logged), ["evidence_id"], ["logged_at", "log_id"])
-    return lookup(asked, last, ["evidence_id"]).selectExpr(
-        "request_id",
-        "evidence_id",
-        "if(log_id IS NULL, 'error', 'ok') AS status",
-        "log_id",
-        "decision",
-        "table_name",
-        "reason_codes",
-        "rationale",
-    )
+    return replies.explain(read_requests(spark, data_dir, "explain"), logged)
 
 
 def decision_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +85,12 @@ def recorded_decision_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def offline_mode_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count where offline mode answers differently from the rules, to judge how far to trust it."""
+    requests = decidable_requests(spark, data_dir)
+    return history.offline_drift(requests, Rulebook.load(spark, data_dir))
+
+
 def unenforced_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which decisions would change if advisory and monitor rules were enforced."""
     rulebook = Rulebook.load(spark, data_dir)

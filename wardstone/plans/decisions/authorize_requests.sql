@@ -1,2 +1,3 @@
 -- with authorizations
-SELECT request_id, tbl AS table_name, decision, reason_codes FROM authorizations
+SELECT request_id, tbl AS table_name, decision, reason_codes, new_evidence_id AS evidence_id
+FROM authorizations

@@ -1,5 +1,6 @@
 -- with named_tables
 -- with used_columns
+-- with reason_wording
 -- Each request of "asked", decided by "rules" as a request to run its SQL.
 WITH ruled AS (
     SELECT a.request_id,
@@ -8,7 +9,8 @@ WITH ruled AS (
     FROM asked a JOIN named_tables USING (request_id) JOIN rules USING (full_table_name)
     WHERE enforced GROUP BY a.request_id
 )
-SELECT request_id, verdict[1] AS decision, verdict[2] AS reason_codes
+SELECT request_id, verdict[1] AS decision, reason_codes, evidence_prefix || request_id AS new_evidence_id,
+       rationale, next_step, obligations, controls
 FROM (
     SELECT request_id, CASE
         WHEN NOT names_table THEN ['UNKNOWN', 'TABLE_NOT_FOUND']
@@ -24,4 +26,4 @@ FROM (
                request_id IN (SELECT request_id FROM used_columns WHERE is_selected AND is_masked) AS exposing
         FROM asked
     ) LEFT JOIN ruled USING (request_id)
-)
+) JOIN reason_wording ON reason_codes = verdict[2]

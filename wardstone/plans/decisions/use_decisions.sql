@@ -1,12 +1,19 @@
 -- with applying_rules
+-- with reason_wording
 -- Each request of "asked", decided by "rules" as a request to use its table.
 WITH hits AS (
-    SELECT request_id, list(rule_type || ':' || effect) AS hit
+    SELECT request_id, list(rule_type || ':' || effect) AS hit,
+           concat_ws(' ',
+               CASE WHEN bool_or(requires_approval AND rule_type = 'transfer') THEN 'Approval required.' END,
+               CASE WHEN bool_or(requires_anonymization AND rule_type = 'transfer')
+                    THEN 'Anonymization required before transfer.' END) AS demands
     FROM applying_rules WHERE enforced OR rule_type = 'permitted_use' GROUP BY request_id
 )
-SELECT request_id, verdict[1] AS decision, verdict[2] AS reason_codes
+SELECT request_id, verdict[1] AS decision, reason_codes, evidence_prefix || request_id AS new_evidence_id,
+       rationale, next_step, obligations,
+       CASE WHEN reason_codes = 'TRANSFER_CONDITIONAL' AND demands <> '' THEN demands ELSE controls END AS controls
 FROM (
-    SELECT a.request_id, CASE
+    SELECT a.request_id, demands, CASE
         WHEN NOT EXISTS (FROM governed_tables g WHERE g.full_table_name = a.tbl)
             THEN ['UNKNOWN', 'TABLE_NOT_FOUND']
         WHEN list_contains(hit, 'ai_governance:deny') THEN ['DENY', 'AI_TRAINING_BLOCKED']
@@ -26,4 +33,4 @@ FROM (
             THEN ['CONDITIONAL', 'PII_MINIMIZATION_REQUIRED,MASKING_REQUIRED']
         ELSE ['ALLOW', 'PERMITTED_USE'] END AS verdict
     FROM asked a LEFT JOIN hits USING (request_id)
-)
+) JOIN reason_wording ON reason_codes = verdict[2]

@@ -1,6 +1,7 @@
 -- with change_entries
 -- Accepted changes, shaped like requests.
-SELECT file_id || '/' || change_no AS request_id, file_id, change_no, change_set_id, change_id, kind, check_kind,
+SELECT 'change-' || file_id || '-' || change_no AS request_id,
+       file_id, change_no, change_set_id, change_id, kind, check_kind,
        txt['$.table_name'] AS table_name,
        [txt['$.columns[' || i || ']'] FOR i IN range(json_array_length(entry, '$.columns')::BIGINT)] AS column_names,
        txt['$.sql'] AS sql_text,

@@ -1,7 +1,7 @@
 """Declared schemas of the input tables. Times carry no zone and mean UTC."""
 
-# The catalogue knows each governed data table as this prefix plus its upper-cased name.
-CATALOG_PREFIX = "HUB.MAIN."
+# The database and schema under which the catalogue lists the governed data tables.
+GOVERNED_SCHEMA = "HUB.MAIN"
 
 GOVERNED_DATA = ("customers", "product_usage_events", "support_tickets", "customer_exports")
 
@@ -67,4 +67,4 @@ SCHEMAS = {
 
 def catalog_name(table: str) -> str:
     """The full name under which the catalogue knows a governed data table."""
-    return CATALOG_PREFIX + table.upper()
+    return f"{GOVERNED_SCHEMA}.{table.upper()}"

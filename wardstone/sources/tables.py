@@ -17,8 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_requests(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    """The request log, or its rows of the given kinds. A retry repeats a request's whole row."""
-    requests = read_table(spark, data_dir, "access_requests")
+    """The request log, or its rows of the given kinds. A retry repeats a request's whole row.
+
+    A small log is spread by request, which also spares the later shuffle that merges retries.
+    """
+    requests = spread(read_table(spark, data_dir, "access_requests"), "request_id", up_to=0.5)
     return requests.where(F.col("kind").isin(*kinds)) if kinds else requests
 
 
@@ -52,14 +55,15 @@ def literal_rows(
 
     Columns that a row leaves out are null.
     """
-    structs = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+    text = F.lit(json.dumps(list(rows)))
+    structs = F.from_json(text, f"array<struct<{schema}>>", {"mode": "FAILFAST"})
     return spark.range(0, 1, numPartitions=1).select(F.inline(structs))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, key: str, up_to: float = 1.0) -> DataFrame:
     """Spread a scan over all cores before costly work on each row, if it has too few splits.
 
-    An input with more splits than there are cores is left alone, so large tables are not shuffled.
+    An input with more than ``up_to`` splits per core is left alone, so no large table is shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() <= up_to * cores else rows
