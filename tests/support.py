@@ -105,7 +105,7 @@ def plan_of(rows):
 def settings(spark, values):
     before = {name: spark.conf.get(name) for name in values}
     for name, value in values.items():
-        spark.conf.set(name, value)
+        spark.conf.set(name, str(value))
     try:
         yield
     finally:

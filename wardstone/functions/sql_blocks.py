@@ -23,13 +23,16 @@ def clause(words: str) -> str:
     return rf'(?<![\w."{_SPACE}])(?i:{words})(?![\w."{_SPACE}])'
 
 
+SET_OPERATOR = clause("UNION|INTERSECT|EXCEPT")
 CLAUSE_END = rf"(?={clause('WHERE|GROUP|HAVING|QUALIFY|WINDOW|ORDER|LIMIT')}|;|\z)"
 
 _SELECT = (
     rf"(?s)\A(.*?{clause('SELECT')}\s*(?:{clause('DISTINCT|ALL')}\s*)?)"
     rf"(.*?)(\s*(?:{clause('FROM')}(.*?))?{CLAUSE_END}.*)"
 )
-_ALIAS = rf"(?is)\A(.+?(?=\s+AS\s)|[\w.]+|.*(?:[)'{SUBQUERY}]|\bEND))\s+(?:AS\s+)?(\w+)\z(?<!\sEND)"
+# A last word is an alias if a finished operand stands before it, rather than an operator.
+_OPERAND_END = rf"[\w)'{SUBQUERY}](?<!\b(?:AND|OR|NOT|IS|LIKE|FROM))"
+_ALIAS = rf"(?s)\A(.*?{_OPERAND_END})\s++(?:AS\s++)?(?!END\z)(\w++)\z"
 _JOIN_WORDS = clause("ON|USING|INNER|LEFT|RIGHT|FULL|CROSS|NATURAL")
 _SOURCE = rf"\A\s*([\w.{SUBQUERY}]+)(?:\s+(?:AS\s+)?(?!{_JOIN_WORDS})(\w+))?"
 
@@ -96,7 +99,7 @@ def assembled(texts: ColumnOrName) -> Column:
 
 def branches(block: ColumnOrName) -> Column:
     """A block cut before each set operator."""
-    return F.split(block, rf"(?={clause('UNION|INTERSECT|EXCEPT')})")
+    return F.split(block, f"(?={SET_OPERATOR})")
 
 
 def select_parts(branch: ColumnOrName) -> dict[str, Column]:

@@ -107,7 +107,7 @@ def _branches(queries: DataFrame) -> DataFrame:
         .distinct()
         .select("request_id", sql.blocks(sql.plain("sql_text")).alias("blocks"))
     )
-    lone_subquery = rf"\A(\w+(?:\s+ALL)?)?\s*({SUBQUERY}\d+{SUBQUERY})"
+    lone_subquery = rf"\A({sql.SET_OPERATOR}(?:\s+ALL)?)?\s*({SUBQUERY}\d+{SUBQUERY})"
     return (
         cut.select(
             "request_id",

@@ -37,15 +37,20 @@ def stream_table(
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Loose documents as rows of ``file_id``, ``file_path``, ``modified_at`` and ``content``."""
+    """Loose documents as rows of ``file_id``, ``file_path``, ``modified_at`` and ``content``.
+
+    Spark's scan passes over empty files. They are put back, without time or content, because a
+    gate must refuse an empty file rather than overlook it.
+    """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    local_time = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        "_metadata.file_path",
-        F.convert_timezone(F.current_timezone(), F.lit("UTC"), local_time).alias("modified_at"),
-        F.col("value").alias("content"),
+    file_path = "regexp_replace({}, '^file:/+', 'file:/') AS file_path"
+    listed = spark.createDataFrame(files.inputFiles(), "string").selectExpr(file_path.format("value"))
+    read = files.selectExpr(
+        file_path.format("_metadata.file_path"),
+        "convert_timezone('UTC', _metadata.file_modification_time) AS modified_at",
+        "value AS content",
     )
+    return listed.join(read, "file_path", "left").selectExpr("xxhash64(file_path) AS file_id", "*")
 
 
 def literal_rows(
