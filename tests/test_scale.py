@@ -5,14 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.example import CUSTOMERS, use
+from tests.example import CUSTOMERS, OFFICER, TABLES, column, export_to, rule, transfer, use
 from tests.support import assert_equals_statement, frame, plan_of, settings
-from wardstone.operators import masking, row_access
+from wardstone.operators import decide, masking, row_access
 from wardstone.operators.decide import authorize
 from wardstone.operators.joins import lookup
 from wardstone.operators.rulebook import Rulebook
+from wardstone.plans.audit import jobs as audit
 from wardstone.plans.catalog import jobs as catalog
 from wardstone.plans.human_review import jobs as human_review
+from wardstone.plans.query_log import jobs as query_log
 from wardstone.plans.responses import jobs as responses
 from wardstone.sources.tables import read_table, spread
 
@@ -34,21 +36,55 @@ def largest_share(rows):
     return max(size for _, size, _ in sizes) / sum(size for _, size, _ in sizes)
 
 
+def numbered(spark, count, *columns):
+    return spark.range(0, count, numPartitions=16).selectExpr(*columns)
+
+
+def facts_found(requests, rulebook):
+    """The rows that come out of the join behind a decision."""
+    return decide.found_facts(requests, {"facts": rulebook}, F.lit(False), ["request_id"])
+
+
 @pytest.mark.parametrize("adaptive", [True, False], ids=["adaptive", "salted"])
-def test_a_table_with_a_third_of_all_requests_is_decided_by_many_tasks(spark, example_dir, adaptive):
-    template = frame(spark, [use("x")], "access_requests").drop("request_id", "table_name")
-    requests = spark.range(0, 90_000, numPartitions=16).selectExpr(
-        "string(id) AS request_id",
-        f"if(id % 3 = 0, '{CUSTOMERS}', 'A.B.T' || id % 500) AS table_name",
-        *(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in template.dtypes),
-    )
+def test_a_table_with_a_third_of_all_requests_goes_to_many_tasks(spark, example_dir, adaptive):
+    table_name = f"if(id % 3 = 0, '{CUSTOMERS}', 'A.B.T' || id % 500) AS table_name"
+    requests = numbered(spark, 90_000, "string(id) AS request_id", table_name)
+    rulebook = Rulebook.load(spark, example_dir)
     with settings(spark, NO_BROADCAST | SMALL_SKEW | {"spark.sql.adaptive.enabled": adaptive}):
-        decided = authorize(requests, Rulebook.load(spark, example_dir))
+        assert largest_share(facts_found(requests, rulebook)) < 0.1
+        decided = authorize(requests, rulebook, ["request_id"])
         assert largest_share(decided) < 0.1
         counts = dict(decided.groupBy("decision").count().collect())
     assert counts == {"CONDITIONAL": 30_000, "UNKNOWN": 60_000}
 
 
+def test_a_request_costs_no_more_on_a_table_with_very_many_rules_and_columns(spark, example_with):
+    def joined_rows(**tables):
+        asked = [use("all"), use("some", column_names=["email"], **export_to("PARTNER_CRM"))]
+        rulebook = Rulebook.load(spark, example_with(**tables))
+        return facts_found(frame(spark, asked, "access_requests"), rulebook).count()
+
+    more = range(2000)
+    columns = [column(CUSTOMERS, f"C{n}", "hash", **OFFICER) for n in more]
+    uses = [rule(f"u{n}", CUSTOMERS, "permitted_use", {"uses": ["analytics", f"{n}"]}) for n in more]
+    routes = [transfer(f"t{n}", CUSTOMERS, "deny", ["PARTNER_CRM", f"{n}"]) for n in more]
+    assert joined_rows() == joined_rows(
+        column_details=TABLES["column_details"] + columns,
+        deployed_rules=TABLES["deployed_rules"] + uses + routes,
+    )
+
+
+@pytest.mark.parametrize(
+    "job", [audit.decision_rule_trace, query_log.query_table_usage, catalog.inspect_column_meaning]
+)
+def test_retries_are_merged_before_their_first_shuffle(spark, sample_dir, job):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        plan = plan_of(job(spark, sample_dir))
+    below_shuffles = re.findall(r"Exchange hashpartitioning\(request_id.*\n(.*)", plan)
+    assert below_shuffles and "partial_first" in below_shuffles[-1]
+    assert "REPARTITION" not in plan
+
+
 def test_a_lookup_is_split_even_between_aggregations_on_its_key(spark):
     rows = spark.range(0, 60_000, numPartitions=16).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     totals = rows.groupBy("key").count()
@@ -70,12 +106,13 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir,
     assert "Broadcast" not in plan_of(result)
 
 
-def test_requests_stay_where_they_are_while_the_rulebook_is_small(spark, sample_dir):
+def test_requests_are_shuffled_only_to_merge_them_while_the_rulebook_is_small(spark, sample_dir):
     requests = read_table(spark, sample_dir, "access_requests")
-    decided = authorize(requests, Rulebook.load(spark, sample_dir)).select("request_id", "decision")
-    down_to_the_requests, scanned = re.match(r"(?s)(.*?)FileScan parquet \[(.*?)\]", plan_of(decided)).groups()
-    assert down_to_the_requests.count("BroadcastHashJoin") == 2
-    assert "Exchange" not in down_to_the_requests
+    decided = authorize(requests, Rulebook.load(spark, sample_dir), ["request_id"])
+    plan = plan_of(decided.select("request_id", "decision"))
+    down_to_the_requests, scanned = re.match(r"(?s)(.*?)FileScan parquet \[(.*?)\]", plan).groups()
+    steps = re.findall(r"Exchange|partial_\w+|\w+Join", down_to_the_requests)
+    assert steps == ["Exchange", "partial_bit_or", "BroadcastHashJoin"]
     assert "request_id" in scanned and "sql_text" not in scanned
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from enum import IntEnum
 from functools import cache
 
 from pyspark.sql import Column
@@ -9,17 +10,17 @@ from pyspark.sql import functions as F
 
 from wardstone.functions.text import ColumnOrName, has_no_entries, identifier, non_empty
 
-# The columns that a decision is made from. Any of them may be null.
-REQUEST_FIELDS = (
-    "table_name",
-    "column_names",
-    "sql_text",
-    "operation",
-    "intended_use",
-    "actor_role",
-    "destination",
-    "consumer_jurisdiction",
-)
+# The columns that a decision is made from, with their types. Any may be null or left out.
+REQUEST_FIELDS = {
+    "table_name": "string",
+    "column_names": "array<string>",
+    "sql_text": "string",
+    "operation": "string",
+    "intended_use": "string",
+    "actor_role": "string",
+    "destination": "struct<system: string, jurisdiction: string>",
+    "consumer_jurisdiction": "string",
+}
 
 # The two kinds of request that get a decision.
 AUTHORIZATION = "authorization"
@@ -30,6 +31,20 @@ MARKETING_USES = ("marketing", "advertising", "personalization")
 TRAINING_USES = ("ml_training", "training", "train")
 
 
+class Topic(IntEnum):
+    """What a rule can speak about. Rules and requests meet on table, topic and subject.
+
+    The subject is the purpose, the route or the column name, and empty text for the other topics.
+    """
+
+    TABLE = 0
+    USE = 1
+    TRAINING = 2
+    ROUTE = 3
+    ALL_COLUMNS = 4
+    COLUMN = 5
+
+
 @cache
 def table() -> Column:
     """The table asked for."""
@@ -96,11 +111,17 @@ def is_query() -> Column:
     return F.equal_null("kind", F.lit(QUERY))
 
 
+def route_key(system: ColumnOrName, jurisdiction: ColumnOrName, consumer: ColumnOrName) -> Column:
+    """A route as one value. The lengths keep routes apart whose parts contain the separator."""
+    lengths = (F.octet_length(system), F.octet_length(jurisdiction))
+    return F.concat_ws("|", system, jurisdiction, consumer, *lengths)
+
+
 def route(system: ColumnOrName, jurisdiction: ColumnOrName, consumer: ColumnOrName) -> Column:
-    """Where data goes and whose it is, as three lower-case values; null if one is missing."""
+    """Where data goes and whose it is, as a key in lower case; null if a part is missing."""
     parts = (system, jurisdiction, consumer)
     complete = F.isnotnull(F.concat(*map(non_empty, parts)))
-    return F.when(complete, F.array(*map(F.lower, parts)))
+    return F.when(complete, route_key(*map(F.lower, parts)))
 
 
 @cache
@@ -108,3 +129,9 @@ def export_route() -> Column:
     """The route of an export; null for other operations and for incomplete context."""
     asked = route("destination.system", "destination.jurisdiction", "consumer_jurisdiction")
     return F.when(operation_is("export"), asked)
+
+
+@cache
+def subjects() -> Column:
+    """The request's subject for each ``Topic`` up to the route, in order; null if it has none."""
+    return F.array(F.lit(""), use(), F.when(is_training(), ""), export_route())

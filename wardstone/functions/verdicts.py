@@ -117,18 +117,18 @@ VERDICTS = {
 
 
 @cache
-def _by_reason(field: str) -> Column:
-    return recode("reason_codes", {code: getattr(v, field) for code, v in VERDICTS.items()})
+def _by_reason(field: str, reason: str = "reason_codes") -> Column:
+    return recode(reason, {code: getattr(v, field) for code, v in VERDICTS.items()})
 
 
-def decision() -> Column:
+def decision(reason: str = "reason_codes") -> Column:
     """The decision that follows from the reason."""
-    return _by_reason("decision")
+    return _by_reason("decision", reason)
 
 
-def rationale() -> Column:
+def rationale(reason: str = "reason_codes") -> Column:
     """One sentence on why the request was decided that way."""
-    return _by_reason("rationale")
+    return _by_reason("rationale", reason)
 
 
 def next_step() -> Column:

@@ -13,7 +13,7 @@ from wardstone.functions import request, verdicts
 from wardstone.functions.routing import route
 from wardstone.functions.text import or_no_entries
 from wardstone.operators import trace
-from wardstone.operators.decide import TRANSFER_DEMANDS, authorize
+from wardstone.operators.decide import authorize, with_request_fields
 from wardstone.operators.replies import AUTHORIZE_TOOL
 from wardstone.operators.rulebook import Rulebook
 
@@ -27,12 +27,8 @@ def authorization_replies(requests: DataFrame, rulebook: Rulebook, rules: DataFr
         "columns": F.col("column_names"),
     }
     echoed = (*context, "actor_role", "destination", "consumer_jurisdiction")
-    decided = (
-        authorize(requests, rulebook)
-        .withColumns(context)
-        .select("request_id", *echoed, "decision", "reason_codes", *TRANSFER_DEMANDS)
-        .distinct()
-    )
+    asked = requests.withColumns(context)
+    decided = with_request_fields(authorize(requests, rulebook, ["request_id"]), asked, *echoed)
     explained = decided.join(_explanations(requests, rulebook, rules), "request_id", "left")
     denial = F.when(F.col("decision") == verdicts.DENY, verdicts.rationale()).otherwise("")
     data = F.struct(

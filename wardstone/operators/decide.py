@@ -1,63 +1,38 @@
 """Decide requests from the deployed rules.
 
-A request either asks to use a table or asks to run SQL. Both are reduced to the same facts by
-joining them to the rulebook, and then the first step of a ladder that holds gives the reason.
+A request either asks to use a table or asks to run SQL. Both are decided in the same three steps:
+
+1. The request is spelled out as the subjects that it raises on each of its tables: its purpose,
+   its export route, its columns.
+2. One equi-join finds the facts that the rulebook states about those subjects.
+3. One aggregation merges a request's facts, and ``facts.LADDER`` turns them into a reason.
+
+Rules are merged per subject before the join and nothing is gathered per table, so a request costs
+the same whether its table has ten rules or a third of all there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cache
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstone.functions import request, sql_text, verdicts
-from wardstone.functions.text import first_hit
-from wardstone.operators.joins import lookup
-from wardstone.operators.rulebook import TABLE, Rulebook, route_terms
-
-USE_LADDER = (
-    ("governed IS NULL", verdicts.TABLE_NOT_FOUND),
-    ("training_banned", verdicts.AI_TRAINING_BLOCKED),
-    ("use_prohibited", verdicts.PROHIBITED_USE),
-    ("route_missing", verdicts.CONTEXT_REQUIRED),
-    ("route_denied", verdicts.TRANSFER_DENIED),
-    ("route_conditional", verdicts.TRANSFER_CONDITIONAL),
-    ("exporting AND limits_transfers", verdicts.TRANSFER_DEFAULT),
-    ("NOT use_permitted", verdicts.NO_MATCHING_RULE),
-    ("exposing", verdicts.MASKING_REQUIRED),
-    ("true", verdicts.PERMITTED_USE),
-)
-
-QUERY_LADDER = (
-    ("governed IS NULL", verdicts.TABLE_NOT_FOUND),
-    ("training_banned", verdicts.AI_TRAINING_BLOCKED),
-    ("use_prohibited AND exposing AND marketing", verdicts.PII_FOR_MARKETING),
-    ("use_prohibited", verdicts.PROHIBITED_USE),
-    ("exposing", verdicts.MASKING_REQUIRED),
-    ("true", verdicts.NO_RESTRICTED_COLUMNS),
-)
-
-TRANSFER_DEMANDS = ("requires_approval", "requires_anonymization")
-
-_TABLE_FACTS = (
-    "governed",
-    "training_banned",
-    "use_prohibited",
-    "use_permitted",
-    "limits_transfers",
-    "exposing",
-    "marketing",
-)
-_ROUTE_FACTS = ("exporting", "route_missing", "route_denied", "route_conditional")
-
-# What a statement reaches, over its tables. Neither can be longer than the statement allows.
-_STATEMENT_DETAILS = (
-    "min_by(_table, if(governed, _position, NULL)) AS first_table",
-    "array_sort(flatten(collect_set(transform(exposed, m -> _table || '.' || m.column_name))))"
-    " AS exposed_columns",
-)
+from wardstone.functions.facts import Fact, facts_where, holds, reason
+from wardstone.functions.request import Topic
+from wardstone.functions.text import identifier, or_no_entries
+from wardstone.operators.joins import each_request, lookup, stack
+from wardstone.operators.rulebook import SUBJECT_KEY, Rulebook
+
+TRANSFER_DEMANDS = {
+    "requires_approval": Fact.NEEDS_APPROVAL,
+    "requires_anonymization": Fact.NEEDS_ANONYMIZATION,
+}
+
+_RAISED_KEY = ("_table", "_topic", "_subject")
 
 
 class Decider(Protocol):
@@ -67,116 +42,126 @@ class Decider(Protocol):
         """One row per request with the ``keep`` columns and its decision."""
 
 
-def authorize(requests: DataFrame, rulebook: Rulebook) -> DataFrame:
-    """Decide each row as a request to use ``table_name``. Rows are neither merged nor repeated.
-
-    Adds ``decision`` and ``reason_codes``, and for exports what the enforced transfer rules on
-    the route say: ``matched_rules``, the strongest ``rule_id`` and the two ``requires_`` flags.
-    The requests are not shuffled while the rulebook is small enough to broadcast.
-    """
-    asked = requests.withColumns(
-        {
-            "_table": request.table(),
-            "_names": request.columns(),
-            "_everything": request.wants_all_columns(),
-        }
-    )
-    facts = _with_table_facts(_with_route_facts(asked, rulebook), rulebook)
-    added = ("decision", "reason_codes", "matched_rules", "rule_id", *TRANSFER_DEMANDS)
-    return _with_verdict(facts, first_hit(USE_LADDER)).select(*requests.columns, *added)
+def authorize(requests: DataFrame, rulebook: Rulebook, keep: Sequence[str]) -> DataFrame:
+    """Decide requests to use ``table_name``. The result is that of ``decide``."""
+    return decide(requests, rulebook, F.lit(False), keep)
 
 
 def validate(requests: DataFrame, rulebook: Rulebook, keep: Sequence[str]) -> DataFrame:
-    """Decide requests to run ``sql_text``; the rules of every table that it names count.
+    """Decide requests to run ``sql_text``, by the rules of every table that it names."""
+    return decide(requests, rulebook, F.lit(True), keep)
+
+
+def decide(
+    requests: DataFrame, rulebook: Rulebook, by_sql: Column, keep: Sequence[str]
+) -> DataFrame:
+    """Decide each request by its SQL where ``by_sql`` is true, and otherwise by its table.
 
     Returns one row per distinct value of the ``keep`` columns, which must identify a request, so
     retries count once. Adds ``decision``, ``reason_codes``, the ``first_table`` that is governed
-    and the ``exposed_columns`` that the statement selects although they are masked for the role.
+    and the two flags of ``TRANSFER_DEMANDS``. The kept columns travel with every subject, so long
+    texts are better added afterwards, by ``with_request_fields``.
     """
-    asked = requests.withColumn("_code", sql_text.cleaned("sql_text")).withColumns(
-        {
-            "_tables": F.array_distinct(sql_text.table_mentions("_code")),
-            "_names": sql_text.selected_names("_code"),
-            "_everything": sql_text.has_star("_code"),
-        }
+    governed_at = F.when(holds("facts", Fact.GOVERNED), F.col("_table_no"))
+    demands = {name: holds("facts", fact) for name, fact in TRANSFER_DEMANDS.items()}
+    return (
+        found_facts(requests, {"facts": rulebook}, by_sql, keep)
+        .groupBy(*keep)
+        .agg(F.bit_or("facts").alias("facts"), F.min_by("_table", governed_at).alias("first_table"))
+        .withColumns({"reason_codes": reason("facts"), **demands})
+        .withColumn("decision", verdicts.decision())
+        .drop("facts")
     )
-    facts = _per_request(_with_table_facts(_per_table(asked), rulebook), keep, _TABLE_FACTS)
-    return _with_verdict(facts, first_hit(QUERY_LADDER)).drop(*_TABLE_FACTS)
 
 
-def decide(
-    requests: DataFrame, rulebook: Rulebook, by_sql: Column, keep: Sequence[str]
+def reasons_under(
+    requests: DataFrame, rulebooks: Mapping[str, Rulebook], keep: Sequence[str]
 ) -> DataFrame:
-    """Decide both sorts of request in one pass over them.
+    """Authorize under several rulebooks in one pass, with a column of reasons for each."""
+    return (
+        found_facts(requests, rulebooks, F.lit(False), keep)
+        .groupBy(*keep)
+        .agg(*(F.bit_or(name).alias(name) for name in rulebooks))
+        .withColumns({name: reason(name) for name in rulebooks})
+    )
 
-    Rows for which ``by_sql`` is true are decided as by ``validate``, the others as by
-    ``authorize``. The result is that of ``validate`` plus the two ``requires_`` flags.
-    """
 
-    def either(for_sql: Column, for_table: Column | None = None) -> Column:
-        return F.when(F.col("_by_sql"), for_sql).otherwise(for_table)
+def with_request_fields(decided: DataFrame, requests: DataFrame, *fields: str) -> DataFrame:
+    """Add fields of each decided request. Both sides come grouped by ``request_id`` already."""
+    return decided.join(each_request(requests, *fields), "request_id")
 
-    asked = (
-        requests.withColumn("_by_sql", by_sql)
-        .withColumn("_code", either(sql_text.cleaned("sql_text")))
+
+def found_facts(
+    requests: DataFrame, rulebooks: Mapping[str, Rulebook], by_sql: Column, keep: Sequence[str]
+) -> DataFrame:
+    """The facts on each request's subjects under each rulebook, in the column of its name."""
+    stated = (
+        stack(book.facts().withColumnRenamed("facts", name) for name, book in rulebooks.items())
+        .groupBy(*SUBJECT_KEY, "exempt_roles")
+        .agg(*(F.bit_or(name).alias(name) for name in rulebooks), F.lit(True).alias("_stated"))
+    )
+    raised = _raised_subjects(requests, by_sql, keep)
+    applies = "_stated AND array_contains(exempt_roles, _role) IS NOT TRUE"
+    # The row of the table itself always stays, so a request that matches nothing is still there.
+    return (
+        lookup(raised, stated, dict(zip(SUBJECT_KEY, _RAISED_KEY)))
+        .where(f"_topic = {Topic.TABLE} OR {applies}")
+        .withColumns({name: F.expr(f"_own_facts | coalesce({name}, 0)") for name in rulebooks})
+    )
+
+
+def _raised_subjects(requests: DataFrame, by_sql: Column, keep: Sequence[str]) -> DataFrame:
+    """One row per request, table and subject. A subject's place in the list tells its topic."""
+    left_out = {
+        name: F.expr(f"CAST(NULL AS {data_type})")
+        for name, data_type in request.REQUEST_FIELDS.items()
+        if name not in requests.columns
+    }
+    is_column = F.expr(f"_place >= {Topic.COLUMN}")
+    return (
+        requests.withColumns(left_out)
+        .withColumns({"_by_sql": by_sql, "_code": F.when(by_sql, _cleaned_sql())})
+        .select(*keep, *_what_is_asked())
+        .selectExpr(
+            *keep,
+            "_role",
+            "_own_facts",
+            "posexplode_outer(_tables) AS (_table_no, _table)",
+            "posexplode_outer(_subjects) AS (_place, _subject)",
+        )
+        .where("_subject IS NOT NULL")
         .withColumns(
             {
-                "_tables": either(
-                    F.array_distinct(sql_text.table_mentions("_code")), F.array(request.table())
-                ),
-                "_names": either(sql_text.selected_names("_code"), request.columns()),
-                "_everything": either(sql_text.has_star("_code"), request.wants_all_columns()),
+                "_topic": F.expr(f"least(_place, {Topic.COLUMN})"),
+                "_subject": F.when(is_column, identifier("_subject")).otherwise(F.col("_subject")),
             }
         )
     )
-    paired = _with_table_facts(_with_route_facts(_per_table(asked), rulebook), rulebook)
-    working = ("_by_sql", *_TABLE_FACTS, *_ROUTE_FACTS)
-    facts = _per_request(paired, keep, (*working, *TRANSFER_DEMANDS))
-    reason = either(first_hit(QUERY_LADDER), first_hit(USE_LADDER))
-    return _with_verdict(facts, reason).drop(*working)
-
 
-def _per_table(asked: DataFrame) -> DataFrame:
-    return asked.selectExpr("*", "posexplode_outer(_tables) AS (_position, _table)")
 
+@cache
+def _cleaned_sql() -> Column:
+    return sql_text.cleaned("sql_text")
 
-def _per_request(paired: DataFrame, keep: Sequence[str], facts: Sequence[str]) -> DataFrame:
-    """A fact holds for a request if it holds for any of its tables."""
-    merged = [f"any({fact}) AS {fact}" for fact in facts]
-    return paired.groupBy(*keep).agg(*map(F.expr, [*merged, *_STATEMENT_DETAILS]))
 
+@cache
+def _what_is_asked() -> tuple[Column, ...]:
+    def either(for_sql: Column, for_table: Column) -> Column:
+        return F.when(F.col("_by_sql"), for_sql).otherwise(for_table)
 
-def _with_route_facts(asked: DataFrame, rulebook: Rulebook) -> DataFrame:
-    routed = asked.withColumns(
-        {"exporting": request.operation_is("export"), "_route": request.export_route()}
-    )
-    terms = route_terms(rulebook.transfer_rules)
-    matched = lookup(routed, terms, {TABLE: "_table", "route": "_route"})
-    return matched.selectExpr("*", "exporting AND _route IS NULL AS route_missing")
-
-
-def _with_table_facts(asked: DataFrame, rulebook: Rulebook) -> DataFrame:
-    purposed = asked.withColumns(
-        {
-            "_use": request.use(),
-            "_role": request.role(),
-            "_training": request.is_training(),
-            "marketing": request.is_marketing(),
-        }
-    )
+    tables = either(F.array_distinct(sql_text.table_mentions("_code")), F.array(request.table()))
+    names = either(sql_text.selected_names("_code"), F.col("column_names"))
+    everything = either(sql_text.has_star("_code"), request.wants_all_columns())
+    subjects = F.concat(request.subjects(), F.array(F.when(everything, "")), or_no_entries(names))
+    own_facts = {
+        Fact.QUERY: "_by_sql",
+        Fact.MARKETING: request.is_marketing(),
+        Fact.EXPORT: request.operation_is("export"),
+        Fact.ROUTE_GIVEN: F.isnotnull(request.export_route()),
+    }
     return (
-        lookup(purposed, rulebook.profiles(), {TABLE: "_table"})
-        .selectExpr(
-            "*",
-            "_training AND bans_training AS training_banned",
-            "array_contains(prohibited_uses, _use) AS use_prohibited",
-            "array_contains(permitted_uses, _use) AS use_permitted",
-            """filter(masks, m -> (_everything OR array_contains(_names, m.column_name))
-                   AND array_contains(m.exempt_roles, _role) IS NOT TRUE) AS exposed""",
-        )
-        .selectExpr("*", "array_size(exposed) > 0 AS exposing")
+        tables.alias("_tables"),
+        subjects.alias("_subjects"),
+        request.role().alias("_role"),
+        facts_where(own_facts).alias("_own_facts"),
     )
-
-
-def _with_verdict(facts: DataFrame, reason: Column) -> DataFrame:
-    return facts.withColumn("reason_codes", reason).withColumn("decision", verdicts.decision())

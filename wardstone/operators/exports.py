@@ -1,18 +1,17 @@
-"""Transfer rules applied to the rows staged for export."""
+"""Transfer rules applied to requests to export and to the rows staged for export."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstone.functions import request
+from wardstone.functions import request, routing, verdicts
 from wardstone.functions.masking import partial_mask, redact
-from wardstone.functions.text import first_hit
+from wardstone.functions.text import first_hit, or_zero
+from wardstone.operators.decide import authorize
 from wardstone.operators.joins import lookup
 from wardstone.operators.reviews import latest_reviews, verdict
-from wardstone.operators.rulebook import route_terms
-
-ROUTE = ("destination_system", "destination_jurisdiction", "consumer_jurisdiction")
+from wardstone.operators.rulebook import ROUTE, TABLE, Rulebook, route_terms
 
 RELEASED = "outcome = 'released'"
 
@@ -27,6 +26,30 @@ OUTCOMES = (
 )
 
 
+def authorize_transfers(requests: DataFrame, rulebook: Rulebook) -> DataFrame:
+    """Each request to export with its decision, its route and the rules that match the route."""
+    exports = requests.where(request.operation_is("export")).withColumns(
+        {
+            TABLE: request.table(),
+            "destination_system": F.col("destination.system"),
+            "destination_jurisdiction": F.col("destination.jurisdiction"),
+        }
+    )
+    decided = authorize(exports, rulebook, ["request_id", TABLE, *ROUTE])
+    terms = route_terms(rulebook.transfer_rules).select(TABLE, "route", "matched_rules", "rule_id")
+    routed = decided.withColumn("route", request.route(*ROUTE))
+    return lookup(routed, terms, [TABLE, "route"]).select(
+        "request_id",
+        "decision",
+        or_zero("matched_rules").alias("matched_rules"),
+        "rule_id",
+        verdicts.transfer_conditions().alias("conditions"),
+        routing.route("use_action").alias("action_type"),
+        *ROUTE,
+        verdicts.evidence_id("request_id").alias("evidence_id"),
+    )
+
+
 def with_outcome(staged: DataFrame, rules: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add each row's ``outcome`` and whether it leaves ``anonymized``.
 

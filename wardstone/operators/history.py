@@ -11,7 +11,7 @@ from wardstone.functions import request, verdicts
 from wardstone.functions.routing import drift
 from wardstone.operators import offline
 from wardstone.operators.as_of import in_force_at, with_valid_to
-from wardstone.operators.decide import authorize, decide
+from wardstone.operators.decide import authorize, decide, reasons_under
 from wardstone.operators.joins import lookup, stack
 from wardstone.operators.rulebook import ENFORCED, TABLE, Rulebook, listed_uses
 from wardstone.sources.tables import literal_rows
@@ -27,18 +27,18 @@ DECISION_COUNTS = {
 }
 
 
-def decision_rollup(decided: DataFrame) -> DataFrame:
+def decision_rollup(requests: DataFrame, rulebook: Rulebook) -> DataFrame:
     """Decisions counted by table, use and role, with subtotals; ``depth`` is the keys in use."""
     keys = {
         "table_name": request.table(),
         "intended_use": request.use(),
         "actor_role": request.role(),
     }
-    once = decided.withColumns(keys).select("request_id", *keys, "decision").distinct()
+    decided = authorize(requests, rulebook, ["request_id", *keys]).withColumns(keys)
     counts = (F.expr(f"count_if(decision = '{d}') AS {n}") for n, d in DECISION_COUNTS.items())
     depth = len(keys) - F.bit_count(F.grouping_id())
     return (
-        once.rollup(*keys)
+        decided.rollup(*keys)
         .agg(depth.alias("depth"), F.count("*").alias("requests"), *counts)
         .select("depth", *keys, "requests", *DECISION_COUNTS)
     )
@@ -48,13 +48,19 @@ def changed_decisions(
     requests: DataFrame, current: Rulebook, proposed: Rulebook, prefix: str
 ) -> DataFrame:
     """The requests whose reason differs under ``proposed``; its columns start with ``prefix``."""
-    new = {name: f"{prefix}_{name}" for name in ("decision", "reason_codes")}
-    tried = authorize(requests, proposed).select(*requests.columns, *new).withColumnsRenamed(new)
+    new_reason = f"{prefix}_reason_codes"
+    rulebooks = {"reason_codes": current, new_reason: proposed}
     return (
-        authorize(tried, current)
-        .where(f"reason_codes != {new['reason_codes']}")
-        .select("request_id", request.table().alias("table_name"), *new, *new.values())
-        .distinct()
+        reasons_under(requests, rulebooks, ["request_id", "table_name"])
+        .where(f"reason_codes != {new_reason}")
+        .select(
+            "request_id",
+            request.table().alias("table_name"),
+            verdicts.decision().alias("decision"),
+            "reason_codes",
+            verdicts.decision(new_reason).alias(f"{prefix}_decision"),
+            new_reason,
+        )
     )
 
 

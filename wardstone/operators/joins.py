@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -65,6 +65,11 @@ def _salt_hot_keys(
     return rows.withColumn("_salt", salt), table.withColumn("_salt", F.explode(salts))
 
 
+def each_request(requests: DataFrame, *fields: Column | str) -> DataFrame:
+    """Each request once, with the given fields. Each task merges its retries before the shuffle."""
+    return requests.select("request_id", *fields).dropDuplicates(["request_id"])
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The greatest row of each key by ``order``. Each task forwards one row per key, hot or not."""
     greatest = F.max_by(F.struct(*rows.columns), F.struct(*order))

@@ -13,6 +13,7 @@ from wardstone.operators.joins import lookup, stack
 from wardstone.operators.rulebook import (
     DECIDING_RULES,
     ENFORCED,
+    ROUTE,
     TABLE,
     export_routes,
     listed_uses,
@@ -77,7 +78,7 @@ def conflicts(rules: DataFrame) -> DataFrame:
         "rule_type = 'prohibited_use' AS forbids",
     )
     routes = export_routes(rules).selectExpr(
-        *common, "'route'", "array_join(route, '|')", "effect = 'deny'"
+        *common, "'route'", f"concat_ws('|', {', '.join(ROUTE)})", "effect = 'deny'"
     )
     sides = (
         "count_if(NOT forbids) AS granting_rules",

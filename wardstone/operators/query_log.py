@@ -4,32 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstone.functions import request, sql_text, verdicts
 from wardstone.functions.masking import is_masked_for
-from wardstone.functions.text import first_hit, joined, non_empty
-from wardstone.operators.joins import lookup
-from wardstone.operators.rulebook import TABLE
+from wardstone.functions.text import joined, non_empty, recode
+from wardstone.operators.catalog import governed_columns, wanted_columns
+from wardstone.operators.decide import validate, with_request_fields
+from wardstone.operators.joins import each_request, lookup
+from wardstone.operators.rulebook import TABLE, Rulebook
 
 PII_COLUMN_SELECTED = "PII_COLUMN_SELECTED"
 
+# The finding that stands for each denial.
+DENIAL_CODES = {
+    verdicts.AI_TRAINING_BLOCKED: verdicts.AI_TRAINING_BLOCKED,
+    verdicts.PROHIBITED_USE: verdicts.PROHIBITED_USE,
+    verdicts.PII_FOR_MARKETING: verdicts.PROHIBITED_USE,
+}
+
+# The reasons under which exposed columns are findings too, and how grave they are.
+EXPOSURE_SEVERITIES = {verdicts.MASKING_REQUIRED: "warning", verdicts.PII_FOR_MARKETING: "error"}
+
 
 def table_usage(queries: DataFrame, tables: DataFrame) -> DataFrame:
     """One row per statement and governed table it names, numbered by first mention."""
     names = sql_text.table_mentions(sql_text.cleaned("sql_text"))
-    mentions = queries.select("request_id", F.posexplode(names).alias("position", TABLE))
+    mentions = each_request(queries, names.alias("names")).select(
+        "request_id", F.posexplode("names").alias("position", TABLE)
+    )
+    counted = mentions.groupBy("request_id", TABLE).agg(
+        F.min("position").alias("first_position"), F.count("*").alias("mentions")
+    )
     by_first_mention = Window.partitionBy("request_id").orderBy("first_position")
-    return (
-        lookup(mentions, tables.select(TABLE), [TABLE], "left_semi")
-        .repartition("request_id")
-        .distinct()
-        .groupBy("request_id", TABLE)
-        .agg(F.min("position").alias("first_position"), F.count("*").alias("mentions"))
-        .select(
-            "request_id", TABLE, F.row_number().over(by_first_mention).alias("table_no"), "mentions"
-        )
+    return lookup(counted, tables.select(TABLE), [TABLE], "left_semi").select(
+        "request_id", TABLE, F.row_number().over(by_first_mention).alias("table_no"), "mentions"
     )
 
 
@@ -47,47 +57,72 @@ def column_usage(queries: DataFrame, columns: DataFrame, keep: Sequence[str]) ->
         F.array_distinct(sql_text.table_mentions("code")).alias("tables"),
     )
     # An outer explode stops Spark from repeating the scan above just to skip empty lists.
-    named = scanned.withColumn(TABLE, F.explode_outer("tables"))
+    named = scanned.withColumn(TABLE, F.explode_outer("tables")).withColumn(
+        "wanted", F.expr("explode(if(star, array(NULL), mentioned))")
+    )
+    asked = named.selectExpr(
+        *keep,
+        TABLE,
+        "wanted",
+        "star OR array_contains(selected, wanted) AS is_selected",
+        "if(star, mentioned, NULL) AS beside_star",
+    )
+    is_mentioned = "wanted IS NOT NULL OR array_contains(beside_star, column_name) AS is_mentioned"
     return (
-        lookup(named, columns, [TABLE], "inner")
-        .selectExpr(
-            *keep,
-            *columns.columns,
-            "array_contains(mentioned, column_name) AS is_mentioned",
-            "star OR array_contains(selected, column_name) AS is_selected",
-        )
-        .where("is_mentioned OR is_selected")
+        wanted_columns(asked, columns)
+        .selectExpr(*keep, *columns.columns, is_mentioned, "is_selected")
         .distinct()
     )
 
 
-def findings(validated: DataFrame) -> DataFrame:
-    """The findings behind the decisions of ``decide.validate``, one per row."""
+def selected_columns(queries: DataFrame, columns: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns that each statement selects, by ``full_name``, and whether each ``is_exposed``.
 
-    def finding(code: str, severity: str, subject: Column, message: Column) -> Column:
-        fields = {"code": code, "subject": subject, "severity": severity, "message": message}
-        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    A column is exposed if it is selected although it is masked for the statement's role.
+    """
+    masks = columns.select(TABLE, "column_name", "masking_type", "exempt_roles")
+    usage = column_usage(queries.withColumn("role", request.role()), masks, [*keep, "role"])
+    return usage.where("is_selected").select(
+        *keep,
+        TABLE,
+        "column_name",
+        F.concat_ws(".", TABLE, "column_name").alias("full_name"),
+        is_masked_for("role").alias("is_exposed"),
+    )
 
-    def denial(code: str) -> Column:
-        return finding(code, "error", F.lit(""), F.lit(verdicts.VERDICTS[code].rationale))
 
-    def exposure(severity: str, subject: Column) -> Column:
-        message = F.concat(F.lit("Selected although masked for this role: "), subject)
-        return finding(PII_COLUMN_SELECTED, severity, subject, message)
+def findings(queries: DataFrame, rulebook: Rulebook) -> DataFrame:
+    """The findings behind the check of each statement, one per row.
 
-    prohibited = denial(verdicts.PROHIBITED_USE)
-    by_reason = {
-        verdicts.AI_TRAINING_BLOCKED: F.array(denial(verdicts.AI_TRAINING_BLOCKED)),
-        verdicts.PROHIBITED_USE: F.array(prohibited),
-        verdicts.PII_FOR_MARKETING: F.array(
-            prohibited, exposure("error", joined("exposed_columns"))
-        ),
-        verdicts.MASKING_REQUIRED: F.transform(
-            "exposed_columns", lambda column: exposure("warning", column)
-        ),
-    }
-    listed = first_hit((f"reason_codes = '{code}'", found) for code, found in by_reason.items())
-    return validated.select("request_id", F.inline(listed))
+    An exposed column is a warning of its own, but under a marketing purpose all of them together
+    are one error.
+    """
+    masked = governed_columns(rulebook.columns.where("masking_type IS NOT NULL"), rulebook.tables)
+    reasons = validate(queries, rulebook, ["request_id"]).select("request_id", "reason_codes")
+    denied = reasons.withColumn("code", recode("reason_codes", DENIAL_CODES)).dropna()
+    denials = denied.select(
+        "request_id",
+        "code",
+        F.lit("").alias("subject"),
+        F.lit("error").alias("severity"),
+        verdicts.rationale("code").alias("message"),
+    )
+    exposing = reasons.withColumn("severity", recode("reason_codes", EXPOSURE_SEVERITIES)).dropna()
+    statements = with_request_fields(exposing, queries, "sql_text", "actor_role")
+    exposures = (
+        selected_columns(statements, masked, ["request_id", "severity"])
+        .where("is_exposed")
+        .groupBy("request_id", "severity", F.expr("if(severity = 'warning', full_name, NULL)"))
+        .agg(joined(F.sort_array(F.collect_list("full_name"))).alias("subject"))
+        .selectExpr(
+            "request_id",
+            f"'{PII_COLUMN_SELECTED}' AS code",
+            "subject",
+            "severity",
+            "'Selected although masked for this role: ' || subject AS message",
+        )
+    )
+    return denials.unionByName(exposures)
 
 
 def column_exposure(queries: DataFrame, columns: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from wardstone.functions import sql_blocks as sql
 from wardstone.functions.sql_blocks import SUBQUERY
 from wardstone.functions.text import first_hit
-from wardstone.operators.joins import lookup, stack
+from wardstone.operators.catalog import wanted_columns
+from wardstone.operators.joins import each_request, lookup, stack
 from wardstone.operators.rulebook import TABLE
 from wardstone.sources.store import stage
 
@@ -102,11 +103,7 @@ def _branches(queries: DataFrame) -> DataFrame:
         nearest = F.array_max(F.filter(numbers, lambda number: number < F.col("block_no")))
         return source.withField("target", F.nvl2(nearest, sql.subquery_mark(nearest), source["name"]))
 
-    cut = (
-        queries.select("request_id", "sql_text")
-        .distinct()
-        .select("request_id", sql.blocks(sql.plain("sql_text")).alias("blocks"))
-    )
+    cut = each_request(queries, sql.blocks(sql.plain("sql_text")).alias("blocks"))
     lone_subquery = rf"\A({sql.SET_OPERATOR}(?:\s+ALL)?)?\s*({SUBQUERY}\d+{SUBQUERY})"
     return (
         cut.select(
@@ -143,18 +140,15 @@ def _from_catalog(
         F.coalesce(at_home, F.expr(f"if(count(*) = 1, max({TABLE}), NULL)")).alias(TABLE),
         F.lit(True).alias("is_known"),
     )
-    column_lists = columns.groupBy(TABLE).agg(
-        F.expr("collect_set((column_name, is_pii, masking_type)) AS columns")
-    )
     statuses = (
         ("column_name IS NOT NULL", "resolved"),
         (f"{TABLE} IS NOT NULL", "uncatalogued_column"),
         ("is_known", "ambiguous_table"),
         ("source IS NOT NULL", "ungoverned_table"),
     )
-    matched = lookup(lookup(links, meanings, ["source"]), column_lists, [TABLE]).selectExpr(
-        "*", "inline_outer(filter(columns, c -> reads IN ('*', c.column_name)))"
-    )
+    located = lookup(links, meanings, ["source"]).selectExpr("*", "nullif(reads, '*') AS wanted")
+    described = columns.select(TABLE, "column_name", "is_pii", "masking_type")
+    matched = wanted_columns(located, described, "left")
     return matched.withColumn("status", first_hit(statuses, "no_column")).selectExpr(
         *_OUTPUT,
         "if(output_name = '*', coalesce(column_name, '*'), output_name) AS output_name",

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from wardstone.functions import sql_blocks as sql
 from wardstone.functions import sql_text, verdicts
 from wardstone.functions.text import ColumnOrName
-from wardstone.operators.decide import validate
-from wardstone.operators.joins import lookup
+from wardstone.operators.catalog import governed_columns
+from wardstone.operators.decide import validate, with_request_fields
+from wardstone.operators.query_log import selected_columns
 from wardstone.operators.rulebook import TABLE, Rulebook
 
-_CONTEXT = ("request_id", "operation", "intended_use", "actor_role")
-_STATEMENT = (*_CONTEXT, "original_sql", "withheld_columns")
+_CONTEXT = ("operation", "intended_use", "actor_role")
+_STATEMENT = ("request_id", *_CONTEXT, "original_sql", "withheld_columns")
 
 # Traits of a branch: the part of it to look in and the pattern to look for.
 _TRAITS = {
@@ -53,12 +54,11 @@ def minimize_statements(queries: DataFrame, rulebook: Rulebook) -> DataFrame:
     ``status`` is ``rewritten`` if the meaning could be kept and the second check allows the
     result. Otherwise it is ``needs_author``, and no SQL is offered.
     """
-    conditional = (
-        validate(queries, rulebook, [*_CONTEXT, "sql_text"])
-        .where(F.col("decision") == verdicts.CONDITIONAL)
-        .selectExpr(*_CONTEXT, "sql_text AS original_sql", "exposed_columns AS withheld_columns")
-    )
-    rewrites = _reassembled(_new_branches(_with_visible_columns(conditional, rulebook.columns)))
+    decided = validate(queries, rulebook, ["request_id"])
+    conditional = decided.where(F.col("decision") == verdicts.CONDITIONAL)
+    statements = with_request_fields(conditional, queries, *_CONTEXT, "sql_text")
+    columns = governed_columns(rulebook.columns, rulebook.tables)
+    rewrites = _reassembled(_new_branches(_with_selected_columns(statements, columns)))
     allowed = f"decision = '{verdicts.ALLOW}'"
     return validate(rewrites, rulebook, [*_STATEMENT, "sql_text"]).selectExpr(
         "request_id",
@@ -69,19 +69,17 @@ def minimize_statements(queries: DataFrame, rulebook: Rulebook) -> DataFrame:
     )
 
 
-def _with_visible_columns(statements: DataFrame, columns: DataFrame) -> DataFrame:
-    """Add the ``masked`` names and, per table of a statement with a star, the ``visible`` ones."""
-    code = sql_text.cleaned("original_sql")
-    starred = F.when(sql_text.has_star(code), F.array_distinct(sql_text.table_mentions(code)))
-    column_lists = columns.groupBy(TABLE).agg(F.expr("collect_set(column_name) AS names"))
-    visible = f"""map_from_entries(collect_list(({TABLE},
-            sort_array(filter(names, n -> NOT array_contains(withheld_columns, {TABLE} || '.' || n)))
-        )) FILTER (WHERE names IS NOT NULL)) AS visible"""
+def _with_selected_columns(statements: DataFrame, columns: DataFrame) -> DataFrame:
+    """Add the ``selected`` columns and the exposed ones: in full, and as ``masked`` bare names."""
+    column = F.struct("full_name", TABLE, "column_name", "is_exposed")
+    keep = ("request_id", *_CONTEXT, "sql_text")
     return (
-        lookup(statements.withColumn(TABLE, F.explode_outer(starred)), column_lists, [TABLE])
-        .groupBy(*_STATEMENT)
-        .agg(F.expr(visible))
-        .selectExpr("*", "transform(withheld_columns, c -> split_part(c, '.', -1)) AS masked")
+        selected_columns(statements, columns, keep)
+        .groupBy(*keep)
+        .agg(F.sort_array(F.collect_list(column)).alias("selected"))
+        .withColumn("exposed", F.filter("selected", lambda column: column["is_exposed"]))
+        .selectExpr("*", "exposed.full_name AS withheld_columns", "exposed.column_name AS masked")
+        .withColumnRenamed("sql_text", "original_sql")
     )
 
 
@@ -155,8 +153,10 @@ def _new_items() -> Column:
     def spelled_out(star: Column) -> Column:
         def columns_of(source: Column) -> Column:
             qualifier = F.when(F.size("sources") > 1, F.coalesce(source["alias"], source["name"]))
-            names = F.try_element_at("visible", source["name"])
-            return F.transform(names, lambda name: F.concat_ws(".", qualifier, name))
+            own = F.filter("selected", lambda column: column[TABLE] == source["name"])
+            names = F.filter(own, lambda column: ~column["is_exposed"])["column_name"]
+            qualified = F.transform(names, lambda name: F.concat_ws(".", qualifier, name))
+            return F.when(F.size(own) > 0, qualified)
 
         meant = F.filter("sources", lambda source: sql.qualifies(star, source))
         return F.when(~F.col("positional"), F.flatten(F.transform(meant, columns_of)))

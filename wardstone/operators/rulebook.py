@@ -1,8 +1,7 @@
-"""The catalogue and the deployed rules, folded into the keyed tables that decisions look up.
+"""The catalogue and the deployed rules, flattened into keyed rows that decisions look up.
 
-Requests outnumber rules by far, so the work is done on the rule side: lists are exploded and
-overlapping rules merged until each key has one row. A request then needs only equi-joins that
-can't multiply it.
+Requests outnumber rules by far, so the work is done on the rule side: lists are exploded into one
+row per entry, and a request then needs nothing but an equi-join.
 """
 
 from __future__ import annotations
@@ -14,6 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstone.functions import json_values as js
+from wardstone.functions import request
+from wardstone.functions.facts import Fact, facts_where
+from wardstone.functions.request import Topic
 from wardstone.functions.text import recode, sorted_set
 from wardstone.operators.joins import lookup, stack
 from wardstone.sources.tables import read_table
@@ -39,8 +41,13 @@ ROUTE_LISTS = {
     "consumer_jurisdiction": "consumer_jurisdictions",
 }
 
+ROUTE = ("destination_system", "destination_jurisdiction", "consumer_jurisdiction")
+
 ENFORCED = "enforcement_mode <=> 'enforce'"
 
+# Where rules and requests meet; see ``request.Topic``.
+SUBJECT_KEY = (TABLE, "topic", "subject")
+
 
 def of_type(rules: DataFrame, *rule_types: str) -> DataFrame:
     """The rules of the given types."""
@@ -82,9 +89,9 @@ def explode_routes(rules: DataFrame, recase: Callable[[Column], Column]) -> Data
 def export_routes(rules: DataFrame) -> DataFrame:
     """One row per denying or conditional transfer rule, in any mode, and ``route`` it covers."""
     effective = of_type(rules, "transfer").where("effect IN ('deny', 'conditional')")
-    route = F.array("destination_system", "destination_jurisdiction", "consumer_jurisdiction")
-    exports = explode_routes(effective, F.lower).where("operation = 'export'")
-    return exports.withColumn("route", route)
+    complete = " AND ".join(f"{part} != ''" for part in ROUTE)
+    exports = explode_routes(effective, F.lower).where(f"operation = 'export' AND {complete}")
+    return exports.withColumn("route", request.route_key(*ROUTE))
 
 
 def route_terms(rules: DataFrame) -> DataFrame:
@@ -148,39 +155,52 @@ class Rulebook:
         )
         return replace(self, usage_rules=stack([kept, added]))
 
-    def profiles(self) -> DataFrame:
-        """One row per governed table: its purposes, its training ban and its masked columns.
+    def usage_subjects(self) -> DataFrame:
+        """One row per usage rule and ``topic`` and ``subject`` that make it apply."""
+        return self.usage_rules.selectExpr(
+            "*",
+            f"if(rule_type = 'ai_governance', {Topic.TRAINING}, {Topic.USE}) AS topic",
+            """explode(CASE WHEN rule_type != 'ai_governance' THEN uses
+                            WHEN NOT allow_training THEN array('') END) AS subject""",
+        )
+
+    def route_subjects(self) -> DataFrame:
+        """One row per transfer rule and ``topic`` and ``subject`` that make it apply."""
+        routes = export_routes(self.transfer_rules)
+        return routes.selectExpr("*", f"{Topic.ROUTE} AS topic", "route AS subject")
+
+    def facts(self) -> DataFrame:
+        """The ``facts`` that each entry states about a subject, for all but its ``exempt_roles``.
 
         Only enforced rules forbid anything, but a permitted use counts in every mode, or a table
-        under an advisory policy could never be used. The lists hold distinct purposes and the
-        table's own columns, so they don't grow with the number of rules on a table.
+        under an advisory policy could never be used.
         """
-        uses = self.usage_rules.selectExpr(
+        of_usage = {
+            Fact.USE_PERMITTED: "rule_type = 'permitted_use'",
+            Fact.USE_PROHIBITED: f"rule_type = 'prohibited_use' AND {ENFORCED}",
+            Fact.TRAINING_BANNED: f"rule_type = 'ai_governance' AND {ENFORCED}",
+        }
+        of_route = {
+            Fact.ROUTE_DENIED: "effect = 'deny'",
+            Fact.ROUTE_CONDITIONAL: "effect = 'conditional'",
+            Fact.NEEDS_APPROVAL: "requires_approval",
+            Fact.NEEDS_ANONYMIZATION: "requires_anonymization",
+        }
+        whole_table = (TABLE, f"{Topic.TABLE} AS topic", "'' AS subject")
+        limiting = self.transfer_rules.where(ENFORCED)
+        routes = self.route_subjects().where(ENFORCED)
+        masks = self.columns.where("masking_type IS NOT NULL").selectExpr(
             TABLE,
-            "rule_type",
-            f"{ENFORCED} AS enforced",
-            "allow_training",
-            "explode_outer(uses) AS use_name",
+            f"explode(map({Topic.COLUMN}, column_name, {Topic.ALL_COLUMNS}, '')) AS (topic, subject)",
+            f"{Fact.EXPOSING} AS facts",
+            "sort_array(exempt_roles) AS exempt_roles",
         )
-        facts = [
-            self.tables.selectExpr(TABLE, "true AS governed"),
-            uses.selectExpr(
-                TABLE,
-                "if(rule_type = 'permitted_use', use_name, NULL) AS permitted",
-                "if(rule_type = 'prohibited_use' AND enforced, use_name, NULL) AS prohibited",
-                "rule_type = 'ai_governance' AND enforced AND NOT allow_training AS bans_training",
-            ),
-            self.transfer_rules.where(ENFORCED).selectExpr(TABLE, "true AS limits_transfers"),
-            self.columns.where("masking_type IS NOT NULL").selectExpr(
-                TABLE, "struct(column_name, exempt_roles) AS mask"
-            ),
-        ]
-        merged = (
-            "any(governed) AS governed",
-            "any(bans_training) AS bans_training",
-            "any(limits_transfers) AS limits_transfers",
-            "collect_set(permitted) AS permitted_uses",
-            "collect_set(prohibited) AS prohibited_uses",
-            "collect_set(mask) AS masks",
+        return stack(
+            [
+                self.tables.selectExpr(*whole_table, f"{Fact.GOVERNED} AS facts"),
+                limiting.selectExpr(*whole_table, f"{Fact.TRANSFERS_LIMITED} AS facts"),
+                self.usage_subjects().select(*SUBJECT_KEY, facts_where(of_usage).alias("facts")),
+                routes.select(*SUBJECT_KEY, facts_where(of_route).alias("facts")),
+                masks,
+            ]
         )
-        return stack(facts).groupBy(TABLE).agg(*map(F.expr, merged)).where("governed")

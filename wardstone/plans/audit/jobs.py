@@ -48,7 +48,7 @@ def explain_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll decisions up by table, use and role, with subtotals, for an audit dashboard."""
     requests = read_requests(spark, data_dir, AUTHORIZATION)
-    return history.decision_rollup(authorize(requests, Rulebook.load(spark, data_dir)))
+    return history.decision_rollup(requests, Rulebook.load(spark, data_dir))
 
 
 def decision_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def recorded_decision_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay logged authorization calls against today's rules and show where they would differ."""
     responses = read_table(spark, data_dir, "recorded_responses")
     calls = replies.recorded_requests(replies.readable_replies(responses, replies.AUTHORIZE_TOOL))
-    return authorize(calls, Rulebook.load(spark, data_dir)).select(
+    return authorize(calls, Rulebook.load(spark, data_dir), ["log_id", "recorded_decision"]).select(
         "log_id",
         "recorded_decision",
         F.col("decision").alias("current_decision"),

@@ -20,7 +20,7 @@ from wardstone.functions.text import identifier
 from wardstone.operators import exports, masking, query_log, retention, row_access, subjects
 from wardstone.operators.decide import authorize
 from wardstone.operators.joins import stack
-from wardstone.operators.rulebook import ENFORCED, TABLE, Rulebook, listed_uses
+from wardstone.operators.rulebook import ENFORCED, ROUTE, TABLE, Rulebook, listed_uses
 from wardstone.plans.inputs import requests_of
 from wardstone.sources.schemas import GOVERNED_DATA, catalog_name
 from wardstone.sources.store import Store, side_by_side
@@ -220,7 +220,7 @@ def governed_export(spark: SparkSession, data_dir: str, output: str | None = Non
     if outbox.exists():
         released = exports.not_yet_sent(released, outbox.read(released.schema))
     withheld = governed.where(f"NOT {exports.RELEASED}").select(
-        "export_id", "export_batch_id", *exports.ROUTE, "outcome"
+        "export_id", "export_batch_id", *ROUTE, "outcome"
     )
     side_by_side(
         spark, partial(outbox.append, released), partial(store.report, "not_released", withheld)
@@ -263,7 +263,7 @@ def governed_event_release(
     rules = read_table(spark, data_dir, "deployed_rules")
     rulebook = Rulebook.load(spark, data_dir).about(name)
     asked = {"table_name": name, "intended_use": intended_use, "actor_role": role}
-    decided = authorize(requests_of(spark, asked), rulebook).select(
+    decided = authorize(requests_of(spark, asked), rulebook, list(asked)).select(
         *asked,
         "decision",
         "reason_codes",
