@@ -16,8 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Tests run many short plans, on which the optimizing compiler's work is wasted.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and with daylight saving, to show that no result depends on the zone.

@@ -1,6 +1,7 @@
 """Worked examples and general properties of the decisions."""
 
 import json
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -19,14 +20,15 @@ from tests.example import (
     transfer,
     use,
 )
-from tests.support import by, dicts, frame, stored
+from tests.support import by, database, dicts, frame, stored
 from wardstone.ask import DecisionLayer
 from wardstone.functions import request
 from wardstone.operators import replies
 from wardstone.operators.decide import decide
 from wardstone.operators.rulebook import Rulebook
 from wardstone.plans.decisions import jobs
-from wardstone.sources.store import Store
+from wardstone.plans.statements import statement
+from wardstone.sources.store import Store, stage
 from wardstone.sources.tables import read_table
 
 MASKING = "PII_MINIMIZATION_REQUIRED,MASKING_REQUIRED"
@@ -159,6 +161,41 @@ def test_a_full_reply_explains_a_conditional_export(spark, example_with):
     assert data["obligations"] and not data["prohibitions"]
 
 
+def test_full_query_checks_read_back_as_the_decisions_and_findings_they_state(spark, awkward_dir):
+    log = jobs.validation_replies(spark, awkward_dir).withColumnRenamed("request_id", "log_id")
+    parsed = replies.readable_replies(stage(log.drop("decision")))
+    flat = replies.flatten(parsed).select("log_id", "decision", "reason_codes", "status")
+    actions = replies.repair_validations(parsed).drop("decision", "rationale", "action_message")
+    read_back = flat.join(actions, "log_id").withColumnsRenamed(
+        {"log_id": "request_id", "validation_id": "evidence_id"}
+    )
+    checked = jobs.validate_queries(spark, awkward_dir)
+    assert sorted(read_back.select(*checked.columns).collect()) == sorted(checked.collect())
+    counted = replies.revision_flags(parsed).where("findings > 0").select("log_id", "findings")
+    listed = database(awkward_dir).execute(statement("query_findings")).fetchall()
+    assert dict(counted.collect()) == Counter(row[0] for row in listed)
+
+
+def test_a_full_query_check_tells_selected_from_merely_mentioned_columns(spark, example_with):
+    sql = f"SELECT email FROM {TICKETS} JOIN {CUSTOMERS} WHERE region = 'EU'"
+    reply = jobs.validation_replies(spark, example_with(access_requests=[query("q", sql)])).first()
+    data = json.loads(reply.body)["data"]
+    assert data["tables_accessed"] == [TICKETS, CUSTOMERS]
+    assert data["extracted_columns"] == ["EMAIL", "REGION"]
+    assert [column["masking_type"] for column in data["columns_accessed"]] == ["partial_mask"]
+    assert [finding["column"] for finding in data["sql_findings"]] == [f"{CUSTOMERS}.EMAIL"]
+
+
+def test_a_decision_made_here_can_be_explained_from_the_log(spark, example_with, output):
+    folder = example_with(access_requests=[use("ads", intended_use="marketing")])
+    logged = jobs.decision_log_append(spark, folder, output).first()
+    layer = DecisionLayer(spark, folder)
+    found = layer.explain(logged.evidence_id, log=output).first()
+    assert (found.status, found.decision, found.table_name) == ("ok", "DENY", CUSTOMERS)
+    assert found.rationale
+    assert layer.explain("never-issued", log=output).first().status == "error"
+
+
 def test_single_questions(spark, example_with):
     logged = response(1, {"data": {"decision_id": "ev-1", "decision": "deny"}})
     layer = DecisionLayer(spark, example_with(recorded_responses=[logged]))

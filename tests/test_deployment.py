@@ -8,10 +8,13 @@ from tests import awkward
 from tests.example import CUSTOMERS
 from tests.support import bag, by, dicts, reported, stored, table_rows
 from wardstone.cli import main
+from wardstone.operators.history import changed_decisions
+from wardstone.operators.rulebook import Rulebook
 from wardstone.plans.deployment import jobs
 from wardstone.plans.responses import jobs as responses
 from wardstone.sources.csv_files import read_csv, write_csv
 from wardstone.sources.schemas import GOVERNED_DATA
+from wardstone.sources.store import Store
 from wardstone.sources.tables import read_table
 
 
@@ -74,6 +77,13 @@ def test_serving_tables_are_the_same_after_a_rerun(spark, example_dir, output, c
     assert "column_masking" in caplog.text
 
 
+def test_the_serving_tables_decide_like_the_raw_rules(spark, sample_dir, output):
+    jobs.serving_tables_load(spark, sample_dir, output)
+    rulebooks = (Rulebook.load(spark, sample_dir), Rulebook.served(Store(spark, output)))
+    requests = read_table(spark, sample_dir, "access_requests")
+    assert changed_decisions(requests, *rulebooks, "served").isEmpty()
+
+
 def test_cleanup_leaves_other_rows_and_the_inputs_alone(spark, awkward_dir, output):
     def clean():
         return by("store_name", dicts(jobs.serving_tables_cleanup(spark, awkward_dir, output, tables=[CUSTOMERS])))

@@ -1,6 +1,7 @@
 """Jobs on policy documents against reading the same documents with plain loops."""
 
 import itertools
+import json
 from collections import Counter
 from types import SimpleNamespace
 
@@ -9,11 +10,15 @@ import yaml
 
 from tests import awkward
 from tests.example import rule
-from tests.support import bag, database, stored, table_rows, write_tables
+from tests.support import bag, by, database, dicts, stored, table_rows, write_tables
+from wardstone.operators.policies import serving_diff
 from wardstone.plans.audit import jobs as audit
 from wardstone.plans.deployment import jobs as deployment
+from wardstone.plans.inputs import policies_now
 from wardstone.plans.policies import jobs
 from wardstone.plans.statements import statement
+from wardstone.sources.store import Store
+from wardstone.sources.tables import read_table
 
 MARKERS = ("apiVersion: policy.example/v1", "kind: DataPolicy", "spec:", "selector:")
 ROUTE_KEYS = ("operations", "destinationSystems", "destinationJurisdictions", "consumerJurisdictions")
@@ -161,6 +166,29 @@ def test_differences_from_the_deployed_rules(spark, folder, uses, routes, deploy
     assert bag(jobs.policy_serving_diff(spark, folder).collect()) == bag(expected)
 
 
+def test_compiled_rules_say_what_the_documents_say(spark, folder, current, output):
+    jobs.policy_rule_compile(spark, folder, output)
+    compiled = Store(spark, output).table("deployed_rules").read()
+    assert compiled.dtypes == read_table(spark, folder, "deployed_rules").dtypes
+    assert serving_diff(policies_now(spark, folder), compiled).isEmpty()
+
+    rules = by("rule_id", dicts(compiled))
+    bans = set()
+    for row in rules.values():
+        place = (row["policy_id"], row["full_table_name"])
+        instruction = rules[row["instruction_id"] or row["rule_id"]]
+        assert instruction["rule_type"] == "instruction"
+        assert (instruction["policy_id"], instruction["full_table_name"]) == place
+        if json.loads(row["rule_data"] or "{}").get("allowTraining") is False:
+            bans.add(place)
+    assert bans == {
+        (policy.id, table)
+        for policy in current
+        for table in policy.tables
+        if at(policy.spec, "meaningLayer.aiGovernance.allowTraining", bool) is False
+    }
+
+
 def test_reloading_twice_leaves_the_same_store(spark, folder, current, uses, deployed_uses, output):
     reloaded = {table for policy in current for table in policy.tables}
     rows = [(*use, "reloaded") for use in uses]

@@ -17,9 +17,11 @@ def test_a_replacement_hides_older_commits_without_removing_them(spark, output):
     table = Store(spark, output).table("numbers")
     assert not table.exists() and ids(table.read("id bigint")) == []
     table.append(spark.range(2))
-    assert ids(table.append(spark.range(1))) == [0, 0, 1]
+    table.append(spark.range(1))
+    assert ids(table.read()) == [0, 0, 1]
     assert ids(table.replace(table.read().where("id = 1"))) == [1]
-    assert ids(table.append(spark.range(5, 6))) == [1, 5]
+    table.append(spark.range(5, 6))
+    assert ids(table.read()) == [1, 5]
     assert [Path(path).is_dir() for path in table.superseded()] == [True, True]
 
 
@@ -28,16 +30,18 @@ def test_a_write_that_stops_midway_is_never_read(spark, output):
     table.replace(spark.range(1))
     with pytest.raises(SparkRuntimeException):
         table.replace(spark.range(4).where("assert_true(id < 3) IS NULL"))
-    unmarked = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{table.path}/commit=000007-append")
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.range(9).write.options(**unmarked).parquet(f"{table.path}/commit=000007-append")
     assert ids(table.read()) == [0]
-    assert ids(table.append(spark.range(1, 2))) == [0, 1]
+    table.append(spark.range(1, 2))
+    assert ids(table.read()) == [0, 1]
 
 
 def test_the_newest_row_of_a_key_wins_before_and_after_compaction(spark, output):
     table = Store(spark, output).table("latest", key=["key"])
     table.append(spark.sql("VALUES ('a', 9), ('b', 2), (NULL, 3) AS t(key, id)"))
-    assert ids(table.append(spark.sql("VALUES ('a', 1), (NULL, 4) AS t(key, id)"))) == [1, 2, 4]
+    table.append(spark.sql("VALUES ('a', 1), (NULL, 4) AS t(key, id)"))
+    assert ids(table.read()) == [1, 2, 4]
     assert ids(table.read(keys=spark.sql("SELECT 'a' AS key"))) == [1]
     assert ids(table.compact()) == [1, 2, 4]
     assert len(table.superseded()) == 2

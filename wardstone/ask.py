@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from wardstone.functions import request, verdicts
 from wardstone.functions.text import identifier
-from wardstone.operators import catalog, replies
+from wardstone.operators import catalog, history
 from wardstone.operators.discovery import Search
 from wardstone.operators.rulebook import TABLE
-from wardstone.plans.inputs import decider, requests_of
+from wardstone.plans.inputs import decider, evidence, requests_of
 from wardstone.sources.tables import read_table
 
 
@@ -60,11 +60,10 @@ class DecisionLayer:
         """Whether a statement may run. ``context`` is any of ``request.REQUEST_FIELDS``."""
         return self._decide(self._request(sql_text=sql_text, **context), by_sql=True)
 
-    def explain(self, evidence_id: str) -> DataFrame:
-        """What the log of replies holds under an evidence id."""
+    def explain(self, evidence_id: str, log: str | None = None) -> DataFrame:
+        """What the logged replies, or the decision log in the store at ``log``, hold on an id."""
         asked = requests_of(self.spark, {"request_id": evidence_id, "evidence_id": evidence_id})
-        logged = replies.readable_replies(self._read("recorded_responses"))
-        return replies.explain(asked, logged).drop("request_id")
+        return history.explain(asked, evidence(self.spark, self.data_dir, log)).drop("request_id")
 
     def _read(self, name: str, about: str | None = None) -> DataFrame:
         rows = read_table(self.spark, self.data_dir, name)

@@ -72,12 +72,14 @@ def blocks(sql: ColumnOrName) -> Column:
             .otherwise(state(extended(1, F.format_string("(%s)", shielded)), done))
         )
 
-    return F.aggregate(
-        F.regexp_extract_all(_with_coded_strings(sql), F.lit("[()]|[^()]+"), 0),
+    code = _with_coded_strings(sql)
+    nested = F.aggregate(
+        F.regexp_extract_all(code, F.lit("[()]|[^()]+"), 0),
         state(F.lit([""]), F.array().cast("array<string>")),
         take,
         lambda end: F.concat(end["done"], F.array(F.array_join(F.reverse(end["open"]), "("))),
     )
+    return F.when(F.contains(sql, F.lit("(")), nested).when(F.isnotnull(sql), F.array(code))
 
 
 def assembled(texts: ColumnOrName) -> Column:

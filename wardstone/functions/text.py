@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +39,12 @@ def is_true(condition: ColumnOrName) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+@cache
+def is_one_of(name: str, *values: str) -> Column:
+    """Whether the column of that name holds one of some fixed values."""
+    return F.col(name).isin(*values)
+
+
 def or_zero(number: ColumnOrName) -> Column:
     """The number, with null read as 0."""
     return F.coalesce(number, F.lit(0))

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from wardstone.functions import request, verdicts
 from wardstone.functions.routing import route
-from wardstone.functions.text import or_no_entries
-from wardstone.operators import trace
-from wardstone.operators.decide import authorize, with_request_fields
-from wardstone.operators.replies import AUTHORIZE_TOOL
-from wardstone.operators.rulebook import Rulebook
+from wardstone.functions.text import ColumnOrName, or_no_entries
+from wardstone.operators import catalog, query_log, trace
+from wardstone.operators.decide import authorize, validate, with_request_fields
+from wardstone.operators.joins import join_by_request, stack
+from wardstone.operators.replies import AUTHORIZE_TOOL, VALIDATE_TOOL
+from wardstone.operators.rulebook import TABLE, Rulebook
+from wardstone.sources.store import stage
 
 
 def authorization_replies(requests: DataFrame, rulebook: Rulebook, rules: DataFrame) -> DataFrame:
@@ -29,30 +31,52 @@ def authorization_replies(requests: DataFrame, rulebook: Rulebook, rules: DataFr
     echoed = (*context, "actor_role", "destination", "consumer_jurisdiction")
     asked = requests.withColumns(context)
     decided = with_request_fields(authorize(requests, rulebook, ["request_id"]), asked, *echoed)
-    explained = decided.join(_explanations(requests, rulebook, rules), "request_id", "left")
+    explained = join_by_request(decided, _explanations(requests, rulebook, rules), "left")
     denial = F.when(F.col("decision") == verdicts.DENY, verdicts.rationale()).otherwise("")
-    data = F.struct(
-        verdicts.evidence_id("request_id").alias("decision_id"),
+    data = _object(
         *echoed,
         "decision",
-        F.split("reason_codes", ",").alias("reason_codes"),
-        verdicts.rationale().alias("rationale"),
-        or_no_entries("matched_instructions").alias("matched_instructions"),
-        _sentences(verdicts.required_controls()).alias("conditions"),
-        _sentences(denial).alias("prohibitions"),
-        _sentences(verdicts.obligations()).alias("obligations"),
-        F.struct(route("use_action").alias("type"), verdicts.next_step().alias("message")).alias(
-            "agent_action"
-        ),
         "trace",
+        decision_id=verdicts.evidence_id("request_id"),
+        reason_codes=F.split("reason_codes", ","),
+        rationale=verdicts.rationale(),
+        matched_instructions=or_no_entries("matched_instructions"),
+        conditions=_sentences(verdicts.required_controls()),
+        prohibitions=_sentences(denial),
+        obligations=_sentences(verdicts.obligations()),
+        agent_action=_object(type=route("use_action"), message=verdicts.next_step()),
     )
-    status = F.expr(f"if(reason_codes = '{verdicts.TABLE_NOT_FOUND}', 'error', 'ok') AS status")
-    return explained.select(
-        "request_id",
-        F.lit(AUTHORIZE_TOOL).alias("tool_name"),
-        "decision",
-        F.to_json(F.struct("request_id", status, data.alias("data"))).alias("body"),
+    status = F.expr(f"if(reason_codes = '{verdicts.TABLE_NOT_FOUND}', 'error', 'ok')")
+    return _replies(explained, AUTHORIZE_TOOL, status, data)
+
+
+def validation_replies(queries: DataFrame, rulebook: Rulebook) -> DataFrame:
+    """One reply per statement, with the tables and columns it reaches and the findings."""
+    validated = stage(validate(queries, rulebook, ["request_id"]).drop("first_table"))
+    context = {
+        "sql": F.col("sql_text"),
+        "operation": request.operation(),
+        "intended_use": request.intended_use(),
+    }
+    echoed = (*context, "actor_role")
+    decided = with_request_fields(validated, queries.withColumns(context), *echoed)
+    audits = _audits(queries, validated, rulebook)
+    data = _object(
+        *echoed,
+        validation_id=verdicts.evidence_id("request_id"),
+        **{name: or_no_entries(name) for name in audits.drop("request_id").columns},
+        decision=_object(
+            "decision", reason_codes=F.split("reason_codes", ","), rationale=verdicts.rationale()
+        ),
+        agent_action=_object(
+            type=route("query_action"),
+            message=verdicts.next_step(),
+            rewrite_required=F.col("decision") == verdicts.CONDITIONAL,
+            can_execute_query=F.col("decision") == verdicts.ALLOW,
+        ),
     )
+    audited = join_by_request(decided, audits, "left")
+    return _replies(audited, VALIDATE_TOOL, route("query_status"), data)
 
 
 def _explanations(requests: DataFrame, rulebook: Rulebook, rules: DataFrame) -> DataFrame:
@@ -61,8 +85,8 @@ def _explanations(requests: DataFrame, rulebook: Rulebook, rules: DataFrame) ->
         for effect in trace.EFFECTS
     )
     instructions = """sort_array(collect_set(
-            (instruction_id AS id, instruction_title AS title, instruction_description AS description,
-             instruction_policy AS policy_id))
+            (instruction_id AS id, instruction_title AS title,
+             instruction_description AS description, instruction_policy AS policy_id))
         FILTER (WHERE instruction_policy IS NOT NULL)) AS matched_instructions"""
     in_order = "sort_array(collect_list((precedence, rule_id))).rule_id AS rules_by_precedence"
     return (
@@ -72,5 +96,46 @@ def _explanations(requests: DataFrame, rulebook: Rulebook, rules: DataFrame) ->
     )
 
 
+def _audits(queries: DataFrame, validated: DataFrame, rulebook: Rulebook) -> DataFrame:
+    """The lists in a statement's reply, gathered from the audits of the SQL log."""
+    governed = catalog.governed_columns(rulebook.columns, rulebook.tables)
+    columns = catalog.with_column_defaults(governed).select(
+        *query_log.MASK_FIELDS, "is_pii", F.col("effective_sensitivity").alias("sensitivity")
+    )
+    access = stage(query_log.column_access(queries, columns, ["request_id"]))
+    entries = [
+        query_log.table_usage(queries, rulebook.tables).selectExpr(
+            "request_id", f"(table_no, {TABLE}) AS named"
+        ),
+        access.selectExpr(
+            "request_id",
+            "column_name",
+            f"if(is_selected, ({TABLE}, column_name, is_pii, sensitivity, masking_type), NULL)"
+            " AS selected",
+        ),
+        query_log.findings(validated, access).selectExpr(
+            "request_id", "(code, nullif(subject, '') AS column, severity, message) AS finding"
+        ),
+    ]
+    lists = (
+        f"sort_array(collect_list(named)).{TABLE} AS tables_accessed",
+        "sort_array(collect_set(column_name)) AS extracted_columns",
+        "sort_array(collect_list(selected)) AS columns_accessed",
+        "sort_array(collect_list(finding)) AS sql_findings",
+    )
+    return stack(entries).groupBy("request_id").agg(*map(F.expr, lists))
+
+
+def _replies(decided: DataFrame, tool_name: str, status: Column, data: Column) -> DataFrame:
+    body = F.to_json(_object("request_id", status=status, data=data))
+    return decided.select(
+        "request_id", F.lit(tool_name).alias("tool_name"), "decision", body.alias("body")
+    )
+
+
+def _object(*columns: ColumnOrName, **fields: Column) -> Column:
+    return F.struct(*columns, *(value.alias(name) for name, value in fields.items()))
+
+
 def _sentences(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\S[^.]*\."), 0)

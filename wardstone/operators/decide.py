@@ -14,6 +14,7 @@ the same whether its table has ten rules or a third of all there are.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import cache
 from typing import Protocol
 
@@ -24,7 +25,7 @@ from wardstone.functions import request, sql_text, verdicts
 from wardstone.functions.facts import Fact, facts_where, holds, reason
 from wardstone.functions.request import Topic
 from wardstone.functions.text import identifier, or_no_entries
-from wardstone.operators.joins import each_request, lookup, stack
+from wardstone.operators.joins import each_request, join_by_request, lookup, stack
 from wardstone.operators.rulebook import SUBJECT_KEY, Rulebook
 
 TRANSFER_DEMANDS = {
@@ -48,8 +49,9 @@ def authorize(requests: DataFrame, rulebook: Rulebook, keep: Sequence[str]) -> D
 
 
 def validate(requests: DataFrame, rulebook: Rulebook, keep: Sequence[str]) -> DataFrame:
-    """Decide requests to run ``sql_text``, by the rules of every table that it names."""
-    return decide(requests, rulebook, F.lit(True), keep)
+    """Decide requests to run ``sql_text``, by the usage rules of every table that it names."""
+    without_transfers = replace(rulebook, transfer_rules=rulebook.transfer_rules.limit(0))
+    return decide(requests, without_transfers, F.lit(True), keep)
 
 
 def decide(
@@ -87,8 +89,8 @@ def reasons_under(
 
 
 def with_request_fields(decided: DataFrame, requests: DataFrame, *fields: str) -> DataFrame:
-    """Add fields of each decided request. Both sides come grouped by ``request_id`` already."""
-    return decided.join(each_request(requests, *fields), "request_id")
+    """Add fields of the requests to their decisions."""
+    return join_by_request(decided, each_request(requests, *fields))
 
 
 def found_facts(

@@ -1,4 +1,4 @@
-"""Looking back at decisions: rollups, what was in force, and what would change."""
+"""Looking back at decisions: explanations, rollups, what was in force, and what would change."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from wardstone.functions.routing import drift
 from wardstone.operators import offline
 from wardstone.operators.as_of import in_force_at, with_valid_to
 from wardstone.operators.decide import authorize, decide, reasons_under
-from wardstone.operators.joins import lookup, stack
+from wardstone.operators.joins import each_request, join_by_request, latest, lookup, stack
 from wardstone.operators.rulebook import ENFORCED, TABLE, Rulebook, listed_uses
 from wardstone.sources.tables import literal_rows
 
@@ -27,6 +27,14 @@ DECISION_COUNTS = {
 }
 
 
+def explain(requests: DataFrame, filed: DataFrame) -> DataFrame:
+    """Each request's ``evidence_id`` with the last decision that is ``filed`` under it."""
+    last = latest(filed, ["evidence_id"], ["logged_at", "log_id"]).withColumn("status", F.lit("ok"))
+    found = lookup(each_request(requests, "evidence_id"), last, ["evidence_id"])
+    decided = ("log_id", "decision", "table_name", "reason_codes", "rationale")
+    return found.fillna("error", ["status"]).select("request_id", "evidence_id", "status", *decided)
+
+
 def decision_rollup(requests: DataFrame, rulebook: Rulebook) -> DataFrame:
     """Decisions counted by table, use and role, with subtotals; ``depth`` is the keys in use."""
     keys = {
@@ -106,8 +114,7 @@ def policies_in_force(requests: DataFrame, policies: DataFrame) -> DataFrame:
     covered = in_force_at(asked, "requested_at", covering.drop("tables"), [TABLE]).selectExpr(
         "request_id", "policy_id", "file_id", "version", "valid_to IS NULL AS is_current"
     )
-    every_request = requests.select("request_id").distinct()
-    return every_request.join(covered.distinct(), "request_id", "left")
+    return join_by_request(each_request(requests), covered.distinct(), "left")
 
 
 def coverage_gaps(tables: DataFrame, rules: DataFrame, requests: DataFrame) -> DataFrame:

@@ -70,10 +70,19 @@ def each_request(requests: DataFrame, *fields: Column | str) -> DataFrame:
     return requests.select("request_id", *fields).dropDuplicates(["request_id"])
 
 
+def join_by_request(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two sides that are grouped by ``request_id`` already, and so needn't move again.
+
+    Both grow with the log, so neither is ever broadcast, whatever Spark estimates their size at.
+    """
+    return left.join(right.hint("merge"), "request_id", how)
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The greatest row of each key by ``order``. Each task forwards one row per key, hot or not."""
-    greatest = F.max_by(F.struct(*rows.columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(greatest.alias("_latest")).select("_latest.*")
+    others = [name for name in rows.columns if name not in keys]
+    greatest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
+    return rows.groupBy(*keys).agg(greatest).select(*keys, "_latest.*").select(*rows.columns)
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

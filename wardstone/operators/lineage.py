@@ -93,7 +93,7 @@ def tag_gaps(tables: DataFrame) -> DataFrame:
     The tags themselves are carried down, breadth first. That keeps one row per name and tag,
     where the full closure could need one per pair of names.
     """
-    links = stage(_proper_links(tables))
+    moves = stage(_moves(_proper_links(tables)))
     reached = frontier = tables.select(
         TABLE,
         F.explode(sorted_set("compliance_frameworks")).alias("control_tag"),
@@ -102,7 +102,7 @@ def tag_gaps(tables: DataFrame) -> DataFrame:
     )
     for depth in count(HOPS_PER_STEP, HOPS_PER_STEP):
         for _ in range(HOPS_PER_STEP):
-            frontier = _one_hop_further(frontier, links)
+            frontier = _one_hop_further(frontier, moves)
         newest = stage(frontier.join(reached, [TABLE, "control_tag"], "left_anti"))
         reached = reached.unionByName(newest)
         frontier = newest.where(f"hops = {depth}")
@@ -112,18 +112,22 @@ def tag_gaps(tables: DataFrame) -> DataFrame:
     return gaps.select(TABLE, "control_tag", "origin_table", "hops")
 
 
-def _one_hop_further(tagged: DataFrame, links: DataFrame) -> DataFrame:
-    """The tagged names and their dependents, each with the nearest origin of each tag."""
+def _moves(links: DataFrame) -> DataFrame:
+    """Where a tag can be after one more hop: across a link, or still where a link has led it.
+
+    With staying as a move of its own, each hop is an inner join, in which Spark can split the
+    links of a table that feeds a great many.
+    """
+    across_or_staying = "stack(2, upstream, 1, downstream, 0) AS (upstream, distance)"
+    return links.selectExpr("downstream", across_or_staying).distinct()
+
+
+def _one_hop_further(tagged: DataFrame, moves: DataFrame) -> DataFrame:
+    """The names that the tags reach next, each with the nearest origin of each tag."""
     return (
-        lookup(tagged, links, {"upstream": TABLE})
-        .selectExpr(
-            "control_tag",
-            "origin_table",
-            f"inline(array(({TABLE}, hops), (downstream AS {TABLE}, hops + 1 AS hops)))",
-        )
-        .where(f"{TABLE} IS NOT NULL")
-        .groupBy(TABLE, "control_tag")
-        .agg(F.expr("min((hops, origin_table)) AS nearest"))
+        lookup(moves, tagged, {TABLE: "upstream"}, "inner")
+        .groupBy(F.col("downstream").alias(TABLE), "control_tag")
+        .agg(F.expr("min((hops + distance AS hops, origin_table)) AS nearest"))
         .selectExpr(TABLE, "control_tag", "nearest.*")
     )
 

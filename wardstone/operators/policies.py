@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardstone.functions.text import joined, sorted_set
 from wardstone.operators.joins import latest, lookup, stack
@@ -16,6 +17,7 @@ from wardstone.operators.rulebook import (
     recased_set,
 )
 from wardstone.sources.policy_documents import VALID
+from wardstone.sources.schemas import SCHEMAS
 
 USE_FIELDS = (TABLE, "policy_id", "rule_type", "use_name", "enforcement_mode")
 
@@ -36,6 +38,26 @@ SETTING_PATHS = {
     "lineage_sources": "meaningLayer.lineage.sources",
 }
 
+# For each rule type with settings: the part of a document that gives rise to it, and the settings.
+_MEANING = "spec.meaningLayer"
+RULE_SOURCES = {
+    "instruction": ("policy_id", "'version', version"),
+    "permitted_use": (
+        f"{_MEANING}.permittedUses",
+        f"'uses', {_MEANING}.permittedUses, 'effect', 'allow'",
+    ),
+    "prohibited_use": (
+        f"{_MEANING}.prohibitedUses",
+        f"'uses', {_MEANING}.prohibitedUses, 'effect', 'deny'",
+    ),
+    "ai_governance": (
+        f"{_MEANING}.aiGovernance",
+        f"'allowTraining', {_MEANING}.aiGovernance.allowTraining,"
+        f" 'allowInference', {_MEANING}.aiGovernance.allowInference",
+    ),
+    "column_masking": ("spec.accessControl.masking", "'type', spec.accessControl.masking.type"),
+}
+
 
 def current_policies(parsed: DataFrame) -> DataFrame:
     """The last valid file of each policy. A later broken file never displaces it."""
@@ -68,26 +90,7 @@ def usage_rules(policies: DataFrame) -> DataFrame:
 
 def transfer_rules(policies: DataFrame) -> DataFrame:
     """One row per policy, table, transfer rule and route that the rule covers."""
-    rules = policies.selectExpr(
-        "policy_id",
-        "tables",
-        "spec.transferGovernance.defaultEffect AS default_effect",
-        "posexplode(spec.transferGovernance.rules) AS (position, rule)",
-    ).selectExpr(
-        "policy_id",
-        "tables",
-        "default_effect",
-        "position + 1 AS rule_no",
-        "rule.id AS rule_name",
-        "rule.effect",
-        "rule.operations",
-        "rule.destinationSystems AS destination_systems",
-        "rule.destinationJurisdictions AS destination_jurisdictions",
-        "rule.consumerJurisdictions AS consumer_jurisdictions",
-        "rule.requiresApproval IS TRUE AS requires_approval",
-        "rule.requiresAnonymization IS TRUE AS requires_anonymization",
-    )
-    return per_table(explode_routes(rules, F.upper)).select(
+    return per_table(explode_routes(_listed_transfers(policies), F.upper)).select(
         "policy_id",
         TABLE,
         "rule_no",
@@ -109,6 +112,43 @@ def table_settings(policies: DataFrame) -> DataFrame:
     return settings.withColumns({name: joined(sorted_set(name)) for name in lists})
 
 
+def deployable_rules(policies: DataFrame) -> DataFrame:
+    """The policies as rows of ``deployed_rules``, ready for a ``Rulebook``.
+
+    On each table that it selects, a policy puts one instruction and a rule for each thing that it
+    says. Its priority out of 100 is their weight. Ids depend only on a rule's place, so compiling
+    again gives the same ones.
+    """
+    sections = ", ".join(
+        f"'{rule_type}', nvl2({needed}, to_json(named_struct({settings})), NULL)"
+        for rule_type, (needed, settings) in RULE_SOURCES.items()
+    )
+    stated = policies.selectExpr(
+        "*", f"stack({len(RULE_SOURCES)}, {sections}) AS (rule_type, rule_data)"
+    ).where("rule_data IS NOT NULL")
+    transfers = _listed_transfers(policies).withColumn("rule_type", F.lit("transfer"))
+
+    def rule_id(rule_type: str, rule_no: str) -> str:
+        place = f"to_json(array(policy_id, {TABLE}, {rule_type}, string({rule_no})))"
+        return f"'rl-' || left(sha2({place}, 256), 32)"
+
+    instruction = rule_id("'instruction'", "NULL")
+    fields = {
+        "rule_id": rule_id("rule_type", "rule_no"),
+        "instruction_id": f"if(rule_type = 'instruction', NULL, {instruction})",
+        "enforcement_mode": "spec.enforcementMode",
+        "priority": "string(spec.priority)",
+        "weight": "try_cast(spec.priority / 100 AS decimal(4,2))",
+        "title": "if(rule_type = 'instruction', policy_id, NULL)",
+        "description": "if(rule_type = 'instruction', metadata.description, NULL)",
+    }
+    return (
+        per_table(stack([stated, transfers]))
+        .withColumns({name: F.expr(value) for name, value in fields.items()})
+        .select(*StructType.fromDDL(SCHEMAS["deployed_rules"]).names)
+    )
+
+
 def serving_diff(policies: DataFrame, rules: DataFrame) -> DataFrame:
     """The uses and routes that only the documents or only the deployed rules state.
 
@@ -127,6 +167,24 @@ def serving_diff(policies: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def _listed_transfers(policies: DataFrame) -> DataFrame:
+    """One row per policy and transfer rule, with its fields named as in ``deployed_rules``."""
+    listed = "posexplode(spec.transferGovernance.rules) AS (position, rule)"
+    return policies.selectExpr("*", listed).selectExpr(
+        *policies.columns,
+        "spec.transferGovernance.defaultEffect AS default_effect",
+        "position + 1 AS rule_no",
+        "rule.id AS rule_name",
+        "rule.effect",
+        "rule.operations",
+        "rule.destinationSystems AS destination_systems",
+        "rule.destinationJurisdictions AS destination_jurisdictions",
+        "rule.consumerJurisdictions AS consumer_jurisdictions",
+        "rule.requiresApproval IS TRUE AS requires_approval",
+        "rule.requiresAnonymization IS TRUE AS requires_anonymization",
+    )
+
+
 def _facts(uses: DataFrame, routes: DataFrame) -> DataFrame:
     route = F.concat_ws("|", F.coalesce("effect", F.lit("")), *ROUTE_LISTS)
     return uses.selectExpr("policy_id", TABLE, "rule_type", "use_name AS fact").union(

@@ -122,37 +122,54 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Equal values are counted together within each task, so a dominant value is shuffled once.
     """
-    key = ["table_name", "column_name"]
-    cells = stack(
-        rows.select([F.col(column).cast("string") for column in rows.columns])
-        .unpivot([], None, "column_name", "value")
-        .withColumn("table_name", F.lit(name))
-        for name, rows in tables.items()
-    )
+    declared = [
+        {
+            "table_no": table_no,
+            "column_no": column_no,
+            "table_name": name,
+            "column_name": column,
+            "is_text": data_type == "string",
+        }
+        for table_no, (name, rows) in enumerate(tables.items())
+        for column_no, (column, data_type) in enumerate(rows.dtypes)
+    ]
+    schema = "table_no int, column_no int, table_name string, column_name string, is_text boolean"
+    key = ["table_no", "column_no"]
     figures = {
         "row_count": "sum(count)",
-        "null_count": "sum(count) FILTER (WHERE value IS NULL)",
-        "distinct_count": "count(value)",
-        "char_count": "sum(count * length(value))",
+        "null_count": "sum(count) FILTER (WHERE text IS NULL AND number IS NULL)",
+        "distinct_count": "count(text) + count(number)",
+        "char_count": "sum(count * length(text))",
     }
     measured = (
-        cells.groupBy(*key, "value")
+        stack(_cells(rows, table_no) for table_no, rows in enumerate(tables.values()))
+        .groupBy(*key, "text", "number")
         .count()
         .groupBy(*key)
         .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
     )
-    declared = literal_rows(
-        measured.sparkSession,
-        (
-            {"table_name": name, "column_name": column, "is_text": data_type == "string"}
-            for name, rows in tables.items()
-            for column, data_type in rows.dtypes
-        ),
-        "table_name string, column_name string, is_text boolean",
-    )
     return (
-        declared.join(measured, key, "left")
+        literal_rows(measured.sparkSession, declared, schema)
+        .join(measured, key, "left")
         .fillna(0, list(figures))
         .withColumn("char_count", F.expr("if(is_text, char_count, NULL)"))
-        .drop("is_text")
+        .drop(*key, "is_text")
+    )
+
+
+def _cells(rows: DataFrame, table_no: int) -> DataFrame:
+    """One row per cell. Ids and times stay a ``number``, which is far cheaper than ``text``."""
+    as_number = {
+        "bigint": "`{}`",
+        "timestamp_ntz": "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', `{}`)",
+    }
+    cells = (
+        f"{column_no}, string(NULL), {as_number[data_type].format(name)}"
+        if data_type in as_number
+        else f"{column_no}, string(`{name}`), bigint(NULL)"
+        for column_no, (name, data_type) in enumerate(rows.dtypes)
+    )
+    return rows.selectExpr(
+        f"{table_no} AS table_no",
+        f"stack({len(rows.columns)}, {', '.join(cells)}) AS (column_no, text, number)",
     )

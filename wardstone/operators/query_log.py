@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from wardstone.functions import request, sql_text, verdicts
 from wardstone.functions.masking import is_masked_for
 from wardstone.functions.text import joined, non_empty, recode
-from wardstone.operators.catalog import governed_columns, wanted_columns
-from wardstone.operators.decide import validate, with_request_fields
-from wardstone.operators.joins import each_request, lookup
-from wardstone.operators.rulebook import TABLE, Rulebook
+from wardstone.operators.catalog import wanted_columns
+from wardstone.operators.joins import each_request, join_by_request, lookup
+from wardstone.operators.rulebook import TABLE
+
+# What must be known of a column to tell whether a statement exposes it.
+MASK_FIELDS = (TABLE, "column_name", "masking_type", "exempt_roles")
 
 PII_COLUMN_SELECTED = "PII_COLUMN_SELECTED"
 
@@ -43,18 +45,22 @@ def table_usage(queries: DataFrame, tables: DataFrame) -> DataFrame:
     )
 
 
-def column_usage(queries: DataFrame, columns: DataFrame, keep: Sequence[str]) -> DataFrame:
+def column_usage(
+    queries: DataFrame, columns: DataFrame, keep: Sequence[str], *, selected_only: bool = False
+) -> DataFrame:
     """One row per statement and row of ``columns`` that it mentions or selects.
 
     ``keep`` identifies a statement, so retries count once. A star selects every column of every
     table that the statement names.
     """
-    scanned = queries.withColumn("code", sql_text.cleaned("sql_text")).select(
-        *keep,
-        sql_text.mentioned_names("code").alias("mentioned"),
-        sql_text.selected_names("code").alias("selected"),
-        sql_text.has_star("code").alias("star"),
-        F.array_distinct(sql_text.table_mentions("code")).alias("tables"),
+    read = queries.withColumn("code", sql_text.cleaned("sql_text")).withColumns(
+        {"selected": sql_text.selected_names("code"), "star": sql_text.has_star("code")}
+    )
+    mentioned = sql_text.mentioned_names("code")
+    if selected_only:
+        mentioned = F.when(F.col("star"), mentioned).otherwise(F.col("selected"))
+    scanned = read.withColumns(
+        {"mentioned": mentioned, "tables": F.array_distinct(sql_text.table_mentions("code"))}
     )
     # An outer explode stops Spark from repeating the scan above just to skip empty lists.
     named = scanned.withColumn(TABLE, F.explode_outer("tables")).withColumn(
@@ -75,70 +81,61 @@ def column_usage(queries: DataFrame, columns: DataFrame, keep: Sequence[str]) ->
     )
 
 
-def selected_columns(queries: DataFrame, columns: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The columns that each statement selects, by ``full_name``, and whether each ``is_exposed``.
+def column_access(
+    queries: DataFrame, columns: DataFrame, keep: Sequence[str], *, selected_only: bool = False
+) -> DataFrame:
+    """``column_usage`` with each column's ``full_name`` and whether it ``is_exposed``.
 
-    A column is exposed if it is selected although it is masked for the statement's role.
+    A column is exposed if it is selected although it is masked for the statement's ``role``.
     """
-    masks = columns.select(TABLE, "column_name", "masking_type", "exempt_roles")
-    usage = column_usage(queries.withColumn("role", request.role()), masks, [*keep, "role"])
-    return usage.where("is_selected").select(
-        *keep,
-        TABLE,
-        "column_name",
-        F.concat_ws(".", TABLE, "column_name").alias("full_name"),
-        is_masked_for("role").alias("is_exposed"),
+    asked = queries.withColumn("role", request.role())
+    return column_usage(asked, columns, [*keep, "role"], selected_only=selected_only).withColumns(
+        {
+            "full_name": F.concat_ws(".", TABLE, "column_name"),
+            "is_exposed": F.col("is_selected") & is_masked_for("role"),
+        }
     )
 
 
-def findings(queries: DataFrame, rulebook: Rulebook) -> DataFrame:
-    """The findings behind the check of each statement, one per row.
+def findings(validated: DataFrame, access: DataFrame) -> DataFrame:
+    """The findings behind the decision on each statement, given its ``column_access``.
 
     An exposed column is a warning of its own, but under a marketing purpose all of them together
     are one error.
     """
-    masked = governed_columns(rulebook.columns.where("masking_type IS NOT NULL"), rulebook.tables)
-    reasons = validate(queries, rulebook, ["request_id"]).select("request_id", "reason_codes")
-    denied = reasons.withColumn("code", recode("reason_codes", DENIAL_CODES)).dropna()
-    denials = denied.select(
+    checked = join_by_request(validated, access.where("is_exposed"), "left")
+    found = checked.withColumns(
+        {
+            "denial": recode("reason_codes", DENIAL_CODES),
+            "exposure": recode("reason_codes", EXPOSURE_SEVERITIES),
+        }
+    ).selectExpr(
         "request_id",
-        "code",
-        F.lit("").alias("subject"),
-        F.lit("error").alias("severity"),
-        verdicts.rationale("code").alias("message"),
+        f"""stack(2, denial, 'error', NULL,
+                     '{PII_COLUMN_SELECTED}', exposure, full_name) AS (code, severity, name)""",
     )
-    exposing = reasons.withColumn("severity", recode("reason_codes", EXPOSURE_SEVERITIES)).dropna()
-    statements = with_request_fields(exposing, queries, "sql_text", "actor_role")
-    exposures = (
-        selected_columns(statements, masked, ["request_id", "severity"])
-        .where("is_exposed")
-        .groupBy("request_id", "severity", F.expr("if(severity = 'warning', full_name, NULL)"))
-        .agg(joined(F.sort_array(F.collect_list("full_name"))).alias("subject"))
-        .selectExpr(
-            "request_id",
-            f"'{PII_COLUMN_SELECTED}' AS code",
-            "subject",
-            "severity",
-            "'Selected although masked for this role: ' || subject AS message",
-        )
+    about_columns = F.concat(F.lit("Selected although masked for this role: "), "subject")
+    return (
+        found.dropna(subset=["code", "severity"])
+        .groupBy("request_id", "code", "severity", F.expr("if(severity = 'warning', name, NULL)"))
+        .agg(joined(F.sort_array(F.collect_list("name"))).alias("subject"))
+        .withColumn("message", F.coalesce(verdicts.rationale("code"), about_columns))
+        .select("request_id", "code", "subject", "severity", "message")
     )
-    return denials.unionByName(exposures)
 
 
 def column_exposure(queries: DataFrame, columns: DataFrame) -> DataFrame:
     """Per personal-data column: the statements and roles that select it, and when they last did."""
     key = [TABLE, "column_name"]
-    personal = columns.where("is_pii").select(*key, "masking_type", "exempt_roles")
-    asked = queries.withColumn("role", request.role())
+    personal = columns.where("is_pii").select(*MASK_FIELDS)
     counts = {
         "queries": F.count("*"),
         "star_only_queries": F.expr("count_if(NOT is_mentioned)"),
-        "masked_queries": F.count_if(is_masked_for("role")),
+        "masked_queries": F.count_if("is_exposed"),
         "roles": F.count_distinct(non_empty("role")),
     }
     exposure = (
-        column_usage(asked, personal, ["request_id", "role", "requested_at"])
-        .where("is_selected")
+        column_access(queries, personal, ["request_id", "requested_at"], selected_only=True)
         .groupBy(*key)
         .agg(
             *(count.alias(name) for name, count in counts.items()),

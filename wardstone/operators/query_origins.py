@@ -71,7 +71,9 @@ def _links(queries: DataFrame) -> DataFrame:
     )
     items = (
         _branches(queries)
-        .selectExpr("*", "posexplode(items) AS (position, item)")
+        # An inner explode would have Spark work the list out again just to test it for emptiness.
+        .selectExpr("*", "posexplode_outer(items) AS (position, item)")
+        .where("item IS NOT NULL")
         .withColumns({"item_no": F.expr("position + 1"), "expression": sql.item_expression("item")})
         .select(
             *_OUTPUT,

@@ -16,7 +16,7 @@ from wardstone.functions import sql_text, verdicts
 from wardstone.functions.text import ColumnOrName
 from wardstone.operators.catalog import governed_columns
 from wardstone.operators.decide import validate, with_request_fields
-from wardstone.operators.query_log import selected_columns
+from wardstone.operators.query_log import MASK_FIELDS, column_access
 from wardstone.operators.rulebook import TABLE, Rulebook
 
 _CONTEXT = ("operation", "intended_use", "actor_role")
@@ -74,7 +74,7 @@ def _with_selected_columns(statements: DataFrame, columns: DataFrame) -> DataFra
     column = F.struct("full_name", TABLE, "column_name", "is_exposed")
     keep = ("request_id", *_CONTEXT, "sql_text")
     return (
-        selected_columns(statements, columns, keep)
+        column_access(statements, columns.select(*MASK_FIELDS), keep, selected_only=True)
         .groupBy(*keep)
         .agg(F.sort_array(F.collect_list(column)).alias("selected"))
         .withColumn("exposed", F.filter("selected", lambda column: column["is_exposed"]))

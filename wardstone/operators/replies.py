@@ -13,7 +13,6 @@ from wardstone.functions import reply, routing, verdicts
 from wardstone.functions.reply import REPLY
 from wardstone.functions.text import every_hit, is_true
 from wardstone.functions.times import parse_utc
-from wardstone.operators.joins import latest, lookup
 from wardstone.sources.tables import spread
 
 AUTHORIZE_TOOL = "authorize_use"
@@ -232,25 +231,19 @@ def snapshots(replies: DataFrame) -> DataFrame:
     return stamps.distinct().withColumn("as_of", parse_utc("as_of")).dropna()
 
 
-def explain(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """Each request's ``evidence_id`` with the last reply that has it as decision or validation id."""
-    decided = {
-        "decision": reply.label(),
-        "table_name": reply.first_table(),
-        "reason_codes": reply.reason_codes(),
-        "rationale": reply.rationale(),
-    }
+def by_evidence(replies: DataFrame) -> DataFrame:
+    """What each reply decided, filed under its decision id and under its validation id."""
     ids = F.array(reply.text("data.decision_id"), reply.text("data.validation_id"))
-    filed = (
-        replies.withColumn("evidence_id", F.explode(ids))
-        .where("evidence_id IS NOT NULL")
-        .withColumns(decided)
-        .select("evidence_id", "logged_at", "log_id", *decided)
+    filed = replies.withColumn("evidence_id", F.explode(ids)).where("evidence_id IS NOT NULL")
+    return filed.select(
+        "evidence_id",
+        "logged_at",
+        "log_id",
+        reply.label().alias("decision"),
+        reply.first_table().alias("table_name"),
+        reply.reason_codes().alias("reason_codes"),
+        reply.rationale().alias("rationale"),
     )
-    asked = requests.select("request_id", "evidence_id").distinct()
-    found = lookup(asked, latest(filed, ["evidence_id"], ["logged_at", "log_id"]), ["evidence_id"])
-    status = "if(log_id IS NULL, 'error', 'ok') AS status"
-    return found.selectExpr("request_id", "evidence_id", status, "log_id", *decided)
 
 
 def recorded_requests(replies: DataFrame) -> DataFrame:

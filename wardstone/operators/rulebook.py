@@ -7,7 +7,8 @@ row per entry, and a request then needs nothing but an equi-join.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from wardstone.functions import json_values as js
 from wardstone.functions import request
 from wardstone.functions.facts import Fact, facts_where
 from wardstone.functions.request import Topic
-from wardstone.functions.text import recode, sorted_set
+from wardstone.functions.text import is_one_of, recode, sorted_set
 from wardstone.operators.joins import lookup, stack
+from wardstone.sources.store import Store
 from wardstone.sources.tables import read_table
 
 TABLE = "full_table_name"
@@ -51,9 +53,10 @@ SUBJECT_KEY = (TABLE, "topic", "subject")
 
 def of_type(rules: DataFrame, *rule_types: str) -> DataFrame:
     """The rules of the given types."""
-    return rules.where(F.col("rule_type").isin(*rule_types))
+    return rules.where(is_one_of("rule_type", *rule_types))
 
 
+@cache
 def family() -> Column:
     """The family of a rule's type; null for an unknown type."""
     return recode("rule_type", {kind: name for name, kinds in FAMILIES.items() for kind in kinds})
@@ -66,11 +69,16 @@ def recased_set(values: Column | str, recase: Callable[[Column], Column]) -> Col
 
 def with_settings(rules: DataFrame) -> DataFrame:
     """Deployed rules with ``rule_data`` parsed to ``settings``, ``uses`` and ``allow_training``."""
-    return rules.withColumn("settings", js.parse("rule_data")).withColumns(
-        {
-            "uses": recased_set(js.strings("settings", "uses"), F.lower),
-            "allow_training": js.boolean("settings", "allowTraining"),
-        }
+    parsed, *fields = _settings()
+    return rules.select("*", parsed).select("*", *fields)
+
+
+@cache
+def _settings() -> tuple[Column, ...]:
+    return (
+        js.parse("rule_data").alias("settings"),
+        recased_set(js.strings("settings", "uses"), F.lower).alias("uses"),
+        js.boolean("settings", "allowTraining").alias("allow_training"),
     )
 
 
@@ -81,9 +89,13 @@ def listed_uses(rules: DataFrame) -> DataFrame:
 
 def explode_routes(rules: DataFrame, recase: Callable[[Column], Column]) -> DataFrame:
     """One row per transfer rule and distinct combination of entries of its four lists."""
-    rules = rules.withColumns({name: recased_set(name, recase) for name in ROUTE_LISTS.values()})
-    entries = (F.explode(values).alias(entry) for entry, values in ROUTE_LISTS.items())
-    return rules.select("*", *entries).drop(*ROUTE_LISTS.values())
+    entries = (f"explode({values}) AS {entry}" for entry, values in ROUTE_LISTS.items())
+    return rules.withColumns(_route_sets(recase)).selectExpr("*", *entries)
+
+
+@cache
+def _route_sets(recase: Callable[[Column], Column]) -> dict[str, Column]:
+    return {name: recased_set(name, recase) for name in ROUTE_LISTS.values()}
 
 
 def export_routes(rules: DataFrame) -> DataFrame:
@@ -131,6 +143,11 @@ class Rulebook:
         names = ("governed_tables", "column_details", "deployed_rules")
         return cls.of(*(read_table(spark, data_dir, name) for name in names))
 
+    @classmethod
+    def served(cls, store: Store) -> Rulebook:
+        """From the typed tables that ``serving_tables_load`` wrote, so no JSON is parsed again."""
+        return cls(*(store.table(part.name).read() for part in fields(cls)))
+
     def about(self, full_table_name: str) -> Rulebook:
         """Only what concerns one table. The filter reaches the scans."""
         concerned = F.col(TABLE) == full_table_name
@@ -175,23 +192,12 @@ class Rulebook:
         Only enforced rules forbid anything, but a permitted use counts in every mode, or a table
         under an advisory policy could never be used.
         """
-        of_usage = {
-            Fact.USE_PERMITTED: "rule_type = 'permitted_use'",
-            Fact.USE_PROHIBITED: f"rule_type = 'prohibited_use' AND {ENFORCED}",
-            Fact.TRAINING_BANNED: f"rule_type = 'ai_governance' AND {ENFORCED}",
-        }
-        of_route = {
-            Fact.ROUTE_DENIED: "effect = 'deny'",
-            Fact.ROUTE_CONDITIONAL: "effect = 'conditional'",
-            Fact.NEEDS_APPROVAL: "requires_approval",
-            Fact.NEEDS_ANONYMIZATION: "requires_anonymization",
-        }
         whole_table = (TABLE, f"{Topic.TABLE} AS topic", "'' AS subject")
         limiting = self.transfer_rules.where(ENFORCED)
         routes = self.route_subjects().where(ENFORCED)
         masks = self.columns.where("masking_type IS NOT NULL").selectExpr(
             TABLE,
-            f"explode(map({Topic.COLUMN}, column_name, {Topic.ALL_COLUMNS}, '')) AS (topic, subject)",
+            f"stack(2, {Topic.COLUMN}, column_name, {Topic.ALL_COLUMNS}, '') AS (topic, subject)",
             f"{Fact.EXPOSING} AS facts",
             "sort_array(exempt_roles) AS exempt_roles",
         )
@@ -199,8 +205,29 @@ class Rulebook:
             [
                 self.tables.selectExpr(*whole_table, f"{Fact.GOVERNED} AS facts"),
                 limiting.selectExpr(*whole_table, f"{Fact.TRANSFERS_LIMITED} AS facts"),
-                self.usage_subjects().select(*SUBJECT_KEY, facts_where(of_usage).alias("facts")),
-                routes.select(*SUBJECT_KEY, facts_where(of_route).alias("facts")),
+                self.usage_subjects().select(*SUBJECT_KEY, _usage_facts()),
+                routes.select(*SUBJECT_KEY, _route_facts()),
                 masks,
             ]
         )
+
+
+@cache
+def _usage_facts() -> Column:
+    conditions = {
+        Fact.USE_PERMITTED: "rule_type = 'permitted_use'",
+        Fact.USE_PROHIBITED: f"rule_type = 'prohibited_use' AND {ENFORCED}",
+        Fact.TRAINING_BANNED: f"rule_type = 'ai_governance' AND {ENFORCED}",
+    }
+    return facts_where(conditions).alias("facts")
+
+
+@cache
+def _route_facts() -> Column:
+    conditions = {
+        Fact.ROUTE_DENIED: "effect = 'deny'",
+        Fact.ROUTE_CONDITIONAL: "effect = 'conditional'",
+        Fact.NEEDS_APPROVAL: "requires_approval",
+        Fact.NEEDS_ANONYMIZATION: "requires_anonymization",
+    }
+    return facts_where(conditions).alias("facts")

@@ -10,21 +10,20 @@ from wardstone.functions.routing import drift
 from wardstone.operators import history, policies, replies, trace
 from wardstone.operators.decide import authorize
 from wardstone.operators.rulebook import Rulebook
-from wardstone.plans.inputs import decidable_requests, parsed_policies, policies_now
+from wardstone.plans.inputs import decidable_requests, evidence, parsed_policies, policies_now
 from wardstone.sources.policy_documents import VALID
 from wardstone.sources.tables import read_requests, read_table
 
 
 def decision_rule_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every rule that applies to each request, in order of precedence, with its instruction."""
+    """List the rules that apply to each request, in order of precedence, with instructions."""
     applying = trace.rule_trace(
         read_requests(spark, data_dir, AUTHORIZATION),
         Rulebook.load(spark, data_dir),
         read_table(spark, data_dir, "deployed_rules"),
     )
-    return applying.select(
-        "request_id", "rule_id", "effect", "is_enforced", "weight", "precedence", "instruction_title"
-    )
+    rule = ("rule_id", "effect", "is_enforced", "weight", "precedence", "instruction_title")
+    return applying.select("request_id", *rule)
 
 
 def decision_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +38,14 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace.rule_hits(requests, Rulebook.load(spark, data_dir))
 
 
-def explain_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each question about an evidence id with the last reply that was logged under it."""
-    logged = replies.readable_replies(read_table(spark, data_dir, "recorded_responses"))
-    return replies.explain(read_requests(spark, data_dir, "explain"), logged)
+def explain_decisions(spark: SparkSession, data_dir: str, *, log: str | None = None) -> DataFrame:
+    """Answer each question about an evidence id with the last decision logged under it.
+
+    Looks in the replies of the outside service or, with ``log``, in the ``decision_log`` that
+    another job keeps in that output folder.
+    """
+    questions = read_requests(spark, data_dir, "explain")
+    return history.explain(questions, evidence(spark, data_dir, log))
 
 
 def decision_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +55,7 @@ def decision_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decision_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the tables and purposes that no rule decides, and how many requests fell into each gap."""
+    """Find the tables and purposes that no rule decides, with the requests in each gap."""
     return history.coverage_gaps(
         read_table(spark, data_dir, "governed_tables"),
         read_table(spark, data_dir, "deployed_rules"),

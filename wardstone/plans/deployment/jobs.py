@@ -9,7 +9,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardstone.functions import request
@@ -57,14 +57,14 @@ def governed_data_load(
     store = Store(spark, output)
 
     def load(name: str) -> DataFrame:
-        path = f"{data_dir}/{name}.csv"
-        # Kept whole, so that both writes judge a record by all of its columns from one reading.
-        records = read_csv(spark, path, SCHEMAS[name], "\r\n" if crlf else "\n").persist()
-        try:
-            store.publish(f"quarantine/{name}", records.where(F.isnotnull(MISFIT)).select(MISFIT))
-            return store.publish(name, records.where(F.isnull(MISFIT)).drop(MISFIT))
-        finally:
-            records.unpersist()
+        records = read_csv(spark, f"{data_dir}/{name}.csv", SCHEMAS[name], "\r\n" if crlf else "\n")
+        seen = Observation()
+        watched = records.observe(seen, F.count(MISFIT).alias("misfits"))
+        stored = store.publish(name, watched.where(F.isnull(MISFIT)).drop(MISFIT))
+        # The files are read a second time only if the first reading met a misfit.
+        misfits = records.where(F.isnotnull(MISFIT) & F.lit(seen.get["misfits"] > 0))
+        store.publish(f"quarantine/{name}", misfits)
+        return stored
 
     loaded = side_by_side(spark, *(partial(load, name) for name in GOVERNED_DATA))
     profile = store.publish("profile", quality.column_profile(dict(zip(GOVERNED_DATA, loaded))))

@@ -8,12 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstone.functions.request import AUTHORIZATION, QUERY
+from wardstone.operators import decision_log, replies
 from wardstone.operators import offline as offline_mode
 from wardstone.operators.decide import Decider, decide
 from wardstone.operators.policies import current_policies
 from wardstone.operators.rulebook import Rulebook
 from wardstone.sources.policy_documents import parse_policies
 from wardstone.sources.schemas import SCHEMAS
+from wardstone.sources.store import Store
 from wardstone.sources.tables import literal_rows, read_requests, read_table
 
 
@@ -34,6 +36,14 @@ def requests_of(spark: SparkSession, *requests: Mapping[str, object]) -> DataFra
     return literal_rows(spark, requests, SCHEMAS["access_requests"])
 
 
+def evidence(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
+    """Past decisions by evidence id: the outside service's, or those of the store at ``log``."""
+    if log:
+        return decision_log.by_evidence(decision_log.open_log(Store(spark, log)))
+    responses = read_table(spark, data_dir, "recorded_responses")
+    return replies.by_evidence(replies.readable_replies(responses))
+
+
 def parsed_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every policy document, parsed."""
     return parse_policies(read_table(spark, data_dir, "policy_files"))

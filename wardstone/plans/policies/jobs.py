@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstone.functions.text import joined
 from wardstone.operators import policies
+from wardstone.operators.rulebook import ROUTE_LISTS
 from wardstone.plans.inputs import policies_now
 from wardstone.sources.policy_documents import VALID, parse_policies, read_policy_files
 from wardstone.sources.store import Store
@@ -55,6 +57,17 @@ def policy_table_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return policies.table_settings(policies_now(spark, data_dir))
 
 
+def policy_rule_compile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Compile the current policies into instructions and rules that decisions can be made from.
+
+    Writes ``deployed_rules`` in the shape of the input table of that name, and returns them with
+    their lists joined by commas.
+    """
+    compiled = policies.deployable_rules(policies_now(spark, data_dir))
+    stored = Store(spark, output).publish("deployed_rules", compiled)
+    return stored.withColumns({name: joined(name) for name in ROUTE_LISTS.values()})
+
+
 def policy_serving_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report where the current policies and the deployed rules disagree, in both directions."""
     rules = read_table(spark, data_dir, "deployed_rules")

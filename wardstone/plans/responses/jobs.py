@@ -9,12 +9,19 @@ from wardstone.sources.store import Store
 from wardstone.sources.tables import read_table
 
 
-def normalize_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def normalize_responses(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Read replies of all shapes into one flat table of decision, evidence, reasons and rationale.
 
-    Writes ``responses``, and bodies that are no JSON object to ``quarantine``.
+    Reads the ``recorded_responses`` table, or with ``files`` a path of loose JSON files. Writes
+    ``responses``, and bodies that are no JSON object to ``quarantine``.
     """
-    log = _log(spark, data_dir)
+    if files:
+        as_log = {"file_id": "log_id", "modified_at": "logged_at", "content": "body"}
+        log = read_text_files(spark, files).withColumnsRenamed(as_log)
+    else:
+        log = _log(spark, data_dir)
     parsed = replies.parse_replies(log)
     stored = Store(spark, output).publish_all(
         responses=replies.flatten(parsed.where("readable")),

@@ -11,6 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rules and requests are many times larger in memory than in their files. Planning with that
+    # size keeps what Spark picks for a broadcast close to the threshold.
+    "spark.sql.sources.fileCompressionFactor": "16",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share much of their generated code, which these two let Spark compile only once.
     "spark.sql.artifact.isolation.enabled": "false",

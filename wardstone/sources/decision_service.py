@@ -138,11 +138,16 @@ def send_calls(
                 break
         return dict(zip(outcome.names, (attempts, status, body, error)))
 
+    def call_all(batch: pa.RecordBatch) -> pa.RecordBatch:
+        made = pa.RecordBatch.from_pylist([attempt(call) for call in batch.to_pylist()], outcome)
+        return pa.record_batch(batch.columns + made.columns, batch.schema.names + outcome.names)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
-                made = pa.RecordBatch.from_pylist(list(pool.map(attempt, batch.to_pylist())), outcome)
-                yield pa.record_batch(batch.columns + made.columns, batch.schema.names + outcome.names)
+                share = len(batch) // calls_per_task + 1
+                shares = (batch.slice(start, share) for start in range(0, len(batch), share))
+                yield from pool.map(call_all, shares)
 
     return calls.select("request_id", "call_name", "payload").mapInArrow(
         send,

@@ -67,7 +67,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """One table of a store. With a ``key``, an appended row supersedes the stored row of its key."""
+    """One table of a store. With a ``key``, an appended row supersedes the one of the same key."""
 
     spark: SparkSession
     path: str
@@ -118,14 +118,13 @@ class StoredTable:
         self._write(rows, "replace")
         return self.read(rows.schema)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, all or none of them, and return the whole table."""
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``, all or none of them."""
         self._write(rows, "append")
-        return self.read(rows.schema)
 
-    def append_missing(self, rows: DataFrame) -> DataFrame:
-        """Add what the table lacks of ``rows``, counting repeats, and return the whole table."""
-        return self.append(rows.exceptAll(self.read(rows.schema)) if self.exists() else rows)
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add what the table lacks of ``rows``, counting repeats."""
+        self.append(rows.exceptAll(self.read(rows.schema)) if self.exists() else rows)
 
     def create_if_missing(self, rows: DataFrame) -> DataFrame:
         """The stored table, which starts as ``rows`` if it doesn't exist yet."""

@@ -11,7 +11,7 @@ from wardstone.functions import reply, request, verdicts
 from wardstone.functions.times import hour_start
 from wardstone.operators import decision_log
 from wardstone.operators.decide import Decider
-from wardstone.operators.joins import lookup
+from wardstone.operators.joins import each_request, join_by_request, lookup, stack
 from wardstone.operators.replies import parse_replies
 from wardstone.operators.reviews import PENDING, missing_attestations, reviewed_status
 from wardstone.sources.store import Store, side_by_side
@@ -31,14 +31,14 @@ class HourlyCounts:
 
     def merge(self, requests: DataFrame, decide: Decider) -> None:
         """Take in a batch of requests to use a table."""
-        decision_log.append_new(self.log, requests, decide)
         hour = hour_start("requested_at").alias("hour_start")
+        touched = requests.select(hour).distinct()
+        decision_log.append_new(self.log, requests, decide)
         recounted = (
-            decision_log.read_log(self.log, decision_log.request_dates(requests))
+            decision_log.read_log(self.log, decision_log.dates_among(requests, "requested_at"))
             .groupBy(hour, "table_name", "decision")
             .agg(F.count("*").alias("requests"))
         )
-        touched = requests.select(hour).distinct()
         self.counts.append(lookup(recounted, touched, ["hour_start"], "left_semi"))
 
     def read(self) -> DataFrame:
@@ -55,7 +55,7 @@ class ReviewPairs:
 
     REQUESTS = """request_id string, requested_at timestamp_ntz, reviewer_queue string,
                   required_attestations array<string>, batch_no bigint"""
-    PAIRS = "request_id string, review_id string, status string"
+    PAIRS = "review_id string, request_id string, status string"
 
     def __init__(self, store: Store, wait_days: int) -> None:
         self.requests = store.table("conditional_requests")
@@ -63,33 +63,37 @@ class ReviewPairs:
         self.pairs = store.table("pairs")
         self.wait = f"INTERVAL {wait_days:d} DAYS"
 
-    def merge(self, requests: DataFrame, reviews: DataFrame, decide: Decider, batch_no: int) -> None:
+    def merge(
+        self, requests: DataFrame, reviews: DataFrame, decide: Decider, batch_no: int
+    ) -> None:
         """Take in one batch of both streams."""
         keep = ("request_id", "requested_at", "reviewer_queue", "required_attestations")
         stamp = f"bigint({batch_no}) AS batch_no"
-        conditional = decide(requests, by_sql=request.is_query(), keep=keep).where(
-            F.col("decision") == verdicts.CONDITIONAL
-        )
-        all_requests, all_reviews = side_by_side(
+        decided = decide(requests, by_sql=request.is_query(), keep=keep)
+        conditional = decided.where(F.col("decision") == verdicts.CONDITIONAL)
+        stamped_reviews = reviews.selectExpr("*", stamp)
+        side_by_side(
             self.pairs.spark,
             partial(self.requests.append, conditional.selectExpr(*keep, stamp)),
-            partial(self.reviews.append, reviews.selectExpr("*", stamp)),
+            partial(self.reviews.append, stamped_reviews),
         )
+        all_requests = self.requests.read(self.REQUESTS)
+        all_reviews = self.reviews.read(stamped_reviews.schema)
         fresh = F.col("batch_no") == batch_no
         new_requests, new_reviews = all_requests.where(fresh), all_reviews.where(fresh)
-        pairs = self._pair(new_requests, new_reviews)
+        meetings = [(new_requests, new_reviews)]
         if batch_no > 0:
-            old_reviews = self._within_reach(all_reviews, "reviewed_at", new_requests, "requested_at")
-            old_requests = self._within_reach(all_requests, "requested_at", new_reviews, "reviewed_at")
-            pairs = pairs.union(self._pair(new_requests, old_reviews.where(~fresh)))
-            pairs = pairs.union(self._pair(old_requests.where(~fresh), new_reviews))
-        self.pairs.append(pairs)
+            near_request = self._within_reach("reviewed_at", new_requests.select("requested_at"))
+            near_review = self._within_reach("requested_at", new_reviews.select("reviewed_at"))
+            meetings.append((new_requests, all_reviews.where(~fresh).where(near_request)))
+            meetings.append((all_requests.where(~fresh).where(near_review), new_reviews))
+        self.pairs.append(stack(self._pair(*sides) for sides in meetings))
 
     def read(self) -> DataFrame:
         """The pairs so far, and one pending row for each request that has none."""
-        waiting = self.requests.read(self.REQUESTS).select("request_id", "reviewer_queue").distinct()
+        waiting = each_request(self.requests.read(self.REQUESTS), "reviewer_queue")
         pairs = self.pairs.read(self.PAIRS).distinct()
-        unpaired = waiting.join(pairs.select("request_id").distinct(), "request_id", "left_anti")
+        unpaired = join_by_request(waiting, each_request(pairs), "left_anti")
         return (
             lookup(pairs, waiting, ["request_id"], "inner")
             .unionByName(unpaired.withColumn("status", F.lit(PENDING)), allowMissingColumns=True)
@@ -97,19 +101,21 @@ class ReviewPairs:
         )
 
     def _pair(self, requests: DataFrame, reviews: DataFrame) -> DataFrame:
+        asked = each_request(requests, "requested_at", "required_attestations")
         missing = missing_attestations("required_attestations", "controls_attested")
         return (
-            lookup(reviews, requests.drop("batch_no").distinct(), ["request_id"], "inner")
+            lookup(reviews, asked, ["request_id"], "inner")
             .where(f"reviewed_at BETWEEN requested_at AND requested_at + {self.wait}")
-            .select("request_id", "review_id", reviewed_status("decision", missing).alias("status"))
+            .select("review_id", "request_id", reviewed_status("decision", missing).alias("status"))
         )
 
-    def _within_reach(self, stored: DataFrame, time: str, new: DataFrame, new_time: str) -> DataFrame:
-        """Stored rows near enough in time to pair with a new one. The scan skips other files."""
-        first, last = new.selectExpr(f"string(min({new_time}))", f"string(max({new_time}))").first()
+    def _within_reach(self, time: str, new_times: DataFrame) -> str:
+        """Whether a stored ``time`` is near enough to pair with a new one. It prunes the scan."""
+        bounds = new_times.toDF("new").selectExpr("string(min(new))", "string(max(new))")
+        first, last = bounds.first()
         if first is None:
-            return stored.limit(0)
-        return stored.where(
+            return "false"
+        return (
             f"{time} >= TIMESTAMP_NTZ '{first}' - {self.wait}"
             f" AND {time} <= TIMESTAMP_NTZ '{last}' + {self.wait}"
         )
@@ -150,7 +156,8 @@ class EvidenceLog:
                 F.max("batch_no").alias("merged_batch"),
             )
             .where(f"merged_batch IS NULL OR merged_batch < {batch_no}")
-            .selectExpr("evidence_id", "latest.*", "times_logged", f"bigint({batch_no}) AS batch_no")
+            .select("evidence_id", "latest.*", "times_logged")
+            .withColumn("batch_no", F.lit(batch_no).cast("bigint"))
         )
         left_out = parsed.where("evidence_id IS NULL").select(*responses.columns)
         side_by_side(
