@@ -56,7 +56,9 @@ TEXTS = [None, "", "a", "@", "@x", "a@", "ab@c@d.example", " Zoë 🙂 ", 'say "
 REGIONS = [None, "", "EU", "eu", "CA", "NA"]
 SYSTEMS = [None, "", "PARTNER_CRM", "partner_crm", " PARTNER_CRM", "ADS_PLATFORM", "BILLING_BUREAU"]
 PLACES = [None, "", "US", "US", "us", "EU"]
-USES = [None, "", "analytics", "Analytics", " analytics", "MARKETING", "resale", "reporting", "train"]
+USES = [
+    None, "", "analytics", "Analytics", " analytics", "MARKETING", "resale", "reporting", "train"
+]
 OPERATIONS = [None, "", "read", "export", "EXPORT", "Train", "export "]
 ROLES = [None, "", "DATA_ANALYST", "\tprivacy_officer\n"]
 TABLE_NAMES = [None, "", CUSTOMERS, CUSTOMERS, " hub.main.customers\r", TICKETS, ORDERS, STRAY]
@@ -81,7 +83,9 @@ LABELS = [ABSENT, None, "", 7, "ALLOW", "approved", "Warn", "CONDITIONAL", "DENY
 WORDS = [ABSENT, ABSENT, None, "", 0, ["x"], "some words", "explain_why"]
 EVIDENCE = [ABSENT, None, "", 5, "ev-1", "ev-2", "ev-3"]
 FLAGS = [ABSENT, None, True, False, "true", 1]
-CONTROLS = [ABSENT, None, "", " lone ", 3, {}, [" a ", "a", "", None, 1, {"z": 1, "b": "x, y"}, "b"]]
+CONTROLS = [
+    ABSENT, None, "", " lone ", 3, {}, [" a ", "a", "", None, 1, {"z": 1, "b": "x, y"}, "b"]
+]
 
 CHANGES = mixtures(
     120,
@@ -131,7 +135,9 @@ REPLY_DATA = mixtures(
     intended_use=USES,
     columns=[
         *COLUMN_LISTS,
-        ["x", *mixtures(6, column_name=WORDS, masking_type=WORDS, masking=[None, {"type": "hash"}])],
+        ["x", *mixtures(
+            6, column_name=WORDS, masking_type=WORDS, masking=[None, {"type": "hash"}]
+        )],
     ],
     sql_findings=[ABSENT, {}]
     + [
@@ -201,8 +207,12 @@ TABLES = {
             sensitivity="HIGH",
             has_pii=True,
             domain="Members",
-            compliance_frameworks=["transfer_limited", None, "no_model_training", "transfer_limited"],
-            definitions=[None, {"term": " Seat "}, {"term": "seat", "definition": "x"}, {"term": ""}],
+            compliance_frameworks=[
+                "transfer_limited", None, "no_model_training", "transfer_limited"
+            ],
+            definitions=[
+                None, {"term": " Seat "}, {"term": "seat", "definition": "x"}, {"term": ""}
+            ],
             lineage_sources=[" support_tickets", "", None, "FEED.IN", "CUSTOMERS"],
             lineage_dependents=["SUPPORT_TICKETS", "FEED.OUT"],
             lineage_transformations=["b", None, "a", "b"],
@@ -238,7 +248,9 @@ TABLES = {
         rule("r3", ORDERS, "prohibited_use", '{"uses": ["analytics"', instruction_id="r1"),
         rule("r4", ORDERS, "ai_governance", {"allowTraining": "false", "uses": ["resale"]}),
         rule("r5", CUSTOMERS, "ai_governance", {"allowTraining": False}, "Enforce", None),
-        rule("r6", STRAY, "prohibited_use", {"uses": ["marketing"]}, instruction_id="how-to-export"),
+        rule(
+            "r6", STRAY, "prohibited_use", {"uses": ["marketing"]}, instruction_id="how-to-export"
+        ),
         rule("r7", ORDERS, "novel_type", {}),
         rule("r8", ORDERS, "instruction", "[]"),
         rule("r9", CUSTOMERS, "row_access", {"filter": "REGION"}),
@@ -278,7 +290,9 @@ TABLES = {
                 tool_name=[None, "", "fetch"],
                 asset=[None, "", "wiki", "mail", "chat"],
                 expected_decision=[None, "DENY", "ALLOW", "deny"],
-                question=[None, "", "an EMAIL campaign?", "Identify them", "care care  resale\tspec:"],
+                question=[
+                    None, "", "an EMAIL campaign?", "Identify them", "care care  resale\tspec:"
+                ],
                 evidence_id=[None, "", "ev-1", "ev-2", "ev-9"],
                 filters=[None]
                 + mixtures(

@@ -24,9 +24,12 @@ def test_each_row_gets_the_version_in_force_on_each_timeline(spark):
         for policy in "pqr":
             begun = [v for v in versions if v["policy"] == policy and v["valid_from"] <= time]
             if begun:
-                expected.append((row, max(begun, key=lambda v: (v["valid_from"], v["version"]))["version"]))
+                last = max(begun, key=lambda v: (v["valid_from"], v["version"]))
+                expected.append((row, last["version"]))
 
     timelines = frame(spark, versions, "version int, policy string, valid_from timestamp_ntz")
-    rows = frame(spark, ({"id": at, "at": t} for at, t in enumerate(times)), "id int, at timestamp_ntz")
+    rows = frame(
+        spark, ({"id": at, "at": t} for at, t in enumerate(times)), "id int, at timestamp_ntz"
+    )
     found = in_force_at(rows, "at", with_valid_to(timelines, ["policy"], "version"), [])
     assert sorted(found.select("id", "version").collect()) == sorted(expected)

@@ -32,7 +32,9 @@ def test_only_passing_failures_are_retried_and_a_rerun_calls_only_for_the_rest(
         return status, "first run"
 
     def outcomes(transport):
-        replies = live_decision_calls(spark, folder, output, transport=transport, retries=NO_WAITING)
+        replies = live_decision_calls(
+            spark, folder, output, transport=transport, retries=NO_WAITING
+        )
         rows = by("request_id", dicts(replies))
         return {key: (row["attempts"], row["error"], row["body"]) for key, row in rows.items()}
 

@@ -49,7 +49,9 @@ CASES = [
     (use("monitored", column_names=["ARR"], intended_use="reporting"), "ALLOW", "PERMITTED_USE"),
     (use("advisory permit", EVENTS, column_names=["REGION"]), "ALLOW", "PERMITTED_USE"),
     (query("rollup", ROLLUP_SQL), "ALLOW", "NO_RESTRICTED_COLUMNS_SELECTED"),
-    (query("filter", f"{ROLLUP_SQL} HAVING max(email) > ''"), "ALLOW", "NO_RESTRICTED_COLUMNS_SELECTED"),
+    (query(
+        "filter", f"{ROLLUP_SQL} HAVING max(email) > ''"
+    ), "ALLOW", "NO_RESTRICTED_COLUMNS_SELECTED"),
     (query("detail", DETAIL_SQL), "CONDITIONAL", MASKING),
     (query("star", f"SELECT c.* FROM {CUSTOMERS} c"), "CONDITIONAL", MASKING),
     (query("resale", DETAIL_SQL, intended_use="resale"), "DENY", "PROHIBITED_USE"),
@@ -68,10 +70,14 @@ def decisions(spark, requests, folder, rules=None):
         read_table(spark, folder, name)
         for name in ("governed_tables", "column_details", "deployed_rules")
     )
-    rulebook = Rulebook.of(tables, columns, frame(spark, rules, "deployed_rules") if rules else deployed)
+    rulebook = Rulebook.of(
+        tables, columns, frame(spark, rules, "deployed_rules") if rules else deployed
+    )
     asked = frame(spark, requests, "access_requests")
     decided = decide(asked, rulebook, request.is_query(), ["request_id"])
-    return {key: (r["decision"], r["reason_codes"]) for key, r in by("request_id", dicts(decided)).items()}
+    return {key: (
+        r["decision"], r["reason_codes"]
+    ) for key, r in by("request_id", dicts(decided)).items()}
 
 
 def test_every_step_of_both_ladders(spark, example_dir):
@@ -83,7 +89,9 @@ def test_every_step_of_both_ladders(spark, example_dir):
 def test_order_and_duplication_of_rules_change_nothing(spark, awkward_dir):
     requests, rules = awkward.TABLES["access_requests"], awkward.TABLES["deployed_rules"]
     doubled = rules[::-1] + [{**r, "rule_id": f"{r['rule_id']}-again"} for r in rules]
-    assert decisions(spark, requests, awkward_dir, doubled) == decisions(spark, requests, awkward_dir)
+    assert decisions(
+        spark, requests, awkward_dir, doubled
+    ) == decisions(spark, requests, awkward_dir)
 
 
 def test_more_prohibitions_never_relax_a_decision(spark, awkward_dir):
@@ -123,7 +131,9 @@ def test_conditional_transfers_are_recorded_with_their_route(spark, example_with
 
 
 def test_the_log_takes_each_request_once_and_never_revises_it(spark, example_with, output):
-    requests = [use("may"), use("may"), query("june", ROLLUP_SQL, requested_at=datetime(2026, 6, 2))]
+    requests = [
+        use("may"), use("may"), query("june", ROLLUP_SQL, requested_at=datetime(2026, 6, 2))
+    ]
     jobs.decision_log_append(
         spark, example_with(access_requests=requests), output, before=date(2026, 6, 1)
     )

@@ -28,12 +28,16 @@ def test_every_value_but_empty_text_survives_csv(spark, awkward_dir, tmp_path, o
     profile = jobs.governed_data_load(spark, export_csv(spark, awkward_dir, tmp_path), output)
     expected = []
     for name in GOVERNED_DATA:
-        rows = [{k: None if v == "" else v for k, v in r.items()} for r in table_rows(awkward_dir, name)]
+        rows = [
+            {k: None if v == "" else v for k, v in r.items()} for r in table_rows(awkward_dir, name)
+        ]
         assert bag(r.values() for r in stored(spark, output, name)) == bag(r.values() for r in rows)
         for column, data_type in read_table(spark, awkward_dir, name).dtypes:
             values = [row[column] for row in rows if row[column] is not None]
             length = sum(map(len, values)) if data_type == "string" else None
-            expected.append((name, column, len(rows), len(rows) - len(values), len(set(values)), length))
+            expected.append(
+                (name, column, len(rows), len(rows) - len(values), len(set(values)), length)
+            )
     assert bag(profile.collect()) == bag(expected)
 
 
@@ -63,7 +67,8 @@ def test_columns_in_another_order_are_an_error(spark, tmp_path):
 
 
 def test_serving_tables_are_the_same_after_a_rerun(spark, example_dir, output, caplog):
-    names = "tables columns meaning instructions usage_rules transfer_rules validation_rules".split()
+    names = ["tables", "columns", "meaning", "instructions"]
+    names += ["usage_rules", "transfer_rules", "validation_rules"]
 
     def load():
         jobs.serving_tables_load(spark, example_dir, output)
@@ -86,7 +91,9 @@ def test_the_serving_tables_decide_like_the_raw_rules(spark, sample_dir, output)
 
 def test_cleanup_leaves_other_rows_and_the_inputs_alone(spark, awkward_dir, output):
     def clean():
-        return by("store_name", dicts(jobs.serving_tables_cleanup(spark, awkward_dir, output, tables=[CUSTOMERS])))
+        return by("store_name", dicts(
+            jobs.serving_tables_cleanup(spark, awkward_dir, output, tables=[CUSTOMERS])
+        ))
 
     before = table_rows(awkward_dir, "deployed_rules")
     first, second = clean(), clean()
@@ -103,4 +110,5 @@ def test_every_reply_is_either_flattened_or_quarantined(spark, awkward_dir, outp
     set_aside = len(stored(spark, output, "quarantine"))
     assert flat + set_aside == len(awkward.TABLES["recorded_responses"])
     responses.response_quality_check(spark, awkward_dir, output)
-    assert by("problem", reported(spark, output, "problem_counts"))["unreadable"]["count"] == set_aside
+    counts = by("problem", reported(spark, output, "problem_counts"))
+    assert counts["unreadable"]["count"] == set_aside

@@ -1,4 +1,4 @@
-"""What the enforcing jobs write, and that running them again does no harm. All people are made up."""
+"""What the enforcing jobs write, and that a rerun does no harm. All people are made up."""
 
 from collections import Counter, defaultdict
 from datetime import date, datetime
@@ -55,7 +55,8 @@ def test_a_rollup_that_was_not_revised_enough_does_not_run(spark, example_dir, m
 
 def test_a_prohibited_extract_is_reported(spark, example_with, output):
     extracts = jobs.guarded_customer_extracts(spark, example_with(customers=[ADA]), output)
-    assert sorted(row.extract_name for row in extracts.collect()) == ["eu_detail", "support_contacts"]
+    names = sorted(row.extract_name for row in extracts.collect())
+    assert names == ["eu_detail", "support_contacts"]
     blocked = {"extract_name": "marketing_contacts", "reason": "PROHIBITED_USE"}
     assert reported(spark, output, "blocked_extracts") == [blocked]
 
@@ -91,13 +92,17 @@ def test_sweeps_archive_each_row_once_and_write_deleted_rows_nowhere(spark, exam
 
 
 def test_exports_go_out_once_and_held_rows_follow_their_approval(spark, example_with, output):
-    route = {"export_batch_id": "b", "destination_jurisdiction": "US", "consumer_jurisdiction": "EU"}
+    route = {
+        "export_batch_id": "b", "destination_jurisdiction": "US", "consumer_jurisdiction": "EU"
+    }
     systems = ("BILLING_BUREAU", "billing_bureau", "PARTNER_CRM", "ADS_PLATFORM", None)
     staged = [{**ADA, **route, "export_id": "x", "destination_system": s} for s in systems]
 
     def sent(reviews):
         jobs.governed_export(spark, example_with(customer_exports=staged, reviews=reviews), output)
-        return Counter((row["destination"], row["email"]) for row in stored(spark, output, "outbox"))
+        return Counter(
+            (row["destination"], row["email"]) for row in stored(spark, output, "outbox")
+        )
 
     billing = {("BILLING_BUREAU", "ada@mail.example"): 2}
     assert sent([]) == billing
@@ -105,7 +110,8 @@ def test_exports_go_out_once_and_held_rows_follow_their_approval(spark, example_
     assert sorted(row["outcome"] for row in report) == ["denied", "held", "needs_context"]
     assert "ada" not in str(report).lower()
     for _ in range(2):
-        assert sent([review("r", "b", "approve")]) == {**billing, ("PARTNER_CRM", "a**@mail.example"): 1}
+        approved = sent([review("r", "b", "approve")])
+        assert approved == {**billing, ("PARTNER_CRM", "a**@mail.example"): 1}
 
 
 def test_a_denied_release_has_no_rows_but_a_record(spark, example_with, output):
@@ -126,7 +132,9 @@ def test_small_groups_of_subjects_are_counted_exactly(spark, request, data):
     for row in table_rows(folder, "product_usage_events"):
         groups[row["region"], row["event_ts"] and row["event_ts"].date().replace(day=1)].append(row)
     expected = {
-        (*key, len(rows), *(len({r[c] for r in rows} - {None}) for c in ("customer_id", "device_id")))
+        (*key, len(rows), *(
+            len({r[c] for r in rows} - {None}) for c in ("customer_id", "device_id")
+        ))
         for key, rows in groups.items()
     }
     assert set(jobs.approx_data_subject_counts(spark, folder).collect()) == expected
@@ -134,7 +142,8 @@ def test_small_groups_of_subjects_are_counted_exactly(spark, request, data):
 
 def test_large_estimates_are_close_and_unmoved_by_repeats_or_partitioning(spark):
     def estimates(copies, partitions):
-        ids = spark.range(0, 400_000 * copies, numPartitions=partitions).selectExpr("id % 400000 AS id")
+        numbers = spark.range(0, 400_000 * copies, numPartitions=partitions)
+        ids = numbers.selectExpr("id % 400000 AS id")
         groups = ids.groupBy(F.expr("id % 4 AS part")).agg(distinct_estimate("id").alias("found"))
         return {row["part"]: row["found"] for row in dicts(groups)}
 

@@ -24,7 +24,9 @@ few_batches = settings(
 
 def from_json(spark, expression, texts):
     rows = frame(spark, ({"text": text} for text in texts), "text string")
-    return [value for (value,) in rows.withColumn("doc", js.parse("text")).select(expression).collect()]
+    return [
+        value for (value,) in rows.withColumn("doc", js.parse("text")).select(expression).collect()
+    ]
 
 
 def test_identifiers_lose_only_plain_padding(spark):
@@ -110,7 +112,9 @@ def test_consumers_differ_on_an_undecided_request(spark):
 
 
 def test_times_ignore_the_daylight_saving_gap_of_the_session(spark):
-    parts = F.struct(times.hour_start("value"), times.week_start("value"), times.epoch_seconds("value"))
+    parts = F.struct(
+        times.hour_start("value"), times.week_start("value"), times.epoch_seconds("value")
+    )
     (found,) = evaluate(spark, parts, [datetime(2026, 3, 8, 2, 30)], "timestamp_ntz")
     assert tuple(found) == (datetime(2026, 3, 8, 2), date(2026, 3, 2), 1_772_937_000)
 
@@ -148,7 +152,8 @@ def scanned_by_hand(sql):
 
 def test_statement_scan_equals_a_scan_by_hand(spark):
     chance = random.Random(1)
-    pieces = [*"'\"-/*,.()\nßı_1", " ", " ", " ", "--", "/*", "*/", "select ", " FROM", "Distinct", "a.b.c"]
+    pieces = [*"'\"-/*,.()\nßı_1", " ", " ", " ", "--", "/*", "*/"]
+    pieces += ["select ", " FROM", "Distinct", "a.b.c"]
     statements = ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(5000)]
     statements.append("select /*" + "x" * 200_000 + "*/ '" + "y" * 200_000 + "', z from a.b.c")
     code = sql_text.cleaned("value")

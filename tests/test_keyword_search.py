@@ -3,9 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import frame, plan_of, settings
-from wardstone.operators.keyword_search import SEARCH_BLOCK_BYTES, top_documents
+from tests.support import frame, plan_of, settings, table_rows
+from wardstone.operators.keyword_index import contenders, long_words
+from wardstone.operators.keyword_search import BROADCAST_BYTES, top_documents
 
 
 def texts(count, length, seed):
@@ -23,30 +25,47 @@ def ranked_by_hand(searches, documents, k):
         yield from ((search_id, place, at, scores[at]) for place, at in enumerate(best, 1))
 
 
+def table(spark, key, values):
+    rows = [{key: at, "text": text} for at, text in enumerate(values)]
+    return frame(spark, rows[::-1], f"{key} bigint, text string")
+
+
 def search(spark, searches, documents, k, **options):
-    def table(key, values):
-        rows = [{key: at, "text": text} for at, text in enumerate(values)]
-        return frame(spark, rows[::-1], f"{key} bigint, text string")
+    sides = table(spark, "search_id", searches), table(spark, "doc_id", documents)
+    return top_documents(*sides, k, **options)
+
 
-    return top_documents(table("search_id", searches), table("doc_id", documents), k, **options)
+both_ways = pytest.mark.parametrize("limit", [BROADCAST_BYTES, 0], ids=["scan", "index"])
 
 
-@pytest.mark.parametrize(
-    ("block_bytes", "operator"), [(SEARCH_BLOCK_BYTES, "MapInArrow"), (300, "FlatMapCoGroups")]
-)
-def test_both_ways_of_scanning_are_exact(spark, block_bytes, operator):
+@both_ways
+def test_search_is_exact(spark, limit):
     searches, documents = texts(40, 40, seed=1), texts(150, 300, seed=2) * 2
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 32}):
-        found = search(spark, searches, documents, 3, block_bytes=block_bytes)
+        found = search(spark, searches, documents, 3, broadcast_bytes=limit)
         assert sorted(found.collect()) == list(ranked_by_hand(searches, documents, 3))
-    assert operator in plan_of(found)
+    assert ("MapInArrow" in plan_of(found)) == bool(limit)
+
+
+@both_ways
+def test_fewer_documents_than_places_and_no_terms_at_all(spark, limit):
+    assert search(spark, ["a b"], ["a b"], 2, broadcast_bytes=limit).collect() == [(0, 1, 0, 0)]
+    assert search(spark, ["word"], [], 2, broadcast_bytes=limit).collect() == []
 
 
-@pytest.mark.parametrize("block_bytes", [SEARCH_BLOCK_BYTES, 10])
-def test_fewer_documents_than_places_and_no_terms_at_all(spark, block_bytes):
-    found = search(spark, ["a b"], ["a b"], 2, block_bytes=block_bytes)
-    assert found.collect() == [(0, 1, 0, 0)]
+@both_ways
+def test_a_match_at_the_end_of_a_long_text_or_word_counts(spark, limit):
+    documents = ["", "hay " * 500_000 + "needle", "hay" * 30_000 + "needle"]
+    found = search(spark, ["needle"], documents, 2, broadcast_bytes=limit)
+    assert sorted(found.collect()) == [(0, 1, 1, 1), (0, 2, 2, 1)]
 
 
-def test_a_match_at_the_end_of_a_long_text_counts(spark):
-    assert search(spark, ["needle"], ["", "hay " * 500_000 + "needle"], 1).collect() == [(0, 1, 1, 1)]
+def test_the_index_scores_few_pairs_even_among_copies_of_the_best_text(spark, sample_dir):
+    documents = [row["text"] for row in table_rows(sample_dir, "documents")]
+    searches = [row["text"] for row in table_rows(sample_dir, "benchmark")]
+    documents += [max(documents, key=len)] * (len(documents) // 2)
+    terms = table(spark, "search_id", searches).withColumn("terms", long_words(F.lower("text")))
+    scored = contenders(terms, table(spark, "doc_id", documents), 2).collect()
+    assert len(scored) < 0.05 * len(searches) * len(documents)
+    best = search(spark, searches, documents, 2).drop("place").collect()
+    assert set(best) <= set(scored)

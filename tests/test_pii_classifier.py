@@ -20,7 +20,8 @@ def test_held_out_accuracy(spark, sample_dir, output):
     personal = [row for row in held_out if row.is_pii]
     assert sum(row.predicted_pii == row.is_pii for row in held_out) >= 0.95 * len(held_out) > 0
     assert sum(row.predicted_pii for row in personal) >= 0.85 * len(personal) > 0
-    assert len({(r.column_name, r.pii_probability) for r in rows}) == len({r.column_name for r in rows})
+    names = {row.column_name for row in rows}
+    assert len({(row.column_name, row.pii_probability) for row in rows}) == len(names)
     proposals = stored(spark, output, "proposed_labels")
     assert len(proposals) == sum(row.is_pii is None for row in rows)
     assert all(0.5 <= proposal["confidence"] <= 1 for proposal in proposals)

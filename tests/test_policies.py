@@ -21,7 +21,9 @@ from wardstone.sources.store import Store
 from wardstone.sources.tables import read_table
 
 MARKERS = ("apiVersion: policy.example/v1", "kind: DataPolicy", "spec:", "selector:")
-ROUTE_KEYS = ("operations", "destinationSystems", "destinationJurisdictions", "consumerJurisdictions")
+ROUTE_KEYS = (
+    "operations", "destinationSystems", "destinationJurisdictions", "consumerJurisdictions"
+)
 
 
 def at(value, path, wanted):
@@ -31,7 +33,9 @@ def at(value, path, wanted):
 
 
 def strings(value, path, recase=str):
-    return sorted({recase(entry) for entry in at(value, path, list) or () if isinstance(entry, str)})
+    return sorted(
+        {recase(entry) for entry in at(value, path, list) or () if isinstance(entry, str)}
+    )
 
 
 def read(file):
@@ -40,15 +44,18 @@ def read(file):
         document = yaml.safe_load(policy.content or "")
     except (yaml.YAMLError, ValueError):
         document = None
+    selected = at(document, "spec.selector.tables", list)
     if not all(marker in (policy.content or "") for marker in MARKERS):
         policy.status = "missing_marker"
     elif not isinstance(document, dict):
         policy.status = "unreadable"
-    elif not at(document, "metadata.name", str) or at(document, "spec.selector.tables", list) is None:
+    elif not at(document, "metadata.name", str) or selected is None:
         policy.status = "incomplete"
     else:
         policy.status, policy.spec = "valid", document["spec"]
-        policy.id, policy.version = (at(document, f"metadata.{k}", str) for k in ("name", "version"))
+        policy.id, policy.version = (
+            at(document, f"metadata.{k}", str) for k in ("name", "version")
+        )
         names = strings(policy.spec, "selector.tables", lambda name: name.strip().upper())
         policy.tables = [name for name in names if name]
     return policy
@@ -91,7 +98,9 @@ def routes(current):
             *(policy.id, table, number, *route),
             *(at(entry, key, str) for key in ("id", "effect")),
             at(policy.spec, "transferGovernance.defaultEffect", str),
-            *(at(entry, key, bool) is True for key in ("requiresApproval", "requiresAnonymization")),
+            *(at(entry, key, bool) is True for key in (
+                "requiresApproval", "requiresAnonymization"
+            )),
         )
         for policy in current
         for table in policy.tables
@@ -102,7 +111,8 @@ def routes(current):
 
 @pytest.fixture(scope="module")
 def deployed_uses(folder):
-    listed = f"""SELECT DISTINCT policy_id, full_table_name, rule_type, unnest(uses), enforcement_mode
+    listed = f"""SELECT DISTINCT policy_id, full_table_name, rule_type, unnest(uses),
+                                 enforcement_mode
                  FROM ({statement("typed_rules")}) WHERE rule_type LIKE '%_use'"""
     return database(folder).execute(listed).fetchall()
 
@@ -153,7 +163,9 @@ def test_differences_from_the_deployed_rules(spark, folder, uses, routes, deploy
     def transfer(policy, table, effect, route):
         return policy, table, "transfer", "|".join([effect or "", *route])
 
-    lists = ("operations", "destination_systems", "destination_jurisdictions", "consumer_jurisdictions")
+    lists = (
+        "operations", "destination_systems", "destination_jurisdictions", "consumer_jurisdictions"
+    )
     documented = {use[:4] for use in uses} | {transfer(*r[:2], r[8], r[3:7]) for r in routes}
     deployed = {use[:4] for use in deployed_uses} | {
         transfer(row["policy_id"], row["full_table_name"], row["effect"], route)

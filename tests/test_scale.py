@@ -66,7 +66,9 @@ def test_a_request_costs_no_more_on_a_table_with_very_many_rules_and_columns(spa
 
     more = range(2000)
     columns = [column(CUSTOMERS, f"C{n}", "hash", **OFFICER) for n in more]
-    uses = [rule(f"u{n}", CUSTOMERS, "permitted_use", {"uses": ["analytics", f"{n}"]}) for n in more]
+    uses = [
+        rule(f"u{n}", CUSTOMERS, "permitted_use", {"uses": ["analytics", f"{n}"]}) for n in more
+    ]
     routes = [transfer(f"t{n}", CUSTOMERS, "deny", ["PARTNER_CRM", f"{n}"]) for n in more]
     assert joined_rows() == joined_rows(
         column_details=TABLES["column_details"] + columns,
@@ -118,8 +120,12 @@ def test_requests_are_shuffled_only_to_merge_them_while_the_rulebook_is_small(sp
 
 def test_row_access_and_minimizing_reach_the_scan(spark, sample_dir):
     customers = read_table(spark, sample_dir, "customers")
-    masks = masking.masks_of(read_table(spark, sample_dir, "column_details"), CUSTOMERS, customers.columns)
-    plan = plan_of(masking.minimize(row_access.restrict_rows(customers, row_access.DROP, ["EU"]), masks))
+    masks = masking.masks_of(
+        read_table(spark, sample_dir, "column_details"), CUSTOMERS, customers.columns
+    )
+    plan = plan_of(
+        masking.minimize(row_access.restrict_rows(customers, row_access.DROP, ["EU"]), masks)
+    )
     assert "EqualTo(region,EU)" in plan
     assert "email" not in plan and "Exchange" not in plan
 

@@ -46,7 +46,8 @@ def test_a_stream_resumes_without_losing_or_repeating(spark, tmp_path, output, m
 
     job = getattr(jobs, name)
     arrive(1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    stopped = pytest.raises(StreamingQueryException, match="by the test")
+    with monkeypatch.context() as patch, stopped:
         patch.setattr(jobs, "run_batches", stop_after_merging)
         job(spark, folder, output, max_files_per_batch=1)
     arrive(2)
@@ -81,6 +82,8 @@ def test_later_batches_use_the_rules_as_they_are_then(spark, example_with, monke
 
 
 def test_every_reply_is_either_counted_or_quarantined(spark, awkward_dir, output):
-    counted = sum(r.times_logged for r in jobs.stream_evidence_log(spark, awkward_dir, output).collect())
+    counted = sum(
+        r.times_logged for r in jobs.stream_evidence_log(spark, awkward_dir, output).collect()
+    )
     set_aside = len(stored(spark, output, "quarantine"))
     assert set_aside and counted + set_aside == len(awkward.TABLES["recorded_responses"])

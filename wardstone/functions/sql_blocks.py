@@ -26,6 +26,7 @@ def clause(words: str) -> str:
 SET_OPERATOR = clause("UNION|INTERSECT|EXCEPT")
 CLAUSE_END = rf"(?={clause('WHERE|GROUP|HAVING|QUALIFY|WINDOW|ORDER|LIMIT')}|;|\z)"
 
+# A branch as its head up to SELECT, its select list, its tail, and the FROM list within that.
 _SELECT = (
     rf"(?s)\A(.*?{clause('SELECT')}\s*(?:{clause('DISTINCT|ALL')}\s*)?)"
     rf"(.*?)(\s*(?:{clause('FROM')}(.*?))?{CLAUSE_END}.*)"
@@ -34,7 +35,9 @@ _SELECT = (
 _OPERAND_END = rf"[\w)'{SUBQUERY}](?<!\b(?:AND|OR|NOT|IS|LIKE|FROM))"
 _ALIAS = rf"(?s)\A(.*?{_OPERAND_END})\s++(?:AS\s++)?(?!END\z)(\w++)\z"
 _JOIN_WORDS = clause("ON|USING|INNER|LEFT|RIGHT|FULL|CROSS|NATURAL")
+# One entry of a FROM list: a table or subquery, and perhaps its alias.
 _SOURCE = rf"\A\s*([\w.{SUBQUERY}]+)(?:\s+(?:AS\s+)?(?!{_JOIN_WORDS})(\w+))?"
+_DEFINITION = rf"(?:\bWITH(?:\s+RECURSIVE)?|,)\s*(\w+)\s+AS\s+{SUBQUERY}(\d+)"
 
 
 def subquery_mark(block_no: ColumnOrName) -> Column:
@@ -99,6 +102,17 @@ def assembled(texts: ColumnOrName) -> Column:
     return F.array_join(pieces, "")
 
 
+def common_tables(texts: ColumnOrName) -> Column:
+    """The ``name`` and ``block_no`` of each common table expression in a list of blocks."""
+
+    def definition(text: Column) -> Column:
+        name, block_no = (F.regexp_extract(text, _DEFINITION, part) for part in (1, 2))
+        return F.named_struct(F.lit("name"), name, F.lit("block_no"), block_no.cast("int"))
+
+    found = F.regexp_extract_all(F.array_join(texts, " "), F.lit(_DEFINITION), 0)
+    return F.transform(found, definition)
+
+
 def branches(block: ColumnOrName) -> Column:
     """A block cut before each set operator."""
     return F.split(block, f"(?={SET_OPERATOR})")

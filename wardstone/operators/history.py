@@ -120,9 +120,9 @@ def policies_in_force(requests: DataFrame, policies: DataFrame) -> DataFrame:
 def coverage_gaps(tables: DataFrame, rules: DataFrame, requests: DataFrame) -> DataFrame:
     """The pairs of governed table and known purpose that no rule decides, with their requests.
 
-    Every table is held against every purpose, as the result demands. The purposes are cut into
-    pages of bounded size that each table looks up by number, so there is no cross join and the
-    vocabulary may be of any size.
+    Most purposes are uncovered on most tables, so the result itself is nearly their product. The
+    purposes are cut into pages of bounded size that each table looks up by number, so neither side
+    has to fit into one task or a broadcast.
     """
     uses = listed_uses(rules)
     purposes = uses.select("use_name").distinct()

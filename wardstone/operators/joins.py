@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -85,6 +85,14 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return rows.groupBy(*keys).agg(greatest).select(*keys, "_latest.*").select(*rows.columns)
 
 
+def top_rows(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int
+) -> DataFrame:
+    """The first ``k`` rows of each key with their ``place``. Each task forwards ``k`` per key."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(f"place <= {k}")
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name. A column that a part lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)

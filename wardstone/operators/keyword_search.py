@@ -1,164 +1,34 @@
 """Exact top-k keyword search of many searches over a large corpus.
 
 A document's score is the number of times the search's terms occur in it as substrings. Nearly
-every document scores for nearly every search, so joining on terms would shuffle all pairs.
-Instead each task matches all terms in one pass over its documents and hands on only its own best
-few per search, which Spark then reduces to the overall best.
+every document scores for nearly every search, so a plain join on terms would pair them all. Two
+ways avoid that: a small set of searches is broadcast and the corpus is scanned where it lies
+(``keyword_scan``), and a large one goes through a pruned inverted index (``keyword_index``).
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
-from operator import itemgetter
-
-import ahocorasick
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstone.functions.text import ColumnOrName
-from wardstone.sources.tables import spread
-
-MIN_TERM_LENGTH = 4
-
-# The most search text and document text that one task is given at a time.
-SEARCH_BLOCK_BYTES = 8 << 20
-CORPUS_SHARD_BYTES = 64 << 20
-
-# Tasks get this module's code with their work, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+from wardstone.operators import keyword_index, keyword_scan
 
-def search_terms(text: ColumnOrName) -> Column:
-    """The longer words of a search in lower case, with their punctuation and their repeats."""
-    words = F.regexp_extract_all(text, F.lit(rf"(?U)\S{{{MIN_TERM_LENGTH},}}"), 0)
-    return F.transform(F.coalesce(words, F.array()), lambda word: F.lower(word))
+# The most search text that is broadcast.
+BROADCAST_BYTES = 8 << 20
 
 
 def top_documents(
-    searches: DataFrame,
-    documents: DataFrame,
-    k: int,
-    block_bytes: int = SEARCH_BLOCK_BYTES,
+    searches: DataFrame, documents: DataFrame, k: int, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """The ``k`` best documents of each search, as ``search_id``, ``place``, ``doc_id``, ``score``.
 
-    ``searches`` has ``search_id`` and ``text``, ``documents`` has ``doc_id`` and ``text``. Ties go
-    to the smaller id, and documents that score 0 rank too. Searches that fit into one block are
-    broadcast and the corpus stays where it is. Otherwise every block of searches meets every shard
-    of the corpus in a task of its own.
+    ``searches`` has ``search_id`` and ``text``, ``documents`` has ``doc_id`` and ``text``. The
+    terms are a search's longer words in lower case, with their punctuation and their repeats. Ties
+    go to the smaller id, and documents that score 0 rank too.
     """
-    wanted = searches.select("search_id", search_terms("text").alias("terms"))
-    corpus = documents.select("doc_id", "text")
-    id_types = (wanted.dtypes[0][1], corpus.dtypes[0][1])
-    schema = "search_id {}, doc_id {}, score bigint".format(*id_types)
-    blocks = _parts_needed(searches, block_bytes)
-    if blocks == 1:
-        candidates = _scan_in_place(wanted, corpus, k, schema)
-    else:
-        candidates = _scan_by_blocks(wanted, blocks, corpus, k, schema)
-    best_first = Window.partitionBy("search_id").orderBy(F.desc("score"), "doc_id")
-    return candidates.select(
-        "search_id", F.row_number().over(best_first).alias("place"), "doc_id", "score"
-    ).where(f"place <= {k}")
-
-
-def _parts_needed(rows: DataFrame, part_bytes: int) -> int:
-    size = rows.selectExpr("sum(coalesce(octet_length(text), 0) + 16)").first()[0]
-    return max(1, math.ceil((size or 0) / part_bytes))
-
-
-def _scan_in_place(wanted: DataFrame, corpus: DataFrame, k: int, schema: str) -> DataFrame:
-    shipped = corpus.sparkSession.sparkContext.broadcast(wanted.toArrow())
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _Scorer(shipped.value)
-        for batch in batches:
-            yield from scorer.best(pa.table(batch), k).to_batches()
-
-    return spread(corpus, "doc_id").mapInArrow(scan, schema)
-
-
-def _scan_by_blocks(
-    wanted: DataFrame, blocks: int, corpus: DataFrame, k: int, schema: str
-) -> DataFrame:
-    cores = corpus.sparkSession.sparkContext.defaultParallelism
-    shards = max(_parts_needed(corpus, CORPUS_SHARD_BYTES), math.ceil(cores / blocks))
-    cells = blocks * shards
-    search_cells = wanted.selectExpr(
-        "*",
-        f"pmod(hash(search_id), {blocks}) AS block",
-        f"explode(sequence(0, {shards - 1})) AS shard",
-    ).repartition(cells, "block", "shard")
-    corpus_cells = corpus.selectExpr(
-        "*",
-        f"explode(sequence(0, {blocks - 1})) AS block",
-        f"pmod(hash(doc_id), {shards}) AS shard",
-    ).repartition(cells, "block", "shard")
-    return (
-        search_cells.groupBy("block", "shard")
-        .cogroup(corpus_cells.groupBy("block", "shard"))
-        .applyInArrow(lambda block, shard: _Scorer(block).best(shard, k), schema)
-    )
-
-
-class _Scorer:
-    """Scores documents against a block of searches inside one task."""
-
-    def __init__(self, searches: pa.Table) -> None:
-        self.search_ids = searches["search_id"]
-        lists = searches["terms"].combine_chunks()
-        coded = lists.flatten().dictionary_encode()
-        self.terms = coded.dictionary.to_pylist()
-        term_numbers = coded.indices.to_numpy()
-        # The searches of each term lie side by side; a search that repeats a term is there twice.
-        self.postings = pc.list_parent_indices(lists).to_numpy()[np.argsort(term_numbers)]
-        self.posting_counts = np.bincount(term_numbers)
-        self.posting_ends = np.cumsum(self.posting_counts)
-        self.overlaps_itself = np.array(
-            [any(term.startswith(term[at:]) for at in range(1, len(term))) for term in self.terms],
-            dtype=bool,
-        )
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, term in enumerate(self.terms):
-            self.automaton.add_word(term, number)
-        self.automaton.make_automaton()
-
-    def scores(self, text: str) -> np.ndarray:
-        """The score of lower-case text for every search."""
-        hits = self.automaton.iter(text) if self.terms else ()
-        found, counts = np.unique(np.fromiter(map(itemgetter(1), hits), int), return_counts=True)
-        for at in np.flatnonzero(self.overlaps_itself[found] & (counts > 1)):
-            counts[at] = text.count(self.terms[found[at]])
-        sizes = self.posting_counts[found]
-        offsets = np.repeat(self.posting_ends[found] - np.cumsum(sizes), sizes)
-        searches = self.postings[offsets + np.arange(len(offsets))]
-        return np.bincount(searches, np.repeat(counts, sizes), len(self.search_ids))
-
-    def best(self, documents: pa.Table, k: int) -> pa.Table:
-        """The ``k`` best of the documents for every search."""
-        top_scores = np.full((len(self.search_ids), k), -1.0)
-        top_rows = np.zeros(top_scores.shape, int)
-        texts = documents["text"]
-        # In order of id, a later document needs a strictly higher score to displace an earlier.
-        for row in pc.sort_indices(documents["doc_id"]).to_pylist():
-            scores = self.scores((texts[row].as_py() or "").lower())
-            better = np.flatnonzero(scores > top_scores[:, -1])
-            if len(better):
-                top_scores[better, -1], top_rows[better, -1] = scores[better], row
-                order = np.argsort(-top_scores[better], kind="stable")
-                top_scores[better] = np.take_along_axis(top_scores[better], order, 1)
-                top_rows[better] = np.take_along_axis(top_rows[better], order, 1)
-        filled = np.nonzero(top_scores >= 0)
-        return pa.table(
-            {
-                "search_id": self.search_ids.take(filled[0]),
-                "doc_id": documents["doc_id"].take(top_rows[filled]),
-                "score": top_scores[filled].astype(np.int64),
-            }
-        )
+    words = keyword_index.long_words(F.coalesce("text", F.lit("")))
+    wanted = searches.select("search_id", F.transform(words, lambda w: F.lower(w)).alias("terms"))
+    size = searches.selectExpr("coalesce(sum(coalesce(octet_length(text), 0) + 16), 0)").first()[0]
+    way = keyword_scan if size <= broadcast_bytes else keyword_index
+    scored = way.contenders(wanted, documents.select("doc_id", "text"), k)
+    return keyword_index.best_per_search(scored, k).select("search_id", "place", "doc_id", "score")

@@ -24,7 +24,7 @@ _SAME_WORD = 0
 
 
 def train(labeled: DataFrame) -> DataFrame:
-    """The model: per ``level`` and ``feature``, how many columns have it and how many are personal."""
+    """The model: per ``level`` and ``feature``, the columns ``seen`` and the ``personal`` ones."""
     names = labeled.groupBy("column_name").agg(
         F.count("*").alias("seen"), F.count_if("is_pii").alias("personal")
     )

@@ -24,8 +24,8 @@ STATUSES = ("resolved", "ambiguous_table", "uncatalogued_column", "ungoverned_ta
 _OUTPUT = ("request_id", "block", "is_outermost", "item_no")
 _ORIGIN = (TABLE, "column_name", "is_pii", "masking_type", "status")
 
+# What an expression reads: a name that is no constant and no function, or a subquery.
 _READS = rf"(?<![\w.])(?!(?:NULL|TRUE|FALSE)\b)[A-Z_][\w.]*+(?!\s*\()|{SUBQUERY}\d+{SUBQUERY}"
-_DEFINITION = rf"(?:\bWITH(?:\s+RECURSIVE)?|,)\s*(\w+)\s+AS\s+{SUBQUERY}(\d+)"
 
 
 def output_origins(
@@ -97,13 +97,11 @@ def _branches(queries: DataFrame) -> DataFrame:
     """One row per branch of each block. A source's ``target`` is a table name or a block's mark."""
 
     def target(source: Column) -> Column:
-        named = F.filter(
-            "definitions", lambda text: F.regexp_extract(text, _DEFINITION, 1) == source["name"]
-        )
-        numbers = F.transform(named, lambda text: F.regexp_extract(text, _DEFINITION, 2).cast("int"))
+        name = source["name"]
+        numbers = F.filter("definitions", lambda defined: defined["name"] == name)["block_no"]
         # Only an earlier block can be meant, so following the links always comes to an end.
         nearest = F.array_max(F.filter(numbers, lambda number: number < F.col("block_no")))
-        return source.withField("target", F.nvl2(nearest, sql.subquery_mark(nearest), source["name"]))
+        return source.withField("target", F.nvl2(nearest, sql.subquery_mark(nearest), name))
 
     cut = each_request(queries, sql.blocks(sql.plain("sql_text")).alias("blocks"))
     lone_subquery = rf"\A({sql.SET_OPERATOR}(?:\s+ALL)?)?\s*({SUBQUERY}\d+{SUBQUERY})"
@@ -111,9 +109,7 @@ def _branches(queries: DataFrame) -> DataFrame:
         cut.select(
             "request_id",
             F.size("blocks").alias("block_count"),
-            F.regexp_extract_all(F.array_join("blocks", " "), F.lit(_DEFINITION), 0).alias(
-                "definitions"
-            ),
+            sql.common_tables("blocks").alias("definitions"),
             F.posexplode_outer("blocks").alias("block_no", "text"),
         )
         .select("*", F.posexplode(sql.branches("text")).alias("branch_no", "branch"))
@@ -161,7 +157,11 @@ def _from_catalog(
 
 def _carried_outwards(inner: DataFrame, links: DataFrame) -> DataFrame:
     offered = inner.selectExpr(
-        "request_id", "block AS source", "output_name AS offered", "is_direct AS was_direct", *_ORIGIN
+        "request_id",
+        "block AS source",
+        "output_name AS offered",
+        "is_direct AS was_direct",
+        *_ORIGIN,
     )
     return (
         links.join(offered, ["request_id", "source"])

@@ -116,8 +116,9 @@ def _new_branches(statements: DataFrame) -> DataFrame:
 
 
 def _reassembled(branches: DataFrame) -> DataFrame:
-    """Each statement's new ``sql_text``; null if a subquery that serves as a value had to change."""
-    as_values = F.array_except(sql.subquery_marks(F.concat_ws(" ", "items", "tail")), "sources.name")
+    """Each statement's new ``sql_text``; null if a subquery used as a value had to change."""
+    subqueries = sql.subquery_marks(F.concat_ws(" ", "items", "tail"))
+    as_values = F.array_except(subqueries, "sources.name")
     blocks = branches.groupBy(*_STATEMENT, "block_no").agg(
         F.expr("array_join(sort_array(collect_list((branch_no, text))).text, ' ') AS text"),
         F.expr("every(text IS NOT NULL) AS is_whole"),
@@ -163,10 +164,11 @@ def _new_items() -> Column:
 
     def replaced(item: Column, position: Column) -> Column:
         name = sql.plain(item)
+        blank = F.format_string("NULL AS withheld_%d", position + 1)
         return (
             F.when(sql.is_star(name), F.coalesce(spelled_out(name), F.array(item)))
             .when(~_reads_masked(item), F.array(item))
-            .when(F.col("positional"), F.array(F.format_string("NULL AS withheld_%d", position + 1)))
+            .when(F.col("positional"), F.array(blank))
             .otherwise(F.array())
         )
 

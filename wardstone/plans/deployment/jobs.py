@@ -80,9 +80,8 @@ def serving_tables_load(spark: SparkSession, data_dir: str, output: str | None =
     ``transfer_rules`` and ``validation_rules``. Unusable rules go to ``rejected``, and required
     rule types that have no rule are reported in ``missing_rule_types``.
     """
-    catalog = serving.catalog_tables(
-        read_table(spark, data_dir, "governed_tables"), read_table(spark, data_dir, "column_details")
-    )
+    tables = read_table(spark, data_dir, "governed_tables")
+    catalog = serving.catalog_tables(tables, read_table(spark, data_dir, "column_details"))
     rules = serving.rule_tables(read_table(spark, data_dir, "deployed_rules"))
     store = Store(spark, output)
     stored = store.publish_all(**catalog, **rules)

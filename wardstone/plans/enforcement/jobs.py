@@ -9,18 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstone.functions import verdicts
-from wardstone.functions.masking import is_masked_for
-from wardstone.functions.text import identifier
-from wardstone.operators import exports, masking, query_log, retention, row_access, subjects
+from wardstone.operators import exports, extracts, masking, retention, row_access, subjects
 from wardstone.operators.decide import authorize
+from wardstone.operators.extracts import Extract
 from wardstone.operators.joins import stack
-from wardstone.operators.rulebook import ENFORCED, ROUTE, TABLE, Rulebook, listed_uses
+from wardstone.operators.rulebook import ROUTE, TABLE, Rulebook
 from wardstone.plans.inputs import requests_of
 from wardstone.sources.schemas import GOVERNED_DATA, catalog_name
 from wardstone.sources.store import Store, side_by_side
@@ -28,6 +26,8 @@ from wardstone.sources.tables import literal_rows, read_table
 
 ANALYST = "DATA_ANALYST"
 HOME_REGIONS = ("EU", "CA")
+
+# The default is a fixed day, so that a rerun gives the same result. A schedule passes its own.
 SWEEP_DATE = date(2026, 7, 1)
 
 EVENTS = "product_usage_events"
@@ -36,15 +36,7 @@ REGIONAL_TABLES = ("customers", EVENTS, "support_tickets")
 ACTIVE = "account_status = 'active'"
 DRAFT_ROLLUP_KEYS = ("region", "customer_name", "email")
 
-
-class Extract(NamedTuple):
-    """A standing extract of the customer table."""
-
-    intended_use: str
-    condition: str
-    columns: Sequence[str]
-
-
+# The standing extracts of the customer table.
 EXTRACTS = {
     "eu_detail": Extract("analytics", "region = 'EU'", ("customer_id", "email", "arr")),
     "support_contacts": Extract("support", ACTIVE, ("customer_name", "email")),
@@ -75,7 +67,7 @@ def masked_tickets_by_role(
     *,
     roles: Sequence[str] = ("CARE_AGENT", "CARE_LEAD"),
 ) -> DataFrame:
-    """Publish ``support_tickets`` in one folder per role: exempt roles read the text, others don't."""
+    """Publish ``support_tickets`` in one folder per role; only exempt roles read the text."""
     rows, masks = _with_masks(spark, data_dir, "support_tickets")
     views = stack(
         masking.mask_rows(rows, masks, role).select(F.lit(role).alias("actor_role"), "*")
@@ -111,7 +103,8 @@ def minimized_revenue_rollup(
     """
     rows, masks = _with_masks(spark, data_dir, "customers")
     revised = {role: masking.visible(DRAFT_ROLLUP_KEYS, masks, role) for role in roles}
-    _refuse_masked_keys(read_table(spark, data_dir, "column_details"), revised)
+    columns = read_table(spark, data_dir, "column_details")
+    extracts.refuse_masked_keys(columns, catalog_name("customers"), revised)
     rollups = stack(
         masking.rollup_without(rows.where(ACTIVE), DRAFT_ROLLUP_KEYS, keys, "arr").withColumn(
             "actor_role", F.lit(role)
@@ -129,26 +122,13 @@ def guarded_customer_extracts(
     Reports the ``blocked_extracts`` as JSON.
     """
     rules = read_table(spark, data_dir, "deployed_rules")
-    prohibiting = rules.where(
-        f"{TABLE} = '{catalog_name('customers')}' AND rule_type = 'prohibited_use' AND {ENFORCED}"
-    )
-    in_question = F.col("use_name").isin(*(extract.intended_use for extract in EXTRACTS.values()))
-    found = listed_uses(prohibiting).where(in_question).select("use_name").distinct()
-    prohibited = {use for (use,) in found.collect()}
-    blocked = [name for name, extract in EXTRACTS.items() if extract.intended_use in prohibited]
+    blocked = extracts.prohibited(EXTRACTS, rules, catalog_name("customers"))
     refusals = ({"extract_name": name, "reason": verdicts.PROHIBITED_USE} for name in blocked)
     Store(spark, output).report(
         "blocked_extracts", literal_rows(spark, refusals, "extract_name string, reason string")
     )
-
     rows, masks = _with_masks(spark, data_dir, "customers")
-    extracted = stack(
-        masking.mask_rows(rows.where("false" if name in blocked else extract.condition), masks, role)
-        .select(*extract.columns)
-        .withColumn("extract_name", F.lit(name))
-        for name, extract in EXTRACTS.items()
-    )
-    return extracted.select("extract_name", *(c for c in rows.columns if c in extracted.columns))
+    return extracts.extract_all(rows, EXTRACTS, blocked, masks, role)
 
 
 def region_row_access(
@@ -308,18 +288,3 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         rules.where(F.col(TABLE) == catalog_name("customer_exports")),
         read_table(spark, data_dir, "reviews"),
     )
-
-
-def _refuse_masked_keys(columns: DataFrame, keys_by_role: dict[str, Sequence[str]]) -> None:
-    table = catalog_name("customers")
-    statements = (
-        {"actor_role": role, "sql_text": f"SELECT {', '.join([*keys, 'SUM(arr)'])} FROM {table}"}
-        for role, keys in keys_by_role.items()
-    )
-    usage = query_log.column_usage(
-        requests_of(columns.sparkSession, *statements),
-        columns.where(F.col(TABLE) == table),
-        ["actor_role"],
-    )
-    if not usage.where(is_masked_for(identifier("actor_role"))).where("column_name != 'ARR'").isEmpty():
-        raise RuntimeError("A revised rollup still groups by a masked column.")

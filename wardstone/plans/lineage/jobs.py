@@ -14,7 +14,7 @@ def lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find everything downstream of each table or feed: what a policy change or deletion reaches."""
+    """Find everything downstream of each table or feed: what a change or deletion reaches."""
     return lineage.closure(read_table(spark, data_dir, "governed_tables"))
 
 

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     # size keeps what Spark picks for a broadcast close to the threshold.
     "spark.sql.sources.fileCompressionFactor": "16",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Lets a task keep a sketch for each region and month instead of sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share much of their generated code, which these two let Spark compile only once.
     "spark.sql.artifact.isolation.enabled": "false",

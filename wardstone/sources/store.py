@@ -84,19 +84,27 @@ class StoredTable:
         markers = self._glob("commit=*/_SUCCESS")
         return sorted((marker.split("/")[-2] for marker in markers), key=_commit_number)
 
+    def appends(self) -> list[str]:
+        """The folder names of all finished appends, oldest first."""
+        return [name for name in self.commits() if name.endswith("append")]
+
     def superseded(self) -> list[str]:
         """The paths of finished writes that a later ``replace`` made obsolete."""
         commits = self.commits()
         return [f"{self.path}/{name}" for name in commits[: _last_replace(commits)]]
 
     def read(
-        self, schema: StructType | str | None = None, keys: DataFrame | None = None
+        self,
+        schema: StructType | str | None = None,
+        *,
+        keys: DataFrame | None = None,
+        only: str | None = None,
     ) -> DataFrame:
-        """The table's content, or only its rows whose key occurs among ``keys``.
+        """The table's content, its rows whose key occurs among ``keys``, or ``only`` one commit.
 
         Given a schema, a table that was never written reads as empty.
         """
-        commits = self.commits()
+        commits = [only] if only else self.commits()
         current = [f"{self.path}/{name}" for name in commits[_last_replace(commits) :]]
         if not current and schema is None:
             raise FileNotFoundError(f"No finished write in {self.path}")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from wardstone.sources.schemas import SCHEMAS
 
+FEW_SPLITS = 4
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table under its declared schema. It may be a file or a folder of files."""
@@ -21,7 +23,7 @@ def read_requests(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
 
     A small log is spread by request, which also spares the later shuffle that merges retries.
     """
-    requests = spread(read_table(spark, data_dir, "access_requests"), "request_id", up_to=0.5)
+    requests = spread(read_table(spark, data_dir, "access_requests"), "request_id")
     return requests.where(F.col("kind").isin(*kinds)) if kinds else requests
 
 
@@ -44,7 +46,8 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     file_path = "regexp_replace({}, '^file:/+', 'file:/') AS file_path"
-    listed = spark.createDataFrame(files.inputFiles(), "string").selectExpr(file_path.format("value"))
+    paths = spark.createDataFrame(files.inputFiles(), "string")
+    listed = paths.selectExpr(file_path.format("value"))
     read = files.selectExpr(
         file_path.format("_metadata.file_path"),
         "convert_timezone('UTC', _metadata.file_modification_time) AS modified_at",
@@ -65,10 +68,12 @@ def literal_rows(
     return spark.range(0, 1, numPartitions=1).select(F.inline(structs))
 
 
-def spread(rows: DataFrame, key: str, up_to: float = 1.0) -> DataFrame:
-    """Spread a scan over all cores before costly work on each row, if it has too few splits.
+def spread(rows: DataFrame, key: str, max_splits: int = FEW_SPLITS) -> DataFrame:
+    """Spread a scan of very few splits over all cores before costly work on each row.
 
-    An input with more than ``up_to`` splits per core is left alone, so no large table is shuffled.
+    Any other input is left alone, so no large table is shuffled. With so few splits, even a key
+    that holds a third of the rows leaves no task with much more than it had before.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() <= up_to * cores else rows
+    if rows.rdd.getNumPartitions() > max_splits:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)

@@ -18,32 +18,31 @@ from wardstone.sources.store import Store, side_by_side
 
 
 class HourlyCounts:
-    """Decisions per hour and table, recounted from the decision log for the hours a batch touches.
+    """Decisions per hour and table, kept as one set of increments per append to the decision log.
 
-    Recounting, rather than adding, makes late rows and repeated batches come out right.
+    The log takes each request once, and each of its appends is counted once, so late rows, retries
+    and repeated batches come out right while a batch costs only what it adds.
     """
 
+    KEY = ("hour_start", "table_name", "decision")
     SCHEMA = "hour_start timestamp_ntz, table_name string, decision string, requests bigint"
 
     def __init__(self, store: Store) -> None:
         self.log = decision_log.open_log(store)
-        self.counts = store.table("hourly_counts", key=["hour_start", "table_name", "decision"])
+        self.counts = store.table("hourly_counts")
 
     def merge(self, requests: DataFrame, decide: Decider) -> None:
-        """Take in a batch of requests to use a table."""
-        hour = hour_start("requested_at").alias("hour_start")
-        touched = requests.select(hour).distinct()
+        """Take in a batch of requests to use a table, and catch up with what a stop left over."""
         decision_log.append_new(self.log, requests, decide)
-        recounted = (
-            decision_log.read_log(self.log, decision_log.dates_among(requests, "requested_at"))
-            .groupBy(hour, "table_name", "decision")
-            .agg(F.count("*").alias("requests"))
-        )
-        self.counts.append(lookup(recounted, touched, ["hour_start"], "left_semi"))
+        for commit in self.log.appends()[len(self.counts.appends()) :]:
+            added = self.log.read(decision_log.SCHEMA, only=commit)
+            hours = added.withColumn("hour_start", hour_start("requested_at"))
+            self.counts.append(hours.groupBy(*self.KEY).agg(F.count("*").alias("requests")))
 
     def read(self) -> DataFrame:
         """The counts so far."""
-        return self.counts.read(self.SCHEMA)
+        increments = self.counts.read(self.SCHEMA)
+        return increments.groupBy(*self.KEY).agg(F.sum("requests").alias("requests"))
 
 
 class ReviewPairs:
