@@ -112,3 +112,15 @@ def test_every_reply_is_either_flattened_or_quarantined(spark, awkward_dir, outp
     responses.response_quality_check(spark, awkward_dir, output)
     counts = by("problem", reported(spark, output, "problem_counts"))
     assert counts["unreadable"]["count"] == set_aside
+
+
+def test_loose_reply_files_can_be_flattened(spark, tmp_path, output):
+    folder = tmp_path / "replies"
+    folder.mkdir()
+    # Made-up replies; the second is cut off on purpose.
+    (folder / "whole.json").write_text('{\n  "data": {"decision": {"decision": "deny"}}\n}')
+    (folder / "cut.json").write_text('{"data": {')
+    flat = responses.normalize_responses(spark, "/nowhere", output, files=str(folder))
+    assert [row.decision for row in flat.collect()] == ["DENY"]
+    (set_aside,) = stored(spark, output, "quarantine")
+    assert set_aside["file_path"].endswith("cut.json")

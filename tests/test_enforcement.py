@@ -11,6 +11,8 @@ from tests import awkward
 from tests.example import CUSTOMERS, EVENTS, TABLES, review, rule, table
 from tests.support import by, dicts, reported, stored, table_rows
 from wardstone.operators import masking
+from wardstone.operators.joins import stack
+from wardstone.operators.retention import Schedule, with_disposition
 from wardstone.operators.subjects import distinct_estimate
 from wardstone.plans.enforcement import jobs
 
@@ -37,8 +39,8 @@ def test_each_role_gets_a_folder_of_its_own(spark, example_with, output):
     folder = example_with(support_tickets=[{"ticket_id": "t", "ticket_text": "Call me"}])
     jobs.masked_tickets_by_role(spark, folder, output)
     for role, text in (("CARE_AGENT", "[REDACTED]"), ("CARE_LEAD", "Call me")):
-        view = spark.read.parquet(f"{output}/support_tickets/*/actor_role={role}")
-        assert [row.ticket_text for row in view.collect()] == [text]
+        view = stored(spark, output, f"support_tickets/{role}")
+        assert [row["ticket_text"] for row in view] == [text]
 
 
 def test_the_minimized_table_lacks_the_columns_altogether(spark, example_with, output):
@@ -70,6 +72,25 @@ def test_row_access_counts_account_for_every_row(spark, awkward_dir, output):
         assert counts["flagged"] == sum(flags)
 
 
+@pytest.mark.parametrize(
+    "period", [(30, "day"), (0, "month"), (1, "month"), (13, "month"), (1, "year")]
+)
+def test_a_row_is_due_just_from_the_day_it_expires(spark, period):
+    times = spark.range(0, 2400, numPartitions=1).selectExpr(
+        "TIMESTAMP_NTZ '2022-12-01 00:00:00' + make_dt_interval(0, id * 12) AS at"
+    )
+    month_ends = [
+        "2024-02-28", "2024-02-29", "2024-03-30", "2024-04-30", "2025-02-28", "2025-03-01"
+    ]
+    swept = stack(
+        with_disposition(
+            times, "at", Schedule(*period, "delete"), day
+        ).withColumn("day", F.lit(day))
+        for day in map(date.fromisoformat, month_ends)
+    )
+    assert swept.where("(disposition = 'delete') != (expires_on <= day)").isEmpty()
+
+
 def test_sweeps_archive_each_row_once_and_write_deleted_rows_nowhere(spark, example_with, output):
     leap_day = {**ADA, "closed_date": date(2024, 2, 29)}
     folder = example_with(

@@ -1,14 +1,19 @@
 """Streams give the batch result however they are cut, ordered or interrupted."""
 
 import random
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.example import CUSTOMERS, rule, use
-from tests.support import add_file, assert_equals_statement, stored, write_tables
+from tests.support import add_file, assert_equals_statement, frame, stored, write_tables
+from wardstone.operators import decision_log
+from wardstone.plans.inputs import decider
+from wardstone.sources.store import Store
 from wardstone.streaming import jobs, runner
+from wardstone.streaming.merges import HourlyCounts
 
 STREAMED_TABLES = {
     "stream_request_decisions": ["access_requests"],
@@ -54,6 +59,29 @@ def test_a_stream_resumes_without_losing_or_repeating(spark, tmp_path, output, m
     assert_equals_statement(job(spark, folder, output, max_files_per_batch=1), name, folder)
 
 
+def test_hourly_counts_survive_a_stop_between_their_two_writes_and_housekeeping(
+    spark, example_dir, tmp_path
+):
+    def batch(*request_ids):
+        return frame(spark, map(use, request_ids), "access_requests")
+
+    decide = decider(spark, example_dir, offline=True)
+    before = HourlyCounts(Store(spark, tmp_path / "before"))
+    before.merge(batch("a", "b"), decide)
+    decision_log.append_new(before.log, batch("b", "c"), decide)
+
+    # What is left of both tables once they are compacted and the superseded commits are gone.
+    after = HourlyCounts(Store(spark, tmp_path / "after"))
+    for old, new in ((before.log, after.log), (before.counts, after.counts)):
+        old.compact()
+        last = old.commits()[-1]
+        shutil.copytree(f"{old.path}/{last}", f"{new.path}/{last}")
+
+    after.merge(batch("a", "c", "d"), decide)
+    assert [row.requests for row in after.read().collect()] == [4]
+    assert sorted(row.request_id for row in after.log.read().collect()) == ["a", "b", "c", "d"]
+
+
 def test_masked_events_are_appended_once(spark, tmp_path, output):
     name = "product_usage_events"
     folder = write_tables(tmp_path / "data", **awkward.TABLES | {name: []})
@@ -85,5 +113,5 @@ def test_every_reply_is_either_counted_or_quarantined(spark, awkward_dir, output
     counted = sum(
         r.times_logged for r in jobs.stream_evidence_log(spark, awkward_dir, output).collect()
     )
-    set_aside = len(stored(spark, output, "quarantine"))
+    set_aside = len(stored(spark, output, "evidence_quarantine"))
     assert set_aside and counted + set_aside == len(awkward.TABLES["recorded_responses"])

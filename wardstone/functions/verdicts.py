@@ -141,6 +141,12 @@ def obligations() -> Column:
     return _by_reason("obligations")
 
 
+@cache
+def lookup_status() -> Column:
+    """``error`` if the request named no governed table, else ``ok``."""
+    return F.when(F.col("reason_codes") == TABLE_NOT_FOUND, "error").otherwise("ok")
+
+
 @cache
 def transfer_conditions() -> Column:
     """What the matching transfer rules demand; empty text unless they decided the request."""

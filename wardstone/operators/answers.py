@@ -46,8 +46,7 @@ def authorization_replies(requests: DataFrame, rulebook: Rulebook, rules: DataFr
         obligations=_sentences(verdicts.obligations()),
         agent_action=_object(type=route("use_action"), message=verdicts.next_step()),
     )
-    status = F.expr(f"if(reason_codes = '{verdicts.TABLE_NOT_FOUND}', 'error', 'ok')")
-    return _replies(explained, AUTHORIZE_TOOL, status, data)
+    return _replies(explained, AUTHORIZE_TOOL, verdicts.lookup_status(), data)
 
 
 def validation_replies(queries: DataFrame, rulebook: Rulebook) -> DataFrame:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstone.functions.text import trimmed
@@ -48,27 +48,32 @@ def schedules(tables: DataFrame, full_table_names: Sequence[str]) -> dict[str, S
     return {name: Schedule(*schedule) for name, *schedule in found.collect()}
 
 
+def is_due(trigger: str, schedule: Schedule | None, sweep_date: date) -> Column:
+    """Whether a row is to be archived or deleted on ``sweep_date``. Never null.
+
+    When in doubt a row is kept: without a trigger date, a schedule or a known action. The period
+    is counted back from the sweep, so the test is a plain comparison that a scan can apply.
+    """
+    if schedule is None or schedule.action not in (ARCHIVE, DELETE):
+        return F.lit(False)
+    last_due = _shifted(F.lit(sweep_date), schedule, -1)
+    if schedule.unit != "day" and (sweep_date + timedelta(days=1)).day == 1:
+        # The last days of a longer month all expire on the last day of a shorter one.
+        last_due = F.last_day(last_due)
+    return F.isnotnull(trigger) & (F.col(trigger) < F.date_add(last_due, 1))
+
+
 def with_disposition(
     rows: DataFrame, trigger: str, schedule: Schedule | None, sweep_date: date
 ) -> DataFrame:
-    """Add ``expires_on`` and the ``disposition`` on ``sweep_date``.
-
-    When in doubt a row is kept: without a trigger date, a schedule or a known action.
-    """
-    if schedule is None:
-        expires_on = F.lit(None).cast("date")
-    elif schedule.unit == "day":
-        expires_on = F.date_add(date_of(trigger), schedule.length)
-    else:
-        months = schedule.length * (12 if schedule.unit == "year" else 1)
-        expires_on = F.add_months(date_of(trigger), months)
-    action = schedule.action if schedule and schedule.action in (ARCHIVE, DELETE) else KEEP
-    due = F.expr(f"expires_on <= DATE '{sweep_date.isoformat()}'")
-    return rows.withColumn("expires_on", expires_on).withColumn(
-        "disposition", F.when(due, action).otherwise(KEEP)
-    )
+    """Add ``expires_on`` and the ``disposition`` on ``sweep_date``."""
+    expires_on = _shifted(date_of(trigger), schedule, 1) if schedule else F.lit(None).cast("date")
+    due = F.when(is_due(trigger, schedule, sweep_date), schedule and schedule.action)
+    return rows.withColumns({"expires_on": expires_on, "disposition": due.otherwise(KEEP)})
 
 
-def rows_to(disposition: str, swept: DataFrame) -> DataFrame:
-    """The rows of one disposition, as they were before the sweep."""
-    return swept.where(F.col("disposition") == disposition).drop("expires_on", "disposition")
+def _shifted(day: Column, schedule: Schedule, periods: int) -> Column:
+    length = periods * schedule.length
+    if schedule.unit == "day":
+        return F.date_add(day, length)
+    return F.add_months(day, length * (12 if schedule.unit == "year" else 1))

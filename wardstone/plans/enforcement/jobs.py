@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,13 +68,14 @@ def masked_tickets_by_role(
     *,
     roles: Sequence[str] = ("CARE_AGENT", "CARE_LEAD"),
 ) -> DataFrame:
-    """Publish ``support_tickets`` in one folder per role; only exempt roles read the text."""
+    """Publish ``support_tickets/<role>`` for each role; only exempt roles read the text."""
     rows, masks = _with_masks(spark, data_dir, "support_tickets")
-    views = stack(
-        masking.mask_rows(rows, masks, role).select(F.lit(role).alias("actor_role"), "*")
-        for role in roles
+    folders = {role: f"support_tickets/{quote(role, safe='')}" for role in roles}
+    views = {folder: masking.mask_rows(rows, masks, role) for role, folder in folders.items()}
+    stored = Store(spark, output).publish_all(**views)
+    return stack(
+        stored[folders[role]].select(F.lit(role).alias("actor_role"), "*") for role in folders
     )
-    return Store(spark, output).publish("support_tickets", views, ["actor_role"])
 
 
 def minimized_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -175,11 +177,10 @@ def retention_sweep(
         schedule = schedules.get(catalog_name(name))
         swept = retention.with_disposition(rows, trigger, schedule, sweep_date)
         outcomes.append(swept.select(*_row_key(name, rows), "expires_on", "disposition"))
-        kept = retention.rows_to(retention.KEEP, swept)
-        writes.append(partial(store.publish, f"kept/{name}", kept))
+        due = retention.is_due(trigger, schedule, sweep_date)
+        writes.append(partial(store.publish, f"kept/{name}", rows.where(~due)))
         if schedule and schedule.action == retention.ARCHIVE:
-            expired = retention.rows_to(retention.ARCHIVE, swept)
-            writes.append(partial(store.table(f"archive/{name}").append_missing, expired))
+            writes.append(partial(store.table(f"archive/{name}").append_missing, rows.where(due)))
     counts = stack(outcomes).groupBy("table_name", "disposition").count()
     side_by_side(spark, *writes, partial(store.report, "sweep_counts", counts))
     return stack(outcomes)
@@ -193,7 +194,7 @@ def governed_export(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     store = Store(spark, output)
     governed = store.publish("outcomes", exports.protect_identities(_outcomes(spark, data_dir)))
-    outbox = store.table("outbox", partition_by=["destination"])
+    outbox = store.table("outbox")
     released = governed.where(exports.RELEASED).withColumn(
         "destination", F.upper("destination_system")
     )
@@ -258,11 +259,8 @@ def governed_event_release(
         partial(masking.masks_of, rulebook.columns, name, events.columns),
     )
     authorized = events.where(F.lit(decision in (verdicts.ALLOW, verdicts.CONDITIONAL)))
-    swept = retention.with_disposition(
-        authorized, retention.TRIGGER_COLUMNS[EVENTS], schedules.get(name), sweep_date
-    )
-    kept = retention.rows_to(retention.KEEP, swept)
-    visible = row_access.restrict_rows(kept, handling.get(name), regions)
+    due = retention.is_due(retention.TRIGGER_COLUMNS[EVENTS], schedules.get(name), sweep_date)
+    visible = row_access.restrict_rows(authorized.where(~due), handling.get(name), regions)
     return store.publish("released_events", masking.mask_rows(visible, masks, role))
 
 

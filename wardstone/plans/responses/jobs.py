@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardstone.operators import replies
 from wardstone.sources.store import Store
-from wardstone.sources.tables import read_table
+from wardstone.sources.tables import read_table, read_text_files
 
 
 def normalize_responses(

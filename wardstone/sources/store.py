@@ -27,6 +27,16 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# The layout of tables that grow from run to run, so that whoever opens one reads it rightly.
+LAYOUTS = {
+    "decision_log": {"partition_by": ["decision_date"]},
+    "outbox": {"partition_by": ["destination"]},
+    "current_reviews": {"key": ["request_id"]},
+    "service_replies": {"key": ["request_id"]},
+    "evidence": {"key": ["evidence_id"]},
+    "evidence_quarantine": {"key": ["log_id"]},
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -84,9 +94,9 @@ class StoredTable:
         markers = self._glob("commit=*/_SUCCESS")
         return sorted((marker.split("/")[-2] for marker in markers), key=_commit_number)
 
-    def appends(self) -> list[str]:
-        """The folder names of all finished appends, oldest first."""
-        return [name for name in self.commits() if name.endswith("append")]
+    def next_number(self) -> int:
+        """The number that the next write gets. Even one that never finished keeps its own."""
+        return max(map(_commit_number, self._glob("commit=*")), default=0) + 1
 
     def superseded(self) -> list[str]:
         """The paths of finished writes that a later ``replace`` made obsolete."""
@@ -94,17 +104,13 @@ class StoredTable:
         return [f"{self.path}/{name}" for name in commits[: _last_replace(commits)]]
 
     def read(
-        self,
-        schema: StructType | str | None = None,
-        *,
-        keys: DataFrame | None = None,
-        only: str | None = None,
+        self, schema: StructType | str | None = None, keys: DataFrame | None = None
     ) -> DataFrame:
-        """The table's content, its rows whose key occurs among ``keys``, or ``only`` one commit.
+        """The table's content, or only its rows whose key occurs among ``keys``.
 
         Given a schema, a table that was never written reads as empty.
         """
-        commits = [only] if only else self.commits()
+        commits = self.commits()
         current = [f"{self.path}/{name}" for name in commits[_last_replace(commits) :]]
         if not current and schema is None:
             raise FileNotFoundError(f"No finished write in {self.path}")
@@ -143,8 +149,7 @@ class StoredTable:
         return self.replace(self.read())
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        started = (_commit_number(path) for path in self._glob("commit=*"))
-        folder = f"{self.path}/commit={max(started, default=0) + 1:06d}-{kind}"
+        folder = f"{self.path}/commit={self.next_number():06d}-{kind}"
         (
             rows.write.format(self.file_format)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -176,7 +181,7 @@ class Store:
 
     def table(self, name: str, **layout: object) -> StoredTable:
         """The table of that name; ``layout`` is any field of ``StoredTable``."""
-        return StoredTable(self.spark, f"{self.root}/{name}", **layout)
+        return StoredTable(self.spark, f"{self.root}/{name}", **LAYOUTS.get(name, {}) | layout)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a Parquet table and return it as stored."""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstone.functions import reply, request, verdicts
@@ -18,14 +19,15 @@ from wardstone.sources.store import Store, side_by_side
 
 
 class HourlyCounts:
-    """Decisions per hour and table, kept as one set of increments per append to the decision log.
+    """Decisions per hour and table, kept as one set of increments per run of the decision log.
 
-    The log takes each request once, and each of its appends is counted once, so late rows, retries
-    and repeated batches come out right while a batch costs only what it adds.
+    The log takes each request once, and each of its runs is counted once, so late rows, retries
+    and repeated batches come out right without counting any hour anew.
     """
 
     KEY = ("hour_start", "table_name", "decision")
-    SCHEMA = "hour_start timestamp_ntz, table_name string, decision string, requests bigint"
+    SCHEMA = """hour_start timestamp_ntz, table_name string, decision string, run_no int,
+                requests bigint"""
 
     def __init__(self, store: Store) -> None:
         self.log = decision_log.open_log(store)
@@ -34,10 +36,11 @@ class HourlyCounts:
     def merge(self, requests: DataFrame, decide: Decider) -> None:
         """Take in a batch of requests to use a table, and catch up with what a stop left over."""
         decision_log.append_new(self.log, requests, decide)
-        for commit in self.log.appends()[len(self.counts.appends()) :]:
-            added = self.log.read(decision_log.SCHEMA, only=commit)
-            hours = added.withColumn("hour_start", hour_start("requested_at"))
-            self.counts.append(hours.groupBy(*self.KEY).agg(F.count("*").alias("requests")))
+        added = decision_log.read_log(self.log).withColumn("hour_start", hour_start("requested_at"))
+        if self.counts.exists():
+            last_counted = self.counts.read(self.SCHEMA).agg(F.max("run_no")).first()[0]
+            added = added.where(F.col("run_no") > (last_counted or 0))
+        self.counts.append(added.groupBy(*self.KEY, "run_no").agg(F.count("*").alias("requests")))
 
     def read(self) -> DataFrame:
         """The counts so far."""
@@ -52,45 +55,43 @@ class ReviewPairs:
     reviews meet the requests of earlier batches. Rows that were stored twice are read once.
     """
 
-    REQUESTS = """request_id string, requested_at timestamp_ntz, reviewer_queue string,
-                  required_attestations array<string>, batch_no bigint"""
+    QUEUED = "request_id string, reviewer_queue string"
     PAIRS = "review_id string, request_id string, status string"
 
     def __init__(self, store: Store, wait_days: int) -> None:
         self.requests = store.table("conditional_requests")
         self.reviews = store.table("reviews")
         self.pairs = store.table("pairs")
-        self.wait = f"INTERVAL {wait_days:d} DAYS"
+        self.wait_days = wait_days
 
     def merge(
         self, requests: DataFrame, reviews: DataFrame, decide: Decider, batch_no: int
     ) -> None:
         """Take in one batch of both streams."""
         keep = ("request_id", "requested_at", "reviewer_queue", "required_attestations")
-        stamp = f"bigint({batch_no}) AS batch_no"
         decided = decide(requests, by_sql=request.is_query(), keep=keep)
         conditional = decided.where(F.col("decision") == verdicts.CONDITIONAL)
-        stamped_reviews = reviews.selectExpr("*", stamp)
+        stamp = f"bigint({batch_no}) AS batch_no"
+        requests = conditional.selectExpr(*keep, "date(requested_at) AS day", stamp)
+        reviews = reviews.selectExpr("*", "date(reviewed_at) AS day", stamp)
         side_by_side(
             self.pairs.spark,
-            partial(self.requests.append, conditional.selectExpr(*keep, stamp)),
-            partial(self.reviews.append, stamped_reviews),
+            partial(self.requests.append, requests),
+            partial(self.reviews.append, reviews),
         )
-        all_requests = self.requests.read(self.REQUESTS)
-        all_reviews = self.reviews.read(stamped_reviews.schema)
+        all_requests = self.requests.read(requests.schema)
+        all_reviews = self.reviews.read(reviews.schema)
         fresh = F.col("batch_no") == batch_no
         new_requests, new_reviews = all_requests.where(fresh), all_reviews.where(fresh)
         meetings = [(new_requests, new_reviews)]
         if batch_no > 0:
-            near_request = self._within_reach("reviewed_at", new_requests.select("requested_at"))
-            near_review = self._within_reach("requested_at", new_reviews.select("reviewed_at"))
-            meetings.append((new_requests, all_reviews.where(~fresh).where(near_request)))
-            meetings.append((all_requests.where(~fresh).where(near_review), new_reviews))
+            meetings.append((new_requests, all_reviews.where(~fresh & self._near(new_requests))))
+            meetings.append((all_requests.where(~fresh & self._near(new_reviews)), new_reviews))
         self.pairs.append(stack(self._pair(*sides) for sides in meetings))
 
     def read(self) -> DataFrame:
         """The pairs so far, and one pending row for each request that has none."""
-        waiting = each_request(self.requests.read(self.REQUESTS), "reviewer_queue")
+        waiting = each_request(self.requests.read(self.QUEUED), "reviewer_queue")
         pairs = self.pairs.read(self.PAIRS).distinct()
         unpaired = join_by_request(waiting, each_request(pairs), "left_anti")
         return (
@@ -101,23 +102,18 @@ class ReviewPairs:
 
     def _pair(self, requests: DataFrame, reviews: DataFrame) -> DataFrame:
         asked = each_request(requests, "requested_at", "required_attestations")
+        deadline = F.col("requested_at") + timedelta(days=self.wait_days)
         missing = missing_attestations("required_attestations", "controls_attested")
         return (
             lookup(reviews, asked, ["request_id"], "inner")
-            .where(f"reviewed_at BETWEEN requested_at AND requested_at + {self.wait}")
+            .where(F.col("reviewed_at").between(F.col("requested_at"), deadline))
             .select("review_id", "request_id", reviewed_status("decision", missing).alias("status"))
         )
 
-    def _within_reach(self, time: str, new_times: DataFrame) -> str:
-        """Whether a stored ``time`` is near enough to pair with a new one. It prunes the scan."""
-        bounds = new_times.toDF("new").selectExpr("string(min(new))", "string(max(new))")
-        first, last = bounds.first()
-        if first is None:
-            return "false"
-        return (
-            f"{time} >= TIMESTAMP_NTZ '{first}' - {self.wait}"
-            f" AND {time} <= TIMESTAMP_NTZ '{last}' + {self.wait}"
-        )
+    def _near(self, new: DataFrame) -> Column:
+        """Whether a stored row's day is within reach of the new rows. Other files are skipped."""
+        first, last = new.agg(F.min("day") - self.wait_days, F.max("day") + self.wait_days).first()
+        return F.col("day").between(first, last)
 
 
 class EvidenceLog:
@@ -130,8 +126,8 @@ class EvidenceLog:
                 decision string, times_logged bigint, batch_no bigint"""
 
     def __init__(self, store: Store) -> None:
-        self.evidence = store.table("evidence", key=["evidence_id"])
-        self.quarantine = store.table("quarantine", key=["log_id"])
+        self.evidence = store.table("evidence")
+        self.quarantine = store.table("evidence_quarantine")
 
     def merge(self, responses: DataFrame, batch_no: int) -> None:
         """Take in a batch of raw replies, setting aside those without an evidence id."""
