@@ -8,6 +8,11 @@ from tests import awkward, example
 from tests.support import write_tables
 from wardstone.session import build_session
 
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +21,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and with daylight saving, to show that no result depends on the zone.

@@ -53,15 +53,7 @@ def column_usage(
     ``keep`` identifies a statement, so retries count once. A star selects every column of every
     table that the statement names.
     """
-    read = queries.withColumn("code", sql_text.cleaned("sql_text")).withColumns(
-        {"selected": sql_text.selected_names("code"), "star": sql_text.has_star("code")}
-    )
-    mentioned = sql_text.mentioned_names("code")
-    if selected_only:
-        mentioned = F.when(F.col("star"), mentioned).otherwise(F.col("selected"))
-    scanned = read.withColumns(
-        {"mentioned": mentioned, "tables": F.array_distinct(sql_text.table_mentions("code"))}
-    )
+    scanned = _scanned(queries, selected_only)
     # An outer explode stops Spark from repeating the scan above just to skip empty lists.
     named = scanned.withColumn(TABLE, F.explode_outer("tables")).withColumn(
         "wanted", F.expr("explode(if(star, array(NULL), mentioned))")
@@ -125,21 +117,58 @@ def findings(validated: DataFrame, access: DataFrame) -> DataFrame:
 
 
 def column_exposure(queries: DataFrame, columns: DataFrame) -> DataFrame:
-    """Per personal-data column: the statements and roles that select it, and when they last did."""
+    """Per personal-data column: the statements and roles that select it, and when they last did.
+
+    Stars are counted per table before they meet its columns. A mention beside a star adds no
+    statement, but takes one off those that reach the column by the star alone.
+    """
+    statements = each_request(
+        _scanned(queries, selected_only=True),
+        "requested_at",
+        request.role().alias("role"),
+        "star",
+        "tables",
+        F.expr("if(star, array_append(mentioned, string(NULL)), mentioned) AS names"),
+    )
+    tallies = (
+        statements.selectExpr("*", f"explode(tables) AS {TABLE}", "explode(names) AS wanted")
+        .groupBy(TABLE, "wanted", "role")
+        .agg(
+            F.expr("count_if(wanted IS NULL OR NOT star) AS selecting"),
+            F.expr("count_if(wanted IS NULL) - count_if(wanted IS NOT NULL AND star) AS by_star"),
+            F.max("requested_at").alias("last_at"),
+        )
+    )
     key = [TABLE, "column_name"]
     personal = columns.where("is_pii").select(*MASK_FIELDS)
     counts = {
-        "queries": F.count("*"),
-        "star_only_queries": F.expr("count_if(NOT is_mentioned)"),
-        "masked_queries": F.count_if("is_exposed"),
+        "queries": F.sum("selecting"),
+        "star_only_queries": F.sum("by_star"),
+        "masked_queries": F.sum(F.when(is_masked_for("role"), F.col("selecting"))),
         "roles": F.count_distinct(non_empty("role")),
     }
     exposure = (
-        column_access(queries, personal, ["request_id", "requested_at"], selected_only=True)
+        wanted_columns(tallies, personal)
         .groupBy(*key)
         .agg(
             *(count.alias(name) for name, count in counts.items()),
-            F.max("requested_at").alias("last_selected_at"),
+            F.max("last_at").alias("last_selected_at"),
         )
     )
     return personal.select(*key).join(exposure, key, "left").fillna(0, list(counts))
+
+
+def _scanned(queries: DataFrame, selected_only: bool) -> DataFrame:
+    """Add each statement's ``tables``, ``star``, and the names ``selected`` and ``mentioned``.
+
+    With ``selected_only``, names that are mentioned without being selected are left out.
+    """
+    read = queries.withColumn("code", sql_text.cleaned("sql_text")).withColumns(
+        {"selected": sql_text.selected_names("code"), "star": sql_text.has_star("code")}
+    )
+    mentioned = sql_text.mentioned_names("code")
+    if selected_only:
+        mentioned = F.when(F.col("star"), mentioned).otherwise(F.col("selected"))
+    return read.withColumns(
+        {"mentioned": mentioned, "tables": F.array_distinct(sql_text.table_mentions("code"))}
+    )

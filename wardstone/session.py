@@ -17,11 +17,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Lets a task keep a sketch for each region and month instead of sorting its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Each aggregation and sort claims a page per task, however few rows it gets.
+    "spark.buffer.pageSize": "2m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share much of their generated code, which these two let Spark compile only once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
 
