@@ -118,6 +118,12 @@ def test_requests_are_shuffled_only_to_merge_them_while_the_rulebook_is_small(sp
     assert "request_id" in scanned and "sql_text" not in scanned
 
 
+def test_rules_of_tables_that_a_batch_does_not_name_are_dropped_before_parsing(spark, sample_dir):
+    named = spark.sql(f"SELECT '{CUSTOMERS}' AS full_table_name")
+    plan = plan_of(Rulebook.load(spark, sample_dir).among(named).usage_subjects())
+    assert plan.index("parseJson") < plan.index("LeftSemi")
+
+
 def test_row_access_and_minimizing_reach_the_scan(spark, sample_dir):
     customers = read_table(spark, sample_dir, "customers")
     masks = masking.masks_of(

@@ -26,7 +26,7 @@ from wardstone.functions.facts import Fact, facts_where, holds, reason
 from wardstone.functions.request import Topic
 from wardstone.functions.text import identifier, or_no_entries
 from wardstone.operators.joins import each_request, join_by_request, lookup, stack
-from wardstone.operators.rulebook import SUBJECT_KEY, Rulebook
+from wardstone.operators.rulebook import SUBJECT_KEY, TABLE, Rulebook
 
 TRANSFER_DEMANDS = {
     "requires_approval": Fact.NEEDS_APPROVAL,
@@ -76,6 +76,14 @@ def decide(
     )
 
 
+def decide_few(
+    requests: DataFrame, rulebook: Rulebook, by_sql: Column, keep: Sequence[str]
+) -> DataFrame:
+    """``decide`` for a small batch: only the rules of the tables that it names are worked out."""
+    named = _raised_subjects(requests, by_sql, []).selectExpr(f"_table AS {TABLE}").distinct()
+    return decide(requests, rulebook.among(named), by_sql, keep)
+
+
 def reasons_under(
     requests: DataFrame, rulebooks: Mapping[str, Rulebook], keep: Sequence[str]
 ) -> DataFrame:

@@ -150,9 +150,14 @@ class Rulebook:
 
     def about(self, full_table_name: str) -> Rulebook:
         """Only what concerns one table. The filter reaches the scans."""
-        concerned = F.col(TABLE) == full_table_name
-        parts = (self.tables, self.columns, self.usage_rules, self.transfer_rules)
-        return Rulebook(*(part.where(concerned) for part in parts))
+        return self._each_part(lambda part: part.where(F.col(TABLE) == full_table_name))
+
+    def among(self, tables: DataFrame) -> Rulebook:
+        """Only what concerns the given distinct tables. No other rule's settings are parsed."""
+        return self._each_part(lambda part: lookup(part, tables, [TABLE], "left_semi"))
+
+    def _each_part(self, change: Callable[[DataFrame], DataFrame]) -> Rulebook:
+        return Rulebook(*(change(getattr(self, part.name)) for part in fields(self)))
 
     def fully_enforced(self) -> Rulebook:
         """The same rules with every one of them in mode ``enforce``."""

@@ -11,7 +11,15 @@ from wardstone.functions import json_values as js
 from wardstone.functions.text import has_no_entries, is_true, joined
 from wardstone.operators import policies
 from wardstone.operators.joins import lookup, stack
-from wardstone.operators.rulebook import ROUTE_LISTS, TABLE, family, listed_uses, with_settings
+from wardstone.operators.rulebook import (
+    FAMILIES,
+    ROUTE_LISTS,
+    TABLE,
+    family,
+    listed_uses,
+    of_type,
+    with_settings,
+)
 
 REJECTED = "rejected"
 
@@ -84,7 +92,7 @@ def rule_tables(rules: DataFrame) -> dict[str, DataFrame]:
     }
 
     def rows_of(target: str) -> DataFrame:
-        candidates = rules if target == REJECTED else rules.where(family() == target)
+        candidates = rules if target == REJECTED else of_type(rules, *FAMILIES[target])
         return with_target(candidates).where(F.col("target") == target)
 
     return {name: rows_of(name).select(*_RULE_HEAD, *own) for name, own in fields.items()}

@@ -89,7 +89,7 @@ def recorded_decision_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offline_mode_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count where offline mode answers differently from the rules, to judge how far to trust it."""
+    """Count where offline mode answers differently from the rules, to see how far to trust it."""
     requests = decidable_requests(spark, data_dir)
     return history.offline_drift(requests, Rulebook.load(spark, data_dir))
 

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where a task's share of the rules is measured to be this small, requests needn't be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # Rules and requests are many times larger in memory than in their files. Planning with that
     # size keeps what Spark picks for a broadcast close to the threshold.
     "spark.sql.sources.fileCompressionFactor": "16",
