@@ -28,8 +28,7 @@ def contenders(searches: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
 
     The searches are broadcast, so the caller must have checked their size.
     """
-    context = corpus.sparkSession.sparkContext
-    shipped = context.broadcast(searches.toArrow())
+    shipped = corpus.sparkSession.sparkContext.broadcast(searches.toArrow())
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(shipped.value)
@@ -38,7 +37,7 @@ def contenders(searches: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
 
     types = dict(searches.dtypes + corpus.dtypes)
     schema = f"search_id {types['search_id']}, doc_id {types['doc_id']}, score bigint"
-    return spread(corpus, "doc_id", context.defaultParallelism).mapInArrow(scan, schema)
+    return spread(corpus, "doc_id").mapInArrow(scan, schema)
 
 
 class _Scorer:

@@ -19,11 +19,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_requests(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    """The request log, or its rows of the given kinds. A retry repeats a request's whole row.
-
-    A small log is spread by request, which also spares the later shuffle that merges retries.
-    """
-    requests = spread(read_table(spark, data_dir, "access_requests"), "request_id")
+    """The request log, or its rows of the given kinds. A retry repeats a request's whole row."""
+    requests = spread_requests(read_table(spark, data_dir, "access_requests"))
     return requests.where(F.col("kind").isin(*kinds)) if kinds else requests
 
 
@@ -68,12 +65,22 @@ def literal_rows(
     return spark.range(0, 1, numPartitions=1).select(F.inline(structs))
 
 
-def spread(rows: DataFrame, key: str, max_splits: int = FEW_SPLITS) -> DataFrame:
-    """Spread a scan of very few splits over all cores before costly work on each row.
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Spread a small scan over all cores before costly work on each row.
+
+    Its splits may be too few, or empty for lack of row groups. An input with more splits than
+    cores is left alone, so no large table is shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, unique_key) if rows.rdd.getNumPartitions() <= cores else rows
+
+
+def spread_requests(requests: DataFrame) -> DataFrame:
+    """Spread a log of very few splits by request, which also spares the shuffle of its retries.
 
-    Any other input is left alone, so no large table is shuffled. With so few splits, even a key
-    that holds a third of the rows leaves no task with much more than it had before.
+    With so few splits, even a request that makes up a third of the log leaves no task with much
+    more than it had before.
     """
-    if rows.rdd.getNumPartitions() > max_splits:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+    if requests.rdd.getNumPartitions() > FEW_SPLITS:
+        return requests
+    return requests.repartition(requests.sparkSession.sparkContext.defaultParallelism, "request_id")
