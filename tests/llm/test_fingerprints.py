@@ -28,7 +28,8 @@ def test_likeness_is_unbiased_however_few_bins_are_filled(spark, minhash, n_word
         [f"{prose(seed, n_words)} {prose(f'{seed} {side}', n_words // 4)}" for side in "ab"]
         for seed in range(60)
     ]
-    errors = [found - jaccard(*pair) for found, pair in zip(likenesses(spark, minhash, pairs), pairs)]
+    estimates = likenesses(spark, minhash, pairs)
+    errors = [estimate - jaccard(*pair) for estimate, pair in zip(estimates, pairs)]
     assert abs(fmean(errors)) < 0.02
     assert max(map(abs, errors)) < 0.2
 

@@ -17,8 +17,9 @@ def fewest_bins(sizes, capacity):
     """Per subset of the items, the fewest bins and then the emptiest last bin."""
     best = [(1, 0)]
     for subset in range(1, 1 << len(sizes)):
-        ways = [(*best[subset ^ 1 << at], size) for at, size in enumerate(sizes) if subset >> at & 1]
-        best.append(min((n, used + s) if used + s <= capacity else (n + 1, s) for n, used, s in ways))
+        ways = [(*best[subset ^ 1 << at], s) for at, s in enumerate(sizes) if subset >> at & 1]
+        ends = ((n, used + s) if used + s <= capacity else (n + 1, s) for n, used, s in ways)
+        best.append(min(ends))
     return best[-1][0]
 
 

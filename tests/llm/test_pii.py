@@ -14,7 +14,8 @@ from wardstone.llm.pii.patterns import TRIGGER, loose_spans, strict_spans
 from wardstone.llm.pii.redaction import find_personal_data, redact
 
 FRAGMENTS = [
-    *"@._+-() a1\n", "256", "0255", "1.2.3.4", "b.c", "4111111111111111", "+49 30 ", " at ", " dot ",
+    *"@._+-() a1\n",
+    *("256", "0255", "1.2.3.4", "b.c", "4111111111111111", "+49 30 ", " at ", " dot "),
 ]
 
 

@@ -31,8 +31,8 @@ def ledger(spark):
 
 
 def test_each_rule_rejects_its_own_kind_of_text(ledger):
-    verdicts = sorted(quality.apply_policy(ledger).select("doc_id", "rejected_by", "kept").collect())
-    assert verdicts == [(at, reasons, not reasons) for at, reasons in enumerate(SPOILT)]
+    verdicts = quality.apply_policy(ledger).select("doc_id", "rejected_by", "kept").collect()
+    assert sorted(verdicts) == [(at, reasons, not reasons) for at, reasons in enumerate(SPOILT)]
 
 
 def test_ablations_equal_switching_each_rule(ledger):
@@ -53,7 +53,7 @@ def test_ablations_equal_switching_each_rule(ledger):
 
 def test_two_versions_are_compared_from_the_ledger(ledger):
     changes = quality.policy_changes(ledger, quality.BASE_POLICY, quality.CURRENT_POLICY).collect()
-    assert sorted(row[:3] for row in changes) == [(False, False, 2), (True, False, 7), (True, True, 1)]
+    assert {row[:3] for row in changes} == {(False, False, 2), (True, False, 7), (True, True, 1)}
 
 
 def test_filtering_keeps_rows_whole_and_measures_once_without_python_or_a_shuffle(spark):

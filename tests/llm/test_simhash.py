@@ -25,7 +25,7 @@ def plain_simhash(text):
 def plain_groups(fingerprints, radius):
     groups = []
     for new in set(fingerprints):
-        near = [g for g in groups if any(((new ^ old) & UNSIGNED).bit_count() <= radius for old in g)]
+        near = [g for g in groups if any(((new ^ x) & UNSIGNED).bit_count() <= radius for x in g)]
         groups = [group for group in groups if group not in near] + [{new}.union(*near)]
     return groups
 

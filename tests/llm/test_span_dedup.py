@@ -28,10 +28,10 @@ def brute_force(corpus, rule):
 
 def test_removal_equals_brute_force(spark):
     random = Random(0)
-    pool = [" ".join([f"w{at}"] * (size - 1) + [f"end{at}."]) for at, size in enumerate(range(1, 15))]
+    pool = [f"w{size} " * size + f"end{size}." for size in range(14)]
     corpus = [
-        [random.choice(pool) + random.choice([" ", "\n", "  "]) for _ in range(random.randrange(14))]
-        for _ in range(120)
+        [random.choice(pool) + random.choice([" ", "\n", "  "]) for _ in range(at % 14)]
+        for at in range(120)
     ]
     expected = list(brute_force(corpus, SpanRule()))
     assert 20 < sum(text != "".join(parts) for text, parts in zip(expected, corpus)) < 100
@@ -40,7 +40,7 @@ def test_removal_equals_brute_force(spark):
 
 def test_the_first_copy_stays_and_short_echoes_are_left_alone(spark):
     passage = "The tide came in. Boats rose with it. Nobody was there to see. "
-    texts = [f"Ünë. {passage}", f"Before. {passage.upper()}After.", passage, "The tide came in. No."]
+    texts = [f"Ünë. {passage}", f"Before. {passage.upper()}After.", passage, "The tide came in."]
     assert cleaned(spark, numbered(*texts)) == [texts[0], "Before. After.", "", texts[3]]
 
 

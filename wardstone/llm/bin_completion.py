@@ -88,7 +88,7 @@ class _Stock:
         self._steps = steps
 
     def least_waste(self) -> int:
-        """Room beside the items of over half a bin that the items small enough for it can't fill."""
+        """Room beside items of over half a bin that the items small enough can't fill."""
         half = (self._capacity + 1) // 2
         excess = (self._counts[::-1][:half] - self._counts[:half]) * self._range[:half]
         return int(excess.cumsum().max())
@@ -122,7 +122,7 @@ class _Stock:
         return sums
 
     def _summing_to(self, target: int, count: int, limit: int) -> Iterator[tuple[int, ...]]:
-        """Choices of ``count`` items up to ``limit``, each in descending order, evenest first."""
+        """Choices of ``count`` items up to ``limit``, each in descending order, largest first."""
         self._steps -= 1
         if self._steps < 0:
             raise _OutOfSteps
@@ -133,7 +133,7 @@ class _Stock:
         low, high = -(-target // count), min(limit, target - (count - 1) * _least(self.sizes))
         choices = self.sizes & ((2 << high) - (1 << low)) if low <= high else 0
         while choices:
-            size = _least(choices)
+            size = choices.bit_length() - 1
             choices ^= 1 << size
             if count == 2 and not self.sizes >> (target - size) & 1:
                 continue
@@ -143,7 +143,7 @@ class _Stock:
             self._give_back(size)
 
     def _dominated(self, items: Sequence[int], waste: int) -> bool:
-        """Whether an item left out could be added, or replace a smaller one or several that fit in it."""
+        """Whether an item left out fits in as well, or in place of items that it outweighs."""
         singles, sums = 1, 0
         for size in items:
             sums |= (sums | singles ^ 1) << size

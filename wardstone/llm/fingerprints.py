@@ -123,7 +123,7 @@ class MinHash:
         return let(F.filter(minima, self._is_filled), fill)
 
     def _packed(self, values: Column) -> Column:
-        """The low bits of all bins. Rehashing by bin keeps copies of a value from matching as one."""
+        """The bins' low bits. Rehashing by bin keeps copies of a value from matching as one."""
         per_long = 64 // self.bits
 
         def add(packed: Column, at: Column) -> Column:

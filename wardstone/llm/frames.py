@@ -38,10 +38,10 @@ def keyed(docs: DataFrame) -> DataFrame:
     """``KEY``, ``doc_id``, ``text`` and the struct ``row``, inside which no name can clash."""
     cells = [F.col("`{}`".format(name.replace("`", "``"))) for name in docs.columns]
     doc_id = F.col("doc_id").cast("long")
-    row_hash = F.xxhash64(*(part for cell in cells for part in (cell.isNull(), cell.cast("string"))))
+    hashed = (part for cell in cells for part in (cell.isNull(), cell.cast("string")))
     return docs.select(
         F.coalesce(doc_id, F.lit(_LAST_ID)).alias("doc_order"),
-        row_hash.alias("doc_hash"),
+        F.xxhash64(*hashed).alias("doc_hash"),
         doc_id.alias("doc_id"),
         text_of().alias("text"),
         F.struct(*cells).alias("row"),

@@ -125,12 +125,13 @@ def _candidates(entries: DataFrame, threshold: Threshold) -> DataFrame:
     """
     needed = threshold.overlap("x.size", "y.size")
     before = "least(x.position, y.position, (x.position + y.position + 1) DIV 3)"
+    intact = f"3 * ({needed}) - x.size - y.size"
     return (
         entries.alias("x")
         .join(entries.alias("y"), F.expr("x.pair = y.pair AND x.line_id < y.line_id"))
         .where(threshold.lengths_fit("x.size", "y.size"))
         .where(f"{before} + least(x.size - x.position, y.size - y.position) >= {needed}")
-        .selectExpr("x.line_id AS a", "y.line_id AS b", f"3 * ({needed}) - x.size - y.size AS intact")
+        .selectExpr("x.line_id AS a", "y.line_id AS b", f"{intact} AS intact")
         .groupBy("a", "b", "intact")
         .count()
         .where("`count` >= least(intact, 2)")

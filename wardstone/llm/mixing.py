@@ -189,10 +189,11 @@ def _block_quotas(targets: DataFrame, block_words: int) -> DataFrame:
 
 
 def _split(nodes: DataFrame, depth: int, seed: int) -> DataFrame:
-    """Halve each node ``depth`` times. A source's draws from ``first_draw`` on go left, then right."""
-    node, size, low, high, first_draw = map(F.col, ("node", "node_size", "low", "high", "first_draw"))
-    half, node_seed = F.shiftright(size, 1), F.xxhash64(F.lit(seed), node)
-    going_left = F.transform(F.array(low, high), lambda at: marked_before(at, size, half, node_seed))
+    """Halve each node ``depth`` times. Of a source's draws, the first go left, the rest right."""
+    node, size, first_draw = F.col("node"), F.col("node_size"), F.col("first_draw")
+    low, high = F.col("low"), F.col("high")
+    half, salt = F.shiftright(size, 1), F.xxhash64(F.lit(seed), node)
+    going_left = F.transform(F.array(low, high), lambda at: marked_before(at, size, half, salt))
     left_low, left_high = F.col("going_left")[0], F.col("going_left")[1]
     children = F.array(
         record(node=2 * node, node_size=half, low=left_low, high=left_high, first_draw=first_draw),

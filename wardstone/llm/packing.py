@@ -75,13 +75,11 @@ def pack_pieces(
     packed by bin completion. ``steps_per_piece`` bounds the search, never what is packed: every
     piece gets a place, in no more sequences than best fit needs for its group.
     """
-    numbered = settle(
-        pieces.select(F.monotonically_increasing_id().alias("piece_key"), F.struct("*").alias("row"))
-    )
-    short = numbered.select("piece_key", F.col("row.length").cast("long").alias("length")).where(
-        f"NOT length <=> {capacity}"
-    )
-    count, fitting = short.selectExpr("count(*)", f"count_if(length BETWEEN 1 AND {capacity})").first()
+    key = F.monotonically_increasing_id().alias("piece_key")
+    numbered = settle(pieces.select(key, F.struct("*").alias("row")))
+    sized = numbered.selectExpr("piece_key", "bigint(row.length) AS length")
+    short = sized.where(f"NOT length <=> {capacity}")
+    count, fitting = short.agg(F.count("*"), F.count_if(short.length.between(1, capacity))).first()
     if fitting < count:
         raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
 

@@ -51,8 +51,8 @@ def fit_span_model(
     held_out = F.pmod("doc_hash", F.lit(3)) == 0
 
     boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=64, seed=0)
-    growing = examples.where(~held_out).select("label", array_to_vector("features").alias("features"))
-    grown = boosting.fit(growing)
+    vectors = examples.withColumn("features", array_to_vector("features"))
+    grown = boosting.fit(vectors.where(~held_out))
 
     scored = settle(_scored(grown, examples.where(held_out)))
     calibration = IsotonicRegression(featuresCol="score", predictionCol="probability").fit(scored)

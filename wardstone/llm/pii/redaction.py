@@ -42,6 +42,6 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
 
 def redact(found: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
-    """Replace the ``spans`` of each ``text`` by the marker, once for spans that overlap or touch."""
+    """Replace the ``spans`` of each ``text`` by the marker, once where they overlap or touch."""
     parts = uncovered(F.make_valid_utf8("text"), F.col("spans"))
     return found.withColumn("text", F.when(F.col("text").isNotNull(), F.array_join(parts, marker)))

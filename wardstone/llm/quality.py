@@ -167,10 +167,10 @@ def _repeat_words(tokens: Column) -> Column:
         return F.concat_ws(" ", F.slice(tokens, at + 1, REPEAT_WINDOW), at.cast("string"))
 
     def repeated(entries: Column) -> Column:
-        def with_twin(windows: Column) -> Column:
+        def with_twin(runs: Column) -> Column:
             return F.filter(
                 entries,
-                lambda _, at: F.get(windows, at).isin(F.get(windows, at - 1), F.get(windows, at + 1)),
+                lambda _, at: F.get(runs, at).isin(F.get(runs, at - 1), F.get(runs, at + 1)),
             )
 
         windows = F.transform(entries, lambda entry: F.substring_index(entry, " ", REPEAT_WINDOW))

@@ -86,7 +86,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.apply_policy(ledger).withColumn(
         "base_failed", quality.BASE_POLICY.violations() != 0
     )
-    leading = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
+    measured = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    leading = ["doc_id", *measured, "base_failed", "kept"]
     return judged.select(*leading, *judged.drop(*leading).columns)
 
 

@@ -60,7 +60,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     # Nearly all spans are unique. Counting bare hashes first keeps their places out of a shuffle.
     counted = spans.select(F.explode("hashes").alias("span")).groupBy("span").count()
     repeated = settle(counted.where("count > 1").select("span"))
-    places = spans.selectExpr(*KEY, "inline(arrays_zip(hashes, starts, ends)) AS (span, start, end)")
+    zipped = F.arrays_zip("hashes", "starts", "ends")
+    places = spans.select(*KEY, F.inline(zipped).alias("span", "start", "end"))
     repeats = settle(lookup(places, repeated, ["span"], "left_semi"))
 
     place = F.struct(*KEY, "start")
@@ -72,13 +73,11 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         .agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
     )
 
-    parts = uncovered(F.col("text").cast("binary"), F.col("cuts")).cast("array<string>")
-    cleaned = lookup(documents.select(*KEY, "row"), cuts, KEY).withColumn("text", F.col("row.text"))
-    cleaned = cleaned.withColumn("text", F.make_valid_utf8("text")).withColumn(
-        "left", F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(F.array_join(parts, ""))
-    )
-    removed = F.expr("bigint(if(cuts IS NULL, 0, length(text) - length(`left`)))")
-    return unkeyed(cleaned, text=F.col("left"), n_removed_chars=removed)
+    parts = uncovered(text_of("row.text").cast("binary"), F.col("cuts")).cast("array<string>")
+    rest = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(F.array_join(parts, ""))
+    cleaned = lookup(documents.select(*KEY, "row"), cuts, KEY).withColumn("rest", rest)
+    removed = F.expr("bigint(if(cuts IS NULL, 0, length(row.text) - length(rest)))")
+    return unkeyed(cleaned, text=F.col("rest"), n_removed_chars=removed)
 
 
 def _spans(documents: DataFrame, rule: SpanRule) -> DataFrame:
@@ -99,7 +98,7 @@ def _spans(documents: DataFrame, rule: SpanRule) -> DataFrame:
                 "ends": ends.astype(np.int32),
             }
             offsets = np.searchsorted(first, words.offsets).astype(np.int32)
-            lists = {name: pa.ListArray.from_arrays(offsets, flat) for name, flat in columns.items()}
+            lists = {name: pa.ListArray.from_arrays(offsets, columns[name]) for name in columns}
             yield pa.record_batch({name: batch[name] for name in KEY} | lists)
 
     return documents.select(*KEY, "text").mapInArrow(slide, _SPANS)
