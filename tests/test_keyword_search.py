@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, settings, table_rows
+from wardstone.operators import keyword_scan
 from wardstone.operators.keyword_index import contenders, long_words
 from wardstone.operators.keyword_search import BROADCAST_BYTES, top_documents
 
@@ -60,12 +61,27 @@ def test_a_match_at_the_end_of_a_long_text_or_word_counts(spark, limit):
     assert sorted(found.collect()) == [(0, 1, 1, 1), (0, 2, 2, 1)]
 
 
+@both_ways
+def test_a_text_finds_itself_whatever_its_letters_become_in_lower_case(spark, limit):
+    words = ["\ua7cbabc", "İstanbul", "ΟΔΥΣΣΕΥΣ"]
+    found = search(spark, words, ["nothing", *words], 1, broadcast_bytes=limit)
+    assert sorted(found.collect()) == [(at, 1, at + 1, 1) for at in range(3)]
+
+
+def test_the_scan_hands_on_its_best_once_per_task(spark):
+    terms = spark.sql("SELECT 1L AS search_id, array('word') AS terms")
+    corpus = table(spark, "doc_id", ["word " * (at % 7) for at in range(100)]).coalesce(1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 8}):
+        assert keyword_scan.contenders(terms, corpus, 2).collect() == [(1, 6, 6), (1, 13, 6)]
+
+
 def test_the_index_scores_few_pairs_even_among_copies_of_the_best_text(spark, sample_dir):
     documents = [row["text"] for row in table_rows(sample_dir, "documents")]
     searches = [row["text"] for row in table_rows(sample_dir, "benchmark")]
     documents += [max(documents, key=len)] * (len(documents) // 2)
     terms = table(spark, "search_id", searches).withColumn("terms", long_words(F.lower("text")))
-    scored = contenders(terms, table(spark, "doc_id", documents), 2).collect()
+    corpus = table(spark, "doc_id", documents).withColumn("text", F.lower("text"))
+    scored = contenders(terms, corpus, 2).collect()
     assert len(scored) < 0.05 * len(searches) * len(documents)
     best = search(spark, searches, documents, 2).drop("place").collect()
     assert set(best) <= set(scored)

@@ -65,13 +65,13 @@ def contenders(searches: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
 
 
 def postings(corpus: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The ``hits`` of each ``term`` in each document that contains it.
+    """The ``hits`` of each ``term`` in each lower-case document that contains it.
 
     A term has no white space, so each hit lies within one word. Which terms a word may contain is
     worked out once per distinct word, by joining its substrings to the terms' stems.
     """
     words = (
-        corpus.select("doc_id", F.explode(long_words(F.lower("text"))).alias("word"))
+        corpus.select("doc_id", F.explode(long_words("text")).alias("word"))
         .groupBy("doc_id", "word")
         .agg(F.count("*").alias("uses"), F.xxhash64("word").alias("word_key"))
     )

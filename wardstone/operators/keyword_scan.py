@@ -17,8 +17,6 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from wardstone.sources.tables import spread
-
 # Tasks get this module's code with their work, so executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -26,25 +24,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def contenders(searches: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
     """Rows of ``search_id``, ``doc_id`` and ``score`` that include each search's ``k`` best.
 
-    The searches are broadcast, so the caller must have checked their size.
+    Texts must be in lower case. The searches are broadcast, so the caller must check their size.
     """
     shipped = corpus.sparkSession.sparkContext.broadcast(searches.toArrow())
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _Scorer(shipped.value)
-        for batch in batches:
-            yield from scorer.best(pa.table(batch), k).to_batches()
+        return _Scorer(shipped.value).best(batches, k)
 
     types = dict(searches.dtypes + corpus.dtypes)
     schema = f"search_id {types['search_id']}, doc_id {types['doc_id']}, score bigint"
-    return spread(corpus, "doc_id").mapInArrow(scan, schema)
+    return corpus.sortWithinPartitions("doc_id").mapInArrow(scan, schema)
 
 
 class _Scorer:
     """Scores documents against the searches inside one task."""
 
     def __init__(self, searches: pa.Table) -> None:
-        self.search_ids = searches["search_id"]
+        self.search_ids = searches["search_id"].combine_chunks()
+        self.totals = np.zeros(len(searches), np.int64)
         lists = searches["terms"].combine_chunks()
         coded = lists.flatten().dictionary_encode()
         self.terms = coded.dictionary.to_pylist()
@@ -62,8 +59,8 @@ class _Scorer:
             self.automaton.add_word(term, number)
         self.automaton.make_automaton()
 
-    def scores(self, text: str) -> np.ndarray:
-        """The score of lower-case text for every search."""
+    def scores(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The searches that a text hits, once per term, and its score for each of them."""
         hits = self.automaton.iter(text) if self.terms else ()
         found, counts = np.unique(np.fromiter(map(itemgetter(1), hits), int), return_counts=True)
         for at in np.flatnonzero(self.overlaps_itself[found] & (counts > 1)):
@@ -71,27 +68,34 @@ class _Scorer:
         sizes = self.posting_counts[found]
         offsets = np.repeat(self.posting_ends[found] - np.cumsum(sizes), sizes)
         searches = self.postings[offsets + np.arange(len(offsets))]
-        return np.bincount(searches, np.repeat(counts, sizes), len(self.search_ids))
-
-    def best(self, documents: pa.Table, k: int) -> pa.Table:
-        """The ``k`` best of the documents for every search."""
-        top_scores = np.full((len(self.search_ids), k), -1.0)
-        top_rows = np.zeros(top_scores.shape, int)
-        texts = documents["text"]
-        # In order of id, a later document needs a strictly higher score to displace an earlier.
-        for row in pc.sort_indices(documents["doc_id"]).to_pylist():
-            scores = self.scores((texts[row].as_py() or "").lower())
-            better = np.flatnonzero(scores > top_scores[:, -1])
-            if len(better):
-                top_scores[better, -1], top_rows[better, -1] = scores[better], row
+        np.add.at(self.totals, searches, np.repeat(counts, sizes))
+        scores = self.totals[searches]
+        self.totals[searches] = 0
+        return searches, scores
+
+    def best(self, batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+        """The ``k`` best of all the documents, which come in order of id, for every search."""
+        top_scores = np.zeros((len(self.search_ids), k), np.int64)
+        top_ids = np.empty(top_scores.shape, object)
+        seen = 0
+        for doc_id, text in (row for batch in batches for row in zip(*batch.columns)):
+            searches, scores = self.scores(text.as_py() or "")
+            last, seen = min(seen, k - 1), seen + 1
+            if seen <= k:
+                top_ids[:, last] = doc_id.as_py()
+            # A later document needs a strictly higher score to displace an earlier one.
+            higher = scores > top_scores[searches, last]
+            if higher.any():
+                better, at = np.unique(searches[higher], return_index=True)
+                top_scores[better, last], top_ids[better, last] = scores[higher][at], doc_id.as_py()
                 order = np.argsort(-top_scores[better], kind="stable")
                 top_scores[better] = np.take_along_axis(top_scores[better], order, 1)
-                top_rows[better] = np.take_along_axis(top_rows[better], order, 1)
-        filled = np.nonzero(top_scores >= 0)
-        return pa.table(
-            {
-                "search_id": self.search_ids.take(filled[0]),
-                "doc_id": documents["doc_id"].take(top_rows[filled]),
-                "score": top_scores[filled].astype(np.int64),
-            }
-        )
+                top_ids[better] = np.take_along_axis(top_ids[better], order, 1)
+        if places := min(seen, k):
+            yield pa.record_batch(
+                {
+                    "search_id": self.search_ids.take(np.arange(len(top_ids)).repeat(places)),
+                    "doc_id": pa.array(top_ids[:, :places].ravel(), doc_id.type),
+                    "score": top_scores[:, :places].ravel(),
+                }
+            )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstone.operators import keyword_index, keyword_scan
+from wardstone.sources.tables import spread
 
 # The most search text that is broadcast.
 BROADCAST_BYTES = 8 << 20
@@ -30,5 +31,7 @@ def top_documents(
     wanted = searches.select("search_id", F.transform(words, lambda w: F.lower(w)).alias("terms"))
     size = searches.selectExpr("coalesce(sum(coalesce(octet_length(text), 0) + 16), 0)").first()[0]
     way = keyword_scan if size <= broadcast_bytes else keyword_index
-    scored = way.contenders(wanted, documents.select("doc_id", "text"), k)
+    # Spark and Python know different versions of Unicode, so only Spark ever changes case.
+    corpus = spread(documents, "doc_id").select("doc_id", F.lower("text").alias("text"))
+    scored = way.contenders(wanted, corpus, k)
     return keyword_index.best_per_search(scored, k).select("search_id", "place", "doc_id", "score")
