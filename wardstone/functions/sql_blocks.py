@@ -23,6 +23,7 @@ def clause(words: str) -> str:
     return rf'(?<![\w."{_SPACE}])(?i:{words})(?![\w."{_SPACE}])'
 
 
+GAP = rf"[\s{_SPACE}]*"
 SET_OPERATOR = clause("UNION|INTERSECT|EXCEPT")
 CLAUSE_END = rf"(?={clause('WHERE|GROUP|HAVING|QUALIFY|WINDOW|ORDER|LIMIT')}|;|\z)"
 
@@ -39,6 +40,21 @@ _JOIN_WORDS = clause("ON|USING|INNER|LEFT|RIGHT|FULL|CROSS|NATURAL")
 _SOURCE = rf"\A\s*([\w.{SUBQUERY}]+)(?:\s+(?:AS\s+)?(?!{_JOIN_WORDS})(\w+))?"
 _DEFINITION = rf"(?:\bWITH(?:\s+RECURSIVE)?|,)\s*(\w+)\s+AS\s+{SUBQUERY}(\d+)"
 
+# The only forms of a head and of a FROM entry that are read rightly, and items that are misread.
+_DEFINED = rf"\s*\w+\s+AS\s+{SUBQUERY}\d+{SUBQUERY}\s*"
+_KNOWN_HEAD = (
+    rf"\A\s*(?:{SET_OPERATOR}\s*(?:ALL|DISTINCT)?\s*)?(?:WITH{_DEFINED}(?:,{_DEFINED})*+)?"
+    r"SELECT\s*(?:DISTINCT|ALL)?\s*\z"
+)
+_KNOWN_SOURCE = (
+    rf"(?s){_SOURCE}\s*(?:{clause('ON|USING')}(?!.*{clause('LATERAL|APPLY|PIVOT|UNPIVOT')}).*"
+    rf"|(?:(?:{_JOIN_WORDS}|OUTER)\s*)*)\z"
+)
+_MISREAD_ITEM = (
+    rf"\A\s*(?:TOP\s*[\d(]|ON\s*\()|{clause('DISTINCT|INTO')}"
+    r"|(?:\A|[,.])\s*\*\s*+[^,]|\.\*\)"
+)
+
 
 def subquery_mark(block_no: ColumnOrName) -> Column:
     """What stands for a block in the text of the block around it."""
@@ -137,6 +153,20 @@ def select_parts(branch: ColumnOrName) -> dict[str, Column]:
     }
 
 
+def is_understood(branch: ColumnOrName) -> Column:
+    """Whether a plain branch has only the forms that ``select_parts`` reads rightly."""
+    head, listed, tables = (F.regexp_extract(branch, _SELECT, part) for part in (1, 2, 4))
+    entries = F.split(tables, rf",|{clause('JOIN')}")
+    known_sources = (tables == "") | F.forall(entries, lambda entry: entry.rlike(_KNOWN_SOURCE))
+    return head.rlike(_KNOWN_HEAD) & ~listed.rlike(_MISREAD_ITEM) & known_sources
+
+
+def has_plain_names(sql: ColumnOrName) -> Column:
+    """Whether a statement spells all its names in ASCII letters, digits and underscores."""
+    code = F.regexp_replace(sql, rf'{STRING_OR_COMMENT}|"[\w.]+"', " ")
+    return ~code.rlike(r'["`\[$]|[^\x00-\x7F]')
+
+
 def plain(text: ColumnOrName) -> Column:
     """Part of a block with its names as the catalogue spells them."""
     return F.upper(F.replace(text, F.lit('"')))

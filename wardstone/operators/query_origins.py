@@ -18,14 +18,24 @@ from wardstone.operators.joins import each_request, lookup, stack
 from wardstone.operators.rulebook import TABLE
 from wardstone.sources.store import stage
 
+UNSUPPORTED = "unsupported_syntax"
+
 # What is known about an output, from the most to the least.
-STATUSES = ("resolved", "ambiguous_table", "uncatalogued_column", "ungoverned_table", "no_column")
+STATUSES = (
+    "resolved",
+    "ambiguous_table",
+    "uncatalogued_column",
+    "ungoverned_table",
+    "no_column",
+    UNSUPPORTED,
+)
 
 _OUTPUT = ("request_id", "block", "is_outermost", "item_no")
 _ORIGIN = (TABLE, "column_name", "is_pii", "masking_type", "status")
 
+_CONSTANTS = "NULL|TRUE|FALSE|CURRENT_DATE|CURRENT_TIMESTAMP"
 # What an expression reads: a name that is no constant and no function, or a subquery.
-_READS = rf"(?<![\w.])(?!(?:NULL|TRUE|FALSE)\b)[A-Z_][\w.]*+(?!\s*\()|{SUBQUERY}\d+{SUBQUERY}"
+_READS = rf"(?<![\w.])(?!(?:{_CONSTANTS})\b)[A-Z_][\w.]*+(?!\s*\()|{SUBQUERY}\d+{SUBQUERY}"
 
 
 def output_origins(
@@ -36,19 +46,26 @@ def output_origins(
     ``is_direct`` tells a column passed through from one that an expression reads. An output with
     no known origin gets one row whose ``status`` says why. A short table name means the table in
     ``default_schema`` (DATABASE.SCHEMA), or else the only governed table so named.
+
+    A statement with any form that can't be followed for certain gets a single row with the status
+    ``unsupported_syntax``: lists that rename columns, stars in set operations, references to an
+    outer query, joins in parentheses, and whatever else is no plain SELECT.
     """
-    links = stage(_links(queries))
+    every_link = stage(_links(queries))
+    doubtful = every_link.where("understood IS NOT TRUE").select("request_id").distinct()
+    links = every_link.join(doubtful, "request_id", "left_anti")
     from_block = F.coalesce(F.col("source").startswith(SUBQUERY), F.lit(False))
     found = [stage(_from_catalog(links.where(~from_block), tables, columns, default_schema))]
     while not (inner := found[-1].where("NOT is_outermost")).isEmpty():
         found.append(stage(_carried_outwards(inner, links.where(from_block))))
 
     # An item that reads a name which its subquery doesn't offer has found nothing so far.
-    every_item = links.selectExpr(*_OUTPUT, "output_name", "is_direct", "'no_column' AS status")
+    unfound = f"'{UNSUPPORTED}' AS status"
+    every_item = links.selectExpr(*_OUTPUT, "output_name", "is_direct", unfound)
     knowledge = F.array_position(F.lit(list(STATUSES)), F.col("status"))
     best_known = F.rank().over(Window.partitionBy("request_id", "item_no").orderBy(knowledge))
     return (
-        stack([*found, every_item])
+        stack([*found, every_item, doubtful.selectExpr("*", "true AS is_outermost", unfound)])
         .where("is_outermost")
         .withColumn("rank", best_known)
         .where("rank = 1")
@@ -69,11 +86,12 @@ def _links(queries: DataFrame) -> DataFrame:
     reads = F.when(sql.is_star("item"), F.array("item")).otherwise(
         F.array_distinct(F.regexp_extract_all("expression", F.lit(_READS), 0))
     )
+    # Set operations match columns by position, which the catalogue doesn't record.
+    unplaced_star = sql.is_star("item") & F.col("text").rlike(sql.SET_OPERATOR)
     items = (
         _branches(queries)
         # An inner explode would have Spark work the list out again just to test it for emptiness.
         .selectExpr("*", "posexplode_outer(items) AS (position, item)")
-        .where("item IS NOT NULL")
         .withColumns({"item_no": F.expr("position + 1"), "expression": sql.item_expression("item")})
         .select(
             *_OUTPUT,
@@ -81,6 +99,7 @@ def _links(queries: DataFrame) -> DataFrame:
             F.first(own_name).over(first_branch).alias("output_name"),
             (is_name | sql.is_star("item")).alias("is_direct"),
             reads.alias("reads"),
+            (F.col("understood") & F.isnotnull("item") & ~unplaced_star).alias("understood"),
         )
         .withColumn("reads", F.explode_outer("reads"))
     )
@@ -89,7 +108,12 @@ def _links(queries: DataFrame) -> DataFrame:
     sources = F.when(is_subquery, F.array("reads")).otherwise(meant)
     bare_name = F.when(is_subquery, "*").otherwise(F.trim(F.substring_index("reads", ".", -1)))
     return items.withColumn("source", F.explode_outer(sources)).select(
-        *_OUTPUT, "output_name", "is_direct", "source", bare_name.alias("reads")
+        *_OUTPUT,
+        "output_name",
+        "is_direct",
+        "source",
+        F.expr("understood AND (reads IS NULL OR source IS NOT NULL) AS understood"),
+        bare_name.alias("reads"),
     )
 
 
@@ -103,11 +127,16 @@ def _branches(queries: DataFrame) -> DataFrame:
         nearest = F.array_max(F.filter(numbers, lambda number: number < F.col("block_no")))
         return source.withField("target", F.nvl2(nearest, sql.subquery_mark(nearest), name))
 
-    cut = each_request(queries, sql.blocks(sql.plain("sql_text")).alias("blocks"))
+    cut = each_request(
+        queries.where("sql_text IS NOT NULL"),
+        sql.blocks(sql.plain("sql_text")).alias("blocks"),
+        sql.has_plain_names("sql_text").alias("understood"),
+    )
     lone_subquery = rf"\A({sql.SET_OPERATOR}(?:\s+ALL)?)?\s*({SUBQUERY}\d+{SUBQUERY})"
     return (
         cut.select(
             "request_id",
+            "understood",
             F.size("blocks").alias("block_count"),
             sql.common_tables("blocks").alias("definitions"),
             F.posexplode_outer("blocks").alias("block_no", "text"),
@@ -117,6 +146,7 @@ def _branches(queries: DataFrame) -> DataFrame:
         .withColumns(sql.select_parts("branch"))
         .withColumns(
             {
+                "understood": F.col("understood") & sql.is_understood("branch"),
                 "block": sql.subquery_mark("block_no"),
                 "is_outermost": F.expr("block_no = block_count - 1"),
                 "sources": F.transform("sources", target),

@@ -3,7 +3,8 @@
 Filters and joins are left alone, so a rewrite still describes the same rows. Select items that
 read a masked column go, and so do such keys of the final grouping, which makes a rollup coarser
 with the same totals. A star becomes the catalogued columns that the role may see, and a plain
-list of nothing but masked columns becomes a count.
+list of nothing but masked columns becomes a count. Whatever can't be shown to keep its meaning that
+way, such as a measure over a masked column, goes back to its author.
 """
 
 from __future__ import annotations
@@ -22,28 +23,39 @@ from wardstone.operators.rulebook import TABLE, Rulebook
 _CONTEXT = ("operation", "intended_use", "actor_role")
 _STATEMENT = ("request_id", *_CONTEXT, "original_sql", "withheld_columns")
 
+# Names before a parenthesis that are known to work row by row. Any other call may be an aggregate.
+_ROW_WISE = (
+    "CAST|COALESCE|CONCAT|CONCAT_WS|IFNULL|INITCAP|LEFT|LENGTH|LOWER|LTRIM|MD5|NULLIF|NVL|REPLACE"
+    "|RIGHT|RTRIM|SHA2|SPLIT_PART|SUBSTR|SUBSTRING|TRIM|UPPER|AND|ELSE|IN|NOT|OR|THEN|WHEN"
+)
+_MAY_AGGREGATE = rf'(?i)\b(?!(?:{_ROW_WISE})\b)\w+["`]?{sql.GAP}\('
+_AGGREGATES = rf"(?i)\b(?:AVG|COUNT|MAX|MIN|SUM){sql.GAP}\((?!.*\bOVER\b)"
+_GROUP_KEYS = rf"(?s){sql.clause('GROUP')}\s+(?i:BY)(.*?){sql.CLAUSE_END}"
+
 # Traits of a branch: the part of it to look in and the pattern to look for.
 _TRAITS = {
     "is_distinct": ("head", sql.clause("DISTINCT")),
     "is_grouped": ("tail", sql.clause("GROUP")),
     "is_sorted": ("tail", sql.clause("ORDER")),
-    "picks_rows": ("tail", sql.clause("HAVING|QUALIFY|LIMIT")),
+    "picks_rows": ("tail", sql.clause("HAVING|QUALIFY|LIMIT|OFFSET|FETCH")),
+    "has_subtotals": ("tail", sql.clause("ROLLUP|CUBE|GROUPING")),
+    "picks_in_list": ("branch", sql.clause(r"TOP|INTO|DISTINCT\s+ON")),
     "numbers_keys": ("tail", rf"(?s){sql.clause('BY')}(?:.*,)?\s*\d+(?![\w.])"),
     "compares_rows": ("block", sql.clause(r"INTERSECT|EXCEPT|UNION(?!\s+ALL)")),
 }
 
-# When giving up a column would change which rows there are, or leave a name dangling.
+# When giving up a column would change the rows or the measures, or leave a name dangling.
 _CHANGES_MEANING = """
-    is_changed AND (compares_rows OR alias_in_use
+    is_changed AND (compares_rows OR alias_in_use OR loses_measure OR has_subtotals OR picks_in_list
         OR is_distinct AND NOT is_outermost
         OR numbers_keys AND NOT may_coarsen
-        OR loses_call AND NOT is_grouped AND (positional OR NOT is_outermost))
+        OR may_coarsen AND (loses_computed_key OR loses_grouping AND NOT keeps_aggregate))
     OR filters_subquery_by_masked"""
 
 _BRANCH_TEXT = """
     CASE WHEN NOT is_changed THEN branch
          WHEN size(new_items) > 0 THEN concat_ws(' ', head, array_join(new_items, ', '), new_tail)
-         WHEN may_coarsen AND NOT (is_sorted OR is_distinct)
+         WHEN may_coarsen AND NOT (is_sorted OR is_distinct OR is_grouped)
              THEN concat_ws(' ', head, 'COUNT(*) AS row_count', new_tail)
          WHEN NOT is_outermost THEN concat_ws(' ', head, 'NULL AS withheld_1', tail) END"""
 
@@ -52,7 +64,8 @@ def minimize_statements(queries: DataFrame, rulebook: Rulebook) -> DataFrame:
     """One row per conditional statement with its ``rewritten_sql``, checked a second time.
 
     ``status`` is ``rewritten`` if the meaning could be kept and the second check allows the
-    result. Otherwise it is ``needs_author``, and no SQL is offered.
+    result, and ``reduced_to_count`` if only the number of its rows is left. Otherwise it is
+    ``needs_author``, and no SQL is offered.
     """
     decided = validate(queries, rulebook, ["request_id"])
     conditional = decided.where(F.col("decision") == verdicts.CONDITIONAL)
@@ -60,12 +73,12 @@ def minimize_statements(queries: DataFrame, rulebook: Rulebook) -> DataFrame:
     columns = governed_columns(rulebook.columns, rulebook.tables)
     rewrites = _reassembled(_new_branches(_with_selected_columns(statements, columns)))
     allowed = f"decision = '{verdicts.ALLOW}'"
-    return validate(rewrites, rulebook, [*_STATEMENT, "sql_text"]).selectExpr(
+    return validate(rewrites, rulebook, [*_STATEMENT, "sql_text", "is_count"]).selectExpr(
         "request_id",
         "original_sql",
         "array_join(withheld_columns, ',') AS withheld_columns",
         f"if({allowed}, sql_text, NULL) AS rewritten_sql",
-        f"if({allowed}, 'rewritten', 'needs_author') AS status",
+        f"if({allowed}, if(is_count, 'reduced_to_count', 'rewritten'), 'needs_author') AS status",
     )
 
 
@@ -87,6 +100,7 @@ def _new_branches(statements: DataFrame) -> DataFrame:
     """One row per branch of each block, with its new ``text``; null if it can't be rewritten."""
     from_subquery = F.exists("sources", lambda source: ~source["name"].contains("."))
     new_tail = _without_masked_keys(_without_masked_keys(F.col("tail"), "GROUP"), "ORDER")
+    keys = F.split(F.regexp_extract("tail", _GROUP_KEYS, 1), ",")
     return (
         statements.withColumn("blocks", sql.blocks("original_sql"))
         .selectExpr("*", "posexplode_outer(blocks) AS (block_no, block)")
@@ -106,7 +120,10 @@ def _new_branches(statements: DataFrame) -> DataFrame:
             {
                 "is_changed": F.expr("new_items != items"),
                 "new_tail": F.when(F.col("may_coarsen"), new_tail).otherwise(F.col("tail")),
-                "loses_call": F.expr("exists(lost, item -> contains(item, '('))"),
+                "loses_measure": F.exists("lost", lambda item: item.rlike(_MAY_AGGREGATE)),
+                "keeps_aggregate": F.exists("new_items", lambda item: item.rlike(_AGGREGATES)),
+                "loses_computed_key": F.exists(keys, _is_computed_from_masked),
+                "loses_grouping": F.forall(keys, lambda key: _reads_masked(key)),
                 "alias_in_use": F.exists("lost", _alias_in_use),
                 "filters_subquery_by_masked": from_subquery & _reads_masked("tail"),
             }
@@ -123,6 +140,7 @@ def _reassembled(branches: DataFrame) -> DataFrame:
         F.expr("array_join(sort_array(collect_list((branch_no, text))).text, ' ') AS text"),
         F.expr("every(text IS NOT NULL) AS is_whole"),
         F.expr("any(is_changed) AS is_changed"),
+        F.expr("any(is_changed AND is_outermost AND size(new_items) = 0) AS is_count"),
         F.flatten(F.collect_list(as_values)).alias("as_values"),
     )
     changed = F.collect_list(F.when(F.col("is_changed"), sql.subquery_mark("block_no")))
@@ -132,6 +150,7 @@ def _reassembled(branches: DataFrame) -> DataFrame:
         .agg(
             F.expr("sort_array(collect_list((block_no, text))).text AS texts"),
             (F.every("is_whole") & values_intact).alias("is_whole"),
+            F.expr("any(is_count) AS is_count"),
         )
         .withColumn("sql_text", F.when(F.col("is_whole"), sql.assembled("texts")))
     )
@@ -141,6 +160,10 @@ def _reads_masked(text: ColumnOrName) -> Column:
     return F.arrays_overlap(sql_text.mentioned_names(sql.plain(text)), "masked")
 
 
+def _is_computed_from_masked(key: Column) -> Column:
+    return _reads_masked(key) & ~sql.plain(key).rlike(r"\A\s*[\w.]+\s*\z")
+
+
 def _alias_in_use(item: Column) -> Column:
     alias = sql.item_alias(sql.plain(item))
     word = F.concat(F.lit(r"\b"), alias, F.lit(r"\b"))
