@@ -27,21 +27,33 @@ def lookup(
     a hot key is split over many tasks, by adaptive execution or, where that is off, by salting.
     """
     keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+    types = _common_types(rows, table, keys)
     if not rows.isStreaming and not _splits_skewed_joins(rows.sparkSession):
-        rows, table = _salt_hot_keys(rows, table, keys)
+        row_key, table_key = _hash(keys, types), _hash({name: name for name in keys}, types)
+        rows, table = _salt_hot_keys(rows, table, F.expr(row_key), F.expr(table_key))
         keys["_salt"] = "_salt"
     offered = {name: f"_offered_{name}" for name in keys}
     # Adaptive execution only splits a join that has a shuffle of its own right below each side.
     # The hash is a key that no earlier aggregation or later join shares, which guarantees that.
-    conditions = [f"{_hash(keys.values())} = {_hash(offered.values())}"]
+    conditions = [f"{_hash(keys, types)} = {_hash(offered, types)}"]
     equals = "<=>" if nulls_match else "="
     conditions += [f"{keys[name]} {equals} {offered[name]}" for name in keys]
     matched = rows.join(table.withColumnsRenamed(offered), F.expr(" AND ".join(conditions)), how)
     return matched.drop("_salt", *offered.values())
 
 
-def _hash(columns: Iterable[str]) -> str:
-    return f"xxhash64({', '.join(columns)})"
+def _common_types(rows: DataFrame, table: DataFrame, keys: Mapping[str, str]) -> dict[str, str]:
+    """For each key whose sides differ in type, the one in which equal values hash alike."""
+    mine, theirs = dict(rows.dtypes), dict(table.dtypes)
+    unlike = {name: column for name, column in keys.items() if mine.get(column) != theirs.get(name)}
+    if not unlike:
+        return {}
+    return dict(table.select(*unlike).union(rows.selectExpr(*unlike.values())).dtypes)
+
+
+def _hash(columns: Mapping[str, str], types: Mapping[str, str]) -> str:
+    typed = (f"CAST({c} AS {types[key]})" if key in types else c for key, c in columns.items())
+    return f"xxhash64({', '.join(typed)})"
 
 
 def _splits_skewed_joins(spark: SparkSession) -> bool:
@@ -50,7 +62,7 @@ def _splits_skewed_joins(spark: SparkSession) -> bool:
 
 
 def _salt_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: Mapping[str, str]
+    rows: DataFrame, table: DataFrame, row_key: Column, table_key: Column
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of each hot key out over all tasks and give every task their partners.
 
@@ -58,7 +70,6 @@ def _salt_hot_keys(
     The salt comes from a row's first column, its id, and is the same when a lost task runs again.
     """
     tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 10_000)
-    row_key, table_key = F.expr(_hash(keys.values())), F.expr(_hash(keys))
     hot = rows.select(row_key.alias("key")).stat.freqItems(["key"], 1 / tasks).first()[0]
     salt = F.when(row_key.isin(hot), F.pmod(F.hash(rows.columns[0]), F.lit(tasks))).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(table_key.isin(hot), tasks - 1).otherwise(0))
