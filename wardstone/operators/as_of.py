@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardstone.functions.text import ColumnOrName, first_hit
 from wardstone.functions.times import date_of, epoch_seconds, seconds_between
 from wardstone.operators.joins import lookup
+from wardstone.sources.store import stage
 
 # Slot widths in seconds: a minute, four hours, forty days, and one slot for all time.
 SLOT_WIDTHS = (60, 60 * 240, 60 * 240**2, 2**62)
@@ -44,18 +45,17 @@ def in_force_at(rows: DataFrame, time: str, versions: DataFrame, on: Sequence[st
     """Inner-join rows to the versions of their key with ``valid_from <= time < valid_to``.
 
     Each version is filed in the one or two slots it touches on the finest grid whose slots are as
-    long as it is, and each row looks into its own slot on every grid. A row therefore meets a
-    bounded number of versions per timeline, however many there are in all.
+    long as it is. Each row looks into its own slot on those grids whose versions reach its time,
+    which is mostly one. It meets a bounded number of versions per timeline, however many there are.
+    The versions are staged, so that the join is planned with their true size.
     """
     *finite, endless = SLOT_WIDTHS
     duration = seconds_between("valid_from", "valid_to")
     slots = F.sequence(_slot("valid_from"), _slot(F.coalesce("valid_to", "valid_from")))
-    filed = versions.withColumn(
-        "_width", first_hit(((duration < width, width) for width in finite), endless)
-    ).withColumn("_slot", F.explode(slots))
-    probes = rows.withColumn("_width", F.explode(F.lit(list(SLOT_WIDTHS)))).withColumn(
-        "_slot", _slot(time)
-    )
+    width = first_hit(((duration < width, width) for width in finite), endless)
+    filed = stage(versions.withColumn("_width", width).withColumn("_slot", F.explode(slots)))
+    probes = rows.withColumn("_width", F.explode(_widths_reaching(time, filed)))
+    probes = probes.withColumn("_slot", _slot(time))
     return (
         lookup(probes, filed, [*on, "_width", "_slot"], "inner")
         .where(f"valid_from <= {time} AND (valid_to IS NULL OR {time} < valid_to)")
@@ -63,5 +63,17 @@ def in_force_at(rows: DataFrame, time: str, versions: DataFrame, on: Sequence[st
     )
 
 
+def _widths_reaching(time: str, filed: DataFrame) -> Column:
+    """The grids that have versions around a time, from two spans of time per grid at most."""
+    spans = filed.groupBy("_width", F.isnull("valid_to")).agg(
+        F.min(epoch_seconds("valid_from")), F.max(epoch_seconds("valid_to"))
+    )
+    reaching = (
+        F.when(epoch_seconds(time).between(first, SLOT_WIDTHS[-1] if is_open else last), width)
+        for width, is_open, first, last in spans.collect()
+    )
+    return F.array_except(F.array(*reaching), F.array(F.lit(None))).cast("array<bigint>")
+
+
 def _slot(time: ColumnOrName) -> Column:
     return F.call_function("div", epoch_seconds(time), "_width")

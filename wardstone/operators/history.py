@@ -122,22 +122,33 @@ def coverage_gaps(tables: DataFrame, rules: DataFrame, requests: DataFrame) -> D
 
     Most purposes are uncovered on most tables, so the result itself is nearly their product. The
     purposes are cut into pages of bounded size that each table looks up by number, so neither side
-    has to fit into one task or a broadcast.
+    has to fit into one task or a broadcast. All joins are by page; the pairs arise only at the end.
     """
     uses = listed_uses(rules)
     purposes = uses.select("use_name").distinct()
     pages = max(1, math.ceil(purposes.count() / PURPOSES_PER_PAGE))
-    paged = purposes.groupBy(F.pmod(F.hash("use_name"), F.lit(pages)).alias("page")).agg(
-        F.collect_list("use_name").alias("purposes")
-    )
+    page = F.pmod(F.hash("use_name"), F.lit(pages)).alias("page")
+    paged = purposes.groupBy(page).agg(F.collect_list("use_name").alias("purposes"))
     readers = tables.select(TABLE, F.explode(F.sequence(F.lit(0), F.lit(pages - 1))).alias("page"))
-    pairs = lookup(readers, paged, ["page"]).select(TABLE, F.explode("purposes").alias("use_name"))
-
-    key = [TABLE, "use_name"]
-    covered = uses.where(f"rule_type = 'permitted_use' OR {ENFORCED}").select(*key).distinct()
+    covered = (
+        uses.where(f"rule_type = 'permitted_use' OR {ENFORCED}")
+        .groupBy(TABLE, page)
+        .agg(F.collect_set("use_name").alias("covered"))
+    )
+    named = requests.select(
+        "request_id", request.table().alias(TABLE), request.use().alias("use_name")
+    )
     asked = (
-        requests.select("request_id", request.table().alias(TABLE), request.use().alias("use_name"))
-        .groupBy(*key)
+        lookup(named, purposes, ["use_name"], "left_semi")
+        .groupBy(TABLE, "use_name")
         .agg(F.count_distinct("request_id").alias("requests"))
+        .groupBy(TABLE, page)
+        .agg(F.expr("map_from_entries(collect_list((use_name, requests))) AS asked"))
+    )
+    known = readers.join(covered, [TABLE, "page"], "left").join(asked, [TABLE, "page"], "left")
+    gaps = "explode(array_except(purposes, coalesce(covered, array()))) AS use_name"
+    return (
+        lookup(known, paged, ["page"])
+        .selectExpr(TABLE, "asked", gaps)
+        .selectExpr(TABLE, "use_name", "coalesce(asked[use_name], 0) AS requests")
     )
-    return pairs.join(covered, key, "left_anti").join(asked, key, "left").fillna(0, ["requests"])

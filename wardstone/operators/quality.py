@@ -120,7 +120,8 @@ def missing_rule_types(rules: DataFrame) -> DataFrame:
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls, exact distinct values and, for text, characters.
 
-    Equal values are counted together within each task, so a dominant value is shuffled once.
+    Equal values are counted together within each task, so a dominant value is shuffled once, and
+    a long text crosses the shuffle only as its SHA-256 digest and its length.
     """
     declared = [
         {
@@ -137,9 +138,9 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     key = ["table_no", "column_no"]
     figures = {
         "row_count": "sum(count)",
-        "null_count": "sum(count) FILTER (WHERE text IS NULL AND number IS NULL)",
-        "distinct_count": "count(text) + count(number)",
-        "char_count": "sum(count * length(text))",
+        "null_count": "sum(count) FILTER (WHERE number IS NULL)",
+        "distinct_count": "count(number)",
+        "char_count": "sum(if(text IS NULL, 0, count * number))",
     }
     measured = (
         stack(_cells(rows, table_no) for table_no, rows in enumerate(tables.values()))
@@ -158,7 +159,9 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _cells(rows: DataFrame, table_no: int) -> DataFrame:
-    """One row per cell. Ids and times stay a ``number``, which is far cheaper than ``text``."""
+    """One row per cell: ids and times as a cheap ``number``, else ``text`` and its length."""
+    # A text that is kept is shorter than any digest, so the two can't be confused.
+    as_text = "if(octet_length({0}) < 64, {0}, sha2({0}, 256)), bigint(length({0}))"
     as_number = {
         "bigint": "`{}`",
         "timestamp_ntz": "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', `{}`)",
@@ -166,7 +169,7 @@ def _cells(rows: DataFrame, table_no: int) -> DataFrame:
     cells = (
         f"{column_no}, string(NULL), {as_number[data_type].format(name)}"
         if data_type in as_number
-        else f"{column_no}, string(`{name}`), bigint(NULL)"
+        else f"{column_no}, " + as_text.format(f"string(`{name}`)")
         for column_no, (name, data_type) in enumerate(rows.dtypes)
     )
     return rows.selectExpr(
