@@ -26,10 +26,12 @@ from wardstone.functions import request
 from wardstone.operators import replies
 from wardstone.operators.decide import decide
 from wardstone.operators.rulebook import Rulebook
+from wardstone.plans.audit.jobs import decision_explanations
 from wardstone.plans.decisions import jobs
 from wardstone.plans.statements import statement
 from wardstone.sources.store import Store, stage
 from wardstone.sources.tables import read_table
+from wardstone.streaming.jobs import stream_request_decisions
 
 MASKING = "PII_MINIMIZATION_REQUIRED,MASKING_REQUIRED"
 
@@ -163,6 +165,7 @@ def test_a_full_reply_explains_a_conditional_export(spark, example_with):
     assert data["conditions"] == ["Approval required.", "Anonymization required before transfer."]
     assert [found["title"] for found in data["matched_instructions"]] == ["Export with care"]
     assert data["trace"] == {
+        "rules_evaluated": 5,
         "rules_by_precedence": ["crm"],
         "allow_score": 0,
         "conditional_score": 0.5,
@@ -206,6 +209,52 @@ def test_a_decision_made_here_can_be_explained_from_the_log(spark, example_with,
     assert layer.explain("never-issued", log=output).first().status == "error"
 
 
+def test_a_logged_explanation_outlives_the_rules_behind_it(spark, example_with, output):
+    requests = [
+        use("all"),
+        use("crm", **export_to("PARTNER_CRM"), actor_role="privacy_officer"),
+        query("sql", f"SELECT email FROM {CUSTOMERS} JOIN {TICKETS}", intended_use="reporting"),
+    ]
+    folder = example_with(access_requests=requests * 2)
+    first = by("request_id", dicts(decision_explanations(spark, folder, output)))
+    masked = f"{CUSTOMERS}.CUSTOMER_NAME,{CUSTOMERS}.EMAIL"
+    grounds = ("rules_evaluated", "rule_ids", "columns_to_mask", "allow_score", "deny_score")
+    assert {key: tuple(row[name] for name in grounds) for key, row in first.items()} == {
+        "all": (5, "may-analyze", masked, 0.5, 0),
+        "crm": (5, "crm", "", 0, 0),
+        "sql": (6, "may-analyze,watch-reports", f"{CUSTOMERS}.EMAIL", 0.5, 0.5),
+    }
+    assert first["sql"]["conditions"].endswith(f" Mask {CUSTOMERS}.EMAIL.")
+    assert "Export with care" in first["crm"]["instructions"] and first["crm"]["obligations"]
+
+    changed = example_with(access_requests=[*requests, use("new")], deployed_rules=[])
+    stream_request_decisions(spark, changed, output, explained=True)
+    second = by("request_id", dicts(decision_explanations(spark, changed, output)))
+    assert second.pop("new")["snapshot_id"] not in (None, first["all"]["snapshot_id"])
+    assert second == first
+    asked = DecisionLayer(spark, changed).explain_fully(first["crm"]["evidence_id"], output)
+    assert dicts(asked) == [first["crm"]]
+
+
+def test_replies_name_the_snapshot_that_they_were_given_under(spark, example_with):
+    folder = example_with(access_requests=[use("a"), use("b")])
+    log = jobs.authorization_replies(spark, folder).withColumnRenamed("request_id", "log_id")
+    (snapshot,) = replies.snapshots(replies.readable_replies(stage(log))).collect()
+    assert snapshot.snapshot_id.startswith("snap-") and snapshot.as_of
+
+
+def test_rules_can_be_asked_by_column_and_an_unknown_table_is_an_error(spark, example_with):
+    rules = [
+        rule("mask-mail", CUSTOMERS, "column_masking", {"columns": ["EMAIL"]}),
+        rule("mask-name", CUSTOMERS, "column_masking", {"columns": ["CUSTOMER_NAME"]}),
+        rule("own-region", CUSTOMERS, "row_access", {"filter": "region"}),
+    ]
+    layer = DecisionLayer(spark, example_with(deployed_rules=rules))
+    found = layer.rules(CUSTOMERS, ["email"]).first()
+    assert [entry.rule_id for entry in found.validation_rules] == ["mask-mail", "own-region"]
+    assert (found.status, layer.context("a.b.c").first().status) == ("ok", "error")
+
+
 def test_single_questions(spark, example_with):
     logged = response(1, {"data": {"decision_id": "ev-1", "decision": "deny"}})
     layer = DecisionLayer(spark, example_with(recorded_responses=[logged]))

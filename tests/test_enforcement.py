@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.example import CUSTOMERS, EVENTS, TABLES, review, rule, table
+from tests.example import CUSTOMERS, EVENTS, EXPORTS, TABLES, review, rule, table, transfer
 from tests.support import by, dicts, reported, stored, table_rows
 from wardstone.operators import masking
 from wardstone.operators.joins import stack
@@ -25,14 +25,16 @@ ADA = {
 }
 
 
-def test_the_role_decides_what_is_masked(spark, example_with):
+def test_the_role_decides_what_is_masked_and_where_it_lies(spark, example_with, output):
     folder = example_with(customers=[ADA])
 
     def seen_by(role):
-        return tuple(jobs.masked_customers(spark, folder, role=role).first()[2:4])
+        return tuple(jobs.masked_customers(spark, folder, output, role=role).first()[2:4])
 
     assert seen_by("DATA_ANALYST") == ("[REDACTED]", "a**@mail.example")
     assert seen_by(" privacy_officer") == ("Ada", "ada@mail.example")
+    every_file = spark.read.parquet(f"{output}/customers/DATA_ANALYST", recursiveFileLookup=True)
+    assert [row.customer_name for row in every_file.collect()] == ["[REDACTED]"]
 
 
 def test_each_role_gets_a_folder_of_its_own(spark, example_with, output):
@@ -110,6 +112,8 @@ def test_sweeps_archive_each_row_once_and_write_deleted_rows_nowhere(spark, exam
     assert not Path(output, "archive/product_usage_events").exists()
     counts = {r["disposition"]: r["count"] for r in reported(spark, output, "sweep_counts")}
     assert counts == {"keep": 1, "archive": 3, "delete": 1}
+    to_purge = [r["path"] for r in reported(spark, output, "to_purge") if "customers" in r["name"]]
+    assert [spark.read.parquet(path).count() for path in to_purge] == [2, 2]
 
 
 def test_exports_go_out_once_and_held_rows_follow_their_approval(spark, example_with, output):
@@ -135,6 +139,28 @@ def test_exports_go_out_once_and_held_rows_follow_their_approval(spark, example_
         assert approved == {**billing, ("PARTNER_CRM", "a**@mail.example"): 1}
 
 
+def test_new_rows_under_old_ids_go_out_exactly_once(spark, example_with, output):
+    route = {"destination_jurisdiction": "US", "consumer_jurisdiction": "EU"}
+    ada = {**ADA, **route, "export_id": "x", "destination_system": "BILLING_BUREAU"}
+    bo = {**ada, "customer_name": "Bo", "email": "bo@mail.example"}
+    for staged in ([ada], [ada, bo, ada, bo], [ada, bo, ada, bo]):
+        jobs.governed_export(spark, example_with(customer_exports=staged), output)
+        sent = Counter(row["email"] for row in stored(spark, output, "outbox"))
+        assert sent == Counter(row["email"] for row in staged)
+
+
+def test_a_denial_by_default_stops_only_unlisted_routes(spark, example_with):
+    anywhere = {"destination_jurisdictions": ["*"], "consumer_jurisdictions": ["*"]}
+    route = {"destination_jurisdiction": "US", "consumer_jurisdiction": "EU"}
+    rules = [*TABLES["deployed_rules"], transfer("otherwise", EXPORTS, "deny", ["*"], **anywhere)]
+    staged = [{**route, "destination_system": system} for system in ("BILLING_BUREAU", "OTHER")]
+    found = jobs.governed_export(spark, example_with(deployed_rules=rules, customer_exports=staged))
+    assert {row[2:4] for row in found.collect()} == {
+        ("BILLING_BUREAU", "released"),
+        ("OTHER", "denied"),
+    }
+
+
 def test_a_denied_release_has_no_rows_but_a_record(spark, example_with, output):
     ban = rule("ban", EVENTS, "prohibited_use", {"uses": ["analytics"]})
     folder = example_with(

@@ -9,10 +9,11 @@ import pytest
 import yaml
 
 from tests import awkward
-from tests.example import rule
+from tests.example import CUSTOMERS, EVENTS, NOON, TICKETS, export_to, rule, use
 from tests.support import bag, by, database, dicts, stored, table_rows, write_tables
 from wardstone.operators.policies import serving_diff
 from wardstone.plans.audit import jobs as audit
+from wardstone.plans.decisions.jobs import authorize_requests
 from wardstone.plans.deployment import jobs as deployment
 from wardstone.plans.inputs import policies_now
 from wardstone.plans.policies import jobs
@@ -190,6 +191,8 @@ def test_compiled_rules_say_what_the_documents_say(spark, folder, current, outpu
         place = (row["policy_id"], row["full_table_name"])
         instruction = rules[row["instruction_id"] or row["rule_id"]]
         assert instruction["rule_type"] == "instruction"
+        assert row["priority"] in ("medium", "high", "critical")
+        assert 40 <= 100 * row["weight"] <= 95
         assert (instruction["policy_id"], instruction["full_table_name"]) == place
         if json.loads(row["rule_data"] or "{}").get("allowTraining") is False:
             bans.add(place)
@@ -201,6 +204,43 @@ def test_compiled_rules_say_what_the_documents_say(spark, folder, current, outpu
     }
 
 
+def test_requests_are_decided_from_compiled_rules(spark, example_with, output):
+    def policy(number, table, default, *rules):
+        spec = {
+            "enforcementMode": "enforce",
+            "priority": 160,
+            "selector": {"tables": [table]},
+            "accessControl": {"masking": {"type": "partial"}},
+            "transferGovernance": {"defaultEffect": default, "rules": list(rules)},
+            "meaningLayer": {"permittedUses": ["external_sharing"]},
+        }
+        body = yaml.safe_dump({"metadata": {"name": f"policy-{number}"}, "spec": spec})
+        return {"file_id": number, "committed_at": NOON, "content": "\n".join([*MARKERS[:2], body])}
+
+    crm = dict(zip(ROUTE_KEYS, (["export"], ["CRM"], ["US"], ["EU"])), effect="conditional")
+    files = [
+        policy(1, CUSTOMERS, "deny", crm),
+        policy(2, TICKETS, "deny"),
+        policy(3, EVENTS, "conditional"),
+    ]
+    jobs.policy_rule_compile(spark, example_with(policy_files=files), output)
+    rules = stored(spark, output, "deployed_rules")
+    mask = by("policy_id", [r for r in rules if r["rule_type"] == "column_masking"])["policy-1"]
+    assert mask["rule_data"] == '{"columns":["CUSTOMER_NAME","EMAIL"],"type":"partial_mask"}'
+    assert (mask["priority"], str(mask["weight"])) == ("critical", "0.95")
+
+    cases = [
+        (use("1", CUSTOMERS, **export_to("CRM")), "TRANSFER_CONDITIONAL"),
+        (use("2", CUSTOMERS, **export_to("OTHER")), "TRANSFER_DENIED"),
+        (use("3", TICKETS, **export_to("CRM")), "TRANSFER_DENIED"),
+        (use("4", EVENTS, **export_to("CRM")), "TRANSFER_DEFAULT"),
+        (use("5", TICKETS, intended_use="external_sharing", column_names=["x"]), "PERMITTED_USE"),
+    ]
+    folder = example_with(deployed_rules=rules, access_requests=[asked for asked, _ in cases])
+    decided = sorted(authorize_requests(spark, folder).collect())
+    assert [row.reason_codes for row in decided] == [reason for _, reason in cases]
+
+
 def test_reloading_twice_leaves_the_same_store(spark, folder, current, uses, deployed_uses, output):
     reloaded = {table for policy in current for table in policy.tables}
     rows = [(*use, "reloaded") for use in uses]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.example import CUSTOMERS, OFFICER, TABLES, column, export_to, rule, transfer, use
 from tests.support import assert_equals_statement, frame, plan_of, settings
-from wardstone.operators import decide, masking, row_access
+from wardstone.operators import as_of, decide, masking, quality, row_access
 from wardstone.operators.decide import authorize
 from wardstone.operators.joins import lookup
 from wardstone.operators.rulebook import Rulebook
@@ -15,7 +15,9 @@ from wardstone.plans.audit import jobs as audit
 from wardstone.plans.catalog import jobs as catalog
 from wardstone.plans.human_review import jobs as human_review
 from wardstone.plans.query_log import jobs as query_log
+from wardstone.plans.release_gate import jobs as release_gate
 from wardstone.plans.responses import jobs as responses
+from wardstone.sources.store import StoredTable
 from wardstone.sources.tables import read_table, spread
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -87,6 +89,14 @@ def test_retries_are_merged_before_their_first_shuffle(spark, sample_dir, job):
     assert "REPARTITION" not in plan
 
 
+@pytest.mark.parametrize("adaptive", [True, False], ids=["adaptive", "salted"])
+def test_a_lookup_matches_keys_of_different_types(spark, adaptive):
+    narrow, wide = numbered(spark, 50, "int(id % 5) AS key"), numbered(spark, 9, "id AS key")
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        assert lookup(narrow, wide, ["key"], "inner").count() == 50
+        assert lookup(wide, narrow, ["key"], "left_semi").count() == 5
+
+
 def test_a_lookup_is_split_even_between_aggregations_on_its_key(spark):
     rows = spark.range(0, 60_000, numPartitions=16).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     totals = rows.groupBy("key").count()
@@ -143,3 +153,40 @@ def test_a_reply_is_parsed_once_however_many_fields_are_read(spark, sample_dir):
 def test_only_small_inputs_are_spread(spark):
     assert "Exchange" in plan_of(spread(spark.range(0, 9, numPartitions=1), "id"))
     assert "Exchange" not in plan_of(spread(spark.range(0, 9, numPartitions=9), "id"))
+
+
+def test_the_product_of_tables_and_purposes_arises_after_the_last_join(spark, sample_dir):
+    steps = re.findall(r"Generate|Join", plan_of(audit.decision_coverage_gaps(spark, sample_dir)))
+    assert steps[:2] == ["Generate", "Join"]
+
+
+def test_a_request_probes_only_the_grids_that_reach_its_time(spark, sample_dir, monkeypatch):
+    probes = []
+
+    def watched(rows, *others):
+        probes.append(rows.count())
+        return lookup(rows, *others)
+
+    monkeypatch.setattr(as_of, "lookup", watched)
+    stamped = audit.request_snapshot_as_of(spark, sample_dir)
+    assert "BroadcastHashJoin" in plan_of(stamped) and "parseJson" not in plan_of(stamped)
+    assert probes[0] < 1.5 * stamped.count()
+
+
+def test_a_profile_shuffles_no_long_text(spark):
+    texts = numbered(spark, 30, "if(id = 0, NULL, repeat('é', 5000) || id % 3) AS body")
+    assert quality._cells(texts, 0).selectExpr("max(length(text))").first()[0] == 64
+    assert quality.column_profile({"t": texts}).collect() == [("t", "body", 30, 1, 3, 29 * 5001)]
+
+
+@pytest.mark.parametrize("job", [release_gate.change_gate_summary, responses.normalize_responses])
+def test_a_job_with_a_quarantine_reads_its_files_once(spark, sample_dir, monkeypatch, job):
+    read, write = [], StoredTable._write
+
+    def watched(table, rows, kind):
+        read.extend(rows.inputFiles())
+        write(table, rows, kind)
+
+    monkeypatch.setattr(StoredTable, "_write", watched)
+    job(spark, sample_dir)
+    assert sum("change_set_files" in path or "recorded_responses" in path for path in read) == 1

@@ -4,7 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from wardstone.sources.store import Store, shared_folder, stage
 
@@ -25,13 +25,23 @@ def test_a_replacement_hides_older_commits_without_removing_them(spark, output):
     assert [Path(path).is_dir() for path in table.superseded()] == [True, True]
 
 
+def test_a_plain_read_never_mixes_in_superseded_rows(spark, output):
+    table = Store(spark, output).table("numbers")
+    table.replace(spark.range(3))
+    table.replace(spark.range(1))
+    assert ids(spark.read.parquet(*table.current())) == [0]
+    assert ids(spark.read.schema("id bigint").parquet(table.path)) == []
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(table.path)
+
+
 def test_a_write_that_stops_midway_is_never_read(spark, output):
     table = Store(spark, output).table("numbers")
     table.replace(spark.range(1))
     with pytest.raises(SparkRuntimeException):
         table.replace(spark.range(4).where("assert_true(id < 3) IS NULL"))
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    spark.range(9).write.options(**unmarked).parquet(f"{table.path}/commit=000007-append")
+    spark.range(9).write.options(**unmarked).parquet(f"{table.path}/commit-000007-append")
     assert ids(table.read()) == [0]
     table.append(spark.range(1, 2))
     assert ids(table.read()) == [0, 1]

@@ -7,13 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.example import CUSTOMERS, rule, use
+from tests.example import CUSTOMERS, response, rule, use
 from tests.support import add_file, assert_equals_statement, frame, stored, write_tables
 from wardstone.operators import decision_log
 from wardstone.plans.inputs import decider
-from wardstone.sources.store import Store
+from wardstone.sources.store import Store, StoredTable
 from wardstone.streaming import jobs, runner
-from wardstone.streaming.merges import HourlyCounts
+from wardstone.streaming.merges import EvidenceLog, HourlyCounts
 
 STREAMED_TABLES = {
     "stream_request_decisions": ["access_requests"],
@@ -82,6 +82,25 @@ def test_hourly_counts_survive_a_stop_between_their_two_writes_and_housekeeping(
     assert sorted(row.request_id for row in after.log.read().collect()) == ["a", "b", "c", "d"]
 
 
+def test_an_evidence_batch_reads_nothing_and_may_repeat_after_compaction(
+    spark, output, monkeypatch
+):
+    log = EvidenceLog(Store(spark, output))
+
+    def merge(batch_no):
+        replies = [response(2 * batch_no + at, {"request_id": "e"}) for at in range(2)]
+        with monkeypatch.context() as patch:
+            patch.delattr(StoredTable, "read")
+            log.merge(frame(spark, replies, "recorded_responses"), batch_no)
+
+    for batch_no in range(3):
+        merge(batch_no)
+    log.compact()
+    merge(2)
+    assert [(row.log_id, row.times_logged) for row in log.read().collect()] == [(5, 6)]
+    assert log.evidence.read().count() == 2
+
+
 def test_masked_events_are_appended_once(spark, tmp_path, output):
     name = "product_usage_events"
     folder = write_tables(tmp_path / "data", **awkward.TABLES | {name: []})

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from wardstone.functions import request, verdicts
 from wardstone.functions.text import identifier
-from wardstone.operators import catalog, history
+from wardstone.operators import catalog, decision_log, explanations, history
 from wardstone.operators.discovery import Search
 from wardstone.operators.rulebook import TABLE
 from wardstone.plans.inputs import decider, evidence, requests_of
+from wardstone.sources.store import Store
 from wardstone.sources.tables import read_table
 
 
@@ -37,14 +38,19 @@ class DecisionLayer:
         return self._read("governed_tables").where(Search(**filters).condition())
 
     def context(self, table_name: str) -> DataFrame:
-        """A table's policy summary, business context, lineage, retention and contacts."""
+        """A table's policy summary, business context, lineage, retention and contacts.
+
+        As for ``rules`` and ``column_meaning``, ``status`` is ``error`` if it isn't governed.
+        """
         tables, rules = (self._read(n, table_name) for n in ("governed_tables", "deployed_rules"))
-        return catalog.decision_context(tables, rules)
+        return self._or_error(table_name, catalog.decision_context(tables, rules))
 
-    def rules(self, table_name: str) -> DataFrame:
-        """A table's usage, validation and transfer rules."""
+    def rules(self, table_name: str, column_names: Sequence[str] = ()) -> DataFrame:
+        """A table's usage, validation and transfer rules, or those that bear on some columns."""
         tables, rules = (self._read(n, table_name) for n in ("governed_tables", "deployed_rules"))
-        return catalog.table_rules(tables, rules)
+        if column_names:
+            rules = catalog.rules_on_columns(rules, column_names)
+        return self._or_error(table_name, catalog.table_rules(tables, rules))
 
     def column_meaning(self, table_name: str, column_names: Sequence[str] = ()) -> DataFrame:
         """The meaning of the named columns of a table, or of all of them."""
@@ -65,6 +71,16 @@ class DecisionLayer:
         asked = requests_of(self.spark, {"request_id": evidence_id, "evidence_id": evidence_id})
         return history.explain(asked, evidence(self.spark, self.data_dir, log)).drop("request_id")
 
+    def explain_fully(self, evidence_id: str, log: str) -> DataFrame:
+        """The rules, instructions, scores and columns to mask that were logged with a decision."""
+        logged = decision_log.read_log(decision_log.open_log(Store(self.spark, log)))
+        return explanations.flattened(logged.where(F.col("evidence_id") == evidence_id))
+
+    def _or_error(self, table_name: str, found: DataFrame) -> DataFrame:
+        asked = self._request(table_name=table_name).select(request.table().alias(TABLE))
+        answered = asked.join(found.withColumn("status", F.lit("ok")), TABLE, "left")
+        return answered.fillna("error", ["status"])
+
     def _read(self, name: str, about: str | None = None) -> DataFrame:
         rows = read_table(self.spark, self.data_dir, name)
         return rows if about is None else rows.where(F.col(TABLE) == identifier(F.lit(about)))

@@ -32,6 +32,7 @@ class Fact(IntFlag):
     USE_PERMITTED = auto()
     USE_PROHIBITED = auto()
     TRANSFERS_LIMITED = auto()
+    UNLISTED_ROUTES_DENIED = auto()
     ROUTE_DENIED = auto()
     ROUTE_CONDITIONAL = auto()
     NEEDS_APPROVAL = auto()
@@ -65,6 +66,7 @@ LADDER = (
     Step(verdicts.CONTEXT_REQUIRED, Fact.EXPORT, unless=Fact.ROUTE_GIVEN),
     Step(verdicts.TRANSFER_DENIED, Fact.ROUTE_DENIED),
     Step(verdicts.TRANSFER_CONDITIONAL, Fact.ROUTE_CONDITIONAL),
+    Step(verdicts.TRANSFER_DENIED, Fact.EXPORT | Fact.UNLISTED_ROUTES_DENIED),
     Step(verdicts.TRANSFER_DEFAULT, Fact.EXPORT | Fact.TRANSFERS_LIMITED),
     Step(verdicts.NO_MATCHING_RULE, unless=Fact.USE_PERMITTED),
     Step(verdicts.MASKING_REQUIRED, Fact.EXPOSING),

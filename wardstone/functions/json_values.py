@@ -7,23 +7,39 @@ Paths are dotted keys such as ``data.decision``; the empty path is the value its
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import secrets
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstone.functions.text import ColumnOrName, non_empty
 
+# Spark stops reading after the first value. A marker that no input can know exposes what trails it.
+_END_MARKER = secrets.token_hex(12)
+
 
-def parse(text: ColumnOrName) -> Column:
-    """JSON text as a variant; null if the text is unreadable or repeats a key.
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of repeated keys win. Spark has only a session setting for this.
 
-    The result is a one-row generator, to be used directly in ``select`` or ``withColumn``. That
-    keeps later filters from being pushed below it, where each would parse the text again.
+    Without it such text is unreadable, and a rule that repeats a key would forbid nothing.
     """
-    # Spark stops reading after the first value. An end marker exposes trailing garbage.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def with_parsed(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add the JSON in the column ``text`` as the variant ``name``, null if it is unreadable."""
+    allow_repeated_keys(rows.sparkSession)
+    return rows.withColumn(name, _parsed(text))
+
+
+@cache
+def _parsed(text: str) -> Column:
+    """A one-row generator, so that later filters aren't pushed below it to parse the text again."""
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
 
     def unwrap(value: Column) -> Column:
-        complete = F.try_variant_get(value, "$[1]", "string") == "end"
+        complete = F.try_variant_get(value, "$[1]", "string") == _END_MARKER
         return F.when(complete, F.try_variant_get(value, "$[0]", "variant"))
 
     return F.explode(F.transform(F.array(marked), unwrap))

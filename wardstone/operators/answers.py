@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from wardstone.functions import request, verdicts
 from wardstone.functions.routing import route
 from wardstone.functions.text import ColumnOrName, or_no_entries
-from wardstone.operators import catalog, query_log, trace
-from wardstone.operators.decide import authorize, validate, with_request_fields
+from wardstone.operators import catalog, query_log
+from wardstone.operators.decide import validate, with_request_fields
+from wardstone.operators.explanations import SCORES, decide_and_explain, sentences
 from wardstone.operators.joins import join_by_request, stack
 from wardstone.operators.replies import AUTHORIZE_TOOL, VALIDATE_TOOL
 from wardstone.operators.rulebook import TABLE, Rulebook
+from wardstone.operators.snapshots import Snapshot
 from wardstone.sources.store import stage
 
 
-def authorization_replies(requests: DataFrame, rulebook: Rulebook, rules: DataFrame) -> DataFrame:
+def authorization_replies(requests: DataFrame, snapshot: Snapshot) -> DataFrame:
     """One reply per request, with conditions, obligations, instructions and the rule trace."""
     context = {
         "table_name": request.table(),
@@ -30,28 +32,29 @@ def authorization_replies(requests: DataFrame, rulebook: Rulebook, rules: DataFr
     }
     echoed = (*context, "actor_role", "destination", "consumer_jurisdiction")
     asked = requests.withColumns(context)
-    decided = with_request_fields(authorize(requests, rulebook, ["request_id"]), asked, *echoed)
-    explained = join_by_request(decided, _explanations(requests, rulebook, rules), "left")
+    decided = decide_and_explain(requests, snapshot, F.lit(False), ["request_id"])
+    explained = with_request_fields(decided, asked, *echoed).select("*", "explanation.*")
     denial = F.when(F.col("decision") == verdicts.DENY, verdicts.rationale()).otherwise("")
     data = _object(
         *echoed,
         "decision",
-        "trace",
+        "rationale",
+        "conditions",
+        "columns_to_mask",
+        "obligations",
         decision_id=verdicts.evidence_id("request_id"),
         reason_codes=F.split("reason_codes", ","),
-        rationale=verdicts.rationale(),
-        matched_instructions=or_no_entries("matched_instructions"),
-        conditions=_sentences(verdicts.required_controls()),
-        prohibitions=_sentences(denial),
-        obligations=_sentences(verdicts.obligations()),
+        matched_instructions=F.col("instructions"),
+        prohibitions=sentences(denial),
+        trace=_object("rules_evaluated", *SCORES, rules_by_precedence=F.col("rule_ids")),
         agent_action=_object(type=route("use_action"), message=verdicts.next_step()),
     )
-    return _replies(explained, AUTHORIZE_TOOL, verdicts.lookup_status(), data)
+    return _replies(explained, snapshot, AUTHORIZE_TOOL, verdicts.lookup_status(), data)
 
 
-def validation_replies(queries: DataFrame, rulebook: Rulebook) -> DataFrame:
+def validation_replies(queries: DataFrame, snapshot: Snapshot) -> DataFrame:
     """One reply per statement, with the tables and columns it reaches and the findings."""
-    validated = stage(validate(queries, rulebook, ["request_id"]).drop("first_table"))
+    validated = stage(validate(queries, snapshot.rulebook, ["request_id"]).drop("first_table"))
     context = {
         "sql": F.col("sql_text"),
         "operation": request.operation(),
@@ -59,7 +62,7 @@ def validation_replies(queries: DataFrame, rulebook: Rulebook) -> DataFrame:
     }
     echoed = (*context, "actor_role")
     decided = with_request_fields(validated, queries.withColumns(context), *echoed)
-    audits = _audits(queries, validated, rulebook)
+    audits = _audits(queries, validated, snapshot.rulebook)
     data = _object(
         *echoed,
         validation_id=verdicts.evidence_id("request_id"),
@@ -75,24 +78,7 @@ def validation_replies(queries: DataFrame, rulebook: Rulebook) -> DataFrame:
         ),
     )
     audited = join_by_request(decided, audits, "left")
-    return _replies(audited, VALIDATE_TOOL, route("query_status"), data)
-
-
-def _explanations(requests: DataFrame, rulebook: Rulebook, rules: DataFrame) -> DataFrame:
-    scores = (
-        f"coalesce(max(weight) FILTER (WHERE effect = '{effect}'), 0) AS {effect}_score"
-        for effect in trace.EFFECTS
-    )
-    instructions = """sort_array(collect_set(
-            (instruction_id AS id, instruction_title AS title,
-             instruction_description AS description, instruction_policy AS policy_id))
-        FILTER (WHERE instruction_policy IS NOT NULL)) AS matched_instructions"""
-    in_order = "sort_array(collect_list((precedence, rule_id))).rule_id AS rules_by_precedence"
-    return (
-        trace.rule_trace(requests, rulebook, rules)
-        .groupBy("request_id")
-        .agg(F.expr(instructions), F.expr(f"({in_order}, {', '.join(scores)}) AS trace"))
-    )
+    return _replies(audited, snapshot, VALIDATE_TOOL, route("query_status"), data)
 
 
 def _audits(queries: DataFrame, validated: DataFrame, rulebook: Rulebook) -> DataFrame:
@@ -125,8 +111,10 @@ def _audits(queries: DataFrame, validated: DataFrame, rulebook: Rulebook) -> Dat
     return stack(entries).groupBy("request_id").agg(*map(F.expr, lists))
 
 
-def _replies(decided: DataFrame, tool_name: str, status: Column, data: Column) -> DataFrame:
-    body = F.to_json(_object("request_id", status=status, data=data))
+def _replies(
+    decided: DataFrame, snapshot: Snapshot, tool_name: str, status: Column, data: Column
+) -> DataFrame:
+    body = F.to_json(_object("request_id", **snapshot.stamp(), status=status, data=data))
     return decided.select(
         "request_id", F.lit(tool_name).alias("tool_name"), "decision", body.alias("body")
     )
@@ -134,7 +122,3 @@ def _replies(decided: DataFrame, tool_name: str, status: Column, data: Column) -
 
 def _object(*columns: ColumnOrName, **fields: Column) -> Column:
     return F.struct(*columns, *(value.alias(name) for name, value in fields.items()))
-
-
-def _sentences(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\S[^.]*\."), 0)

@@ -33,7 +33,7 @@ TRANSFER_DEMANDS = {
     "requires_anonymization": Fact.NEEDS_ANONYMIZATION,
 }
 
-_RAISED_KEY = ("_table", "_topic", "_subject")
+RAISED_KEY = ("_table", "_topic", "_subject")
 
 
 class Decider(Protocol):
@@ -80,7 +80,7 @@ def decide_few(
     requests: DataFrame, rulebook: Rulebook, by_sql: Column, keep: Sequence[str]
 ) -> DataFrame:
     """``decide`` for a small batch: only the rules of the tables that it names are worked out."""
-    named = _raised_subjects(requests, by_sql, []).selectExpr(f"_table AS {TABLE}").distinct()
+    named = raised_subjects(requests, by_sql, []).selectExpr(f"_table AS {TABLE}").distinct()
     return decide(requests, rulebook.among(named), by_sql, keep)
 
 
@@ -110,17 +110,17 @@ def found_facts(
         .groupBy(*SUBJECT_KEY, "exempt_roles")
         .agg(*(F.bit_or(name).alias(name) for name in rulebooks), F.lit(True).alias("_stated"))
     )
-    raised = _raised_subjects(requests, by_sql, keep)
+    raised = raised_subjects(requests, by_sql, keep)
     applies = "_stated AND array_contains(exempt_roles, _role) IS NOT TRUE"
     # The row of the table itself always stays, so a request that matches nothing is still there.
     return (
-        lookup(raised, stated, dict(zip(SUBJECT_KEY, _RAISED_KEY)))
+        lookup(raised, stated, dict(zip(SUBJECT_KEY, RAISED_KEY)))
         .where(f"_topic = {Topic.TABLE} OR {applies}")
         .withColumns({name: F.expr(f"_own_facts | coalesce({name}, 0)") for name in rulebooks})
     )
 
 
-def _raised_subjects(requests: DataFrame, by_sql: Column, keep: Sequence[str]) -> DataFrame:
+def raised_subjects(requests: DataFrame, by_sql: Column, keep: Sequence[str]) -> DataFrame:
     """One row per request, table and subject. A subject's place in the list tells its topic."""
     left_out = {
         name: F.expr(f"CAST(NULL AS {data_type})")
@@ -162,7 +162,9 @@ def _what_is_asked() -> tuple[Column, ...]:
     tables = either(F.array_distinct(sql_text.table_mentions("_code")), F.array(request.table()))
     names = either(sql_text.selected_names("_code"), F.col("column_names"))
     everything = either(sql_text.has_star("_code"), request.wants_all_columns())
-    subjects = F.concat(request.subjects(), F.array(F.when(everything, "")), or_no_entries(names))
+    # The subject of all columns says whatever a single column's would.
+    by_name = F.concat(F.array(F.lit(None)), or_no_entries(names))
+    subjects = F.concat(request.subjects(), F.when(everything, F.lit([""])).otherwise(by_name))
     own_facts = {
         Fact.QUERY: "_by_sql",
         Fact.MARKETING: request.is_marketing(),

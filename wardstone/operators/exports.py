@@ -11,16 +11,18 @@ from wardstone.functions.text import first_hit, or_zero
 from wardstone.operators.decide import authorize
 from wardstone.operators.joins import lookup
 from wardstone.operators.reviews import latest_reviews, verdict
-from wardstone.operators.rulebook import ROUTE, TABLE, Rulebook, route_terms
+from wardstone.operators.rulebook import DENIES_BY_DEFAULT, ROUTE, TABLE, Rulebook, route_terms
 
 RELEASED = "outcome = 'released'"
 
 # A route that no conditional rule covers needs both approval and anonymization.
 _UNLISTED = "route_conditional IS NOT TRUE"
 
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 OUTCOMES = (
     ("_route IS NULL", "needs_context"),
-    ("route_denied", "denied"),
+    (f"route_denied OR {_UNLISTED} AND _denied_by_default", "denied"),
     (f"({_UNLISTED} OR requires_approval) AND approved IS NULL", "held"),
     ("true", "released"),
 )
@@ -61,7 +63,9 @@ def with_outcome(staged: DataFrame, rules: DataFrame, reviews: DataFrame) -> Dat
         "request_id AS export_batch_id", "true AS approved"
     )
     routed = staged.withColumn("_route", request.route(*ROUTE))
-    ruled = lookup(routed, route_terms(rules), {"route": "_route"})
+    ruled = lookup(routed, route_terms(rules), {"route": "_route"}).withColumn(
+        "_denied_by_default", F.lit(not rules.where(DENIES_BY_DEFAULT).isEmpty())
+    )
     return (
         lookup(ruled, approved, ["export_batch_id"])
         .withColumn("outcome", first_hit(OUTCOMES))
@@ -84,10 +88,24 @@ def protect_identities(governed: DataFrame) -> DataFrame:
     )
 
 
+def with_row_digest(governed: DataFrame, secret: str) -> DataFrame:
+    """Add a ``row_digest`` of all staged values, since ids repeat with other values.
+
+    Without the secret, a recipient can't use it to confirm a guess at an anonymized identity.
+    """
+    staged = F.to_json(F.struct(*governed.drop("outcome", "anonymized").columns), _EXACT_TIMES)
+    digest = F.when(F.expr(RELEASED), F.sha2(F.concat(F.lit(secret), staged), 256))
+    return governed.withColumn("row_digest", digest)
+
+
 def not_yet_sent(released: DataFrame, sent: DataFrame) -> DataFrame:
-    """The released rows that haven't gone out before, even if they would now look different."""
-    key = ["export_id", "export_batch_id", "customer_id", *ROUTE]
-    return lookup(released, sent.select(*key).distinct(), key, "left_anti", nulls_match=True)
+    """The released rows that haven't gone out before, even if they would now look different.
+
+    A row that is staged three times and was sent once goes out twice more.
+    """
+    owed = released.select("row_digest").exceptAll(sent.select("row_digest"))
+    rows = released.dropDuplicates(["row_digest"])
+    return lookup(owed, rows, ["row_digest"], "inner").select(*released.columns)
 
 
 def manifest(governed: DataFrame) -> DataFrame:

@@ -33,15 +33,12 @@ def masks_of(columns: DataFrame, full_table_name: str, names: Sequence[str]) ->
     """The masks of the named columns of a table. It fetches at most one row for each name."""
     by_catalog_name = {name.upper(): name for name in names}
     wanted = (F.col(TABLE) == full_table_name) & F.col("column_name").isin(*by_catalog_name)
-    found = (
-        columns.where(wanted & F.isnotnull("masking_type"))
-        .withColumn("settings", js.parse("masking_config"))
-        .select(
-            "column_name",
-            "masking_type",
-            is_true(js.boolean("settings", "visible_domain")),
-            or_no_entries("exempt_roles"),
-        )
+    masked = columns.where(wanted & F.isnotnull("masking_type"))
+    found = js.with_parsed(masked, "settings", "masking_config").select(
+        "column_name",
+        "masking_type",
+        is_true(js.boolean("settings", "visible_domain")),
+        or_no_entries("exempt_roles"),
     )
     return {by_catalog_name[name]: Mask(*mask) for name, *mask in found.collect()}
 

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from wardstone.functions.text import joined, sorted_set
 from wardstone.operators.joins import latest, lookup, stack
 from wardstone.operators.rulebook import (
+    ANY_OTHER,
+    IS_DEFAULT,
+    ROUTE,
     ROUTE_LISTS,
     TABLE,
     explode_routes,
@@ -40,6 +43,7 @@ SETTING_PATHS = {
 
 # For each rule type with settings: the part of a document that gives rise to it, and the settings.
 _MEANING = "spec.meaningLayer"
+_MASK = "spec.accessControl.masking.type"
 RULE_SOURCES = {
     "instruction": ("policy_id", "'version', version"),
     "permitted_use": (
@@ -55,9 +59,18 @@ RULE_SOURCES = {
         f"'allowTraining', {_MEANING}.aiGovernance.allowTraining,"
         f" 'allowInference', {_MEANING}.aiGovernance.allowInference",
     ),
-    "column_masking": ("spec.accessControl.masking", "'type', spec.accessControl.masking.type"),
+    "column_masking": (
+        "spec.accessControl.masking",
+        "'columns', coalesce(personal_columns, array()),"
+        f" 'type', if({_MASK} = 'partial', 'partial_mask', {_MASK})",
+    ),
 }
 
+# A document's priority, which runs from about 40 to 160, on the two scales of deployed rules.
+_PRIORITY = """CASE WHEN spec.priority >= 120 THEN 'critical' WHEN spec.priority >= 100 THEN 'high'
+                    ELSE 'medium' END"""
+_WEIGHT = "0.40 + (least(greatest(spec.priority, 40), 160) - 40) * 0.55 / 120"
+
 
 def current_policies(parsed: DataFrame) -> DataFrame:
     """The last valid file of each policy. A later broken file never displaces it."""
@@ -112,21 +125,27 @@ def table_settings(policies: DataFrame) -> DataFrame:
     return settings.withColumns({name: joined(sorted_set(name)) for name in lists})
 
 
-def deployable_rules(policies: DataFrame) -> DataFrame:
+def deployable_rules(policies: DataFrame, columns: DataFrame) -> DataFrame:
     """The policies as rows of ``deployed_rules``, ready for a ``Rulebook``.
 
     On each table that it selects, a policy puts one instruction and a rule for each thing that it
-    says. Its priority out of 100 is their weight. Ids depend only on a rule's place, so compiling
-    again gives the same ones.
+    says. Masking applies to the table's ``columns`` that are personal or masked already. A default
+    effect other than ``allow`` becomes a transfer rule for all unlisted routes, which denies them
+    unless it is ``conditional``. Ids depend only on a rule's place, so they stay the same.
     """
     sections = ", ".join(
         f"'{rule_type}', nvl2({needed}, to_json(named_struct({settings})), NULL)"
         for rule_type, (needed, settings) in RULE_SOURCES.items()
     )
-    stated = policies.selectExpr(
+    personal = (
+        columns.where("is_pii OR masking_type IS NOT NULL")
+        .groupBy(TABLE)
+        .agg(F.sort_array(F.collect_set("column_name")).alias("personal_columns"))
+    )
+    stated = lookup(per_table(policies), personal, [TABLE]).selectExpr(
         "*", f"stack({len(RULE_SOURCES)}, {sections}) AS (rule_type, rule_data)"
     ).where("rule_data IS NOT NULL")
-    transfers = _listed_transfers(policies).withColumn("rule_type", F.lit("transfer"))
+    transfers = per_table(stack([_listed_transfers(policies), _default_transfers(policies)]))
 
     def rule_id(rule_type: str, rule_no: str) -> str:
         place = f"to_json(array(policy_id, {TABLE}, {rule_type}, string({rule_no})))"
@@ -137,13 +156,13 @@ def deployable_rules(policies: DataFrame) -> DataFrame:
         "rule_id": rule_id("rule_type", "rule_no"),
         "instruction_id": f"if(rule_type = 'instruction', NULL, {instruction})",
         "enforcement_mode": "spec.enforcementMode",
-        "priority": "string(spec.priority)",
-        "weight": "try_cast(spec.priority / 100 AS decimal(4,2))",
+        "priority": _PRIORITY,
+        "weight": f"CAST({_WEIGHT} AS decimal(4,2))",
         "title": "if(rule_type = 'instruction', policy_id, NULL)",
         "description": "if(rule_type = 'instruction', metadata.description, NULL)",
     }
     return (
-        per_table(stack([stated, transfers]))
+        stack([stated, transfers.withColumn("rule_type", F.lit("transfer"))])
         .withColumns({name: F.expr(value) for name, value in fields.items()})
         .select(*StructType.fromDDL(SCHEMAS["deployed_rules"]).names)
     )
@@ -155,7 +174,8 @@ def serving_diff(policies: DataFrame, rules: DataFrame) -> DataFrame:
     Both directions come out of one aggregation over the facts of both sides.
     """
     documented = _facts(usage_rules(policies), transfer_rules(policies))
-    deployed = _facts(listed_uses(rules), explode_routes(of_type(rules, "transfer"), F.upper))
+    listed = of_type(rules, "transfer").where(f"NOT ({IS_DEFAULT})")
+    deployed = _facts(listed_uses(rules), explode_routes(listed, F.upper))
     return (
         stack([documented.withColumn("documented", F.lit(True)), deployed])
         .groupBy(*deployed.columns)
@@ -185,6 +205,20 @@ def _listed_transfers(policies: DataFrame) -> DataFrame:
     )
 
 
+def _default_transfers(policies: DataFrame) -> DataFrame:
+    """One transfer rule per policy that restricts the routes which it doesn't list."""
+    stated = "lower(trim(spec.transferGovernance.defaultEffect))"
+    return policies.where(f"{stated} != 'allow'").selectExpr(
+        "*",
+        "0 AS rule_no",
+        f"if({stated} = 'conditional', 'conditional', 'deny') AS effect",
+        "array('export') AS operations",
+        *(f"array('{ANY_OTHER}') AS {ROUTE_LISTS[part]}" for part in ROUTE),
+        "true AS requires_approval",
+        "true AS requires_anonymization",
+    )
+
+
 def _facts(uses: DataFrame, routes: DataFrame) -> DataFrame:
     route = F.concat_ws("|", F.coalesce("effect", F.lit("")), *ROUTE_LISTS)
     return uses.selectExpr("policy_id", TABLE, "rule_type", "use_name AS fact").union(

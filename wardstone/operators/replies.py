@@ -28,7 +28,7 @@ def parse_replies(responses: DataFrame, *tools: str) -> DataFrame:
     """Add the parsed ``reply`` and whether it is ``readable``, which means a JSON object."""
     if tools:
         responses = responses.where(F.col("tool_name").isin(*tools))
-    parsed = spread(responses, "log_id").withColumn(REPLY, js.parse("body"))
+    parsed = js.with_parsed(spread(responses, "log_id"), REPLY, "body")
     return parsed.withColumn("readable", js.is_object(REPLY))
 
 
@@ -37,8 +37,8 @@ def readable_replies(responses: DataFrame, *tools: str) -> DataFrame:
     return parse_replies(responses, *tools).where("readable")
 
 
-def flatten(replies: DataFrame) -> DataFrame:
-    """Decision, evidence ids, reasons and rationale of each reply."""
+def flatten(replies: DataFrame, *extras: Column) -> DataFrame:
+    """Decision, evidence ids, reasons and rationale of each reply, and any ``extras``."""
     return replies.select(
         "log_id",
         reply.text("status").alias("status"),
@@ -48,6 +48,7 @@ def flatten(replies: DataFrame) -> DataFrame:
         reply.validation_id().alias("validation_id"),
         reply.reason_codes().alias("reason_codes"),
         reply.rationale().alias("rationale"),
+        *extras,
     )
 
 

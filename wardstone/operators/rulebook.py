@@ -24,6 +24,8 @@ from wardstone.sources.tables import read_table
 
 TABLE = "full_table_name"
 
+RULEBOOK_TABLES = ("governed_tables", "column_details", "deployed_rules")
+
 USE_RULES = ("permitted_use", "prohibited_use")
 
 # The rule types of each family.
@@ -47,6 +49,11 @@ ROUTE = ("destination_system", "destination_jurisdiction", "consumer_jurisdictio
 
 ENFORCED = "enforcement_mode <=> 'enforce'"
 
+# A transfer rule with nothing but this in each part of its route covers the routes no other lists.
+ANY_OTHER = "*"
+IS_DEFAULT = " AND ".join(f"{ROUTE_LISTS[part]} <=> array('{ANY_OTHER}')" for part in ROUTE)
+DENIES_BY_DEFAULT = f"rule_type = 'transfer' AND effect = 'deny' AND {ENFORCED} AND {IS_DEFAULT}"
+
 # Where rules and requests meet; see ``request.Topic``.
 SUBJECT_KEY = (TABLE, "topic", "subject")
 
@@ -69,14 +76,12 @@ def recased_set(values: Column | str, recase: Callable[[Column], Column]) -> Col
 
 def with_settings(rules: DataFrame) -> DataFrame:
     """Deployed rules with ``rule_data`` parsed to ``settings``, ``uses`` and ``allow_training``."""
-    parsed, *fields = _settings()
-    return rules.select("*", parsed).select("*", *fields)
+    return js.with_parsed(rules, "settings", "rule_data").select("*", *_settings())
 
 
 @cache
 def _settings() -> tuple[Column, ...]:
     return (
-        js.parse("rule_data").alias("settings"),
         recased_set(js.strings("settings", "uses"), F.lower).alias("uses"),
         js.boolean("settings", "allowTraining").alias("allow_training"),
     )
@@ -140,8 +145,7 @@ class Rulebook:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> Rulebook:
         """From the three input tables as they are now."""
-        names = ("governed_tables", "column_details", "deployed_rules")
-        return cls.of(*(read_table(spark, data_dir, name) for name in names))
+        return cls.of(*(read_table(spark, data_dir, name) for name in RULEBOOK_TABLES))
 
     @classmethod
     def served(cls, store: Store) -> Rulebook:
@@ -191,6 +195,13 @@ class Rulebook:
         routes = export_routes(self.transfer_rules)
         return routes.selectExpr("*", f"{Topic.ROUTE} AS topic", "route AS subject")
 
+    def mask_subjects(self) -> DataFrame:
+        """Each masked column under its own name, and again as one of all its table's columns."""
+        return self.columns.where("masking_type IS NOT NULL").selectExpr(
+            "*",
+            f"stack(2, {Topic.COLUMN}, column_name, {Topic.ALL_COLUMNS}, '') AS (topic, subject)",
+        )
+
     def facts(self) -> DataFrame:
         """The ``facts`` that each entry states about a subject, for all but its ``exempt_roles``.
 
@@ -199,17 +210,15 @@ class Rulebook:
         """
         whole_table = (TABLE, f"{Topic.TABLE} AS topic", "'' AS subject")
         limiting = self.transfer_rules.where(ENFORCED)
+        limits = f"if({DENIES_BY_DEFAULT}, {Fact.UNLISTED_ROUTES_DENIED}, 0)"
         routes = self.route_subjects().where(ENFORCED)
-        masks = self.columns.where("masking_type IS NOT NULL").selectExpr(
-            TABLE,
-            f"stack(2, {Topic.COLUMN}, column_name, {Topic.ALL_COLUMNS}, '') AS (topic, subject)",
-            f"{Fact.EXPOSING} AS facts",
-            "sort_array(exempt_roles) AS exempt_roles",
+        masks = self.mask_subjects().selectExpr(
+            *SUBJECT_KEY, f"{Fact.EXPOSING} AS facts", "sort_array(exempt_roles) AS exempt_roles"
         )
         return stack(
             [
                 self.tables.selectExpr(*whole_table, f"{Fact.GOVERNED} AS facts"),
-                limiting.selectExpr(*whole_table, f"{Fact.TRANSFERS_LIMITED} AS facts"),
+                limiting.selectExpr(*whole_table, f"{Fact.TRANSFERS_LIMITED} | {limits} AS facts"),
                 self.usage_subjects().select(*SUBJECT_KEY, _usage_facts()),
                 routes.select(*SUBJECT_KEY, _route_facts()),
                 masks,

@@ -40,7 +40,7 @@ _MEANING = (
 
 def catalog_tables(tables: DataFrame, columns: DataFrame) -> dict[str, DataFrame]:
     """The three serving tables that come from the catalogue, by name."""
-    typed_columns = columns.withColumn("settings", js.parse("masking_config")).withColumn(
+    typed_columns = js.with_parsed(columns, "settings", "masking_config").withColumn(
         "visible_domain", js.boolean("settings", "visible_domain")
     )
     return {
@@ -129,4 +129,4 @@ def without_tables(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     if TABLE in rows.columns:
         return rows.where(~is_true(F.col(TABLE).isin(*names)))
     concerned = js.string("reply", "data.table_name").isin(*names)
-    return rows.withColumn("reply", js.parse("body")).where(~is_true(concerned)).drop("reply")
+    return js.with_parsed(rows, "reply", "body").where(~is_true(concerned)).drop("reply")

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstone.functions.request import AUTHORIZATION
 from wardstone.functions.routing import drift
-from wardstone.operators import history, policies, replies, trace
+from wardstone.operators import decision_log, explanations, history, policies, replies, trace
 from wardstone.operators.decide import authorize
 from wardstone.operators.rulebook import Rulebook
-from wardstone.plans.inputs import decidable_requests, evidence, parsed_policies, policies_now
+from wardstone.plans.inputs import (
+    decidable_requests,
+    evidence,
+    explaining_decider,
+    parsed_policies,
+    policies_now,
+)
 from wardstone.sources.policy_documents import VALID
+from wardstone.sources.store import Store
 from wardstone.sources.tables import read_requests, read_table
 
 
@@ -48,6 +57,21 @@ def explain_decisions(spark: SparkSession, data_dir: str, *, log: str | None = N
     return history.explain(questions, evidence(spark, data_dir, log))
 
 
+def decision_explanations(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, ids: Sequence[str] = ()
+) -> DataFrame:
+    """Explain decisions in full by evidence id: rules, instructions, scores, columns to mask.
+
+    Requests that the ``decision_log`` lacks are decided and logged first. All explanations, or
+    those of the evidence ``ids``, are then read from the log, so later rules don't change them.
+    """
+    log = decision_log.open_log(Store(spark, output))
+    requests = decidable_requests(spark, data_dir)
+    decision_log.append_new(log, requests, explaining_decider(spark, data_dir))
+    explained = explanations.flattened(decision_log.read_log(log))
+    return explained.where(F.col("evidence_id").isin(*ids)) if ids else explained
+
+
 def decision_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll decisions up by table, use and role, with subtotals, for an audit dashboard."""
     requests = read_requests(spark, data_dir, AUTHORIZATION)

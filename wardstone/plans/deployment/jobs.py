@@ -114,7 +114,8 @@ def serving_tables_cleanup(
 ) -> DataFrame:
     """Take ``tables`` out of governance: out of the stored catalogue, rules and reply log.
 
-    A store that doesn't exist yet starts as a copy of its input. Returns each store's row counts.
+    A store that doesn't exist yet starts as a copy of its input. Returns each store's row counts,
+    and reports in ``to_purge`` the superseded folders that still hold the removed rows.
     """
     store = Store(spark, output)
 
@@ -130,7 +131,9 @@ def serving_tables_cleanup(
             "count(remains) AS rows_after",
         )
 
-    return stack(side_by_side(spark, *(partial(clean, name) for name in CLEANED_STORES)))
+    counts = side_by_side(spark, *(partial(clean, name) for name in CLEANED_STORES))
+    store.report_superseded(*CLEANED_STORES)
+    return stack(counts)
 
 
 def deployment_smoke_check(spark: SparkSession, data_dir: str) -> DataFrame:

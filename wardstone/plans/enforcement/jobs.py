@@ -6,10 +6,10 @@ rows: what the catalogue says about a table is fetched first and becomes filters
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from wardstone.operators.joins import stack
 from wardstone.operators.rulebook import ROUTE, TABLE, Rulebook
 from wardstone.plans.inputs import requests_of
 from wardstone.sources.schemas import GOVERNED_DATA, catalog_name
-from wardstone.sources.store import Store, side_by_side
+from wardstone.sources.store import Store, for_role, side_by_side
 from wardstone.sources.tables import literal_rows, read_table
 
 ANALYST = "DATA_ANALYST"
@@ -48,17 +48,19 @@ EXTRACTS = {
 def masked_customers(
     spark: SparkSession, data_dir: str, output: str | None = None, *, role: str = ANALYST
 ) -> DataFrame:
-    """Publish ``customers`` as ``role`` may see them, each column masked as the catalogue says."""
+    """Publish ``customers/<role>``, each column masked for the role as the catalogue says."""
     rows, masks = _with_masks(spark, data_dir, "customers")
-    return Store(spark, output).publish("customers", masking.mask_rows(rows, masks, role))
+    masked = masking.mask_rows(rows, masks, role)
+    return Store(spark, output).publish(for_role("customers", role), masked)
 
 
 def masked_usage_events(
     spark: SparkSession, data_dir: str, output: str | None = None, *, role: str = ANALYST
 ) -> DataFrame:
-    """Publish ``product_usage_events`` with identifiers masked so they still count and join."""
+    """Publish ``product_usage_events/<role>``, with masked ids that still count and join."""
     rows, masks = _with_masks(spark, data_dir, EVENTS)
-    return Store(spark, output).publish(EVENTS, masking.mask_rows(rows, masks, role))
+    masked = masking.mask_rows(rows, masks, role)
+    return Store(spark, output).publish(for_role(EVENTS, role), masked)
 
 
 def masked_tickets_by_role(
@@ -70,7 +72,7 @@ def masked_tickets_by_role(
 ) -> DataFrame:
     """Publish ``support_tickets/<role>`` for each role; only exempt roles read the text."""
     rows, masks = _with_masks(spark, data_dir, "support_tickets")
-    folders = {role: f"support_tickets/{quote(role, safe='')}" for role in roles}
+    folders = {role: for_role("support_tickets", role) for role in roles}
     views = {folder: masking.mask_rows(rows, masks, role) for role, folder in folders.items()}
     stored = Store(spark, output).publish_all(**views)
     return stack(
@@ -165,7 +167,8 @@ def retention_sweep(
     """Apply each table's retention period to its rows and keep, archive or delete them.
 
     Replaces ``kept/<table>``, adds to ``archive/<table>`` what it doesn't hold yet, and reports
-    the ``sweep_counts``. Rows to delete are written nowhere.
+    the ``sweep_counts``. Rows to delete are written nowhere; the report ``to_purge`` lists the
+    folders of earlier sweeps that may still hold them.
     """
     schedules = retention.schedules(
         read_table(spark, data_dir, "governed_tables"), [*map(catalog_name, GOVERNED_DATA)]
@@ -183,6 +186,7 @@ def retention_sweep(
             writes.append(partial(store.table(f"archive/{name}").append_missing, rows.where(due)))
     counts = stack(outcomes).groupBy("table_name", "disposition").count()
     side_by_side(spark, *writes, partial(store.report, "sweep_counts", counts))
+    store.report_superseded(*(f"kept/{name}" for name in retention.TRIGGER_COLUMNS))
     return stack(outcomes)
 
 
@@ -190,10 +194,15 @@ def governed_export(spark: SparkSession, data_dir: str, output: str | None = Non
     """Send staged export rows through the transfer rules: release, hold or deny, and anonymize.
 
     Appends released rows to ``outbox``, one folder per destination system, unless an earlier run
-    sent them. Replaces ``outcomes`` and the report ``not_released``, which names nobody.
+    sent them. Replaces ``outcomes`` and the report ``not_released``, which names nobody. The table
+    ``outbox_secret`` keys the digests by which sent rows are known, and is not for recipients.
     """
     store = Store(spark, output)
-    governed = store.publish("outcomes", exports.protect_identities(_outcomes(spark, data_dir)))
+    outcomes, secret = side_by_side(
+        spark, partial(_outcomes, spark, data_dir), partial(_outbox_secret, store)
+    )
+    governed = exports.protect_identities(exports.with_row_digest(outcomes, secret))
+    governed = store.publish("outcomes", governed)
     outbox = store.table("outbox")
     released = governed.where(exports.RELEASED).withColumn(
         "destination", F.upper("destination_system")
@@ -236,8 +245,8 @@ def governed_event_release(
 ) -> DataFrame:
     """Release product events with every control: authorization, retention, row access, masking.
 
-    Writes ``released_events`` and the ``release_decision`` with its evidence id. A purpose that is
-    denied or undecided releases no rows.
+    Writes ``released_events/<role>`` and the ``release_decision`` with its evidence id. A purpose
+    that is denied or undecided releases no rows.
     """
     name = catalog_name(EVENTS)
     events = read_table(spark, data_dir, EVENTS)
@@ -261,7 +270,7 @@ def governed_event_release(
     authorized = events.where(F.lit(decision in (verdicts.ALLOW, verdicts.CONDITIONAL)))
     due = retention.is_due(retention.TRIGGER_COLUMNS[EVENTS], schedules.get(name), sweep_date)
     visible = row_access.restrict_rows(authorized.where(~due), handling.get(name), regions)
-    return store.publish("released_events", masking.mask_rows(visible, masks, role))
+    return store.publish(for_role("released_events", role), masking.mask_rows(visible, masks, role))
 
 
 def approx_data_subject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,6 +288,15 @@ def _row_key(name: str, rows: DataFrame) -> tuple[Column, Column]:
     return F.expr(f"'{name}' AS table_name"), F.expr(f"string({rows.columns[0]}) AS row_id")
 
 
+def _outbox_secret(store: Store) -> str:
+    kept = store.table("outbox_secret")
+    if kept.exists():
+        return kept.read().first().secret
+    secret = secrets.token_hex(16)
+    kept.replace(literal_rows(store.spark, [{"secret": secret}], "secret string"))
+    return secret
+
+
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = read_table(spark, data_dir, "deployed_rules")
     return exports.with_outcome(

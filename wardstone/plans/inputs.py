@@ -11,8 +11,10 @@ from wardstone.functions.request import AUTHORIZATION, QUERY
 from wardstone.operators import decision_log, replies
 from wardstone.operators import offline as offline_mode
 from wardstone.operators.decide import Decider, decide
+from wardstone.operators.explanations import decide_and_explain
 from wardstone.operators.policies import current_policies
 from wardstone.operators.rulebook import Rulebook
+from wardstone.operators.snapshots import Snapshot
 from wardstone.sources.policy_documents import parse_policies
 from wardstone.sources.schemas import SCHEMAS
 from wardstone.sources.store import Store
@@ -26,6 +28,11 @@ def decider(spark: SparkSession, data_dir: str, *, offline: bool = False) -> Dec
     return partial(decide, rulebook=Rulebook.load(spark, data_dir))
 
 
+def explaining_decider(spark: SparkSession, data_dir: str) -> Decider:
+    """Decide by the deployed rules, and add each decision's ``explanation``."""
+    return partial(decide_and_explain, snapshot=Snapshot.load(spark, data_dir))
+
+
 def decidable_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged requests that ask to use a table or to run SQL."""
     return read_requests(spark, data_dir, AUTHORIZATION, QUERY)

@@ -63,7 +63,8 @@ def policy_rule_compile(spark: SparkSession, data_dir: str, output: str | None =
     Writes ``deployed_rules`` in the shape of the input table of that name, and returns them with
     their lists joined by commas.
     """
-    compiled = policies.deployable_rules(policies_now(spark, data_dir))
+    columns = read_table(spark, data_dir, "column_details")
+    compiled = policies.deployable_rules(policies_now(spark, data_dir), columns)
     stored = Store(spark, output).publish("deployed_rules", compiled)
     return stored.withColumns({name: joined(name) for name in ROUTE_LISTS.values()})
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardstone.operators import replies
 from wardstone.sources.store import Store
@@ -15,19 +16,19 @@ def normalize_responses(
     """Read replies of all shapes into one flat table of decision, evidence, reasons and rationale.
 
     Reads the ``recorded_responses`` table, or with ``files`` a path of loose JSON files. Writes
-    ``responses``, and bodies that are no JSON object to ``quarantine``.
+    ``responses`` in one pass. Rows whose body is no JSON object are set aside whole, in the column
+    ``unreadable`` of its folder ``intake=quarantine``.
     """
     if files:
         as_log = {"file_id": "log_id", "modified_at": "logged_at", "content": "body"}
         log = read_text_files(spark, files).withColumnsRenamed(as_log)
     else:
         log = _log(spark, data_dir)
-    parsed = replies.parse_replies(log)
-    stored = Store(spark, output).publish_all(
-        responses=replies.flatten(parsed.where("readable")),
-        quarantine=parsed.where("NOT readable").select(*log.columns),
-    )
-    return stored["responses"]
+    intake = F.expr("if(readable, 'accepted', 'quarantine') AS intake")
+    unreadable = F.when(~F.col("readable"), F.struct(*log.columns)).alias("unreadable")
+    flat = replies.flatten(replies.parse_replies(log), intake, unreadable)
+    stored = Store(spark, output).publish("responses", flat, ["intake"])
+    return stored.where("intake = 'accepted'").drop("intake", "unreadable")
 
 
 def response_controls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 A stored table is a folder of numbered commits, each written by one ordinary Spark write::
 
-    decisions/commit=000001-replace/
-    decisions/commit=000002-append/
+    decisions/commit-000001-replace/
+    decisions/commit-000002-append/
 
 The table's content is its last finished ``replace`` plus the finished appends after it. A write
 that stops midway has no ``_SUCCESS`` file and is ignored, so readers never see half a result and
 a job may read the table that it is replacing. Nothing is ever deleted or overwritten here.
 One job writes a table at a time.
+
+Commits are purposely not named like partitions, so that a plain read of a table's folder doesn't
+merge superseded rows with the current ones. Other readers open the paths of ``current()``.
 """
 
 from __future__ import annotations
@@ -19,12 +22,15 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import TypeVar
+from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardstone.sources.tables import literal_rows
+
 T = TypeVar("T")
 
 # The layout of tables that grow from run to run, so that whoever opens one reads it rightly.
@@ -33,7 +39,7 @@ LAYOUTS = {
     "outbox": {"partition_by": ["destination"]},
     "current_reviews": {"key": ["request_id"]},
     "service_replies": {"key": ["request_id"]},
-    "evidence": {"key": ["evidence_id"]},
+    "evidence": {"key": ["evidence_id", "batch_no"]},
     "evidence_quarantine": {"key": ["log_id"]},
 }
 
@@ -58,6 +64,11 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/wardstone-{uuid.uuid4().hex}"
 
 
+def for_role(name: str, role: str) -> str:
+    """The name of a table as one role sees it. Each role's view has a folder to itself."""
+    return f"{name}/{quote(role, safe='').replace('.', '%2E')}"
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where a lost executor can't take them.
 
@@ -91,12 +102,17 @@ class StoredTable:
 
     def commits(self) -> list[str]:
         """The folder names of all finished writes, oldest first."""
-        markers = self._glob("commit=*/_SUCCESS")
+        markers = self._glob("commit-*/_SUCCESS")
         return sorted((marker.split("/")[-2] for marker in markers), key=_commit_number)
 
     def next_number(self) -> int:
         """The number that the next write gets. Even one that never finished keeps its own."""
-        return max(map(_commit_number, self._glob("commit=*")), default=0) + 1
+        return max(map(_commit_number, self._glob("commit-*")), default=0) + 1
+
+    def current(self) -> list[str]:
+        """The paths of the finished writes that make up the table now."""
+        commits = self.commits()
+        return [f"{self.path}/{name}" for name in commits[_last_replace(commits) :]]
 
     def superseded(self) -> list[str]:
         """The paths of finished writes that a later ``replace`` made obsolete."""
@@ -110,20 +126,23 @@ class StoredTable:
 
         Given a schema, a table that was never written reads as empty.
         """
-        commits = self.commits()
-        current = [f"{self.path}/{name}" for name in commits[_last_replace(commits) :]]
+        current = self.current()
         if not current and schema is None:
             raise FileNotFoundError(f"No finished write in {self.path}")
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        stored = self.spark.read.load(
-            current, self.file_format, schema, **({"basePath": self.path} if current else {})
-        )
-        columns = schema.names if schema else stored.drop("commit").columns
+        # The option lets each commit be the root of its own partitions.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", "true")
+        stored = reader.load(current, self.file_format, schema)
+        columns = schema.names if schema else stored.columns
+        has_versions = self.key and len(current) > 1
+        if has_versions:
+            commit = F.regexp_extract("_metadata.file_path", r".*/commit-(\d+)-", 1)
+            stored = stored.withColumn("_commit", commit.cast("int"))
         if keys is not None:
             stored = stored.join(keys.select(*self.key).distinct(), list(self.key), "left_semi")
-        if self.key and len(current) > 1:
-            newest = F.max_by(F.struct(*columns), F.substring_index("commit", "-", 1).cast("int"))
+        if has_versions:
+            newest = F.max_by(F.struct(*columns), "_commit")
             stored = stored.groupBy(*self.key).agg(newest.alias("newest")).select("newest.*")
         return stored.selectExpr(*(f"`{name}`" for name in columns))
 
@@ -149,7 +168,7 @@ class StoredTable:
         return self.replace(self.read())
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        folder = f"{self.path}/commit={self.next_number():06d}-{kind}"
+        folder = f"{self.path}/commit-{self.next_number():06d}-{kind}"
         (
             rows.write.format(self.file_format)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -165,7 +184,7 @@ class StoredTable:
 
 
 def _commit_number(path: str) -> int:
-    return int(path.rpartition("commit=")[2].partition("-")[0])
+    return int(path.rpartition("commit-")[2].partition("-")[0])
 
 
 def _last_replace(commits: Sequence[str]) -> int:
@@ -191,6 +210,11 @@ class Store:
         """Replace a table of JSON lines and return it as stored."""
         return self.table(name, file_format="json").replace(rows)
 
+    def report_superseded(self, *names: str) -> DataFrame:
+        """Report in ``to_purge`` the folders that still hold rows taken out of these tables."""
+        found = ({"name": name, "path": p} for name in names for p in self.table(name).superseded())
+        return self.report("to_purge", literal_rows(self.spark, found, "name string, path string"))
+
     def publish_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Replace several Parquet tables at the same time and return them as stored."""
         writes = (lambda item=item: self.publish(*item) for item in tables.items())

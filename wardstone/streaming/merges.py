@@ -119,7 +119,8 @@ class ReviewPairs:
 class EvidenceLog:
     """The latest reply per evidence id, and how many replies there have been.
 
-    Each stored row notes the batch that last changed it, so a repeated batch isn't counted twice.
+    A batch appends what it alone says about each id and reads nothing, so its cost doesn't grow
+    with the table. A repeated batch supersedes its own rows; reading folds the batches together.
     """
 
     SCHEMA = """evidence_id string, log_id bigint, logged_at timestamp_ntz, tool_name string,
@@ -139,28 +140,34 @@ class EvidenceLog:
             "tool_name",
             reply.label().alias("decision"),
             F.expr("bigint(1) AS times_logged"),
-            F.expr("bigint(NULL) AS batch_no"),
-        )
-        if self.evidence.exists():
-            rows = rows.unionByName(self.evidence.read(self.SCHEMA, keys=rows))
-        merged = (
-            rows.groupBy("evidence_id")
-            .agg(
-                F.expr("max((logged_at, log_id, tool_name, decision)) AS latest"),
-                F.sum("times_logged").alias("times_logged"),
-                F.max("batch_no").alias("merged_batch"),
-            )
-            .where(f"merged_batch IS NULL OR merged_batch < {batch_no}")
-            .select("evidence_id", "latest.*", "times_logged")
-            .withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+            F.expr(f"bigint({batch_no}) AS batch_no"),
         )
         left_out = parsed.where("evidence_id IS NULL").select(*responses.columns)
         side_by_side(
             self.evidence.spark,
-            partial(self.evidence.append, merged),
+            partial(self.evidence.append, self._folded(rows, "batch_no")),
             partial(self.quarantine.append, left_out),
         )
 
     def read(self) -> DataFrame:
         """The lookup table so far."""
-        return self.evidence.read(self.SCHEMA).drop("batch_no")
+        return self._folded(self.evidence.read(self.SCHEMA))
+
+    def compact(self) -> None:
+        """Fold all batches into one, but for the last, which may yet be repeated."""
+        stored = self.evidence.read(self.SCHEMA)
+        last = stored.agg(F.max("batch_no")).first()[0] or 0
+        merged = stored.withColumn("batch_no", F.greatest("batch_no", F.lit(last - 1)))
+        self.evidence.replace(self._folded(merged, "batch_no"))
+
+    @staticmethod
+    def _folded(rows: DataFrame, *keys: str) -> DataFrame:
+        fields = (f"latest.{name}" for name in ("log_id", "logged_at", "tool_name", "decision"))
+        return (
+            rows.groupBy("evidence_id", *keys)
+            .agg(
+                F.expr("max((logged_at, log_id, tool_name, decision)) AS latest"),
+                F.sum("times_logged").alias("times_logged"),
+            )
+            .select("evidence_id", *fields, "times_logged", *keys)
+        )
