@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from wardstone.llm.frames import read_documents, settle, unkeyed
 from wardstone.llm.line_dedup import remove_similar_lines
+from wardstone.llm.packing import cut_pieces, pack_pieces
 from wardstone.llm.quality import keep_passing
-from wardstone.llm.queries import packing_manifest, source_mix
+from wardstone.llm.queries import source_mix
 from wardstone.llm.simhash import drop_near_duplicates
 
 
@@ -55,9 +56,9 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row in sequences of 2,048 tokens; one that the mix repeats is placed each time.
 
-    Returns a row per piece. A null or empty text is the separator token alone.
+    Returns a row per piece with its token ids. A null or empty text is the separator token alone.
     """
-    return packing_manifest(docs)
+    return pack_pieces(cut_pieces(docs))
 
 
 STAGES = [
