@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import CLASHING, ODD_ROWS, document, documents, numbered, prose
 from wardstone.llm.pii.examples import planted_examples
-from wardstone.llm.pii.model import fit_span_model
+from wardstone.llm.pii.model import SpanModel, fit_span_model
 from wardstone.llm.pii.patterns import TRIGGER, loose_spans, strict_spans
 from wardstone.llm.pii.redaction import find_personal_data, redact
 
@@ -51,8 +51,10 @@ def background(spark):
 
 
 @pytest.fixture(scope="module")
-def model(background):
-    return fit_span_model(planted_examples(background))
+def model(spark, background, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("model"))
+    fit_span_model(planted_examples(background)).save(spark, path)
+    return SpanModel.load(spark, path)
 
 
 @settings(deadline=None, max_examples=1000, database=None)

@@ -8,12 +8,13 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstone.llm.frames import KEY, keyed, settle
 from wardstone.llm.pii.candidates import propose
 from wardstone.llm.pii.patterns import KINDS
+from wardstone.sources.tables import literal_rows
 
 # For a kind of which calibration saw no true span.
 DEFAULT_THRESHOLD = 0.5
@@ -34,6 +35,22 @@ class SpanModel:
         judged = self.calibration.transform(_scored(self.trees, candidates)).drop("score")
         return judged.withColumn("accepted", F.col("probability") >= threshold)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        self.trees.save(f"{path}/trees")
+        self.calibration.save(f"{path}/calibration")
+        rows = ({"kind": kind, "threshold": least} for kind, least in self.thresholds.items())
+        literal_rows(spark, rows, "kind string, threshold double").write.save(f"{path}/thresholds")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SpanModel:
+        """The model that ``save`` wrote."""
+        return cls(
+            GBTClassificationModel.load(f"{path}/trees"),
+            IsotonicRegressionModel.load(f"{path}/calibration"),
+            dict(spark.read.load(f"{path}/thresholds").collect()),
+        )
+
 
 def fit_span_model(
     labelled: DataFrame, *, trees: int = 12, depth: int = 7, recall_weight: float = 2.0

@@ -65,8 +65,9 @@ def texts_without_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_manifest(read_documents(spark, data_dir))
+    """Where each piece of each document lies in sequences of 2,048 tokens, and its checksum."""
+    pieces = cut_pieces(read_documents(spark, data_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +95,3 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(docs: DataFrame) -> Mix:
     """A mix as large as the corpus, with ``SOURCE_WEIGHTS`` repeated over its sources."""
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
-
-
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
