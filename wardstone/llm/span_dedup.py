@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardstone.llm.batches import Words, scramble, text_bytes, text_slices
 from wardstone.llm.columns import uncovered
-from wardstone.llm.frames import KEY, keyed, settle, unkeyed
+from wardstone.llm.frames import KEY, keyed, settle, text_of, unkeyed
 from wardstone.operators.joins import lookup
 
 # Both are looked for in a word with the white space after it.
