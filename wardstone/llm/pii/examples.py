@@ -88,21 +88,23 @@ def _example(random: Random, prose: list[str]) -> tuple[str, list[dict]]:
     def cue(cues: str) -> str:
         return random.choice(cues.split()) + random.choice([" ", ": ", " is ", " no. ", ' = "'])
 
-    kind, draw = random.choice(KINDS), random.random()
-    lead = "".join(word() + random.choice("    \n") for _ in range(random.randrange(6)))
-    if draw < 0.6:
+    text = "".join(word() + random.choice("    \n") for _ in range(random.randrange(6)))
+    # Now and then two values stand side by side, as in a table or a signature.
+    kinds, spans = random.choices(KINDS, k=random.choice([0, 0, 0, 1, 1, 1, 2])), []
+    for kind in kinds:
         form = random.choice(FORMS[kind])
         value = _checked(kind, _filled(form, random, word), random)
+        text += " " if spans else ""
         needs_cue = kind == "secret" and form[0] in "xW"
-        if needs_cue or random.random() < 0.4:
-            lead += "password: " if form[0] == "W" and needs_cue else cue(CUES[kind])
-        spans = [{"kind": kind, "start": len(lead), "end": len(lead) + len(value)}]
-    else:
-        ambiguous = draw < 0.75
-        value = _filled(random.choice(AMBIGUOUS if ambiguous else LOOK_ALIKES), random, word)
-        lead += cue(HARMLESS_CUES) if ambiguous or random.random() < 0.3 else ""
-        spans = []
-    return lead + value + random.choice([" ", " ", "\n", '" ']) + f"{word()} {word()}", spans
+        if needs_cue or random.random() < 0.3:
+            text += "password: " if form[0] == "W" and needs_cue else cue(CUES[kind])
+        spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
+        text += value
+    if not kinds:
+        ambiguous = random.random() < 0.4
+        text += cue(HARMLESS_CUES) if ambiguous or random.random() < 0.3 else ""
+        text += _filled(random.choice(AMBIGUOUS if ambiguous else LOOK_ALIKES), random, word)
+    return text + random.choice([" ", " ", "\n", '" ']) + f"{word()} {word()}", spans
 
 
 def _filled(form: str, random: Random, word: Callable[[], str]) -> str:
