@@ -32,8 +32,8 @@ def authorization_replies(requests: DataFrame, snapshot: Snapshot) -> DataFrame:
     }
     echoed = (*context, "actor_role", "destination", "consumer_jurisdiction")
     asked = requests.withColumns(context)
-    decided = decide_and_explain(requests, snapshot, F.lit(False), ["request_id"])
-    explained = with_request_fields(decided, asked, *echoed).select("*", "explanation.*")
+    decided = decide_and_explain(asked, snapshot, F.lit(False), keep=["request_id"], carry=echoed)
+    explained = decided.select("*", "explanation.*")
     denial = F.when(F.col("decision") == verdicts.DENY, verdicts.rationale()).otherwise("")
     data = _object(
         *echoed,

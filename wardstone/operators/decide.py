@@ -39,8 +39,10 @@ RAISED_KEY = ("_table", "_topic", "_subject")
 class Decider(Protocol):
     """``decide`` with its rulebook bound, or its offline counterpart."""
 
-    def __call__(self, requests: DataFrame, *, by_sql: Column, keep: Sequence[str]) -> DataFrame:
-        """One row per request with the ``keep`` columns and its decision."""
+    def __call__(
+        self, requests: DataFrame, *, by_sql: Column, keep: Sequence[str], carry: Sequence[str] = ()
+    ) -> DataFrame:
+        """One row per request with the ``keep`` and ``carry`` columns and its decision."""
 
 
 def authorize(requests: DataFrame, rulebook: Rulebook, keep: Sequence[str]) -> DataFrame:
@@ -55,33 +57,43 @@ def validate(requests: DataFrame, rulebook: Rulebook, keep: Sequence[str]) -> Da
 
 
 def decide(
-    requests: DataFrame, rulebook: Rulebook, by_sql: Column, keep: Sequence[str]
+    requests: DataFrame,
+    rulebook: Rulebook,
+    by_sql: Column,
+    keep: Sequence[str],
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Decide each request by its SQL where ``by_sql`` is true, and otherwise by its table.
 
     Returns one row per distinct value of the ``keep`` columns, which must identify a request, so
     retries count once. Adds ``decision``, ``reason_codes``, the ``first_table`` that is governed
-    and the two flags of ``TRANSFER_DEMANDS``. The kept columns travel with every subject, so long
-    texts are better added afterwards, by ``with_request_fields``.
+    and the two flags of ``TRANSFER_DEMANDS``. The kept columns travel with every subject, so other
+    fields are better named in ``carry``; those travel with a request's first subject only.
     """
     governed_at = F.when(holds("facts", Fact.GOVERNED), F.col("_table_no"))
     demands = {name: holds("facts", fact) for name, fact in TRANSFER_DEMANDS.items()}
+    first_table = F.min_by("_table", governed_at).alias("first_table")
+    merged = [F.bit_or("facts").alias("facts"), first_table]
+    if carry:
+        merged.append(F.first("_carried", ignorenulls=True).alias("_carried"))
+        requests = requests.withColumn("_carried", F.struct(*carry))
+    carried = {name: F.col("_carried")[name] for name in carry}
     return (
         found_facts(requests, {"facts": rulebook}, by_sql, keep)
         .groupBy(*keep)
-        .agg(F.bit_or("facts").alias("facts"), F.min_by("_table", governed_at).alias("first_table"))
-        .withColumns({"reason_codes": reason("facts"), **demands})
+        .agg(*merged)
+        .withColumns({"reason_codes": reason("facts"), **demands, **carried})
         .withColumn("decision", verdicts.decision())
-        .drop("facts")
+        .drop("facts", "_carried")
     )
 
 
 def decide_few(
-    requests: DataFrame, rulebook: Rulebook, by_sql: Column, keep: Sequence[str]
+    requests: DataFrame, rulebook: Rulebook, by_sql: Column, **columns: Sequence[str]
 ) -> DataFrame:
     """``decide`` for a small batch: only the rules of the tables that it names are worked out."""
     named = raised_subjects(requests, by_sql, []).selectExpr(f"_table AS {TABLE}").distinct()
-    return decide(requests, rulebook.among(named), by_sql, keep)
+    return decide(requests, rulebook.among(named), by_sql, **columns)
 
 
 def reasons_under(
@@ -128,6 +140,9 @@ def raised_subjects(requests: DataFrame, by_sql: Column, keep: Sequence[str]) ->
         if name not in requests.columns
     }
     is_column = F.expr(f"_place >= {Topic.COLUMN}")
+    on_first_row = F.expr("if(_place + coalesce(_table_no, 0) = 0, _carried, NULL)")
+    carried = {"_carried": on_first_row} if "_carried" in requests.columns else {}
+    keep = [*keep, *carried]
     return (
         requests.withColumns(left_out)
         .withColumns({"_by_sql": by_sql, "_code": F.when(by_sql, _cleaned_sql())})
@@ -142,6 +157,7 @@ def raised_subjects(requests: DataFrame, by_sql: Column, keep: Sequence[str]) ->
         .where("_subject IS NOT NULL")
         .withColumns(
             {
+                **carried,
                 "_topic": F.expr(f"least(_place, {Topic.COLUMN})"),
                 "_subject": F.when(is_column, identifier("_subject")).otherwise(F.col("_subject")),
             }
