@@ -105,9 +105,14 @@ def test_cleanup_leaves_other_rows_and_the_inputs_alone(spark, awkward_dir, outp
     assert table_rows(awkward_dir, "deployed_rules") == before
 
 
+def quarantined_replies(spark, output):
+    rows = stored(spark, output, "responses")
+    return [row["unreadable"] for row in rows if row["intake"] == "quarantine"]
+
+
 def test_every_reply_is_either_flattened_or_quarantined(spark, awkward_dir, output):
     flat = responses.normalize_responses(spark, awkward_dir, output).count()
-    set_aside = len(stored(spark, output, "quarantine"))
+    set_aside = len(quarantined_replies(spark, output))
     assert flat + set_aside == len(awkward.TABLES["recorded_responses"])
     responses.response_quality_check(spark, awkward_dir, output)
     counts = by("problem", reported(spark, output, "problem_counts"))
@@ -122,5 +127,5 @@ def test_loose_reply_files_can_be_flattened(spark, tmp_path, output):
     (folder / "cut.json").write_text('{"data": {')
     flat = responses.normalize_responses(spark, "/nowhere", output, files=str(folder))
     assert [row.decision for row in flat.collect()] == ["DENY"]
-    (set_aside,) = stored(spark, output, "quarantine")
+    (set_aside,) = quarantined_replies(spark, output)
     assert set_aside["file_path"].endswith("cut.json")

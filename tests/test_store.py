@@ -57,6 +57,12 @@ def test_the_newest_row_of_a_key_wins_before_and_after_compaction(spark, output)
     assert len(table.superseded()) == 2
 
 
+def test_commits_under_their_former_name_are_not_overlooked(spark, output):
+    spark.range(1).write.parquet(f"{output}/numbers/commit=000001-append")
+    with pytest.raises(RuntimeError, match="Rename"):
+        Store(spark, output).table("numbers").exists()
+
+
 def test_reading_a_table_that_was_never_written_is_an_error(spark, output):
     with pytest.raises(FileNotFoundError):
         Store(spark, output).table("nothing").read()

@@ -101,8 +101,12 @@ def with_row_digest(governed: DataFrame, secret: str) -> DataFrame:
 def not_yet_sent(released: DataFrame, sent: DataFrame) -> DataFrame:
     """The released rows that haven't gone out before, even if they would now look different.
 
-    A row that is staged three times and was sent once goes out twice more.
+    A row that is staged three times and was sent once goes out twice more. A row that was sent
+    without a digest stands for all rows of its ids and route.
     """
+    key = ["export_id", "export_batch_id", "customer_id", *ROUTE]
+    undigested = sent.where("row_digest IS NULL").select(*key).distinct()
+    released = lookup(released, undigested, key, "left_anti", nulls_match=True)
     owed = released.select("row_digest").exceptAll(sent.select("row_digest"))
     rows = released.dropDuplicates(["row_digest"])
     return lookup(owed, rows, ["row_digest"], "inner").select(*released.columns)

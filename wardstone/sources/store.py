@@ -66,7 +66,7 @@ def new_folder(spark: SparkSession) -> str:
 
 def for_role(name: str, role: str) -> str:
     """The name of a table as one role sees it. Each role's view has a folder to itself."""
-    return f"{name}/{quote(role, safe='').replace('.', '%2E')}"
+    return f"{name}/{quote(role or ' ', safe='').replace('.', '%2E')}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -102,7 +102,9 @@ class StoredTable:
 
     def commits(self) -> list[str]:
         """The folder names of all finished writes, oldest first."""
-        markers = self._glob("commit-*/_SUCCESS")
+        markers = self._glob("commit?*/_SUCCESS")
+        if any("/commit=" in marker for marker in markers):
+            raise RuntimeError(f"Rename the folders commit=... in {self.path} to commit-... first.")
         return sorted((marker.split("/")[-2] for marker in markers), key=_commit_number)
 
     def next_number(self) -> int:
