@@ -50,6 +50,13 @@ def test_a_search_that_is_cut_short_packs_everything_no_worse_than_best_fit(step
     assert len(bins) <= len(best_fit_decreasing(sizes, 2048)) - (steps == 50_000) * 10
 
 
+def test_a_bin_may_be_filled_by_thousands_of_tiny_items():
+    sizes = [4100] * 2 + [2800] * 30 + [1] * 5000
+    bins = complete_bins(sizes, 8192, 20_000)
+    assert_packs(bins, sizes, 8192)
+    assert len(bins) == 16
+
+
 def test_sequences_give_back_every_document(spark):
     exact_fits = [" a" * size for size in (62, 63, 64, 127)]
     rows = numbered(*exact_fits, *(prose(seed, seed % 37) for seed in range(300))) + ODD_ROWS

@@ -102,7 +102,8 @@ class _Stock:
         target, attainable = min(room, supply), 0
         while target >= max(room - spare, 0):
             most = target // _least(self.sizes) if self.sizes else 0
-            for count in range(-(-target // largest), most + 1):
+            widest = (self.sizes & ((2 << target) - 1) | 2).bit_length() - 1
+            for count in range(-(-target // widest), most + 1):
                 # Most bins are filled by a few items; working out all sums pays only beyond that.
                 if count > 3 and not (attainable := attainable or self._sums(room)) >> target & 1:
                     break
@@ -137,10 +138,12 @@ class _Stock:
             choices ^= 1 << size
             if count == 2 and not self.sizes >> (target - size) & 1:
                 continue
-            self._take(size)
-            for rest in self._summing_to(target - size, count - 1, size):
-                yield (size, *rest)
-            self._give_back(size)
+            # Equal items are taken together, so that the depth stays small however many there are.
+            for copies in range(min(int(self._counts[size]), count, target // size), 0, -1):
+                self._take(size, copies)
+                for rest in self._summing_to(target - copies * size, count - copies, size - 1):
+                    yield (size,) * copies + rest
+                self._give_back(size, copies)
 
     def _dominated(self, items: Sequence[int], waste: int) -> bool:
         """Whether an item left out fits in as well, or in place of items that it outweighs."""
@@ -150,13 +153,13 @@ class _Stock:
             singles |= 1 << size
         return bool(self.sizes & (_widened(sums, waste + 1) | _widened(singles << 1, waste)))
 
-    def _take(self, size: int) -> None:
-        self._counts[size] -= 1
+    def _take(self, size: int, copies: int = 1) -> None:
+        self._counts[size] -= copies
         if not self._counts[size]:
             self.sizes ^= 1 << size
 
-    def _give_back(self, size: int) -> None:
-        self._counts[size] += 1
+    def _give_back(self, size: int, copies: int = 1) -> None:
+        self._counts[size] += copies
         self.sizes |= 1 << size
 
 
