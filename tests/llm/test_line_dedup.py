@@ -51,6 +51,18 @@ def test_removal_equals_brute_force_whichever_way_lines_are_joined(spark, simila
     assert 200 < sum(row.n_removed_lines for row in rows) < 1300
 
 
+def test_a_crowd_without_an_original_is_thinned_in_passes_and_loses_no_match(spark):
+    random = Random(0)
+
+    def variant(at):
+        changed = random.sample(range(10), 1 + at % 2)
+        return " ".join(f"x{at}-{n}" if n in changed else f"w{n}" for n in range(10))
+
+    texts = [variant(at) for at in range(1200)]
+    result = remove_similar_lines(documents(spark, numbered(*texts))).select("doc_id", "text")
+    assert [row.text for row in sorted(result.collect())] == list(brute_force(texts, 0.8))
+
+
 def test_hand_worked_lines_a_template_and_odd_rows(spark):
     template = [f"posted by user{at} on day{at} in the general section of it" for at in range(300)]
     cases = [

@@ -16,6 +16,10 @@ from wardstone.operators.joins import lookup
 
 BITMAP_LONGS = 4
 
+# How many meetings a pass may spend per entry, and by what factor that grows from pass to pass.
+FIRST_EFFORT = 64
+EFFORT_GROWTH = 16
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -61,8 +65,8 @@ def with_earlier_match(sets: DataFrame, threshold: Threshold) -> DataFrame:
 
     One match is enough, so a group of near copies is never expanded into its pairs. Each set is
     first held against two holders of each prefix token: the earliest, and the one that has the
-    fewest rarer tokens, which is likely what the others are copies of. Only sets that match neither
-    are joined to all earlier holders.
+    fewest rarer tokens, which is likely what the others are copies of. Sets that match neither go
+    through passes in which they meet ever larger samples of the holders, and in the last pass all.
     """
     entries = settle(_prefix_entries(sets, threshold))
     hubs = entries.groupBy("token").agg(
@@ -71,9 +75,26 @@ def with_earlier_match(sets: DataFrame, threshold: Threshold) -> DataFrame:
     to_hubs = lookup(entries, hubs, ["token"], "inner").select("x", F.explode("hubs").alias("y"))
     matched = settle(later_of_similar(_filtered(to_hubs, threshold), sets, threshold))
 
-    unmatched = lookup(entries, matched, {"line_id": "x.line_id"}, "left_anti")
-    to_all = lookup(unmatched, entries.withColumnRenamed("x", "y"), ["token"], "inner")
-    return matched.union(later_of_similar(_filtered(to_all, threshold), sets, threshold))
+    # The smaller set of a match has their first common token early in its prefix. So lines of one
+    # template, which differ in their rarest tokens, never even meet on the template's.
+    early = F.expr(f"x.size - x.position >= {threshold.overlap('x.size', 'x.size')}")
+    key = ["token", "early"]
+    holders = entries.withColumn("early", early).withColumnRenamed("x", "y")
+    partners = F.when(early, F.lit([True, False])).otherwise(F.lit([True]))
+    waiting = entries.withColumn("early", F.explode(partners))
+    waiting = lookup(waiting, holders.select(*key).distinct(), key, "left_semi")
+    effort = FIRST_EFFORT
+    while True:
+        waiting = settle(lookup(waiting, matched, {"line_id": "x.line_id"}, "left_anti"))
+        queues = waiting.groupBy(*key).count().where(f"`count` > {effort}")
+        is_last = queues.isEmpty()
+        sampled = f"`count` IS NULL OR pmod(xxhash64(y.line_id), `count`) < {effort}"
+        met = holders if is_last else lookup(holders, queues, key).where(sampled)
+        pairs = _filtered(lookup(waiting, met, key, "inner"), threshold)
+        matched = settle(matched.union(later_of_similar(pairs, sets, threshold)))
+        if is_last:
+            return matched
+        effort *= EFFORT_GROWTH
 
 
 def _prefix_entries(sets: DataFrame, threshold: Threshold) -> DataFrame:
