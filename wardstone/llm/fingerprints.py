@@ -42,7 +42,7 @@ class MinHash:
 
         A text with too few words for a shingle, or none, is a single shingle. Null is empty.
         """
-        minima = let(words(text), self._bin_minima)
+        minima = let(F.transform(words(text), lambda word: F.xxhash64(word)), self._bin_minima)
         return let(let(minima, self._densified), self._packed)
 
     def likeness(self, left: Column, right: Column) -> Column:
@@ -69,27 +69,25 @@ class MinHash:
     def _bin_of(self, value: Column) -> Column:
         return F.shiftright(value, self._value_bits)
 
-    def _is_filled(self, value: Column) -> Column:
-        return self._bin_of(value + 1) == self._bin_of(value)
-
-    def _bin_minima(self, tokens: Column) -> Column:
-        """Each bin's least hash. Its greatest possible value is sorted in too, and means empty."""
+    def _bin_minima(self, word_hashes: Column) -> Column:
+        """Each bin's least hash, or null. Its top value is sorted in, so that none is skipped."""
+        width = 1 << self._value_bits
 
         def shingle_hash(at: Column) -> Column:
-            hashed = F.xxhash64(F.lit(self.seed), F.slice(tokens, at + 1, self.shingle_words))
-            return F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
+            shingle = (F.get(word_hashes, at + step) for step in range(self.shingle_words))
+            return F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), *shingle), 64 - _HASH_BITS)
 
         def firsts(values: Column) -> Column:
             def opens_bin(value: Column, at: Column) -> Column:
-                return (at == 0) | (self._bin_of(value) != self._bin_of(F.get(values, at - 1)))
+                return ~self._bin_of(value).eqNullSafe(self._bin_of(F.get(values, at - 1)))
 
             return F.filter(values, opens_bin)
 
-        shingles = F.greatest(F.size(tokens) - self.shingle_words + 1, F.lit(1))
-        width = 1 << self._value_bits
+        shingles = F.greatest(F.size(word_hashes) - self.shingle_words + 1, F.lit(1))
         empties = F.sequence(F.lit(width - 1), F.lit(self.bins * width - 1), F.lit(width))
         hashes = F.concat(F.transform(indexes(shingles), shingle_hash), empties)
-        return let(F.sort_array(hashes), firsts)
+        least = let(F.sort_array(hashes), firsts)
+        return F.zip_with(least, empties, lambda value, empty: F.when(value != empty, value))
 
     def _densified(self, minima: Column) -> Column:
         """Each empty bin takes the first filled one in a random order that only depends on itself.
@@ -98,29 +96,20 @@ class MinHash:
         hashed rank, so that it ends even for a text with a single shingle.
         """
 
-        def probe(at: Column, attempt: Column) -> Column:
-            value = F.get(minima, F.pmod(F.hash(F.lit(self.seed), at, attempt), F.lit(self.bins)))
-            return F.when(self._is_filled(value), value)
-
         def fill(filled: Column) -> Column:
             def value_of(own: Column, at: Column) -> Column:
-                probed = F.aggregate(
-                    F.lit(list(range(DIRECT_PROBES))),
-                    F.lit(None).cast("long"),
-                    lambda found, attempt: F.coalesce(found, probe(at, attempt)),
-                )
-                ranked = F.transform(
-                    filled,
-                    lambda value: F.struct(
-                        F.xxhash64(F.lit(self.seed), at, self._bin_of(value)), value.alias("value")
-                    ),
-                )
-                borrowed = F.coalesce(probed, F.array_min(ranked)["value"])
-                return F.when(self._is_filled(own), own).otherwise(borrowed)
+                def ranked(value: Column) -> Column:
+                    other = self._bin_of(value)
+                    return F.xxhash64(at, other).bitwiseAND(-self.bins) + other
+
+                probes = [F.hash(at, F.lit(attempt)) for attempt in range(DIRECT_PROBES)]
+                probes.append(F.array_min(F.transform(filled, ranked)))
+                tried = (probe.bitwiseAND(self.bins - 1).cast("int") for probe in probes)
+                return F.coalesce(own, *(F.get(minima, other) for other in tried))
 
             return F.transform(minima, value_of)
 
-        return let(F.filter(minima, self._is_filled), fill)
+        return let(F.filter(minima, lambda value: value.isNotNull()), fill)
 
     def _packed(self, values: Column) -> Column:
         """The bins' low bits. Rehashing by bin keeps copies of a value from matching as one."""
