@@ -6,7 +6,7 @@ new version, comparing two, or asking what each rule costs reads only the ledger
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -161,20 +161,24 @@ def _measurements(tokens: Column) -> Column:
 
 
 def _repeat_words(tokens: Column) -> Column:
-    """Sorts a text's windows, each followed by its position, so that equal ones are neighbors."""
+    """Counts the words in windows that occur twice, by sorting windows next to their twins.
 
-    def labelled(at: Column) -> Column:
-        return F.concat_ws(" ", F.slice(tokens, at + 1, REPEAT_WINDOW), at.cast("string"))
+    Sorting short hashes rules out most windows cheaply. The rest are sorted by their words, so that
+    the count is exact.
+    """
+
+    def by_hash(hashes: Column) -> Column:
+        def labelled(at: Column) -> Column:
+            hashed = F.xxhash64(*(F.get(hashes, at + step) for step in range(REPEAT_WINDOW)))
+            return F.shiftleft(hashed, 32).bitwiseOR(at)
 
-    def repeated(entries: Column) -> Column:
-        def with_twin(runs: Column) -> Column:
-            return F.filter(
-                entries,
-                lambda _, at: F.get(runs, at).isin(F.get(runs, at - 1), F.get(runs, at + 1)),
-            )
+        entries = F.transform(indexes(F.size(hashes) - REPEAT_WINDOW + 1), labelled)
+        twins = _with_twin(entries, lambda entry: F.shiftright(entry, 32))
+        return F.transform(twins, lambda entry: entry.bitwiseAND(2**31 - 1).cast("int"))
 
-        windows = F.transform(entries, lambda entry: F.substring_index(entry, " ", REPEAT_WINDOW))
-        return let(windows, with_twin)
+    def spelled(at: Column) -> Column:
+        window = (F.get(tokens, at + step) for step in range(REPEAT_WINDOW))
+        return F.concat_ws(" ", *window, at.cast("string"))
 
     def covered(starts: Column) -> Column:
         new = F.transform(
@@ -182,8 +186,23 @@ def _repeat_words(tokens: Column) -> Column:
         )
         return F.aggregate(new, F.lit(0), lambda total, count: total + count)
 
-    entries = F.sort_array(F.transform(indexes(F.size(tokens) - REPEAT_WINDOW + 1), labelled))
-    starts = F.transform(
-        let(entries, repeated), lambda entry: F.substring_index(entry, " ", -1).cast("int")
-    )
+    suspects = F.transform(let(F.transform(tokens, lambda word: F.hash(word)), by_hash), spelled)
+    repeated = _with_twin(suspects, lambda entry: F.substring_index(entry, " ", REPEAT_WINDOW))
+    starts = F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
     return let(F.sort_array(starts), covered)
+
+
+def _with_twin(entries: Column, head: Callable[[Column], Column]) -> Column:
+    """The entries whose ``head``, the part that they sort by first, is another entry's too."""
+
+    def among(ordered: Column) -> Column:
+        def beside_equal(heads: Column) -> Column:
+            def has_twin(_: Column, at: Column) -> Column:
+                own = F.get(heads, at)
+                return (own == F.get(heads, at - 1)) | (own == F.get(heads, at + 1))
+
+            return F.filter(ordered, has_twin)
+
+        return let(F.transform(ordered, head), beside_equal)
+
+    return let(F.sort_array(entries), among)
