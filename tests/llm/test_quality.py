@@ -73,6 +73,11 @@ def test_measurements_of_odd_and_repetitive_rows_equal_their_statement(spark, tm
     assert_equals_statement(verdicts[verdicts.columns[:7]], "base_quality_measurements", folder)
 
 
+def test_windows_whose_short_hashes_collide_are_not_taken_for_repeats(spark):
+    text = " ".join(f"w{at}" for at in range(300_000)) + " w7 w8 w9"
+    assert quality.ledger(documents(spark, numbered(text))).first().n_repeat_words == 6
+
+
 def test_verdicts_agree_with_the_labels_of_the_sample(spark, sample_dir):
     verdicts = by("doc_id", dicts(quality_verdicts(spark, sample_dir)))
     labelled = [label | verdicts[label["doc_id"]] for label in table_rows(sample_dir, "labels")]
