@@ -26,8 +26,8 @@ from wardstone.operators.joins import stack
 WORDS_PER_PARTITION = 1_500_000
 
 _BLOCKS = "doc_ids array<long>, sizes array<long>, vocabulary binary, words binary"
-_NGRAMS = "block long, part int, scored boolean, ngrams binary, counts binary"
-_COUNTS = "block long, part int, counts binary"
+_NGRAMS = "block long, part int, scored boolean, ngrams binary, small binary, large binary"
+_COUNTS = "block long, part int, small binary, large binary"
 _SCORES = "doc_id long, n_words long, n_backoffs long, n_unknown long, log_score double"
 
 
@@ -138,7 +138,6 @@ def _exploded(blocks: DataFrame, n: int, parts: int) -> DataFrame:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
             ngrams, counts = np.unique(_Block(row).ngrams(n)[1], return_counts=True)
-            counts = (counts * row["counted"][0].as_py()).astype(np.uint32)
             part, starts = np.unique((ngrams >> 32) * parts >> 32, return_index=True)
             cuts = np.append(starts, len(ngrams))
             yield pa.record_batch(
@@ -147,7 +146,7 @@ def _exploded(blocks: DataFrame, n: int, parts: int) -> DataFrame:
                     "part": part.astype(np.int32),
                     "scored": pa.repeat(row["scored"][0], len(part)),
                     "ngrams": cut_bytes(ngrams, cuts).cast(pa.binary()),
-                    "counts": cut_bytes(counts, cuts).cast(pa.binary()),
+                    **_packed_counts(counts * row["counted"][0].as_py(), cuts),
                 }
             )
 
@@ -158,9 +157,24 @@ def _count_and_join(rows: pa.Table) -> pa.Table:
     """Build one partition of the count table, and give each block the counts of its n-grams."""
     ngrams, cuts = _unpacked(rows["ngrams"], np.uint64)
     _, entry = np.unique(ngrams, return_inverse=True)
-    table = np.bincount(entry, _unpacked(rows["counts"], np.uint32)[0]).astype(np.int64)
-    counts = cut_bytes(table[entry], cuts).cast(pa.binary())
-    return rows.select(["block", "part"]).append_column("counts", counts).filter(rows["scored"])
+    table = np.bincount(entry, _unpacked_counts(rows)).astype(np.int64)
+    joined = {"block": rows["block"], "part": rows["part"], **_packed_counts(table[entry], cuts)}
+    return pa.table(joined).filter(rows["scored"])
+
+
+def _packed_counts(counts: np.ndarray, cuts: np.ndarray) -> dict[str, pa.Array]:
+    """A byte per count in ``small``. The few that reach 255 follow in full in ``large``."""
+    large = np.flatnonzero(counts >= 255)
+    return {
+        "small": cut_bytes(np.minimum(counts, 255).astype(np.uint8), cuts).cast(pa.binary()),
+        "large": cut_bytes(counts[large], np.searchsorted(large, cuts)).cast(pa.binary()),
+    }
+
+
+def _unpacked_counts(rows: pa.Table) -> np.ndarray:
+    counts = _unpacked(rows["small"], np.uint8)[0].astype(np.int64)
+    counts[counts == 255] = _unpacked(rows["large"], np.int64)[0]
+    return counts
 
 
 def _unpacked(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +194,7 @@ def _sum_scores(
         _, entry = np.unique(hashes, return_inverse=True)
         of_order = found.filter(found["n"].to_numpy() == n).sort_by("part")
         count = np.zeros(len(context), np.int64)
-        count[ends] = _unpacked(of_order["counts"], np.int64)[0][entry]
+        count[ends] = _unpacked_counts(of_order)[entry]
         if counted:
             in_document = entry * documents + block.document[ends]
             _, same, own = np.unique(in_document, return_inverse=True, return_counts=True)
