@@ -114,7 +114,10 @@ def _shared_entries(firsts: DataFrame, crowd: int) -> DataFrame:
     entries = firsts.selectExpr("line_id", "size", "posexplode(prefix) AS (position, pair)")
     counted = entries.groupBy("pair").count().where("count > 1")
     shared = settle(counted.select("pair", (F.col("count") > crowd).alias("crowded")))
-    return entries.join(shared, "pair")
+    # This is the operator's largest shuffle, where each field of a row takes eight bytes.
+    narrow = entries.selectExpr("pair", "(bigint(size) << 32) + position AS packed", "line_id")
+    unpacked = ("int(packed >> 32) AS size", f"int(packed % {1 << 32}) AS position")
+    return narrow.join(shared, "pair").selectExpr("pair", "line_id", *unpacked, "crowded")
 
 
 def _candidates(entries: DataFrame, threshold: Threshold) -> DataFrame:
