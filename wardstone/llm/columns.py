@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +12,11 @@ from pyspark.sql import functions as F
 
 def words(text: Column) -> Column:
     """The words of a text in order. A null text has none."""
-    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]", " ")
+    # A regular expression costs more than the split itself, and few texts need one.
+    is_unusual = reduce(or_, (text.contains(space) for space in "\t\v\f\r"))
+    spaced = F.when(is_unusual, F.regexp_replace(text, r"[\x09-\x0D]", " ")).otherwise(
+        F.replace(F.coalesce(text, F.lit("")), F.lit("\n"), F.lit(" "))
+    )
     return F.array_remove(F.split(spaced, " "), "")
 
 
