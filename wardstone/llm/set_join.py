@@ -89,7 +89,8 @@ def with_earlier_match(sets: DataFrame, threshold: Threshold) -> DataFrame:
         queues = waiting.groupBy(*key).count().where(f"`count` > {effort}")
         is_last = queues.isEmpty()
         sampled = f"`count` IS NULL OR pmod(xxhash64(y.line_id), `count`) < {effort}"
-        met = holders if is_last else lookup(holders, queues, key).where(sampled)
+        # Staged, or the next join would inherit this one's partitions and couldn't split a token.
+        met = holders if is_last else settle(lookup(holders, queues, key).where(sampled))
         pairs = _filtered(lookup(waiting, met, key, "inner"), threshold)
         matched = settle(matched.union(later_of_similar(pairs, sets, threshold)))
         if is_last:
