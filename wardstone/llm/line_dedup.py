@@ -54,7 +54,8 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8, *, crowd: int
         .groupBy("line_id")
         .agg(F.bool_or("crowded").alias("crowded"))
     )
-    sets = settle(_token_sets(firsts.join(involved, "line_id"), lines))
+    sets = settle(_lines_at(firsts.join(involved, "line_id"), documents))
+    sets = sets.withColumn("tokens", F.array_distinct(words(F.col("line"))))
     matched = later_of_similar(pairs, sets, threshold).union(
         with_earlier_match(sets.where("crowded"), threshold)
     )
@@ -142,15 +143,16 @@ def _candidates(entries: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
 
-def _token_sets(wanted: DataFrame, lines: DataFrame) -> DataFrame:
-    """The words of the wanted lines. Repeated rows offer a line twice; it is returned once."""
-    place = [*KEY, "line_no"]
+def _lines_at(wanted: DataFrame, documents: DataFrame) -> DataFrame:
+    """The text of the wanted lines. Repeated rows offer a line twice; it is returned once."""
+    asked = wanted.groupBy(*KEY).agg(F.expr("collect_list((line_no, line_id, crowded)) AS asked"))
+    place = F.struct(*KEY, "line_no").alias("place")
     return (
-        lookup(lines, wanted.select(*place, "line_id", "crowded"), place, "inner")
-        .select("line_id", "crowded", F.struct(*place).alias("place"), "line")
+        lookup(documents.select(*KEY, "text"), asked, KEY, "inner")
+        .selectExpr(*KEY, "asked", r"explode(array(split(text, '\n'))) AS lines")
+        .selectExpr(*KEY, "lines", "inline(asked)")
+        .select("line_id", "crowded", place, F.expr("lines[line_no] AS line"))
         .distinct()
-        .withColumn("tokens", F.array_distinct(words(F.col("line"))))
-        .drop("line")
     )
 
 
