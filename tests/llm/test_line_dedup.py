@@ -7,7 +7,10 @@ from random import Random
 import pytest
 
 from tests.llm.corpus import CLASHING, ODD_ROWS, document, documents, numbered, words_of
+from tests.support import plan_of
+from wardstone.llm import frames, line_prefixes
 from wardstone.llm.line_dedup import remove_similar_lines
+from wardstone.sources.store import stage
 
 
 def brute_force(texts, similarity):
@@ -51,6 +54,29 @@ def test_removal_equals_brute_force_whichever_way_lines_are_joined(spark, simila
     assert 200 < sum(row.n_removed_lines for row in rows) < 1300
 
 
+@pytest.mark.parametrize(("similarity", "crowd"), [(0.8, 64), (0.8, 1), (0.8, 10**6), (0.55, 6)])
+def test_the_native_way_removes_the_same_without_python(spark, monkeypatch, similarity, crowd):
+    plans, texts = [], edited_lines(crowd, 1500)
+    monkeypatch.setattr(frames, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    docs = documents(spark, numbered(*texts))
+    result = remove_similar_lines(docs, similarity, crowd=crowd, native=True)
+    rows = sorted(result.select("doc_id", "text").collect())
+    assert [row.text for row in rows] == list(brute_force(texts, similarity))
+    assert not any(name in plan for plan in plans for name in ("Python", "InArrow"))
+
+
+def test_crowds_of_long_words_are_found_across_small_batches(spark, monkeypatch, request):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    request.addfinalizer(lambda: spark.conf.unset(setting))
+    spark.conf.set(setting, 20)
+    monkeypatch.setattr(line_prefixes, "ENTRIES_PER_RANGE", 8)
+    texts = [line.replace("w1", "é" * 11).replace("w2", "sevenby") for line in edited_lines(0, 900)]
+    texts += [f"a b c d e f g h x{at}" for at in range(300)]
+    result = remove_similar_lines(documents(spark, numbered(*texts)), crowd=4)
+    rows = sorted(result.select("doc_id", "text").collect())
+    assert [row.text for row in rows] == list(brute_force(texts, 0.8))
+
+
 def test_a_crowd_without_an_original_is_thinned_in_passes_and_loses_no_match(spark):
     random = Random(0)
 
@@ -63,7 +89,8 @@ def test_a_crowd_without_an_original_is_thinned_in_passes_and_loses_no_match(spa
     assert [row.text for row in sorted(result.collect())] == list(brute_force(texts, 0.8))
 
 
-def test_hand_worked_lines_a_template_and_odd_rows(spark):
+@pytest.mark.parametrize("native", [False, True])
+def test_hand_worked_lines_a_template_and_odd_rows(spark, native):
     template = [f"posted by user{at} on day{at} in the general section of it" for at in range(300)]
     cases = [
         ("a b c d\n\n a  b c d e\r\nb c d e f a\n", "a b c d\n\n"),
@@ -73,7 +100,7 @@ def test_hand_worked_lines_a_template_and_odd_rows(spark):
     ]
     tied = [document(7, "tied id", source) for source in ("a", "b")]
     docs = documents(spark, numbered(*(before for before, _ in cases)) + ODD_ROWS + tied)
-    result = remove_similar_lines(docs)
+    result = remove_similar_lines(docs, native=native)
     assert result.columns == [*docs.columns, "n_removed_lines"]
 
     rows = result.collect()
@@ -84,8 +111,9 @@ def test_hand_worked_lines_a_template_and_odd_rows(spark):
     assert {row[name] for row in rows for name in CLASHING} == {"mine"}
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert remove_similar_lines(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("native", [False, True])
+def test_an_empty_table_stays_empty(spark, native):
+    assert remove_similar_lines(documents(spark, []), native=native).collect() == []
 
 
 def test_a_similarity_that_the_filters_cannot_serve_is_refused(spark):

@@ -37,11 +37,14 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about equal size, up to ``SLICE_BYTES`` of text plus one row."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], max_bytes: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about equal size, up to ``max_bytes`` of text plus one row."""
+    max_bytes = max_bytes or SLICE_BYTES
     for batch in filter(len, batches):
         offsets = text_bytes(batch["text"])[1]
-        even = np.linspace(0, offsets[-1], offsets[-1] // SLICE_BYTES + 1, endpoint=False)
+        even = np.linspace(0, offsets[-1], offsets[-1] // max_bytes + 1, endpoint=False)
         starts = np.unique([*np.searchsorted(offsets, even), len(batch)])
         yield from (batch[start:end] for start, end in zip(starts, starts[1:]))
 

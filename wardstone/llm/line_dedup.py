@@ -1,4 +1,4 @@
-"""Removal of lines whose words nearly equal an earlier line's, in Spark expressions alone.
+"""Removal of lines whose words nearly equal an earlier line's.
 
 This is an exact set-similarity join. Each distinct line's tokens are ordered by rarity; prefix,
 length and position filters pick the candidates; and their Jaccard similarity is verified.
@@ -8,15 +8,20 @@ neighboring tokens at a time. That loses nothing: a token that only one of two l
 just one pair of their common tokens, so one of the first few such pairs is intact in both. Lines
 that share a pair with a whole crowd, such as near copies and templates, aren't paired up here but
 go to ``set_join.with_earlier_match``.
+
+The steps that touch every word exist twice: on Arrow batches in ``line_prefixes``, and here as
+Spark expressions, which take more CPU but need no Python on executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstone.llm import line_prefixes
 from wardstone.llm.columns import words
 from wardstone.llm.frames import KEY, keyed, settle, unkeyed
 from wardstone.llm.set_join import Threshold, later_of_similar, with_earlier_match
@@ -26,13 +31,15 @@ from wardstone.operators.joins import lookup
 RARITY_SLOTS = 1 << 17
 
 
-def remove_similar_lines(docs: DataFrame, similarity: float = 0.8, *, crowd: int = 64) -> DataFrame:
+def remove_similar_lines(
+    docs: DataFrame, similarity: float = 0.8, *, crowd: int = 64, native: bool = False
+) -> DataFrame:
     """Remove each line whose set of words has at least this Jaccard similarity to an earlier one's.
 
     Lines end at line feeds and are ordered by document, then by position. The earlier line may be
     in the same document, and may itself be removed. Words are compared exactly; lines without any
     always stay. ``similarity`` must be above 0.5. ``crowd`` is the most lines that are joined on
-    one pair of tokens; it changes the work, never the result.
+    one pair of tokens, and ``native`` keeps to Spark expressions; neither changes the result.
 
     Every row is returned, with ``text`` cleaned and ``n_removed_lines`` added. A text that loses
     nothing is unchanged, null included. Rows equal in every column count as one document.
@@ -44,8 +51,18 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8, *, crowd: int
     lines = documents.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
     lines = lines.where(F.col("line").rlike(r"\S"))
 
-    firsts = settle(_first_lines(lines, _rarity_bands(documents), threshold))
-    shared = settle(_shared_entries(firsts, crowd))
+    distinct = (
+        lines.groupBy(F.xxhash64("line"), "line")
+        .agg(F.min(F.struct(*KEY, "line_no")).alias("place"))
+        .select("place.*", "line")
+    )
+    if native:
+        prefixes = _with_prefixes(distinct, _rarity_bands(_slot_counts(documents)), threshold)
+    else:
+        bands = _rarity_bands(line_prefixes.slot_counts(documents, RARITY_SLOTS))
+        prefixes = line_prefixes.with_prefixes(distinct, bands, threshold.value)
+    firsts = settle(prefixes.withColumn("line_id", F.monotonically_increasing_id()))
+    shared = settle((_shared_entries if native else line_prefixes.shared_entries)(firsts, crowd))
     pairs = settle(_candidates(shared.where("NOT crowded"), threshold))
     involved = (
         shared.where("crowded")
@@ -65,48 +82,46 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8, *, crowd: int
     return _rebuilt(lookup(documents.select(*KEY, "row"), kept, KEY))
 
 
-def _rarity_bands(documents: DataFrame) -> Column:
-    """A constant array with each slot's band: 0 for rare words, one more per fourfold count.
+def _slot_counts(documents: DataFrame) -> DataFrame:
+    slot = F.xxhash64("word").bitwiseAND(RARITY_SLOTS - 1).alias("slot")
+    return documents.select(F.explode(words(F.col("text"))).alias("word")).groupBy(slot).count()
+
+
+def _rarity_bands(counts: DataFrame) -> list[int]:
+    """Each slot's band: 0 for rare words, one more per fourfold count.
 
     Any order of tokens gives the same result, so words may share a slot. Leaving the rarest
     unsorted among themselves keeps two merely uncommon words from being paired everywhere.
     """
-    slot = F.xxhash64("word").bitwiseAND(RARITY_SLOTS - 1).alias("slot")
-    all_words = documents.select(F.explode(words(F.col("text"))).alias("word"))
-    counts = settle(all_words.groupBy(slot).count())
+    counts = settle(counts)
     mean = (counts.agg(F.sum("count")).first()[0] or 1) / RARITY_SLOTS
     band = F.floor(F.log(4.0, F.col("count") / (2 * mean))) + 1
     bands = dict(counts.select("slot", band).where(band > 0).collect())
-    listed = ",".join(str(bands.get(slot, 0)) for slot in range(RARITY_SLOTS))
-    return F.split(F.lit(listed), ",").cast("array<long>")
+    return [bands.get(slot, 0) for slot in range(RARITY_SLOTS)]
 
 
-def _first_lines(lines: DataFrame, bands: Column, threshold: Threshold) -> DataFrame:
-    """The first place of each distinct line, its ``size`` in tokens and its ``prefix`` of pairs.
+def _with_prefixes(lines: DataFrame, bands: Sequence[int], threshold: Threshold) -> DataFrame:
+    """The place of each line, its ``size`` in tokens and its ``prefix`` of pairs.
 
     Before its second intact pair, a line has at most its own tokens, one common token for each
     token that either line has alone, and the first pair. The last token is paired with nothing.
     """
+    band_of = F.split(F.lit(",".join(map(str, bands))), ",").cast("array<long>")
 
     def ranked(word: Column) -> Column:
         hashed = F.xxhash64(word)
-        band = F.get(bands, hashed.bitwiseAND(RARITY_SLOTS - 1).cast("int"))
+        band = F.get(band_of, hashed.bitwiseAND(RARITY_SLOTS - 1).cast("int"))
         return F.shiftleft(band, 59) + F.shiftrightunsigned(hashed, 5)
 
     tokens = F.sort_array(F.array_distinct(F.transform(words(F.col("line")), ranked)))
     own = threshold.may_lack("size(tokens)")
     length = f"int({own} + {threshold.may_differ(f'size(tokens) - {own}')} + 2)"
-    return (
-        lines.groupBy(F.xxhash64("line"), "line")
-        .agg(F.min(F.struct(*KEY, "line_no")).alias("place"))
-        .select("place", tokens.alias("tokens"))
-        .selectExpr(
-            "monotonically_increasing_id() AS line_id",
-            "place.*",
-            "size(tokens) AS size",
-            f"""transform(slice(tokens, 1, {length}),
-                (token, at) -> xxhash64(token, get(tokens, at + 1))) AS prefix""",
-        )
+    return lines.select(*KEY, "line_no", tokens.alias("tokens")).selectExpr(
+        *KEY,
+        "line_no",
+        "size(tokens) AS size",
+        f"""transform(slice(tokens, 1, {length}),
+            (token, at) -> xxhash64(token, get(tokens, at + 1))) AS prefix""",
     )
 
 
