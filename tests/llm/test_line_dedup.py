@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tests.llm.corpus import CLASHING, ODD_ROWS, document, documents, numbered, words_of
-from tests.support import plan_of
+from tests.support import plan_of, settings
 from wardstone.llm import frames, line_prefixes
 from wardstone.llm.line_dedup import remove_similar_lines
 from wardstone.sources.store import stage
@@ -54,6 +54,47 @@ def test_removal_equals_brute_force_whichever_way_lines_are_joined(spark, simila
     assert 200 < sum(row.n_removed_lines for row in rows) < 1300
 
 
+@pytest.mark.parametrize(("similarity", "crowd"), [(0.8, 4), (0.55, 64)])
+def test_the_arrow_way_removes_the_same_in_small_batches(spark, monkeypatch, similarity, crowd):
+    monkeypatch.setattr(line_prefixes, "ENTRIES_PER_RANGE", 8)
+    texts = [line.replace("w1", "é" * 11).replace("w2", "sevenby") for line in edited_lines(0, 900)]
+    texts += [f"a b c d e f g h x{at}" for at in range(300)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        docs = documents(spark, numbered(*texts))
+        result = remove_similar_lines(docs, similarity, crowd=crowd, native=False)
+    rows = sorted(result.select("doc_id", "text").collect())
+    assert [row.text for row in rows] == list(brute_force(texts, similarity))
+
+
+@pytest.mark.parametrize("native", [False, True])
+def test_short_and_long_lines_at_the_threshold_are_all_found(spark, native):
+    texts = []
+    for shared in range(1, 200):
+        for own in {0, shared // 8, shared // 4}:
+            common = [f"{shared}-{own}-{at}" for at in range(shared)]
+            for side, count in (("x", own), ("y", shared // 4 - own), ("z", shared // 4 + 1)):
+                texts.append(" ".join(common + [f"{side}{word}" for word in common[:count]]))
+    result = remove_similar_lines(documents(spark, numbered(*texts)), native=native)
+    rows = sorted(result.select("doc_id", "text").collect())
+    assert [row.text for row in rows] == ["" if at % 3 == 1 else t for at, t in enumerate(texts)]
+
+
+def test_lines_that_share_pairs_by_chance_are_staged_only_once(spark, monkeypatch):
+    random, staged, plans = Random(0), [], []
+
+    def watched(rows):
+        plans.append(plan_of(rows))
+        staged.append(stage(rows))
+        return staged[-1]
+
+    monkeypatch.setattr(frames, "stage", watched)
+    texts = [" ".join(f"w{n}" for n in random.sample(range(600), 30)) for _ in range(3000)]
+    result = remove_similar_lines(documents(spark, numbered(*texts)))
+    assert [row.text for row in sorted(result.select("doc_id", "text").collect())] == texts
+    assert sum(rows.count() for rows in staged) <= len(texts) + 600
+    assert not any(name in plan for plan in plans for name in ("Python", "InArrow"))
+
+
 @pytest.mark.parametrize(("similarity", "crowd"), [(0.8, 64), (0.8, 1), (0.8, 10**6), (0.55, 6)])
 def test_the_native_way_removes_the_same_without_python(spark, monkeypatch, similarity, crowd):
     plans, texts = [], edited_lines(crowd, 1500)

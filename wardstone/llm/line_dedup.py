@@ -6,11 +6,11 @@ length and position filters pick the candidates; and their Jaccard similarity is
 In a large corpus even a line's rarest word is in many other lines, so the prefix is joined on two
 neighboring tokens at a time. That loses nothing: a token that only one of two lines has can part
 just one pair of their common tokens, so one of the first few such pairs is intact in both. Lines
-that share a pair with a whole crowd, such as near copies and templates, aren't paired up here but
-go to ``set_join.with_earlier_match``.
+that resemble a whole crowd, such as near copies and templates, aren't paired up by ``pair_join``
+but go to ``set_join.with_earlier_match``.
 
-The steps that touch every word exist twice: on Arrow batches in ``line_prefixes``, and here as
-Spark expressions, which take more CPU but need no Python on executors.
+All of it runs as Spark expressions. For the steps that touch every word, ``line_prefixes`` offers
+Arrow batches instead.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstone.llm import line_prefixes
+from wardstone.llm import line_prefixes, pair_join
 from wardstone.llm.columns import words
 from wardstone.llm.frames import KEY, keyed, settle, unkeyed
 from wardstone.llm.set_join import Threshold, later_of_similar, with_earlier_match
@@ -32,14 +32,14 @@ RARITY_SLOTS = 1 << 17
 
 
 def remove_similar_lines(
-    docs: DataFrame, similarity: float = 0.8, *, crowd: int = 64, native: bool = False
+    docs: DataFrame, similarity: float = 0.8, *, crowd: int = 64, native: bool = True
 ) -> DataFrame:
     """Remove each line whose set of words has at least this Jaccard similarity to an earlier one's.
 
     Lines end at line feeds and are ordered by document, then by position. The earlier line may be
     in the same document, and may itself be removed. Words are compared exactly; lines without any
-    always stay. ``similarity`` must be above 0.5. ``crowd`` is the most lines that are joined on
-    one pair of tokens, and ``native`` keeps to Spark expressions; neither changes the result.
+    always stay. ``similarity`` must be above 0.5. ``crowd`` is the most lines that are paired up
+    on one pair of tokens, and ``native=False`` uses Arrow batches; neither changes the result.
 
     Every row is returned, with ``text`` cleaned and ``n_removed_lines`` added. A text that loses
     nothing is unchanged, null included. Rows equal in every column count as one document.
@@ -62,11 +62,17 @@ def remove_similar_lines(
         bands = _rarity_bands(line_prefixes.slot_counts(documents, RARITY_SLOTS))
         prefixes = line_prefixes.with_prefixes(distinct, bands, threshold.value)
     firsts = settle(prefixes.withColumn("line_id", F.monotonically_increasing_id()))
-    shared = settle((_shared_entries if native else line_prefixes.shared_entries)(firsts, crowd))
-    pairs = settle(_candidates(shared.where("NOT crowded"), threshold))
+    limit = pair_join.hot_limit(pair_join.count_entries(firsts, threshold), crowd)
+    if native:
+        hot, others = pair_join.split_hot(_entries(firsts, threshold), limit)
+    else:
+        hot, others = line_prefixes.split_hot(firsts, limit)
+    shared = pair_join.with_partners(others, threshold, crowd)
+    pairs = settle(pair_join.candidates(shared.where("NOT crowded"), threshold))
     involved = (
         shared.where("crowded")
         .select("line_id", "crowded")
+        .union(hot.selectExpr("line_id", "true"))
         .union(pairs.selectExpr("explode(array(a, b))", "false"))
         .groupBy("line_id")
         .agg(F.bool_or("crowded").alias("crowded"))
@@ -101,60 +107,39 @@ def _rarity_bands(counts: DataFrame) -> list[int]:
 
 
 def _with_prefixes(lines: DataFrame, bands: Sequence[int], threshold: Threshold) -> DataFrame:
-    """The place of each line, its ``size`` in tokens and its ``prefix`` of pairs.
-
-    Before its second intact pair, a line has at most its own tokens, one common token for each
-    token that either line has alone, and the first pair. The last token is paired with nothing.
-    """
+    """The place of each line, its ``size`` in tokens, its bitmap and its ``prefix`` of tokens."""
     band_of = F.split(F.lit(",".join(map(str, bands))), ",").cast("array<long>")
 
-    def ranked(word: Column) -> Column:
-        hashed = F.xxhash64(word)
-        band = F.get(band_of, hashed.bitwiseAND(RARITY_SLOTS - 1).cast("int"))
-        return F.shiftleft(band, 59) + F.shiftrightunsigned(hashed, 5)
-
-    tokens = F.sort_array(F.array_distinct(F.transform(words(F.col("line")), ranked)))
-    own = threshold.may_lack("size(tokens)")
-    length = f"int({own} + {threshold.may_differ(f'size(tokens) - {own}')} + 2)"
+    def ranked(hashed: Column) -> Column:
+        # Spark sorts an array far faster if it knows that there is no null in it.
+        band = F.coalesce(F.get(band_of, hashed.bitwiseAND(RARITY_SLOTS - 1).cast("int")), F.lit(0))
+        return F.shiftleft(band, 59).bitwiseOR(F.shiftrightunsigned(hashed, 5))
+
+    hashes = F.transform(words(F.col("line")), lambda word: F.xxhash64(word.cast("binary")))
+    tokens = F.sort_array(F.array_distinct(F.transform(hashes, ranked)))
+    bitmap = (
+        f"""aggregate(tokens, 0L, (bits, token) ->
+            if((token & 1) = {parity}, bits ^ (1L << int((token >> 1) & 63)), bits)) AS {name}"""
+        for parity, name in enumerate(pair_join.BITMAP)
+    )
+    prefix = f"slice(tokens, 1, {pair_join.prefix_length('size(tokens)', threshold)} + 1)"
     return lines.select(*KEY, "line_no", tokens.alias("tokens")).selectExpr(
         *KEY,
         "line_no",
         "size(tokens) AS size",
-        f"""transform(slice(tokens, 1, {length}),
-            (token, at) -> xxhash64(token, get(tokens, at + 1))) AS prefix""",
+        *bitmap,
+        # Narrow tokens halve what stays on disk. Two that collide only make more lines meet.
+        f"transform({prefix}, token -> int(token & {2**31 - 1})) AS prefix",
     )
 
 
-def _shared_entries(firsts: DataFrame, crowd: int) -> DataFrame:
-    """The entries of prefixes whose ``pair`` is in another line's prefix too; most aren't."""
-    entries = firsts.selectExpr("line_id", "size", "posexplode(prefix) AS (position, pair)")
-    counted = entries.groupBy("pair").count().where("count > 1")
-    shared = settle(counted.select("pair", (F.col("count") > crowd).alias("crowded")))
-    # This is the operator's largest shuffle, where each field of a row takes eight bytes.
-    narrow = entries.selectExpr("pair", "(bigint(size) << 32) + position AS packed", "line_id")
-    unpacked = ("int(packed >> 32) AS size", f"int(packed % {1 << 32}) AS position")
-    return narrow.join(shared, "pair").selectExpr("pair", "line_id", *unpacked, "crowded")
-
-
-def _candidates(entries: DataFrame, threshold: Threshold) -> DataFrame:
-    """Ids ``a`` and ``b`` of lines that share enough pairs, early enough for their lengths.
-
-    Up to the second intact pair, all common tokens but one are followed by a token that only one
-    line has. So at most a third of what precedes it in both lines is common.
-    """
-    needed = threshold.overlap("x.size", "y.size")
-    before = "least(x.position, y.position, (x.position + y.position + 1) DIV 3)"
-    intact = f"3 * ({needed}) - x.size - y.size"
+def _entries(firsts: DataFrame, threshold: Threshold) -> DataFrame:
+    """A row per ``pair`` of neighbors in each line's prefix."""
+    pair = "xxhash64(token, get(prefix, position + 1)) AS pair"
     return (
-        entries.alias("x")
-        .join(entries.alias("y"), F.expr("x.pair = y.pair AND x.line_id < y.line_id"))
-        .where(threshold.lengths_fit("x.size", "y.size"))
-        .where(f"{before} + least(x.size - x.position, y.size - y.position) >= {needed}")
-        .selectExpr("x.line_id AS a", "y.line_id AS b", f"{intact} AS intact")
-        .groupBy("a", "b", "intact")
-        .count()
-        .where("`count` >= least(intact, 2)")
-        .select("a", "b")
+        firsts.selectExpr("*", "posexplode(prefix) AS (position, token)")
+        .where(f"position < {pair_join.prefix_length('size', threshold)}")
+        .selectExpr(pair, "line_id", "size", "position", *pair_join.BITMAP)
     )
 
 

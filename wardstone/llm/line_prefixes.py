@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstone.llm.batches import cut_bytes, offsets_of, scramble, text_bytes, text_slices
+from wardstone.llm.frames import settle
+from wardstone.llm.pair_join import BITMAP, LONG_LINE
 
 ENTRIES_PER_RANGE = 1 << 18
 
@@ -45,7 +47,7 @@ def slot_counts(documents: DataFrame, slots: int) -> DataFrame:
 
 
 def with_prefixes(lines: DataFrame, bands: Sequence[int], similarity: Fraction) -> DataFrame:
-    """Replace each ``line``, which has a word, by its ``size`` and packed ``prefix`` of pairs."""
+    """Replace each ``line``, which has a word, by its ``size``, bitmap and packed ``prefix``."""
     above, below = similarity.as_integer_ratio()
     band_of = np.array(bands, np.uint8)
 
@@ -53,11 +55,16 @@ def with_prefixes(lines: DataFrame, bands: Sequence[int], similarity: Fraction)
         tokens, offsets = _ordered_tokens(batch["line"], band_of)
         sizes = np.diff(offsets)
         own = sizes * (below - above) // below
-        lengths = np.minimum(sizes, own + (sizes - own) * (below - above) // above + 2)
+        intact = np.where(sizes > LONG_LINE, 2, 1)
+        lengths = np.minimum(sizes, own + (sizes - own) * (below - above) // above + intact)
         following = np.roll(tokens, -1)
         following[offsets[1:] - 1] = 1 << _TOKEN_BITS
         at = np.repeat(offsets[:-1], lengths) + _positions(lengths)
         pairs = cut_bytes(scramble(tokens[at] * _ODD + following[at]), offsets_of(lengths))
+        for parity, name in enumerate(BITMAP):
+            flips = (tokens & 1 == parity).astype(np.uint64) << (tokens >> 1 & 63)
+            bits = np.bitwise_xor.reduceat(flips, offsets[:-1])
+            batch = batch.append_column(name, pa.array(bits.view(np.int64)))
         return (
             batch.drop_columns("line")
             .append_column("size", pa.array(sizes, "int32"))
@@ -70,7 +77,15 @@ def with_prefixes(lines: DataFrame, bands: Sequence[int], similarity: Fraction)
                 yield prefixed(batch.slice(start, 1 << _LINE_BITS))
 
     kept = lines.drop("line").schema.toNullable().toDDL()
-    return lines.mapInArrow(each_slice, f"{kept}, size int, prefix binary")
+    bitmap = ", ".join(f"{name} long" for name in BITMAP)
+    return lines.mapInArrow(each_slice, f"{kept}, {bitmap}, size int, prefix binary")
+
+
+def split_hot(firsts: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The entries of hot pairs, and the others that are shared, with their lines' bitmaps."""
+    shared = settle(shared_entries(firsts, limit))
+    others = shared.where("NOT crowded").drop("crowded")
+    return shared.where("crowded"), others.join(firsts.select("line_id", *BITMAP), "line_id")
 
 
 def shared_entries(firsts: DataFrame, crowd: int) -> DataFrame:
