@@ -2,9 +2,12 @@
 
 import re
 
-from tests.example import column, query, rule, table, use
-from tests.support import by, dicts, plan_of
-from wardstone.operators import decision_log
+from pyspark.sql import functions as F
+
+from tests.example import CUSTOMERS, TABLES, column, query, rule, table, use
+from tests.support import by, dicts, frame, plan_of
+from wardstone.operators import decide, decision_log
+from wardstone.operators.joins import lookup
 from wardstone.plans.audit.jobs import decision_explanations
 from wardstone.plans.inputs import decidable_requests, decider, explaining_decider
 from wardstone.sources.store import Store, StoredTable
@@ -36,3 +39,14 @@ def test_grounds_count_once_however_many_tables_and_retries_share_them(spark, ex
     assert (found["rules_evaluated"], found["rule_ids"]) == (2, "A.B.ONE,A.B.TWO")
     assert found["columns_to_mask"] == "A.B.ONE.EMAIL,A.B.TWO.EMAIL"
     assert found["instructions"] == '[{"id":"i","policy_id":"house-rules"}]'
+
+
+def test_columns_that_no_table_masks_are_not_sent_to_the_join(spark, example_with, monkeypatch):
+    sent, names = [], [f"CLEAR_{n}" for n in range(200)]
+    catalogue = TABLES["column_details"] + [column(CUSTOMERS, name) for name in names]
+    explain = explaining_decider(spark, example_with(column_details=catalogue))
+    monkeypatch.setattr(decide, "lookup", lambda rows, *on: sent.append(rows) or lookup(rows, *on))
+    asked = frame(spark, [use("a", column_names=[*names, " email"])], "access_requests")
+    (row,) = explain(asked, by_sql=F.lit(False), keep=["request_id"]).collect()
+    assert row.explanation.columns_to_mask == [f"{CUSTOMERS}.EMAIL"]
+    assert sorted(row["_subject"] for row in sent[0].collect()) == ["", "EMAIL", "analytics"]
