@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.example import CUSTOMERS, OFFICER, TABLES, column, export_to, rule, transfer, use
+from tests.example import CUSTOMERS, OFFICER, TABLES, column, export_to, query, rule, transfer, use
 from tests.support import assert_equals_statement, frame, plan_of, settings
-from wardstone.operators import as_of, decide, masking, quality, row_access
+from wardstone.operators import as_of, decide, masking, quality, query_rewrite, row_access
 from wardstone.operators.decide import authorize
 from wardstone.operators.joins import lookup
 from wardstone.operators.rulebook import Rulebook
@@ -17,7 +17,7 @@ from wardstone.plans.human_review import jobs as human_review
 from wardstone.plans.query_log import jobs as query_log
 from wardstone.plans.release_gate import jobs as release_gate
 from wardstone.plans.responses import jobs as responses
-from wardstone.sources.store import StoredTable
+from wardstone.sources.store import StoredTable, stage
 from wardstone.sources.tables import read_table, spread
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -173,6 +173,23 @@ def test_a_request_probes_only_the_grids_that_reach_its_time(spark, sample_dir,
     assert probes[0] < 1.5 * stamped.count()
 
 
+def test_a_rewrite_runs_in_short_steps_and_groups_by_no_text(spark, example_with, monkeypatch):
+    plans = []
+
+    def watched(rows):
+        plans.append(plan_of(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(query_rewrite, "stage", watched, raising=False)
+    folder = example_with(access_requests=[query("q", f"SELECT arr, email FROM {CUSTOMERS}")] * 2)
+    rewritten = query_log.query_minimizing_rewrite(spark, folder)
+    plans.append(plan_of(rewritten))
+    assert [row.rewritten_sql for row in rewritten.collect()] == [f"SELECT arr FROM {CUSTOMERS}"]
+    keys = re.findall(r"Aggregate\(keys?=\[(.*?)\]", "".join(plans))
+    assert keys and not any("sql" in key for key in keys)
+    assert max(plan.count("ObjectHashAggregate") for plan in plans) <= 4
+
+
 def test_a_profile_shuffles_no_long_text(spark):
     texts = numbered(spark, 30, "if(id = 0, NULL, repeat('é', 5000) || id % 3) AS body")
     assert quality._cells(texts, 0).selectExpr("max(length(text))").first()[0] == 64

@@ -17,8 +17,10 @@ from wardstone.functions import sql_text, verdicts
 from wardstone.functions.text import ColumnOrName
 from wardstone.operators.catalog import governed_columns
 from wardstone.operators.decide import validate, with_request_fields
+from wardstone.operators.joins import join_by_request
 from wardstone.operators.query_log import MASK_FIELDS, column_access
 from wardstone.operators.rulebook import TABLE, Rulebook
+from wardstone.sources.store import stage
 
 _CONTEXT = ("operation", "intended_use", "actor_role")
 _STATEMENT = ("request_id", *_CONTEXT, "original_sql", "withheld_columns")
@@ -66,14 +68,21 @@ def minimize_statements(queries: DataFrame, rulebook: Rulebook) -> DataFrame:
     ``status`` is ``rewritten`` if the meaning could be kept and the second check allows the
     result, and ``reduced_to_count`` if only the number of its rows is left. Otherwise it is
     ``needs_author``, and no SQL is offered.
+
+    Each step is staged, so no task holds the sorts and hash tables of several at once. Rows are
+    grouped by request id alone, so a statement's text isn't copied for each column or subject.
     """
     decided = validate(queries, rulebook, ["request_id"])
     conditional = decided.where(F.col("decision") == verdicts.CONDITIONAL)
-    statements = with_request_fields(conditional, queries, *_CONTEXT, "sql_text")
+    fields = (*_CONTEXT, "sql_text")
+    statements = stage(with_request_fields(conditional.select("request_id"), queries, *fields))
     columns = governed_columns(rulebook.columns, rulebook.tables)
-    rewrites = _reassembled(_new_branches(_with_selected_columns(statements, columns)))
+    described = stage(_with_selected_columns(statements, columns))
+    texts = stage(_reassembled(_new_branches(described)))
+    rewrites = stage(join_by_request(described.select(*_STATEMENT), texts))
+    checked = validate(rewrites, rulebook, ["request_id"])
     allowed = f"decision = '{verdicts.ALLOW}'"
-    return validate(rewrites, rulebook, [*_STATEMENT, "sql_text", "is_count"]).selectExpr(
+    return join_by_request(rewrites, checked).selectExpr(
         "request_id",
         "original_sql",
         "array_join(withheld_columns, ',') AS withheld_columns",
@@ -85,11 +94,13 @@ def minimize_statements(queries: DataFrame, rulebook: Rulebook) -> DataFrame:
 def _with_selected_columns(statements: DataFrame, columns: DataFrame) -> DataFrame:
     """Add the ``selected`` columns and the exposed ones: in full, and as ``masked`` bare names."""
     column = F.struct("full_name", TABLE, "column_name", "is_exposed")
-    keep = ("request_id", *_CONTEXT, "sql_text")
-    return (
-        column_access(statements, columns.select(*MASK_FIELDS), keep, selected_only=True)
-        .groupBy(*keep)
+    selected = (
+        column_access(statements, columns.select(*MASK_FIELDS), ["request_id"], selected_only=True)
+        .groupBy("request_id")
         .agg(F.sort_array(F.collect_list(column)).alias("selected"))
+    )
+    return (
+        join_by_request(statements, selected)
         .withColumn("exposed", F.filter("selected", lambda column: column["is_exposed"]))
         .selectExpr("*", "exposed.full_name AS withheld_columns", "exposed.column_name AS masked")
         .withColumnRenamed("sql_text", "original_sql")
@@ -136,7 +147,7 @@ def _reassembled(branches: DataFrame) -> DataFrame:
     """Each statement's new ``sql_text``; null if a subquery used as a value had to change."""
     subqueries = sql.subquery_marks(F.concat_ws(" ", "items", "tail"))
     as_values = F.array_except(subqueries, "sources.name")
-    blocks = branches.groupBy(*_STATEMENT, "block_no").agg(
+    blocks = branches.groupBy("request_id", "block_no").agg(
         F.expr("array_join(sort_array(collect_list((branch_no, text))).text, ' ') AS text"),
         F.expr("every(text IS NOT NULL) AS is_whole"),
         F.expr("any(is_changed) AS is_changed"),
@@ -146,13 +157,14 @@ def _reassembled(branches: DataFrame) -> DataFrame:
     changed = F.collect_list(F.when(F.col("is_changed"), sql.subquery_mark("block_no")))
     values_intact = ~F.arrays_overlap(changed, F.flatten(F.collect_list("as_values")))
     return (
-        blocks.groupBy(*_STATEMENT)
+        blocks.groupBy("request_id")
         .agg(
             F.expr("sort_array(collect_list((block_no, text))).text AS texts"),
             (F.every("is_whole") & values_intact).alias("is_whole"),
             F.expr("any(is_count) AS is_count"),
         )
         .withColumn("sql_text", F.when(F.col("is_whole"), sql.assembled("texts")))
+        .select("request_id", "sql_text", "is_count")
     )
 
 
