@@ -8,9 +8,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstone.llm.columns import constants, record
 from wardstone.llm.frames import settle
 from wardstone.operators.joins import lookup
 
@@ -20,6 +21,11 @@ BITMAP_LONGS = 4
 FIRST_EFFORT = 64
 EFFORT_GROWTH = 16
 
+# A token is common if more sets than this have it, and no other of its hashed slot is in more.
+# The number of slots bounds the table of common tokens that every task gets.
+COMMON_ABOVE = 64
+COMMON_SLOTS = 1 << 15
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -100,13 +106,8 @@ def with_earlier_match(sets: DataFrame, threshold: Threshold) -> DataFrame:
 
 def _prefix_entries(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The prefix filter: a row per ``token`` among each set's rarest, of which a match has one."""
-    tokens = sets.selectExpr("line_id", "explode(transform(tokens, t -> xxhash64(t))) AS token")
-    ordered = (
-        lookup(tokens, tokens.groupBy("token").count(), ["token"], "inner")
-        .groupBy("line_id")
-        .agg(F.expr("sort_array(collect_list(struct(`count`, token))).token AS tokens"))
-        .join(sets.select("line_id", "place"), "line_id")
-    )
+    hashed = sets.selectExpr("line_id", "place", "transform(tokens, t -> xxhash64(t)) AS tokens")
+    ordered = _rarest_first(settle(hashed))
     bitmap = f"""transform(sequence(0, {BITMAP_LONGS - 1}), part -> aggregate(
         filter(tokens, token -> pmod(token >> 6, {BITMAP_LONGS}) = part),
         0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63))))"""
@@ -118,6 +119,42 @@ def _prefix_entries(sets: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
 
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Order each set's hashed ``tokens`` by the exact number of sets that have them.
+
+    The counts of common tokens are looked up in place, and only the others are joined to theirs.
+    So a large group of near copies shuffles its edits, not the tokens that all its members share.
+    """
+    counts = settle(sets.select(F.explode("tokens").alias("token")).groupBy("token").count())
+
+    def slot(token: Column) -> Column:
+        return token.bitwiseAND(COMMON_SLOTS - 1).cast("int")
+
+    # An empty slot holds a number of another slot, which none of its own tokens can equal.
+    leaders, totals = [at + 1 for at in range(COMMON_SLOTS)], [0] * COMMON_SLOTS
+    by_slot = counts.where(F.col("count") > COMMON_ABOVE).groupBy(slot(F.col("token")))
+    for at, leader in by_slot.agg(F.max(F.struct("count", "token"))).collect():
+        totals[at], leaders[at] = leader
+
+    def is_common(token: Column) -> Column:
+        return F.get(constants(leaders), slot(token)) == token
+
+    def with_count(token: Column) -> Column:
+        return record(count=F.get(constants(totals), slot(token)), token=token)
+
+    uncommon = F.explode(F.filter("tokens", lambda token: ~is_common(token))).alias("token")
+    others = (
+        lookup(sets.select("line_id", uncommon), counts, ["token"], "inner")
+        .groupBy("line_id")
+        .agg(F.collect_list(F.struct("count", "token")).alias("others"))
+    )
+    common = F.transform(F.filter("tokens", is_common), with_count)
+    counted = F.concat(F.coalesce("others", F.array()), common)
+    return sets.join(others, "line_id", "left").select(
+        "line_id", "place", F.sort_array(counted)["token"].alias("tokens")
+    )
+
+
 def _filtered(meetings: DataFrame, threshold: Threshold) -> DataFrame:
     """Distinct pairs whose entries ``x`` and ``y`` pass the length, position and bitmap filters.
 
