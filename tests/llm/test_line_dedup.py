@@ -5,6 +5,7 @@ from fractions import Fraction
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, ODD_ROWS, document, documents, numbered, words_of
 from tests.support import plan_of, settings
@@ -107,6 +108,25 @@ def test_the_native_way_removes_the_same_without_python(spark, monkeypatch, simi
     assert not any(name in plan for plan in plans for name in ("Python", "InArrow"))
 
 
+def test_blank_lines_stay_without_a_regular_expression_on_every_line(spark, monkeypatch):
+    plans, blank = [], "\n \n\t\n\v\n\f\n\r\n \t\v\f\r"
+    monkeypatch.setattr(frames, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    text = f"\xa0\n\x00\n\x1c\n \t \n{blank}"
+    result = remove_similar_lines(documents(spark, numbered(text, text)))
+    rows = sorted(result.select("doc_id", "text", "n_removed_lines").collect())
+    assert rows == [(0, text, 0), (1, blank, 4)]
+    assert not any("RLIKE" in plan for plan in [*plans, plan_of(result)])
+
+
+def test_words_whose_tokens_collide_still_count_as_two(spark):
+    hashed = spark.range(100_000).selectExpr("concat('w', id) AS word")
+    alike = hashed.groupBy(F.shiftright(F.xxhash64("word"), 36)).agg(F.collect_list("word"))
+    one, other = alike.toDF("token", "words").where("size(words) = 2").first().words
+    texts = [f"{one} {other} a b", f"{one} {other} a b c", f"{one} d", f"{other} d"]
+    result = remove_similar_lines(documents(spark, numbered(*texts))).select("doc_id", "text")
+    assert [row.text for row in sorted(result.collect())] == [texts[0], "", *texts[2:]]
+
+
 def test_crowds_of_long_words_are_found_across_small_batches(spark, monkeypatch, request):
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     request.addfinalizer(lambda: spark.conf.unset(setting))

@@ -12,12 +12,22 @@ from pyspark.sql import functions as F
 
 def words(text: Column) -> Column:
     """The words of a text in order. A null text has none."""
+    return F.array_remove(between_spaces(text), "")
+
+
+def between_spaces(text: Column) -> Column:
+    """A text cut at each white space character: its words, and an empty string where two meet."""
     # A regular expression costs more than the split itself, and few texts need one.
     is_unusual = reduce(or_, (text.contains(space) for space in "\t\v\f\r"))
     spaced = F.when(is_unusual, F.regexp_replace(text, r"[\x09-\x0D]", " ")).otherwise(
         F.replace(F.coalesce(text, F.lit("")), F.lit("\n"), F.lit(" "))
     )
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.split(spaced, " ")
+
+
+def has_word(text: Column) -> Column:
+    """Whether a text has a word. Unlike a regular expression, this doesn't decode all of it."""
+    return F.ltrim(text, F.lit(" \t\n\v\f\r")) != ""
 
 
 def constants(numbers: Iterable[int], kind: str = "long") -> Column:

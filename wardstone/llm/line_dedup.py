@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstone.llm import line_prefixes, pair_join
-from wardstone.llm.columns import words
+from wardstone.llm.columns import between_spaces, constants, has_word, words
 from wardstone.llm.frames import KEY, keyed, settle, unkeyed
 from wardstone.llm.set_join import Threshold, later_of_similar, with_earlier_match
 from wardstone.operators.joins import lookup
@@ -49,7 +49,7 @@ def remove_similar_lines(
     threshold = Threshold(Fraction(similarity).limit_denominator(10_000))
     documents = keyed(docs)
     lines = documents.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
-    lines = lines.where(F.col("line").rlike(r"\S"))
+    lines = lines.where(has_word(F.col("line")))
 
     distinct = (
         lines.groupBy(F.xxhash64("line"), "line")
@@ -89,8 +89,9 @@ def remove_similar_lines(
 
 
 def _slot_counts(documents: DataFrame) -> DataFrame:
+    pieces = documents.select(F.explode(between_spaces(F.col("text"))).alias("word"))
     slot = F.xxhash64("word").bitwiseAND(RARITY_SLOTS - 1).alias("slot")
-    return documents.select(F.explode(words(F.col("text"))).alias("word")).groupBy(slot).count()
+    return pieces.where("octet_length(word) > 0").groupBy(slot).count()
 
 
 def _rarity_bands(counts: DataFrame) -> list[int]:
@@ -107,35 +108,42 @@ def _rarity_bands(counts: DataFrame) -> list[int]:
 
 
 def _with_prefixes(lines: DataFrame, bands: Sequence[int], threshold: Threshold) -> DataFrame:
-    """The place of each line, its ``size`` in tokens, its bitmap and its ``prefix`` of tokens."""
-    band_of = F.split(F.lit(",".join(map(str, bands))), ",").cast("array<long>")
+    """The place of each line, its ``size`` in tokens, its bitmap and its ``prefix`` of tokens.
+
+    A token is 4 bits of its word's band and 28 of its hash. Repeats are dropped by the whole hash,
+    so two words that collide in those bits remain two tokens, and only make more lines meet.
+
+    Spark interprets a lambda and the array that it is given, and compiles the rest. So lambdas do
+    as little as they can here, and take columns that are read twice, which aren't folded into them.
+    """
+    band_of = constants(band - 8 for band in bands)
 
     def ranked(hashed: Column) -> Column:
         # Spark sorts an array far faster if it knows that there is no null in it.
-        band = F.coalesce(F.get(band_of, hashed.bitwiseAND(RARITY_SLOTS - 1).cast("int")), F.lit(0))
-        return F.shiftleft(band, 59).bitwiseOR(F.shiftrightunsigned(hashed, 5))
+        band = F.coalesce(band_of[hashed.bitwiseAND(RARITY_SLOTS - 1)], F.lit(0))
+        return F.shiftleft(band, 28).bitwiseOR(F.shiftrightunsigned(hashed, 36))
 
-    hashes = F.transform(words(F.col("line")), lambda word: F.xxhash64(word.cast("binary")))
-    tokens = F.sort_array(F.array_distinct(F.transform(hashes, ranked)))
+    pieces = F.transform(between_spaces(F.col("line")), lambda word: F.xxhash64(word))
+    hashes = F.array_remove(F.array_distinct(pieces), F.xxhash64(F.lit("")))
+    tokens = F.sort_array(F.transform("hashes", ranked)).cast("array<int>")
+    # A shift reads only the low six bits of its distance.
     bitmap = (
         f"""aggregate(tokens, 0L, (bits, token) ->
-            if((token & 1) = {parity}, bits ^ (1L << int((token >> 1) & 63)), bits)) AS {name}"""
+            if((token & 64) = {64 * parity}, bits ^ (1L << token), bits)) AS {name}"""
         for parity, name in enumerate(pair_join.BITMAP)
     )
-    prefix = f"slice(tokens, 1, {pair_join.prefix_length('size(tokens)', threshold)} + 1)"
-    return lines.select(*KEY, "line_no", tokens.alias("tokens")).selectExpr(
-        *KEY,
-        "line_no",
-        "size(tokens) AS size",
-        *bitmap,
-        # Narrow tokens halve what stays on disk. Two that collide only make more lines meet.
-        f"transform({prefix}, token -> int(token & {2**31 - 1})) AS prefix",
+    prefix = f"slice(tokens, 1, {pair_join.prefix_length('size', threshold)} + 1) AS prefix"
+    return (
+        lines.select(*KEY, "line_no", hashes.alias("hashes"))
+        .select(*KEY, "line_no", F.size("hashes").alias("size"), tokens.alias("tokens"))
+        .selectExpr(*KEY, "line_no", "size", *bitmap, prefix)
     )
 
 
 def _entries(firsts: DataFrame, threshold: Threshold) -> DataFrame:
     """A row per ``pair`` of neighbors in each line's prefix."""
-    pair = "xxhash64(token, get(prefix, position + 1)) AS pair"
+    # Five bytes sort in fewer passes than eight. Pairs that collide only make more lines meet.
+    pair = "xxhash64(token, get(prefix, position + 1)) >>> 24 AS pair"
     return (
         firsts.selectExpr("*", "posexplode(prefix) AS (position, token)")
         .where(f"position < {pair_join.prefix_length('size', threshold)}")
@@ -158,9 +166,9 @@ def _lines_at(wanted: DataFrame, documents: DataFrame) -> DataFrame:
 
 def _rebuilt(rows: DataFrame) -> DataFrame:
     """Each document with its ``kept`` lines and its blank ones."""
-    blank = r"array_compact(transform(lines, (line, at) -> if(line RLIKE r'\S', NULL, at)))"
-    chosen = rows.selectExpr("*", r"split(row.text, '\n') AS lines").selectExpr(
-        "*", f"sort_array(concat(coalesce(kept, array()), {blank})) AS chosen"
+    blank = F.array_compact(F.transform("lines", lambda line, at: F.when(~has_word(line), at)))
+    chosen = rows.selectExpr("*", r"split(row.text, '\n') AS lines").withColumn(
+        "chosen", F.sort_array(F.concat(F.coalesce("kept", F.array()), blank))
     )
     return unkeyed(
         chosen,

@@ -14,7 +14,7 @@ from wardstone.llm.frames import settle
 from wardstone.llm.set_join import Threshold
 from wardstone.operators.joins import lookup, stack
 
-# Each token flips one bit: its lowest bit picks the column, and its next six the place in it.
+# Each token flips one bit: one of its own bits picks the column, and six others the place in it.
 BITMAP = ("even_bits", "odd_bits")
 
 # Bitmaps say less about lines of more tokens than this, so those must also share a second pair.
